@@ -1,5 +1,7 @@
 """How likely a movie is to be nominated, by logistic regression on its scores and catalog data."""
 
+import json
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -75,4 +77,8 @@ def _fit_and_score(examples: DataFrame) -> DataFrame:
     parts = genres.transform(labelled.withColumn("numbers", array_to_vector("numbers")))
     rows = VectorAssembler(inputCols=["numbers", "flags"], outputCol="features").transform(parts)
     model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(rows.where("NOT held_out"))
-    return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+    # Only the weights go to the tasks: the model's training summary holds on to the session.
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
+    return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
