@@ -15,7 +15,7 @@ from reelfold.plans.transform import CORE_INPUTS, write_core_tables
 from reelfold.schemas import CORE, LONG, TEXT, record
 from reelfold.session import run_together
 from reelfold.sinks.parquet import replace_parquet
-from reelfold.sinks.reports import write_dated_report
+from reelfold.sinks.reports import read_report, write_dated_report
 from reelfold.sources.archives import block_lines
 from reelfold.sources.tables import read_documents, read_raw, require_raw
 from reelfold.storage.journal import Journal
@@ -142,3 +142,9 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One core table of all published deliveries, with `delivery_id` in front."""
     schema = StructType([*_DELIVERY, *CORE[table]])
     return spark.read.schema(schema).parquet(f"{release_folder(spark, root)}/{table}")
+
+
+def read_held_back(spark: SparkSession, root: str) -> DataFrame:
+    """The deliveries that the current release leaves out, each with its `failed_check`."""
+    path = f"{release_folder(spark, root)}/held_back"
+    return read_report(spark, path, "delivery_id bigint, failed_check string")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelfold.functions import ColumnOrName
 from reelfold.functions.numbers import plain_decimal, plain_integer
-from reelfold.schemas import DOUBLE, LONG, RAW
+from reelfold.schemas import DOUBLE, LONG, RAW, TEXT
 from reelfold.storage import files
 
 # The two source dialects: commas with doubled quotes, and tabs with no quoting at all.
@@ -39,10 +39,14 @@ def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """
     paths = {table: f"{folder}/{name}" for table, name in FILE_NAMES.items()}
     files.require_paths(spark, paths)
-    return {
-        table: spark.read.schema(RAW[table]).options(header=True, **dialect(table)).csv(path)
-        for table, path in paths.items()
-    }
+    return {table: read_source_file(spark, path, table) for table, path in paths.items()}
+
+
+def read_source_file(spark: SparkSession, path: str, table: str) -> DataFrame:
+    # Quoted text may span lines, so such a file is read whole. The ratings stay splittable.
+    has_quoted_text = dialect(table) is CSV and any(f.dataType == TEXT for f in RAW[table])
+    options = {"header": True, "multiLine": has_quoted_text, **dialect(table)}
+    return spark.read.schema(RAW[table]).options(**options).csv(path)
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
