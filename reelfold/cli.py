@@ -17,7 +17,7 @@ from reelfold.operators.deliveries import STANDARD_LAYOUT, Layout
 from reelfold.operators.lookups import MAX_BATCH_SIZE
 from reelfold.operators.measures import MEASURES
 from reelfold.plans import collect, deliveries, enrichment, exports, transform
-from reelfold.plans.dashboard import Dashboard
+from reelfold.plans.dashboard import PAGES, Dashboard
 from reelfold.plans.increments import RatingSummary
 from reelfold.plans.mart import Mart
 from reelfold.plans.refresh import STAGES, Refresh
@@ -134,6 +134,9 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     dashboard = Dashboard(ServingArea(spark, args.serving_dir).attach())
     if args.view:
         return dashboard.evaluate(args.view, args.by, args.where)
+    if args.panel:
+        page, name = args.panel.split("/")
+        return dashboard.panel(PAGES[page][name], args.years)
     return dashboard.all_values(args.years)
 
 
@@ -223,6 +226,8 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_dashboard, "--serving-dir")
     option("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="the pages' year slicer")
+    panels = [f"{page}/{name}" for page in PAGES for name in PAGES[page]]
+    option("--panel", choices=panels, help="show only this panel, in its own order")
     option("--view", choices=MEASURES, help="evaluate only this view's measures")
     option("--by", nargs="*", default=[], help="grouping columns for --view")
     option("--where", help="SQL condition for --view")

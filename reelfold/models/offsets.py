@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.numbers import clip
-from reelfold.operators.joins import lookup_join
+from reelfold.operators.joins import hot_keys, salted_join
 from reelfold.operators.ratings import HIGHEST_RATING, LOWEST_RATING
+from reelfold.session import run_together
 from reelfold.storage.scratch import materialize
 
 # Sweeps within one plan share their two shuffles of the ratings. Storing the offsets after this
@@ -26,6 +27,7 @@ class OffsetModel:
     mean: float
     movies: DataFrame
     users: DataFrame
+    hot: dict[str, dict[int, int]]
 
     def movie_scores(self) -> DataFrame:
         """Each movie's `adjusted_rating`: what a rater of average generosity would give it."""
@@ -37,8 +39,9 @@ class OffsetModel:
 
         Users and movies that the model hasn't seen have no offset.
         """
+        known = salted_join(pairs, self.movies, "movie_id", self.hot["movie_id"])
         users = self.users.select("user_id", "user_offset")
-        known = lookup_join(lookup_join(pairs, self.movies, ["movie_id"]), users, ["user_id"])
+        known = salted_join(known, users, "user_id", self.hot["user_id"])
         estimate = F.expr("coalesce(movie_offset, 0) + coalesce(user_offset, 0)") + self.mean
         return known.select(
             *pairs.columns,
@@ -51,17 +54,20 @@ def fit_offsets(valid: DataFrame, sweeps: int = 10, damping: float = 5.0) -> Off
     """Starting from neutral users, refit all movies and then all users, `sweeps` times."""
     if sweeps < 1:
         raise ValueError(f"sweeps must be positive, not {sweeps}")
-    ratings = valid.select("user_id", "movie_id", "rating")
-    mean = ratings.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
+    mean, hot = run_together(
+        valid.sparkSession,
+        lambda: valid.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2,
+        lambda: hot_keys(valid, "user_id", "movie_id"),
+    )
 
     def offset(residual: Column, side: str) -> Column:
         return (F.sum(residual - mean) / (F.count("*") + damping)).alias(f"{side}_offset")
 
     def refit(side: str, other: str, fitted: DataFrame | None) -> DataFrame:
-        rows, residual = ratings, F.col("rating")
+        rows, residual = valid, F.col("rating")
         if fitted is not None:
             known = fitted.select(f"{other}_id", f"{other}_offset")
-            rows = lookup_join(ratings, known, [f"{other}_id"])
+            rows = salted_join(valid, known, f"{other}_id", hot[f"{other}_id"])
             residual -= F.col(f"{other}_offset")
         return rows.groupBy(f"{side}_id").agg(
             offset(residual, side),
@@ -75,7 +81,7 @@ def fit_offsets(valid: DataFrame, sweeps: int = 10, damping: float = 5.0) -> Off
         if sweep == sweeps or sweep % _SWEEPS_PER_CHECKPOINT == 0:
             movies = materialize(movies)
         users = refit("user", "movie", movies)
-    return OffsetModel(mean, movies, users)
+    return OffsetModel(mean, movies, users, hot)
 
 
 def prediction_errors(predicted: DataFrame) -> DataFrame:

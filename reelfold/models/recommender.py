@@ -17,7 +17,7 @@ from reelfold.operators.joins import lookup_join
 from reelfold.operators.ordering import top_places_per_key, with_position
 from reelfold.operators.ratings import HIGHEST_RATING
 from reelfold.operators.reshape import side_by_side, union_all
-from reelfold.operators.similarity import similar_movies
+from reelfold.operators.similarity import best_partners
 from reelfold.session import run_together
 from reelfold.storage.scratch import materialize
 
@@ -89,7 +89,7 @@ class Recommender:
 
 
 def fit_recommender(
-    training: DataFrame, movies: DataFrame, min_ratings: int = 30, neighbours: int = 10
+    training: DataFrame, movies: DataFrame, min_ratings: int = 30, neighbours: int = 5
 ) -> Recommender:
     """Fit on `training`. Candidates are the catalog `movies` with `min_ratings` ratings there."""
     counts = training.groupBy("movie_id").count().where(F.col("count") >= min_ratings)
@@ -109,7 +109,7 @@ def fit_recommender(
     )
     similar, users = run_together(
         training.sparkSession,
-        lambda: materialize(similar_movies(history, neighbours, min_audience=1)),
+        lambda: materialize(best_partners(history, neighbours)),
         lambda: materialize(users),
     )
     return Recommender(candidates, similar, history, users)

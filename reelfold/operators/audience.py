@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelfold.functions.times import instant
 from reelfold.operators.joins import lookup_join
+from reelfold.storage.scratch import materialize
 
 _HALF_STARS = range(1, 11)
 
@@ -69,7 +70,7 @@ def rating_distribution(valid: DataFrame) -> DataFrame:
 
 def rater_profiles(valid: DataFrame) -> DataFrame:
     """Each user's activity, and their mean beside the crowd's mean for the same movies."""
-    crowd = valid.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    crowd = materialize(valid.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
     return (
         lookup_join(valid, crowd, ["movie_id"])
         .groupBy("user_id")

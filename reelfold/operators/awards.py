@@ -41,10 +41,8 @@ def parse_files(award_files: DataFrame, years: tuple[int, int] = CEREMONY_YEARS)
         )
 
     split = award_files.withColumn("records", split_records(repaired_text(F.col("content"))))
-    fields = F.transform(
-        F.slice("records", 2, F.size("records")),
-        lambda text: split_fields(text, AWARD_FIELDS, {"escape": '"'}),
-    )
+    below_header = F.slice("records", 2, F.size("records"))
+    fields = F.transform(below_header, lambda text: split_fields(text, AWARD_FIELDS))
     typed = split.withColumn("awards", F.transform(fields, _read_award))
     record_count = F.size("awards").cast("bigint")
     faults = {

@@ -12,19 +12,26 @@ from pyspark.sql import functions as F
 from reelfold.functions.numbers import lenient_integer
 from reelfold.functions.titles import canonical_id, title_year
 from reelfold.operators.joins import lookup_join
-from reelfold.operators.reshape import smallest_per_key
 from reelfold.schemas import CORE
 
 
 def linked_movies(movies: DataFrame, links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per catalog movie, with its outside ids and the title id `tconst`.
+    """One row per catalog movie, with `has_link`, its outside ids and the title id `tconst`.
 
     Where either table repeats a movie, its smallest row is kept, so that reruns agree.
     """
     keys = [*scope, "movie_id"]
-    catalog = smallest_per_key(movies, keys, ["title", "genres"])
-    outside_ids = smallest_per_key(links, keys, ["imdb_id", "tmdb_id"])
-    return catalog.join(outside_ids.withColumn("tconst", canonical_id("imdb_id")), keys, "left")
+    entries = movies.selectExpr(*keys, "struct(title, genres) AS entry", "NULL AS link")
+    ids = links.where("movie_id IS NOT NULL").selectExpr(*keys, "NULL", "struct(imdb_id, tmdb_id)")
+    # One aggregation over both tables drops the repeats and joins them in a single shuffle.
+    paired = entries.union(ids).groupBy(*keys).agg(*(F.min(c).alias(c) for c in ("entry", "link")))
+    return paired.where("entry IS NOT NULL").select(
+        *keys,
+        "entry.*",
+        "link.*",
+        canonical_id("link.imdb_id").alias("tconst"),
+        F.isnotnull("link").alias("has_link"),
+    )
 
 
 def title_attributes(title_basics: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

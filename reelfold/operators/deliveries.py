@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelfold.functions.text import first_label
 from reelfold.sources.archives import block_lines, list_members, unpack_blocks
-from reelfold.sources.delimited import FILE_NAMES, parse_lines
+from reelfold.sources.delimited import FILE_NAMES, header_line, parse_lines
 
 # How the header of a title file begins.
 TITLE_HEADER_START = "tconst\t"
@@ -25,6 +25,16 @@ class Layout:
     def checksum_file(self) -> str:
         return f"{self.archive}.md5"
 
+    @property
+    def required_files(self) -> dict[str, str]:
+        """The names of the files that must land, by their role."""
+        return {
+            "archive": self.archive,
+            "checksum": self.checksum_file,
+            "scores": self.member("title_ratings"),
+            "titles": self.member("title_basics"),
+        }
+
     @property
     def required_members(self) -> list[str]:
         return [*map(self.member, ("ratings", "movies", "links")), f"{self.folder}/tags.csv"]
@@ -69,6 +79,32 @@ def audit_archive_members(landed_files: DataFrame, layout: Layout = STANDARD_LAY
     )
 
 
+def audit_headers(landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """The `header` of every readable delimited source, and whether it is the expected one.
+
+    Fields bind by position, so a sender who reorders columns would otherwise go unnoticed.
+    """
+    expected = {layout.member(table): header_line(table) for table in FILE_NAMES}
+    holders = landed_files.where(_is_named(*map(layout.file_of, expected)))
+    members = list_members(holders, ["delivery_id"]).select("delivery_id", F.explode("members"))
+    headers = members.where(F.col("key").isin(*expected) & F.isnotnull("value")).select(
+        "delivery_id",
+        F.col("key").alias("member"),
+        F.rtrim("value.header", F.lit("\r\n")).alias("header"),
+    )
+    wanted = F.map_from_arrays(F.lit(list(expected)), F.lit(list(expected.values())))
+    return headers.withColumn("passed", F.col("header") == wanted[F.col("member")])
+
+
+def absent_files(
+    deliveries: DataFrame, landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """The `delivery_id` and `file_name` of every required file that is absent or empty."""
+    required = F.explode(F.lit(list(layout.required_files.values()))).alias("file_name")
+    present = landed_files.where(F.length("content") > 0).select("delivery_id", "file_name")
+    return deliveries.select("delivery_id", required).join(present, present.columns, "left_anti")
+
+
 def verify(
     deliveries: DataFrame, landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
@@ -77,12 +113,7 @@ def verify(
     Each file is digested and test-unpacked where it is read; only the findings are shuffled. If a
     file landed twice, the later copy counts.
     """
-    roles = {
-        "archive": layout.archive,
-        "checksum": layout.checksum_file,
-        "scores": layout.member("title_ratings"),
-        "titles": layout.member("title_basics"),
-    }
+    roles = layout.required_files
     findings = _inspect(landed_files.where(_is_named(*roles.values())), layout)
     per_delivery = findings.groupBy("delivery_id").agg(
         *(F.max(F.when(_is_named(name), F.col("finding"))).alias(role) for role, name in roles.items())
@@ -113,7 +144,7 @@ def unpack(
     """Blocks of lines of the named members, from the deliveries that `verify` accepted."""
     members = list(members)
     accepted = verified.where("status = 'ok'").select(F.explode("file_paths").alias("file_path"))
-    holders = landed_files.where(_is_named(*sorted(set(map(layout.file_of, members)))))
+    holders = landed_files.where(_is_named(*map(layout.file_of, members)))
     return unpack_blocks(holders.join(accepted, "file_path", "left_semi"), members, ["delivery_id"])
 
 

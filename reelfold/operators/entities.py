@@ -46,8 +46,14 @@ def country_set() -> Column:
     return F.collect_set(empty_to_null(F.col("country")))
 
 
+def entity_countries(parsed: DataFrame) -> DataFrame:
+    """One row per title and item, with its sorted countries as one text, null if it has none."""
+    pairs = accepted_bindings(parsed).groupBy("imdb_id", "wikidata_id")
+    return pairs.agg(joined_list(country_set()).alias("country_of_origin"))
+
+
 def entity_films(parsed: DataFrame) -> DataFrame:
-    """One row per title and item, with its sorted countries as one text, null if it has none.
+    """`entity_countries` with provenance. `parsed` is read twice, so pass a stored copy.
 
     The responses form one source, so all rows carry its smallest address and latest snapshot time.
     """
@@ -58,8 +64,7 @@ def entity_films(parsed: DataFrame) -> DataFrame:
             F.max(F.when(accepted, F.col("snapshot_at"))).alias("snapshot_at_utc"),
         )
     )
-    pairs = accepted_bindings(parsed).groupBy("imdb_id", "wikidata_id")
-    listed = pairs.agg(joined_list(country_set()).alias("country_of_origin"))
+    listed = entity_countries(parsed)
     stamped = listed.withColumn("provenance", provenance.scalar())
     return stamped.select(*listed.columns, "provenance.*")
 

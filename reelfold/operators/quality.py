@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from reelfold.errors import CheckFailed
 from reelfold.functions.numbers import percent, total
 from reelfold.functions.text import first_label
-from reelfold.operators.catalog import linked_movies
 from reelfold.operators.joins import lookup_join
 from reelfold.operators.ratings import is_valid
 from reelfold.operators.reshape import labelled_rows, side_by_side, union_labelled
@@ -141,19 +140,13 @@ def sampled_aggregate_check(
     return compared.withColumn("passed", agrees.eqNullSafe(True))
 
 
-def join_coverage(
-    valid: DataFrame, movies: DataFrame, links: DataFrame, title_ratings: DataFrame
-) -> DataFrame:
-    """Movies and their valid ratings by the `stage` at which they miss an outside score."""
-    has_link = links.select("movie_id").distinct().withColumn("has_link", F.lit(True))
+def join_coverage(valid: DataFrame, linked: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """`linked_movies` and valid ratings by the `stage` at which they miss an outside score."""
     scores = title_ratings.select("tconst", F.isnotnull("average_rating").alias("has_score"))
-    known = linked_movies(movies, links).select("movie_id", "tconst", F.lit(True).alias("is_known"))
-    everyone = known.join(has_link, "movie_id", "left").join(
-        valid.groupBy("movie_id").count(), "movie_id", "full"
-    )
+    everyone = linked.join(valid.groupBy("movie_id").count(), "movie_id", "full")
     gaps = {
-        "unknown_movie": F.isnull("is_known"),
-        "no_link": F.isnull("has_link"),
+        "unknown_movie": F.isnull("has_link"),
+        "no_link": ~F.col("has_link"),
         "no_imdb_id": F.isnull("tconst"),
         "no_title_rating": F.isnull("has_score"),
         "no_score": ~F.col("has_score"),

@@ -25,15 +25,20 @@ TILE_PARTNERS = 16_384
 _OVERLAPS = record(movie_id=LONG, similar_movie_id=LONG, audiences=LONG, shared_users=LONG)
 
 
-def similar_movies(
-    valid: DataFrame,
-    count: int = 10,
-    min_audience: int = 100,
+def similar_movies(valid: DataFrame, count: int = 10, min_audience: int = 100) -> DataFrame:
+    """For each movie with `min_audience` distinct raters, its `count` best partners by Jaccard."""
+    viewings = materialize(valid.select("user_id", "movie_id").distinct())
+    return best_partners(viewings, count, min_audience)
+
+
+def best_partners(
+    viewings: DataFrame,
+    count: int,
+    min_audience: int = 1,
     tile_entries: int = TILE_ENTRIES,
     tile_partners: int = TILE_PARTNERS,
 ) -> DataFrame:
-    """For each movie with `min_audience` distinct raters, its `count` best partners by Jaccard."""
-    viewings = materialize(valid.select("user_id", "movie_id").distinct())
+    """`similar_movies` for `viewings` that are stored already, with one row per user and movie."""
     audiences = viewings.groupBy("movie_id").agg(F.count("*").alias("audience"))
     audiences = materialize(audiences.where(F.col("audience") >= min_audience))
     tiles = _tiles(viewings, audiences, tile_entries, tile_partners)
@@ -97,18 +102,24 @@ def _overlaps(tile: pa.Table, keep: int | None) -> pa.Table:
         # The positions of all these users' partner entries, without a loop over the users.
         sizes = partners_per_user[users]
         positions = np.repeat(list_ends[users] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        tally = np.bincount(partner_of_entry[positions], minlength=len(partner_ids))
-        met = np.flatnonzero((tally > 0) & (partner_ids != anchor))
-        shared, both = tally[met], audience + partner_audiences[met]
-        # Partners are in id order, so a stable sort breaks ties as the final ranking does.
-        best = np.argsort(-shared / (both - shared), kind="stable")[:keep]
+        met, shared = np.unique(partner_of_entry[positions], return_counts=True)
+        both = audience + partner_audiences[met]
+        best = _leaders(shared / (both - shared), np.flatnonzero(partner_ids[met] != anchor), keep)
         found.append([np.full(len(best), anchor), partner_ids[met[best]], both[best], shared[best]])
     return pa.table([np.concatenate(column) for column in zip(*found)], names=_OVERLAPS.names)
 
 
+def _leaders(scores: np.ndarray, among: np.ndarray, keep: int | None) -> np.ndarray:
+    """The `keep` indexes of `among` with the highest scores; of tied ones, the first."""
+    if keep is None or len(among) <= keep:
+        return among
+    contenders = among[scores[among] >= np.partition(scores[among], -keep)[-keep]]
+    return contenders[np.argsort(-scores[contenders], kind="stable")[:keep]]
+
+
 def _decode(lists: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
     """Sorted distinct ids, their audiences, each entry's index into them, and the list lengths."""
     lists = lists.combine_chunks()
     ids, audiences = (field.to_numpy() for field in lists.flatten().flatten())
     distinct, first, index = np.unique(ids, return_index=True, return_inverse=True)
-    return distinct, audiences[first], index, lists.value_lengths().to_numpy()
+    return distinct, audiences[first], index.astype(np.int32), lists.value_lengths().to_numpy()

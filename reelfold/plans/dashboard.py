@@ -18,38 +18,56 @@ from reelfold.sinks.parquet import replace_parquet
 
 @dataclass(frozen=True)
 class Panel:
-    """The `measures` of `view` per group of `by`; with `top`, only the leaders by the first one."""
+    """A card, chart or table: measures of `view` for each group of `by`.
+
+    `only` picks some of the view's measures. Groups are listed in their own order, or largest
+    first by the measure `ranked_by`, of which `top` keeps that many ranks, ties included.
+    """
 
-    page: str
-    name: str
     view: str
-    by: tuple[str, ...]
-    measures: tuple[str, ...]
+    by: Sequence[str] = ()
+    only: Sequence[str] = ()
+    ranked_by: str | None = None
     top: int | None = None
 
-
-def _panel(page: str, name: str, view: str, by: str = "", only: str = "", top=None) -> Panel:
-    return Panel(page, name, view, tuple(by.split()), tuple(only.split() or MEASURES[view]), top)
-
-
-PANELS = (
-    _panel("overview", "totals", "catalog_overview"),
-    _panel("overview", "by_release_year", "release_year_metrics", by="release_year"),
-    _panel("movies", "totals", "movies_view", only="movie_count"),
-    _panel("movies", "by_title", "movies_view", by="title"),
-    _panel("genres", "by_genre", "genres_view", by="genre"),
-    _panel("box_office", "totals", "box_office_matches"),
-    _panel("box_office", "by_title", "box_office_matches", by="web_title"),
-    _panel("countries", "coverage", "movie_entities"),
-    _panel("countries", "totals", "movie_countries", only="coproduction_count"),
-    _panel("countries", "by_country", "movie_countries", by="country"),
-    _panel("countries", "leaders", "movie_countries", by="country", only="movie_count", top=15),
-    _panel("awards", "totals", "award_films"),
-    _panel("awards", "passed_over", "award_films", only=NEVER_NOMINATED_MEAN),
-    _panel(
-        "awards", "by_film", "award_films", "film_title", "win_count nomination_count imdb_mean"
-    ),
-)
+    @property
+    def measures(self) -> list[str]:
+        return list(self.only or MEASURES[self.view])
+
+
+_HONOURS = ["win_count", "nomination_count", "imdb_mean"]
+_TAKINGS = ["total_gross_usd", "movielens_mean", "imdb_mean"]
+
+PAGES = {
+    "overview": {
+        "totals": Panel("catalog_overview"),
+        "by_release_year": Panel("release_year_metrics", by=["release_year"]),
+    },
+    "movies": {
+        "totals": Panel("movies_view", only=["movie_count"]),
+        "by_title": Panel("movies_view", by=["title"], ranked_by="movielens_mean"),
+    },
+    "genres": {
+        "by_genre": Panel("genres_view", by=["genre"], ranked_by="rating_count"),
+    },
+    "box_office": {
+        "totals": Panel("box_office_matches"),
+        "by_title": Panel("box_office_matches", ["web_title"], _TAKINGS, "total_gross_usd"),
+        "charts": Panel("box_office_matches", ["page_id", "rank", "web_title"], _TAKINGS),
+    },
+    "countries": {
+        "coverage": Panel("movie_entities"),
+        "totals": Panel("movie_countries", only=["coproduction_count"]),
+        "by_country": Panel("movie_countries", by=["country"], ranked_by="movie_count"),
+        "leaders": Panel("movie_countries", ["country"], ["movie_count"], "movie_count", top=15),
+    },
+    "awards": {
+        "totals": Panel("award_films"),
+        "passed_over": Panel("award_films", only=[NEVER_NOMINATED_MEAN]),
+        "by_film": Panel("award_films", ["film_title"], _HONOURS, "win_count"),
+        "by_ceremony": Panel("award_films", ["film_title", "ceremony_year"], _HONOURS, "win_count"),
+    },
+}
 
 # The views whose pages have a release year slicer.
 SLICED_VIEWS = ("release_year_metrics", "movies_view", "genres_view")
@@ -89,17 +107,10 @@ class Dashboard:
         years: tuple[int, int] | None = None,
         min_support: int = measures.MIN_SUPPORT,
     ) -> DataFrame:
-        """One panel under the year slicer and the movie page's floor on ratings and votes."""
-        rows = self.views[panel.view]
-        if years and panel.view in SLICED_VIEWS:
-            rows = measures.year_range(rows, *years)
-        if panel.view == "movies_view":
-            rows = measures.well_supported(rows, min_support, min_support)
-        values = self._measure(rows, panel.view, panel.by, panel.measures)
-        if panel.top is None:
-            return values
-        ranked = with_count_rank(values, panel.measures[0], "rank")
-        return ranked.where(F.col("rank") <= panel.top).drop("rank")
+        """One panel in display order, under the year slicer and the movies' floor on support."""
+        ranking = [F.desc(panel.ranked_by)] if panel.ranked_by else []
+        values = self._panel_values(panel, years, min_support)
+        return values.orderBy(*ranking, *panel.by) if panel.by else values
 
     def all_values(
         self, years: tuple[int, int] | None = None, min_support: int = measures.MIN_SUPPORT
@@ -108,7 +119,25 @@ class Dashboard:
 
         A number is in `value` and a snapshot time in `time_value`.
         """
-        return union_all(_long_form(p, self.panel(p, years, min_support)) for p in PANELS)
+        return union_all(
+            _long_form(page, name, panel, self._panel_values(panel, years, min_support))
+            for page, panels in PAGES.items()
+            for name, panel in panels.items()
+        )
+
+    def _panel_values(
+        self, panel: Panel, years: tuple[int, int] | None, min_support: int
+    ) -> DataFrame:
+        rows = self.views[panel.view]
+        if years and panel.view in SLICED_VIEWS:
+            rows = measures.year_range(rows, *years)
+        if panel.view == "movies_view":
+            rows = measures.well_supported(rows, min_support, min_support)
+        values = self._measure(rows, panel.view, panel.by, panel.measures)
+        if panel.top is None:
+            return values
+        ranked = with_count_rank(values, panel.ranked_by, "standing")
+        return ranked.where(F.col("standing") <= panel.top).drop("standing")
 
     def _measure(
         self, rows: DataFrame, view: str, by: Sequence[str], names: Sequence[str]
@@ -123,7 +152,7 @@ class Dashboard:
         return both.groupBy(*by).agg(*(F.max(name).alias(name) for name in names))
 
 
-def _long_form(panel: Panel, values: DataFrame) -> DataFrame:
+def _long_form(page: str, title: str, panel: Panel, values: DataFrame) -> DataFrame:
     kinds = dict(values.dtypes)
     cells = ", ".join(
         f"'{name}', double(NULL), {name}"
@@ -133,8 +162,8 @@ def _long_form(panel: Panel, values: DataFrame) -> DataFrame:
     )
     item = " || ' / ' || ".join(f"string({column})" for column in panel.by) or "string(NULL)"
     return values.selectExpr(
-        f"'{panel.page}' AS page",
-        f"'{panel.name}' AS panel",
+        f"'{page}' AS page",
+        f"'{title}' AS panel",
         f"{item} AS item",
         f"stack({len(panel.measures)}, {cells}) AS (measure, value, time_value)",
     )

@@ -123,7 +123,7 @@ def refresh_deliveries(landing: Landing, root: str) -> None:
     held_back = verdicts.where("status != 'ok'").withColumnRenamed("status", "failed_check")
     run_together(
         landing.spark,
-        partial(write_core_tables, landing.parse_core(blocks), folder, SCOPE),
+        partial(write_core_tables, landing.parse_core(blocks), folder, SCOPE, in_time_order=False),
         partial(write_dated_report, held_back, f"{folder}/held_back"),
     )
     journal.append(entry, release=release)

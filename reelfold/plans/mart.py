@@ -8,12 +8,13 @@ from reelfold.operators import awards, catalog, charts, entities, matching, metr
 from reelfold.operators.reshape import smallest_per_key
 from reelfold.schemas import CORE
 from reelfold.sources.tables import read_documents, read_raw
+from reelfold.storage.scratch import materialize
 
 
 class Mart:
     """Plans over the raw tables in `data_dir`, for questions that need nothing published.
 
-    Nothing runs until a result is used.
+    Nothing runs until a result is used, except that `entity_films` stores the parsed responses.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -84,7 +85,11 @@ class Mart:
 
     @cached_property
     def entity_films(self) -> DataFrame:
-        return entities.entity_films(self.parsed_responses)
+        return entities.entity_films(materialize(self.parsed_responses))
+
+    @cached_property
+    def entity_countries(self) -> DataFrame:
+        return entities.entity_countries(self.parsed_responses)
 
     @cached_property
     def award_records(self) -> DataFrame:
@@ -98,7 +103,7 @@ class Mart:
         return matching.box_office_matches(self.gross_films, movies)
 
     def movie_countries(self, movies: DataFrame) -> DataFrame:
-        return entities.movie_countries(movies, self.entity_films)
+        return entities.movie_countries(movies, self.entity_countries)
 
     def award_films(self, movies: DataFrame) -> DataFrame:
         return matching.award_films(self.award_counts, movies)

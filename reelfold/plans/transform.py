@@ -42,15 +42,20 @@ def plan_core_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def write_core_tables(
-    raw: Mapping[str, DataFrame], folder: str, scope: Sequence[str] = ()
+    raw: Mapping[str, DataFrame], folder: str, scope: Sequence[str] = (), in_time_order: bool = True
 ) -> dict[str, DataFrame]:
     """Replace the four core tables in `folder` and return them as stored.
 
     Each table is built from the stored ones before it, so every raw input is read just once.
+    Ratings that arrive roughly `in_time_order` go to their year's folder without a shuffle. Others
+    are gathered by year first, or every task would leave a small file in every folder.
     """
+    valid = ratings.fact_ratings(raw["ratings"])
+    if not in_time_order:
+        valid = valid.hint("rebalance", "rating_year")
     fact, dimension = run_together(
-        raw["ratings"].sparkSession,
-        lambda: write_table(ratings.fact_ratings(raw["ratings"]), folder, "fact_ratings"),
+        valid.sparkSession,
+        lambda: write_table(valid, folder, "fact_ratings"),
         lambda: write_table(_dimension(raw, scope), folder, "dim_movies"),
     )
     movies = write_table(metrics.with_rating_stats(dimension, fact, scope), folder, "movie_metrics")

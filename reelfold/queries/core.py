@@ -71,9 +71,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many movies and ratings are lost at each step towards an outside score."""
     mart = Mart(spark, data_dir)
-    return quality.join_coverage(
-        mart.valid_ratings, mart.raw("movies"), mart.raw("links"), mart.raw("title_ratings")
-    )
+    return quality.join_coverage(mart.valid_ratings, mart.movies(), mart.raw("title_ratings"))
 
 
 def sampled_aggregate_check(

@@ -6,7 +6,7 @@ from reelfold.operators import deliveries as operators
 from reelfold.operators.reshape import union_labelled
 from reelfold.plans import deliveries as jobs
 from reelfold.plans.deliveries import Landing
-from reelfold.sources.tables import read_documents
+from reelfold.sources.tables import read_documents, read_raw
 from reelfold.storage.scratch import output_folder
 
 
@@ -21,6 +21,18 @@ def audit_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.audit_archive_members(read_documents(spark, data_dir, "landed_files"))
 
 
+def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered CSV and TSV file has its columns in the expected order."""
+    return operators.audit_headers(read_documents(spark, data_dir, "landed_files"))
+
+
+def missing_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The required files that are absent or empty, to be asked for again."""
+    return operators.absent_files(
+        read_raw(spark, data_dir, "deliveries"), read_raw(spark, data_dir, "landed_files")
+    )
+
+
 def extract_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -44,7 +44,7 @@ def movie_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog the knowledge base covers, and how many co-productions it shows."""
     mart = Mart(spark, data_dir)
-    movies, films = mart.movies(), entities.entity_films(materialize(mart.parsed_responses))
+    movies, films = mart.movies(), mart.entity_films
     return reports.entity_coverage(
         entities.with_entities(movies, films), entities.movie_countries(movies, films)
     )
@@ -106,7 +106,10 @@ def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = Mart(spark, data_dir)
     dated = mart.movies(years=True)
     return reports.movie_profile(
-        mart.movie_metrics, mart.entity_films, mart.box_office_matches(dated), mart.award_films(dated)
+        mart.movie_metrics,
+        mart.entity_countries,
+        mart.box_office_matches(dated),
+        mart.award_films(dated),
     )
 
 

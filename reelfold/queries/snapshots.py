@@ -69,7 +69,7 @@ def export_entities_csv(
 ) -> DataFrame:
     """Export titles, items and countries as CSV in key order, and return the numbered records."""
     root = output_folder(spark, output_dir, "entity_export")
-    return exports.export_entities(Mart(spark, data_dir).entity_films, root)
+    return exports.export_entities(Mart(spark, data_dir).entity_countries, root)
 
 
 def resume_entity_lookup(

@@ -15,8 +15,8 @@ from reelfold.storage import files
 from reelfold.storage.journal import Journal
 
 # RFC 4180 with LF line ends: quotes are doubled and a backslash is plain data.
-_DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8", **UTC_TEXT_OPTIONS}
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_WRITING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **UTC_TEXT_OPTIONS}
 
 # SQL type names for the loader, where they differ from Spark's own.
 _LOADER_TYPES = {"string": "text", "int": "integer", "double": "double precision"}
@@ -29,7 +29,7 @@ def write_bulk_csv(frame: DataFrame, folder: str) -> DataFrame:
 
     Null is an empty unquoted field and empty text a quoted one.
     """
-    frame.write.mode("overwrite").options(**_DIALECT, **_KEEP_SPACES).csv(folder)
+    frame.write.mode("overwrite").options(**_DIALECT, **_WRITING).csv(folder)
     columns = [{"name": name, "type": _LOADER_TYPES.get(kind, kind)} for name, kind in frame.dtypes]
     files.create_text(frame.sparkSession, f"{folder}/{COLUMNS_FILE}", json.dumps(columns, indent=1))
     return _read_csv(frame.sparkSession, folder, frame.schema, header=False)
@@ -46,7 +46,7 @@ def write_ordered_csv(
     journal = Journal(frame.sparkSession, root)
     previous, export = journal.latest(), journal.new_id()
     rows = frame.orderBy(*order).select(*columns)
-    rows.write.options(header=True, **_DIALECT, **_KEEP_SPACES).csv(journal.folder(export))
+    rows.write.options(header=True, **_DIALECT, **_WRITING).csv(journal.folder(export))
     journal.append(previous, export=export, schema=rows.schema.jsonValue())
     return journal.folder(export)
 

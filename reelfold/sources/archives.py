@@ -22,6 +22,9 @@ from reelfold.sources.payloads import decode_rows
 
 BLOCK_BYTES = 256 * 1024
 
+# A member need not be text, so its first line is kept only up to this length.
+_HEADER_BYTES = 4096
+
 # What the standard library raises for cut, corrupt, encrypted or unsupported files.
 _BROKEN = (
     zipfile.BadZipFile,
@@ -78,7 +81,7 @@ def _openers(file_name: str, content: bytes) -> list[tuple[str, Callable[[], IO[
 def _measure(open_member: Callable[[], IO[bytes]]) -> tuple[int, str] | None:
     try:
         with open_member() as stream:
-            header = stream.readline()
+            header = stream.readline(_HEADER_BYTES)
             rest = sum(map(len, iter(partial(stream.read, BLOCK_BYTES), b"")))
     except _BROKEN:
         return None

@@ -8,9 +8,8 @@ from reelfold.functions.titles import item_id
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Elements are kept as JSON text at first, so that a misshapen one doesn't void the whole list.
-_ENVELOPE = "answer struct<results: struct<bindings: array<string>>>, complete boolean"
-_BINDING = "imdb struct<value: string>, film struct<value: string>, countryLabel struct<value: string>"
+_TERM = "struct<value: string>"
+_BINDING = f"struct<imdb: {_TERM}, film: {_TERM}, countryLabel: {_TERM}>"
 
 
 def parse_bindings(body: ColumnOrName) -> Column:
@@ -26,12 +25,15 @@ def parse_bindings(body: ColumnOrName) -> Column:
             binding["countryLabel"]["value"].alias("country"),
         )
 
+    # One element that isn't an object voids the typed list. Only then is each read on its own.
+    one_by_one = F.transform(_read_list(body, "string"), lambda text: F.from_json(text, _BINDING))
+    return F.transform(F.coalesce(_read_list(body, _BINDING), one_by_one), flatten)
+
+
+def _read_list(body: ColumnOrName, element_type: str) -> Column:
     # Spark stops reading after the first JSON value. A field placed behind the body is reached
     # only if the body is neither cut short nor followed by anything.
-    wrapped = F.concat(F.lit('{"answer":'), body, F.lit(',"complete":true}'))
-    envelope = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
-    # Going through a one-element array makes Spark parse once, however often the result is used.
-    elements = F.transform(
-        F.array(envelope), lambda read: F.when(read["complete"], read["answer"]["results"]["bindings"])
-    )[0]
-    return F.transform(F.transform(elements, lambda text: F.from_json(text, _BINDING)), flatten)
+    wrapped = F.concat(F.lit('[{"answer":'), body, F.lit(',"complete":true}]'))
+    answer = f"struct<results: struct<bindings: array<{element_type}>>>"
+    read = F.from_json(wrapped, f"array<struct<answer: {answer}, complete: boolean>>", _STRICT_JSON)
+    return F.get(F.filter(read, lambda whole: whole["complete"]), 0)["answer"]["results"]["bindings"]

@@ -8,9 +8,11 @@ from reelfold.functions.numbers import plain_decimal, plain_integer
 from reelfold.schemas import DOUBLE, LONG, RAW, TEXT
 from reelfold.storage import files
 
+NULL_MARKER = r"\N"
+
 # The two source dialects: commas with doubled quotes, and tabs with no quoting at all.
-CSV = {"sep": ",", "escape": '"', "nullValue": r"\N"}
-TSV = {"sep": "\t", "quote": "", "nullValue": r"\N"}
+CSV = {"sep": ",", "escape": '"', "nullValue": NULL_MARKER}
+TSV = {"sep": "\t", "quote": "", "nullValue": NULL_MARKER}
 
 # The file that each raw table arrives in.
 FILE_NAMES = {
@@ -21,7 +23,30 @@ FILE_NAMES = {
     "title_ratings": "title.ratings.tsv.gz",
 }
 
-_NUMBER_READERS = {LONG: plain_integer, DOUBLE: plain_decimal}
+# The column names in the header of each file, as the data sets' publishers spell them.
+HEADERS = {
+    "ratings": ("userId", "movieId", "rating", "timestamp"),
+    "movies": ("movieId", "title", "genres"),
+    "links": ("movieId", "imdbId", "tmdbId"),
+    "title_basics": (
+        "tconst",
+        "titleType",
+        "primaryTitle",
+        "originalTitle",
+        "isAdult",
+        "startYear",
+        "endYear",
+        "runtimeMinutes",
+        "genres",
+    ),
+    "title_ratings": ("tconst", "averageRating", "numVotes"),
+}
+
+_FIELD_READERS = {
+    LONG: plain_integer,
+    DOUBLE: plain_decimal,
+    TEXT: lambda text: F.when(~text.isin("", NULL_MARKER), text),
+}
 
 # A CSV record runs to the first LF or CRLF outside quotes. A quote opens only at a field's start.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -32,6 +57,10 @@ def dialect(table: str) -> dict[str, str]:
     return CSV if FILE_NAMES[table].endswith(".csv") else TSV
 
 
+def header_line(table: str) -> str:
+    return dialect(table)["sep"].join(HEADERS[table])
+
+
 def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five raw tables from their files, or folders of parts, in `folder`.
 
@@ -54,18 +83,19 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
 
     Every line gives a row. A field that is absent, empty or not of its type is null on its own.
     """
+    schema, is_quoted = RAW[table], dialect(table) is CSV
+    fields = split_fields("line", schema.names) if is_quoted else F.split("line", TSV["sep"])
     columns = []
-    for field in RAW[table]:
-        text, read_number = F.col(f"fields.{field.name}"), _NUMBER_READERS.get(field.dataType)
-        value = read_number(text) if read_number else F.nullif(text, F.lit(""))
-        columns.append(value.alias(field.name))
-    fields = split_fields("line", RAW[table].names, dialect(table))
+    for position, field in enumerate(schema):
+        text = F.col(f"fields.{field.name}") if is_quoted else F.get("fields", position)
+        columns.append(_FIELD_READERS[field.dataType](text).alias(field.name))
     return lines.withColumn("fields", fields).select("*", *columns).drop("line", "fields")
 
 
-def split_fields(record: ColumnOrName, names: list[str], options: dict[str, str]) -> Column:
-    """One record as a struct of texts. Missing fields are null and extra ones are ignored."""
-    return F.from_csv(record, ", ".join(f"`{name}` string" for name in names), options)
+def split_fields(record: ColumnOrName, names: list[str]) -> Column:
+    """One CSV record as a struct of texts. Missing fields are null and extra ones are ignored."""
+    schema = ", ".join(f"`{name}` string" for name in names)
+    return F.from_csv(record, schema, {"escape": CSV["escape"]})
 
 
 def split_records(text: ColumnOrName) -> Column:

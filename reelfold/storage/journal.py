@@ -1,15 +1,12 @@
 """Switching readers from one finished output to the next in a single step."""
 
 import json
-import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from reelfold.storage import files
 
-_ENTRY_NAME = re.compile(r"\d{10}\.json")
-
 
 class Journal:
     """Numbered JSON entries under `root/journal`; the newest says what is current.
@@ -21,20 +18,25 @@ class Journal:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen = 0
 
     def latest(self) -> dict:
         """The newest entry with its `version`; only `{"version": 0}` if there is none."""
-        names = files.list_names(self.spark, f"{self.root}/journal")
-        newest = max(filter(_ENTRY_NAME.fullmatch, names), default=None)
-        if newest is None:
+        # Entries are numbered without gaps, so a few probes find the end of even a long journal.
+        step = 1
+        while step:
+            if files.exists(self.spark, self._entry_path(self._seen + step)):
+                self._seen, step = self._seen + step, step * 2
+            else:
+                step //= 2
+        if self._seen == 0:
             return {"version": 0}
-        return json.loads(files.read_text(self.spark, f"{self.root}/journal/{newest}"))
+        return json.loads(files.read_text(self.spark, self._entry_path(self._seen)))
 
     def append(self, previous: dict, **changes) -> dict:
         """Add `previous` with `changes` as the next entry; fail if another writer was faster."""
         entry = {**previous, **changes, "version": previous["version"] + 1}
-        path = f"{self.root}/journal/{entry['version']:010d}.json"
-        files.create_text(self.spark, path, json.dumps(entry, indent=1))
+        files.create_text(self.spark, self._entry_path(entry["version"]), json.dumps(entry))
         return entry
 
     @staticmethod
@@ -43,3 +45,6 @@ class Journal:
 
     def folder(self, data_id: str) -> str:
         return f"{self.root}/data/{data_id}"
+
+    def _entry_path(self, version: int) -> str:
+        return f"{self.root}/journal/{version:010d}.json"

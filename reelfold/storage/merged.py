@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelfold.errors import MissingInput
+from reelfold.storage import files
 from reelfold.storage.journal import Journal
 
+# How many replaced states stay on disk for readers that are still at work on them.
+KEPT_STATES = 8
+
 
 class MergedTable:
     """Parquet rows under `root` that `combine` keeps at one row per key.
@@ -27,6 +31,8 @@ class MergedTable:
         self._journal = Journal(spark, root)
         self._combine = combine
         self._max_layers = max_layers
+        self._own_folders: list[str] = []
+        self._replaced: list[list[str]] = []
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
@@ -56,8 +62,20 @@ class MergedTable:
             applied={**applied, source: sequence},
             schema=rows.schema.jsonValue(),
         )
+        if not layers:
+            self._retire_own_folders()
+        self._own_folders.append(self._journal.folder(layer))
         return True
 
+    def _retire_own_folders(self) -> None:
+        """Keep a long-running stream from filling the disk. Only what this object wrote is removed."""
+        self._replaced.append(self._own_folders)
+        self._own_folders = []
+        if len(self._replaced) > KEPT_STATES:
+            for folder in self._replaced.pop(0):
+                system, location = files.locate(self._journal.spark, folder)
+                system.delete(location, True)
+
     def _scan(self, entry: dict) -> DataFrame:
         reader = self._journal.spark.read.schema(StructType.fromJson(entry["schema"]))
         return reader.parquet(*map(self._journal.folder, entry["layers"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelfold.operators import audience, duplicates, ordering
 from reelfold.operators.near_matches import near_title_matches
-from reelfold.operators.similarity import similar_movies
+from reelfold.operators.similarity import best_partners
 from tests.support import assert_same_rows, frame, rows, settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -53,8 +53,8 @@ def test_similar_movies_are_exact_for_any_tiling(spark, tile_entries, tile_partn
         ]
         best = sorted(partners, key=lambda partner: (-partner[2], partner[0]))[:3]
         expected += [(movie, place, *partner) for place, partner in enumerate(best, 1)]
-    viewings = frame(spark, "user_id long, movie_id long", seen)
-    assert_same_rows(similar_movies(viewings, 3, 5, tile_entries, tile_partners), expected)
+    viewings = frame(spark, "user_id long, movie_id long", set(seen))
+    assert_same_rows(best_partners(viewings, 3, 5, tile_entries, tile_partners), expected)
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

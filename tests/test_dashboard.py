@@ -7,10 +7,11 @@ import pytest
 
 from reelfold.errors import MissingInput
 from reelfold.operators.measures import MEASURES
-from reelfold.plans.dashboard import PANELS, Dashboard
+from reelfold.plans.dashboard import PAGES, Dashboard
 from reelfold.queries.publishing import dashboard_refresh
 from tests.support import assert_same_rows, rows
 
+PANELS = [(page, name, panel) for page in PAGES for name, panel in PAGES[page].items()]
 YEARS = (1990, 2009)
 RATINGS, STARS = "movielens_rating_count", "movielens_average_rating"
 VOTES, SCORE = "imdb_vote_count", "imdb_average_rating"
@@ -104,28 +105,29 @@ def refreshed(spark, medium_dir, tmp_path_factory):
 
 
 def test_six_pages_show_all_33_measures_of_eight_views():
-    shown = {(panel.view, measure) for panel in PANELS for measure in panel.measures}
-    assert (len({panel.page for panel in PANELS}), len(shown), len(MEASURES)) == (6, 33, 8)
+    shown = {(panel.view, measure) for *_, panel in PANELS for measure in panel.measures}
+    assert (len(PAGES), len(shown), len(MEASURES)) == (6, 33, 8)
 
 
 def test_every_figure_on_every_page(refreshed):
     figures, _, data = refreshed
     expected = []
-    for panel in PANELS:
+    for page, title, panel in PANELS:
         visible = data[panel.view]
-        if panel.page in ("overview", "movies", "genres") and panel.view != "catalog_overview":
+        if page in ("overview", "movies", "genres") and panel.view != "catalog_overview":
             visible = [row for row in visible if YEARS[0] <= (row["release_year"] or 0) <= YEARS[1]]
-        if panel.page == "movies":
+        if page == "movies":
             visible = [row for row in visible if min(row[RATINGS] or 0, row[VOTES] or 0) >= 1000]
         grouped = groups(visible, panel.by)
         for key, group in grouped.items():
             if panel.top and sum(len(other) > len(group) for other in grouped.values()) >= panel.top:
                 continue
-            computed, item = by_hand(panel.view, group, data["movies_view"]), (*key, None)[0]
+            computed = by_hand(panel.view, group, data["movies_view"])
+            item = " / ".join(map(str, key)) if key and None not in key else None
             for name in panel.measures:
                 value = computed[name]
                 cells = (None, value) if name == "latest_snapshot" else (value and value * 1.0, None)
-                expected.append((panel.page, panel.name, item and str(item), name, *cells))
+                expected.append((page, title, item, name, *cells))
     assert_same_rows(figures, expected)
 
 
@@ -148,6 +150,11 @@ def test_any_grouping_and_filter(refreshed, view, by, column):
     assert_same_rows(Dashboard(views).evaluate(view, by, f"{column} > 2"), expected)
 
 
+def test_a_panel_comes_in_display_order(refreshed):
+    shown = Dashboard(refreshed[1]).panel(PAGES["countries"]["leaders"]).collect()
+    assert len(shown) >= 15 and shown == sorted(shown, key=lambda row: (-row[1], row[0]))
+
+
 def test_the_dashboard_names_the_views_it_lacks():
     with pytest.raises(MissingInput, match="award_films"):
         Dashboard({})

@@ -76,6 +76,22 @@ def test_member_audit(spark, data_dir, everything):
     assert_same_rows(announced, [row for d in everything for row in d.member_audit()])
 
 
+def test_swapped_columns_fail_the_header_audit(spark, tmp_path):
+    texts = {
+        RATINGS: b"movieId,userId,rating,timestamp\n",
+        MOVIES: b"movieId,title,genres\r\n1,Tide,Drama\r\n",
+        LINKS: b"",
+        SCORES: b"tconst\taverageRating\tnumVotes",
+    }
+    data_dir = write_raw(tmp_path, landed_files=delivery_files(1, texts, {BASICS: b"no gzip"}))
+    assert rows(deliveries.audit_file_headers(spark, data_dir), "member", "passed") == [
+        (LINKS, False),
+        (MOVIES, True),
+        (RATINGS, False),
+        (SCORES, True),
+    ]
+
+
 def test_extracted_lines(spark, data_dir, accepted):
     expected = [
         (d.id, name, *line) for d in accepted for name in MEMBERS for line in enumerate(d.lines(name), 1)

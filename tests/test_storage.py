@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfold.errors import MissingInput
-from reelfold.storage import scratch
+from reelfold.storage import merged, scratch
 from reelfold.storage.journal import Journal
 from reelfold.storage.merged import MergedTable
 from tests.support import frame, rows
@@ -47,3 +47,18 @@ def test_a_change_is_merged_once_whatever_the_layering(spark, tmp_path, max_laye
         assert reopened().merge(change, "feed", batch)
         assert not reopened().merge(change, "feed", batch)
         assert rows(reopened().read()) == [(0, batch + 1), *((k + 1, 1) for k in range(batch + 1))]
+
+
+def test_a_long_run_removes_its_own_old_states_but_not_those_of_earlier_runs(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(merged, "KEPT_STATES", 1)
+    change = frame(spark, "key int, count long", [(0, 1)])
+    MergedTable(spark, str(tmp_path), add_up).merge(change, "earlier run")
+    (earlier,) = (tmp_path / "data").iterdir()
+    table = MergedTable(spark, str(tmp_path), add_up)
+    for batch in range(4):
+        before = table.read()
+        table.merge(change, "feed", batch)
+    assert (rows(before), rows(table.read())) == ([(0, 4)], [(0, 5)])
+    assert earlier.exists() and len(list((tmp_path / "data").iterdir())) == 3
