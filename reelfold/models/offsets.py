@@ -22,7 +22,7 @@ _SWEEPS_PER_CHECKPOINT = 4
 
 @dataclass(frozen=True)
 class OffsetModel:
-    """A fitted model. `movies` also holds each movie's plain `rating_count` and `average_rating`."""
+    """A fitted model. `movies` also holds the plain `rating_count` and `average_rating`."""
 
     mean: float
     movies: DataFrame

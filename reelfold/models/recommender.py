@@ -56,7 +56,7 @@ class Recommender:
         return best.select("user_id", "place", "movie_id", "score")
 
     def evaluate(self, recommended: DataFrame, held_out: DataFrame, count: int = 10) -> DataFrame:
-        """How many liked, held-out candidates the lists hold, and how many popularity alone would."""
+        """How many liked, held-out candidates the lists hold, and how many popularity finds."""
         pair = ["user_id", "movie_id"]
         liked = held_out.where(F.col("rating") >= LIKED_RATING).select(*pair).distinct()
         liked = lookup_join(liked, self.users, ["user_id"], "left_semi")
@@ -74,7 +74,7 @@ class Recommender:
         )
 
     def _popular_choices(self, count: int, only: DataFrame | None = None) -> DataFrame:
-        """The top of the popularity ranking, deep enough to hold `count` that a user hasn't rated."""
+        """Per user, the most popular candidates, down to where `count` of them are unrated."""
         users = self.users if only is None else self.users.join(only, "user_id", "left_semi")
         # Ranks are generated in two steps, so that a very active user gets no huge array.
         ranks = users.selectExpr(

@@ -108,7 +108,7 @@ def absent_files(
 def verify(
     deliveries: DataFrame, landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Add to every delivery its `status`, its `missing_files` and the `file_paths` that were judged.
+    """Add to every delivery its `status`, its `missing_files` and the checked `file_paths`.
 
     Each file is digested and test-unpacked where it is read; only the findings are shuffled. If a
     file landed twice, the later copy counts.
@@ -116,7 +116,7 @@ def verify(
     roles = layout.required_files
     findings = _inspect(landed_files.where(_is_named(*roles.values())), layout)
     per_delivery = findings.groupBy("delivery_id").agg(
-        *(F.max(F.when(_is_named(name), F.col("finding"))).alias(role) for role, name in roles.items())
+        *(F.max(F.when(_is_named(roles[role]), F.col("finding"))).alias(role) for role in roles)
     )
     present = F.filter(F.array(*roles), lambda finding: finding["has_bytes"])
     missing_files = len(roles) - F.size(present)
@@ -149,9 +149,10 @@ def unpack(
 
 
 def read_table(blocks: DataFrame, table: str, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """The raw table `table` of every unpacked delivery: a row for each line but headers and gaps."""
+    """The raw table `table` of every unpacked delivery, without headers and empty lines."""
     lines = block_lines(blocks.where(F.col("member") == layout.member(table)))
-    return parse_lines(lines.where("line_no > 1 AND line != ''").select("delivery_id", "line"), table)
+    records = lines.where("line_no > 1 AND line != ''").select("delivery_id", "line")
+    return parse_lines(records, table)
 
 
 def _is_named(*names: str) -> Column:

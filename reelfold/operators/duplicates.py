@@ -25,7 +25,9 @@ def duplicate_movie_groups(movies: DataFrame) -> DataFrame:
            AS (kind, value, year)""",
     ).where("value != '' AND year IS NOT NULL")
     trait = ["kind", "value", "year"]
-    shared = traits.groupBy(*trait).agg(F.min("movie_id").alias("low"), F.count("*").alias("movies"))
+    shared = traits.groupBy(*trait).agg(
+        F.min("movie_id").alias("low"), F.count("*").alias("movies")
+    )
     ties = lookup_join(traits, shared.where("movies > 1"), trait, "inner")
     members = connected_components(ties.selectExpr("movie_id AS high", "low").where("high > low"))
 

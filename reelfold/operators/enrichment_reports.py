@@ -85,7 +85,7 @@ def never_nominated(
     min_votes: int = MIN_SUPPORT,
     years: tuple[int, int] = AWARD_RELEASE_YEARS,
 ) -> DataFrame:
-    """Eligible movies with no matched nomination; nominees whose title didn't match are among them."""
+    """Eligible movies with no matched nomination, including nominees whose title didn't match."""
     eligible = measures.award_eligible(movies, min_votes, years)
     return eligible.join(nominated_movies(award_films), "movie_id", "left_anti").select(
         "movie_id", "title", "release_year", "imdb_vote_count", "imdb_average_rating"
@@ -104,7 +104,9 @@ def award_cohorts(
         *(F.count_if(member).alias(f"{name}_rows") for name, member in cohorts.items()),
         *(measures.mean_score_where(member).alias(name) for name, member in cohorts.items()),
     )
-    rows = {name: {"row_count": F.col(f"{name}_rows"), "imdb_mean": F.col(name)} for name in cohorts}
+    rows = {
+        name: {"row_count": F.col(f"{name}_rows"), "imdb_mean": F.col(name)} for name in cohorts
+    }
     passed_over = never_nominated(movies, award_films, min_votes).agg(
         F.count("*").alias("row_count"), F.avg("imdb_average_rating").alias("imdb_mean")
     )

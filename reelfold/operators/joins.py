@@ -35,7 +35,7 @@ def lookup_join(
 
 
 def hot_keys(rows: DataFrame, *keys: str) -> dict[str, dict[int, int]]:
-    """For each integer column in `keys`, the values that fill over a quarter of a shuffle partition,
+    """Per integer column in `keys`, the values that fill over a quarter of a shuffle partition,
     and how many pieces to cut each into.
 
     One pass with a fixed-size sketch finds them. A miss costs only speed, never rows.

@@ -40,7 +40,7 @@ def match_candidates(movies: DataFrame) -> DataFrame:
 
 
 def match_titles(films: DataFrame, title: str, year: Column, movies: DataFrame) -> DataFrame:
-    """Add the struct `movie`: the only catalog movie with the film's `title` and `year`, or null."""
+    """Add the struct `movie`: the only movie with the film's `title` and `year`, or else null."""
     movie = F.struct(
         "movie_id", F.col("title").alias("movielens_title"), "release_year", *score_columns(movies)
     )

@@ -44,6 +44,6 @@ def moment_stats(moments: DataFrame) -> DataFrame:
         "movie_id",
         F.col("ratings").alias("movielens_rating_count"),
         F.col("mean").alias("movielens_average_rating"),
-        F.expr("sqrt(try_divide(squared_deviations, ratings - 1))").alias("movielens_rating_stddev"),
+        F.expr("sqrt(try_divide(squared_deviations, ratings - 1)) AS movielens_rating_stddev"),
         instant(F.col("last_timestamp")).alias("last_rated_at"),
     )

@@ -64,7 +64,7 @@ def transform_counts(raw_rating_rows: int, tables: Mapping[str, DataFrame]) -> D
 def transform_checks(
     report: DataFrame, expected_ratings: int | None = None, expected_movies: int | None = None
 ) -> DataFrame:
-    """Judge `transform_counts`: no rejects, some outside scores, and the totals that are known."""
+    """Check `transform_counts`: no rejects, some outside scores, and the totals that are known."""
     checks = {
         "invalid_ratings": _equals("rejected_rating_rows", F.lit(0)),
         "imdb_ratings": _at_least_one("movies_with_imdb_rating"),

@@ -40,7 +40,8 @@ def score_history(updates: DataFrame, slices: int | None = None) -> DataFrame:
     `slices` even ranges by title and time (Spark chooses how many by default), and versions are
     found within each. One summary row per title and slice then stitches them together.
     """
-    observed = updates.groupBy("tconst", "snapshot_at").agg(F.max(F.struct(*_VALUES)).alias("score"))
+    score = F.max(F.struct(*_VALUES)).alias("score")
+    observed = updates.groupBy("tconst", "snapshot_at").agg(score)
     order = ["tconst", "snapshot_at"]
     ranged = observed.repartitionByRange(*([slices] if slices else []), *order)
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
@@ -50,7 +51,10 @@ def score_history(updates: DataFrame, slices: int | None = None) -> DataFrame:
         sliced.withColumn("previous", F.lag("score").over(within))
         .where("previous IS DISTINCT FROM score")
         .withColumns(
-            {"local_no": F.row_number().over(within), "local_end": F.lead("snapshot_at").over(within)}
+            {
+                "local_no": F.row_number().over(within),
+                "local_end": F.lead("snapshot_at").over(within),
+            }
         )
     )
     stitched = versions.join(_seams(versions), ["tconst", "slice"])

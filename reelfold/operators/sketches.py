@@ -41,7 +41,9 @@ def approx_distinct_raters(fact: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def approx_support_quantiles(
-    valid: DataFrame, title_ratings: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
+    valid: DataFrame,
+    title_ratings: DataFrame,
+    percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99),
 ) -> DataFrame:
     """Estimated percentiles of ratings per movie, ratings per user and votes per title."""
     populations = {

@@ -43,7 +43,8 @@ def collect_responses(
     batches = lookups.lookup_batches(lookups.lookup_ids(Mart(spark, data_dir).movies()), batch_size)
     if complete:
         _require_files(batches, folder)
-    _store(folders.entity_responses(spark, folder, source_url, batches), data_dir, "entity_responses")
+    responses = folders.entity_responses(spark, folder, source_url, batches)
+    _store(responses, data_dir, "entity_responses")
 
 
 def collect_awards(spark: SparkSession, folder: str, data_dir: str, manifest_path: str) -> None:

@@ -108,8 +108,8 @@ def publish_imports(
     matched = ("box_office_matches", "movie_entities", "award_films")
     coverage = quality.match_coverage(*(ENRICHMENT_VIEWS[view](tables) for view in matched))
     counts = quality.enrichment_counts(tables["movie_metrics"], tables, coverage)
-    stored = {source.snapshots for source in SOURCES.values()}
-    digests = snapshot_digests({name: read_raw(spark, data_dir, name) for name in stored}, "source_url")
+    stored = {s.snapshots: read_raw(spark, data_dir, s.snapshots) for s in SOURCES.values()}
+    digests = snapshot_digests(stored, "source_url")
     counts, _ = run_together(
         spark,
         partial(materialize, counts),

@@ -13,7 +13,7 @@ from reelfold.storage.scratch import materialize
 
 
 def export_for_bulk_load(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Write one folder of CSV parts per table; return `content_summary` of the files as read back."""
+    """Write one folder of CSV parts per table; return each one's `content_summary` as read back."""
     spark = next(iter(tables.values())).sparkSession
     writes = (partial(write_bulk_csv, rows, f"{folder}/{name}") for name, rows in tables.items())
     summaries = map(content_summary, run_together(spark, *writes))

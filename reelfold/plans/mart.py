@@ -40,7 +40,9 @@ class Mart:
         """One row per movie, with only its title and genres."""
         return smallest_per_key(self.raw("movies"), ["movie_id"], ["title", "genres"])
 
-    def movies(self, *, years: bool = False, scores: bool = False, stars: bool = False) -> DataFrame:
+    def movies(
+        self, *, years: bool = False, scores: bool = False, stars: bool = False
+    ) -> DataFrame:
         """One row per movie with its ids, joined to only those sources that are asked for.
 
         `years` adds release year and runtime, `scores` the outside score and its votes, and

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfold.errors import MissingInput
 from reelfold.operators import awards, entities, matching, metrics, quality
 from reelfold.operators.reshape import union_labelled
-from reelfold.schemas import CORE, ENRICHMENT, PARTITION_COLUMNS, PUBLISHED
+from reelfold.schemas import CORE, PARTITION_COLUMNS, PUBLISHED
 from reelfold.session import run_together
 from reelfold.sinks.catalog import collect_statistics, register_table
 from reelfold.sinks.parquet import read_tables, write_table

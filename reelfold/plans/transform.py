@@ -30,7 +30,7 @@ def read_core_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 
 def plan_core_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four core tables for a one-off use. Only the movie metrics, which three share, are stored."""
+    """The four core tables for one use. Only the movie metrics, which three share, are stored."""
     fact = ratings.fact_ratings(raw["ratings"])
     movies = materialize(metrics.with_rating_stats(_dimension(raw), fact))
     return {

@@ -22,7 +22,7 @@ def rater_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each movie with at least 100 raters, the ten whose audiences overlap most with its own."""
+    """For each movie with at least 100 raters, the ten whose audiences are most like its own."""
     return similarity.similar_movies(Mart(spark, data_dir).valid_ratings)
 
 

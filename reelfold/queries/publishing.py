@@ -86,8 +86,8 @@ def bulk_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _publish_core(area: ServingArea, data_dir: str) -> dict[str, DataFrame]:
-    stage = area.new_stage()
-    transform.write_core_tables(transform.read_core_inputs(area.spark, data_dir), area.folder(stage))
+    raw, stage = transform.read_core_inputs(area.spark, data_dir), area.new_stage()
+    transform.write_core_tables(raw, area.folder(stage))
     return area.publish(stage)
 
 

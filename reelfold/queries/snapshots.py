@@ -93,7 +93,8 @@ def snapshot_digests(
 ) -> DataFrame:
     """Save and return the size, digest and time of every stored source file."""
     mart = Mart(spark, data_dir)
-    listing = provenance.snapshot_digests({name: mart.raw(name) for name in provenance.FILE_COLUMNS})
+    stored = {name: mart.raw(name) for name in provenance.FILE_COLUMNS}
+    listing = provenance.snapshot_digests(stored)
     return write_report(listing, f"{output_folder(spark, output_dir, 'digests')}/snapshot_digests")
 
 

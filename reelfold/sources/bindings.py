@@ -36,4 +36,5 @@ def _read_list(body: ColumnOrName, element_type: str) -> Column:
     wrapped = F.concat(F.lit('[{"answer":'), body, F.lit(',"complete":true}]'))
     answer = f"struct<results: struct<bindings: array<{element_type}>>>"
     read = F.from_json(wrapped, f"array<struct<answer: {answer}, complete: boolean>>", _STRICT_JSON)
-    return F.get(F.filter(read, lambda whole: whole["complete"]), 0)["answer"]["results"]["bindings"]
+    complete = F.get(F.filter(read, lambda envelope: envelope["complete"]), 0)
+    return complete["answer"]["results"]["bindings"]

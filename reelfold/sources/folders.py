@@ -18,7 +18,8 @@ AWARD_MANIFEST = (
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """`file_path`, `file_name`, `modified_at` and `content` of the matching files at any depth."""
     files.require_paths(spark, {"folder": folder})
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return reader.load(folder).select(
         F.col("path").alias("file_path"),
         F.substring_index("path", "/", -1).alias("file_name"),

@@ -68,7 +68,7 @@ class MergedTable:
         return True
 
     def _retire_own_folders(self) -> None:
-        """Keep a long-running stream from filling the disk. Only what this object wrote is removed."""
+        """Keep a long-running stream from filling the disk. Only what this object wrote goes."""
         self._replaced.append(self._own_folders)
         self._own_folders = []
         if len(self._replaced) > KEPT_STATES:

@@ -1,6 +1,6 @@
 """Folding lookup responses into the entity table as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.functions.numbers import total
@@ -56,5 +56,8 @@ class EntityImport(StreamJob):
         return rows.groupBy(*_PAIR, "country").agg(*_sighting_totals())
 
 
-def _sighting_totals():
-    return total("response_count").alias("response_count"), F.max("last_seen_at").alias("last_seen_at")
+def _sighting_totals() -> list[Column]:
+    return [
+        total("response_count").alias("response_count"),
+        F.max("last_seen_at").alias("last_seen_at"),
+    ]

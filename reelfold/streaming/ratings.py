@@ -82,7 +82,7 @@ class GenreMonths(StreamJob):
             .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("stars"))
         )
         per_genre = per_movie.join(self._genres, "movie_id").select(
-            F.explode(genre_pieces("genres")).alias("genre"), "rating_month", "rating_count", "stars"
+            F.explode(genre_pieces("genres")).alias("genre"), *per_movie.drop("movie_id").columns
         )
         self._months.merge(per_genre, STREAM, batch_id)
 

@@ -23,7 +23,8 @@ def replay(job: StreamJob, table: DataFrame, sittings: Sequence[int] = (2, 1)) -
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
 
     rows_per_file = max(table.count() / max(len(table.inputFiles()), 1), 1)
-    batch = F.least(F.floor(F.col("_metadata.row_index") * batches / rows_per_file), F.lit(batches - 1))
+    place_in_file = F.col("_metadata.row_index") / rows_per_file
+    batch = F.least(F.floor(place_in_file * batches), F.lit(batches - 1))
     table.withColumn("batch", batch).write.parquet(waiting, partitionBy="batch")
     files.make_folder(spark, landing)
 

@@ -8,6 +8,7 @@ import re
 import statistics
 import zipfile
 import zlib
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product
@@ -30,12 +31,14 @@ def small_whole(text):
 
 
 def load(data_dir: str) -> list["Delivery"]:
-    landed = stored_rows(data_dir, "landed_files")
+    landed = defaultdict(dict)
+    for file in stored_rows(data_dir, "landed_files"):
+        landed[file["delivery_id"]][file["file_name"]] = file["content"]
     return [
         Delivery(
             row["delivery_id"],
             (row["declared_ratings"], row["declared_movies"]),
-            {f["file_name"]: f["content"] for f in landed if f["delivery_id"] == row["delivery_id"]},
+            landed[row["delivery_id"]],
         )
         for row in stored_rows(data_dir, "deliveries")
     ]
@@ -143,7 +146,8 @@ class Delivery:
             basics = [(b[5], b[7]) for b in self.basics if tconst and b[0] == tconst]
             scores = [score[1:] for score in self.scores if tconst and score[0] == tconst]
             in_title = re.search(r"\(([0-9]{4})\)$", (title or "").rstrip())
-            for (year, runtime), score in product(basics or [(None, None)], scores or [(None, None)]):
+            unmatched = [(None, None)]
+            for (year, runtime), score in product(basics or unmatched, scores or unmatched):
                 year = small_whole(year) or (in_title and int(in_title[1]))
                 ids = (movie_id, title, genres, imdb_id, tmdb_id, tconst)
                 dimension.append((*ids, year, small_whole(runtime), *score))

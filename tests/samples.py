@@ -1,4 +1,4 @@
-"""Builders for raw rows. Every film, name, address and corrupt byte here is made up for the tests."""
+"""Builders for raw rows. Every film, name, address and corrupt byte is made up for the tests."""
 
 import gzip
 import hashlib
@@ -90,7 +90,11 @@ def basics(tconst: str, start_year, runtime) -> tuple:
 def clean_tables() -> dict[str, list[tuple]]:
     return {
         "ratings": [(1, 1, 3.0, 946684799), (2, 1, 5.0, 946684800), (1, 2, 4.0, 1600000000)],
-        "movies": [(1, "Tide (1999)", "Drama|Comedy"), (2, "Ember (2005)", "Drama"), (3, "Ash", None)],
+        "movies": [
+            (1, "Tide (1999)", "Drama|Comedy"),
+            (2, "Ember (2005)", "Drama"),
+            (3, "Ash", None),
+        ],
         "links": [(1, "42", "7"), (2, "43", "8")],
         "title_basics": [basics("tt0000042", "1999", "90")],
         "title_ratings": [("tt0000042", 7.5, 2000), ("tt0000043", 6.0, 1000)],
@@ -255,10 +259,12 @@ def _awkward_responses() -> list[tuple]:
 
 def _awkward_award_files() -> list[tuple]:
     records = (
-        b'1,2000,Picture,Tide,Ren\xe9e,1\r\n\r\n2, 2000 ,"Script, Original",\xc2\xa0Tide ,Ren\xc3\xa9e,0\r\n'
+        b"1,2000,Picture,Tide,Ren\xe9e,1\r\n\r\n"
+        b'2, 2000 ,"Script, Original",\xc2\xa0Tide ,Ren\xc3\xa9e,0\r\n'
         b'3,2000,Picture,TIDE,"Two\r\nlines",0\n4,2000,Honorary,  ,Ann,1,extra\n'
         b'5,1979,Picture,Old Glory,\x81,1\n6,1980,Picture,"He said ""hi"", \\ ok",,0\n'
-        b"7,2002,Picture,Twin Peak,Bo,0\n8,2002,Picture,Amlie Iz,Cy,1\n9,2006,Picture,Ember Roda,Di,0"
+        b"7,2002,Picture,Twin Peak,Bo,0\n8,2002,Picture,Amlie Iz,Cy,1\n"
+        b"9,2006,Picture,Ember Roda,Di,0"
     )
     return [
         award_file(1, records, header=b"\xef\xbb\xbf" + AWARD_HEADER),

@@ -20,7 +20,8 @@ def edit_distance(first: str, second: str) -> int:
     for row, letter in enumerate(first, 1):
         current = [row]
         for column, other in enumerate(second):
-            current.append(min(current[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
+            replaced = above[column] + (letter != other)
+            current.append(min(current[-1] + 1, above[column + 1] + 1, replaced))
         above = current
     return above[-1]
 

@@ -86,7 +86,7 @@ def test_collect_refresh_and_dashboard(spark, run, downloads, tmp_path):
 
 
 def test_landed_files_take_their_delivery_from_their_folder(spark, run, tmp_path):
-    for path, _, _, _, content in [*samples.delivery_files(7), ("landing/notes.txt", 0, 0, 0, b"x")]:
+    for path, *_, content in [*samples.delivery_files(7), ("landing/notes.txt", b"x")]:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
     run("collect landed_files --input-dir ~/landing --data-dir ~/raw")

@@ -32,7 +32,8 @@ def by_hand(view: str, group: list[dict], movies: list[dict]) -> dict:
         return factor * sum(terms) / total(weight) if terms and total(weight) >= floor else None
 
     def latest():
-        return max((moment.replace(tzinfo=None) for moment in values("snapshot_at_utc")), default=None)
+        moments = values("snapshot_at_utc")
+        return max(moments).replace(tzinfo=None) if moments else None
 
     def well_known(among):
         return [row for row in among if (row[VOTES] or 0) >= 1000]
@@ -68,7 +69,8 @@ def by_hand(view: str, group: list[dict], movies: list[dict]) -> dict:
             }
         case "movie_entities":
             found = len(values("wikidata_id"))
-            return {"found_movie_count": found, "coverage": found / len(group), "latest_snapshot": latest()}
+            share = found / len(group)
+            return {"found_movie_count": found, "coverage": share, "latest_snapshot": latest()}
         case "movie_countries":
             shared = [row for row in group if row["movie_country_count"] > 1]
             return {
@@ -77,15 +79,16 @@ def by_hand(view: str, group: list[dict], movies: list[dict]) -> dict:
                 STARS: weighted(STARS, RATINGS),
             }
     named = set(values("movie_id"))
-    eligible = [movie for movie in well_known(movies) if 1979 <= (movie["release_year"] or 0) <= 2023]
+    eligible = [m for m in well_known(movies) if 1979 <= (m["release_year"] or 0) <= 2023]
+    passed_over = [movie for movie in eligible if movie["movie_id"] not in named]
     return {
         "win_count": total("win_count"),
         "nomination_count": total("nomination_count"),
         "imdb_mean": mean(SCORE),
         "latest_snapshot": latest(),
-        "winner_imdb_mean": mean(SCORE, [row for row in well_known(group) if row["win_count"]]),
-        "nominee_imdb_mean": mean(SCORE, [row for row in well_known(group) if not row["win_count"]]),
-        "never_nominated_imdb_mean": mean(SCORE, [m for m in eligible if m["movie_id"] not in named]),
+        "winner_imdb_mean": mean(SCORE, [f for f in well_known(group) if f["win_count"]]),
+        "nominee_imdb_mean": mean(SCORE, [f for f in well_known(group) if not f["win_count"]]),
+        "never_nominated_imdb_mean": mean(SCORE, passed_over),
     }
 
 
@@ -120,13 +123,15 @@ def test_every_figure_on_every_page(refreshed):
             visible = [row for row in visible if min(row[RATINGS] or 0, row[VOTES] or 0) >= 1000]
         grouped = groups(visible, panel.by)
         for key, group in grouped.items():
-            if panel.top and sum(len(other) > len(group) for other in grouped.values()) >= panel.top:
+            ahead = panel.top and sum(len(other) > len(group) for other in grouped.values())
+            if panel.top and ahead >= panel.top:
                 continue
             computed = by_hand(panel.view, group, data["movies_view"])
             item = " / ".join(map(str, key)) if key and None not in key else None
             for name in panel.measures:
                 value = computed[name]
-                cells = (None, value) if name == "latest_snapshot" else (value and value * 1.0, None)
+                is_number = isinstance(value, int | float)
+                cells = (float(value), None) if is_number else (None, value)
                 expected.append((page, title, item, name, *cells))
     assert_same_rows(figures, expected)
 

@@ -94,7 +94,10 @@ def test_swapped_columns_fail_the_header_audit(spark, tmp_path):
 
 def test_extracted_lines(spark, data_dir, accepted):
     expected = [
-        (d.id, name, *line) for d in accepted for name in MEMBERS for line in enumerate(d.lines(name), 1)
+        (d.id, name, *line)
+        for d in accepted
+        for name in MEMBERS
+        for line in enumerate(d.lines(name), 1)
     ]
     assert_same_rows(deliveries.extract_archives(spark, data_dir), expected)
 
@@ -106,7 +109,7 @@ def test_ratings(spark, data_dir, accepted):
 
 def test_movies_and_links(spark, data_dir, accepted):
     expected = [(d.id, MOVIES, *movie, None, None) for d in accepted for movie in d.movies]
-    expected += [(d.id, LINKS, link[0], None, None, *link[1:]) for d in accepted for link in d.links]
+    expected += [(d.id, LINKS, ids[0], None, None, *ids[1:]) for d in accepted for ids in d.links]
     assert_same_rows(deliveries.read_catalog_csv(spark, data_dir), expected)
 
 

@@ -61,7 +61,8 @@ def test_quantiles_stand_near_their_rank(spark, data_dir, fact):
     assert len(estimates) == 18
     for population, percentile, size, value in estimates:
         assert size == len(lists[population])
-        gaps = [abs(n - size * percentile / 100) for n, v in enumerate(lists[population], 1) if v == value]
+        positions = [n for n, listed in enumerate(lists[population], 1) if listed == value]
+        gaps = [abs(position - size * percentile / 100) for position in positions]
         assert min(gaps) <= 0.001 * size + 1
 
 
@@ -81,14 +82,15 @@ def test_debiased_scores_equal_a_plain_loop(spark, data_dir, fact):
         movie_offsets = by_movie.sum() / (by_movie.size() + 5)
         by_user = (fact.rating - mean - fact.movie_id.map(movie_offsets)).groupby(fact.user_id)
         user_offset = fact.user_id.map(by_user.sum() / (by_user.size() + 5))
-    expected = fact.groupby("movie_id").rating.agg(["size", "mean"]).assign(score=mean + movie_offsets)
+    expected = fact.groupby("movie_id").rating.agg(["size", "mean"])
+    expected["score"] = mean + movie_offsets
     assert_same_rows(models.debiased_movie_scores(spark, data_dir), expected.itertuples())
 
 
 def test_predicted_ratings_beat_the_movie_mean(spark, medium_dir, tmp_path):
     training, held_out = split(relation("fact_ratings", medium_dir, CORE["fact_ratings"].names))
     predicted = models.predict_ratings(spark, medium_dir, str(tmp_path)).toPandas()
-    assert_same_rows(predicted.iloc[:, :4].itertuples(False), held_out.iloc[:, :4].itertuples(False))
+    assert_same_rows(*(side.iloc[:, :4].itertuples(False) for side in (predicted, held_out)))
     assert predicted.predicted_rating.between(0.5, 5).all()
     means = held_out.movie_id.map(training.groupby("movie_id").rating.mean())
     baseline = np.sqrt(((means.fillna(training.rating.mean()) - held_out.rating) ** 2).mean())
@@ -104,7 +106,7 @@ def test_unseen_users_and_movies_get_the_overall_mean(spark):
     assert rows(model.predict(pairs), "predicted_rating") == [(3.5,), (3.5,), (3.75,)]
 
 
-def test_recommendations_are_unrated_candidates_and_find_liked_movies(spark, data_dir, fact, tmp_path):
+def test_recommendations_are_unrated_and_find_liked_movies(spark, data_dir, fact, tmp_path):
     training, held_out = split(fact)
     catalog = {movie["movie_id"] for movie in stored_rows(data_dir, "movies")}
     counts = Counter(training.movie_id)
@@ -128,12 +130,14 @@ def test_recommendations_are_unrated_candidates_and_find_liked_movies(spark, dat
     baseline = sum(movie in open_to[user][:10] for user, movie in targets)
     assert hits >= 0.8 * baseline
     report = spark.read.json(str(tmp_path / "evaluation"))
-    assert rows(report, "targets", "model_hits", "baseline_hits") == [(len(targets), hits, baseline)]
+    reported = rows(report, "targets", "model_hits", "baseline_hits")
+    assert reported == [(len(targets), hits, baseline)]
 
 
 def test_recommendations_follow_a_users_own_taste(spark):
     fans = [(user, movie + 2 * (user % 2), 5.0, 1) for user in range(20) for movie in (1, 2)]
-    training = frame(spark, "ratings", [*fans, (100, 1, 5.0, 1), (101, 3, 5.0, 1), (102, 99, 1.0, 1)])
+    newcomers = [(100, 1, 5.0, 1), (101, 3, 5.0, 1), (102, 99, 1.0, 1)]
+    training = frame(spark, "ratings", fans + newcomers)
     catalog = frame(spark, "movie_id long", [(1,), (2,), (3,), (4,), (4,)])
     best = fit_recommender(training, catalog, min_ratings=2).recommend(1).where("user_id >= 100")
     assert rows(best, "user_id", "movie_id") == [(100, 2), (101, 4), (102, 1)]

@@ -14,7 +14,7 @@ IN_A_CLOCK_GAP = datetime(2024, 3, 10, 2, 30, 0, 123456, tzinfo=UTC)
 CASES = [
     (titles.canonical_id, "string", {"42": "tt0000042", "12345678": "tt12345678", "": "tt0000000"}),
     (titles.title_year, "string", {"Tide (1999) \n": 1999, "Tide (1999-2001)": None, "(0042)": 42}),
-    (titles.title_key, "string", {"Amélie (2001)": "amlie2001", "クロ": "", "İ\N{KELVIN SIGN}": "ik"}),
+    (titles.title_key, "string", {"Amélie (2)": "amlie2", "クロ": "", "İ\N{KELVIN SIGN}": "ik"}),
     (
         titles.catalog_title_key,
         "string",
@@ -31,7 +31,7 @@ CASES = [
     (numbers.plain_decimal, "string", {"7.5": 7.5, ".5": 0.5, "4d": None, "NaN": None}),
     (numbers.leading_rank, "string", {"3.": 3, "14 a": 14, "14a": None, "1_": None, "#1": None}),
     (numbers.dollar_amount, "string", {"T$\xa02,500,000,000 $1": 2_500_000_000, "$,": None}),
-    (numbers.standalone_year, "string", {"2009[a]": 2009, "é1999 12 May 2001": 2001, "21000": None}),
+    (numbers.standalone_year, "string", {"2009[a]": 2009, "é1999 May 2001": 2001, "21000": None}),
     (times.utc_year, "bigint", {946684799: 1999, 946684800: 2000, 2**62: None}),
     (times.utc_month, "bigint", {951868800: date(2000, 3, 1), 951868799: date(2000, 2, 1)}),
     (times.instant, "bigint", {60: datetime(1970, 1, 1, 0, 1, tzinfo=UTC), 2**62: None}),
@@ -46,11 +46,13 @@ def test_column_functions(spark, ansi, function, kind, expected):
     expected = {**expected, None: None}
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         values = frame(spark, f"value {kind}", [(value,) for value in expected])
-        assert dict(arrow_rows(values.select("value", function(F.col("value"))).toArrow())) == expected
+        computed = values.select("value", function(F.col("value")))
+        assert dict(arrow_rows(computed.toArrow())) == expected
 
 
 def test_weights_without_a_value_stay_in_the_divisor(spark):
-    scores = frame(spark, "score double, votes bigint", [(5.0, 1), (3.0, 3), (None, 4), (9.0, None)])
+    given = [(5.0, 1), (3.0, 3), (None, 4), (9.0, None)]
+    scores = frame(spark, "score double, votes bigint", given)
     mean = numbers.weighted_mean("score", "votes")
     assert scores.agg(mean).first()[0] == 14 / 8
     assert scores.withColumn("votes", F.lit(0)).agg(mean).first()[0] is None
@@ -64,7 +66,8 @@ def test_percent_goes_up_at_an_exact_half(spark):
 
 def test_encoding_repair_agrees_with_the_python_codecs(spark):
     # Deliberately corrupt bytes, made up for the test.
-    alphabet = [b"a", b"\r\n", b"\x00", "é€😀".encode(), b"\xed\xa0\x80", b"\xc0\x80", codecs.BOM_UTF8]
+    alphabet = [b"a", b"\r\n", b"\x00", "é€😀".encode(), codecs.BOM_UTF8]
+    alphabet += [b"\xed\xa0\x80", b"\xc0\x80"]
     alphabet += [bytes([value]) for value in (0x80, 0x81, 0x9F, 0xA9, 0xC3, 0xE2, 0xF0, 0xF4, 0xFF)]
     draw = random.Random(1)
     contents = [b"".join(draw.choices(alphabet, k=draw.randrange(8))) for _ in range(500)]
@@ -83,5 +86,6 @@ def test_encoding_repair_agrees_with_the_python_codecs(spark):
     )
     for original, decoded, count in repaired.collect():
         strays.clear()
-        assert decoded == bytes(original).removeprefix(codecs.BOM_UTF8).decode("utf-8", "as_windows")
+        body = bytes(original).removeprefix(codecs.BOM_UTF8)
+        assert decoded == body.decode("utf-8", "as_windows")
         assert count == len(strays)

@@ -37,7 +37,7 @@ def test_a_shared_title_is_split_in_every_join(spark):
     ids = lopsided(spark).withColumn("movie_id", F.xxhash64("id"))
     movies = ids.selectExpr("movie_id", "key || ' (1999)' title", "md5(string(id)) genres")
     links = ids.selectExpr("movie_id", "string(key) imdb_id", "md5(string(-id)) tmdb_id")
-    titles = ids.selectExpr("printf('tt%07d', id) tconst", "'1999' start_year", "'9' runtime_minutes")
+    titles = ids.selectExpr("printf('tt%07d', id) tconst", "'1' start_year", "'9' runtime_minutes")
     title_scores = titles.selectExpr("tconst", "5d average_rating", "1L num_votes")
     with settings(spark, LIKE_A_LARGE_JOIN):
         dimension = catalog.dim_movies(movies, links, titles, title_scores)

@@ -14,8 +14,8 @@ from tests.support import frame, rows, write_raw
 
 
 def stage_core(area: ServingArea, data_dir: str) -> str:
-    stage = area.new_stage()
-    transform.write_core_tables(transform.read_core_inputs(area.spark, data_dir), area.folder(stage))
+    raw, stage = transform.read_core_inputs(area.spark, data_dir), area.new_stage()
+    transform.write_core_tables(raw, area.folder(stage))
     return stage
 
 
@@ -35,7 +35,7 @@ def test_tables_and_core_views_are_readable_by_name_and_have_statistics(spark, a
     assert rows(spark.sql("SELECT * FROM catalog_overview")) == [(3, 2, 3, 2, 3000)]
     assert not any(spark.catalog.tableExists(view) for view in ENRICHMENT_VIEWS)
     stage = Path(area.table("dim_movies").inputFiles()[0]).parents[1].name
-    described = dict(rows(spark.sql(f"DESCRIBE EXTENDED fact_ratings_{stage}"), "col_name", "data_type"))
+    described = dict(row[:2] for row in rows(spark.sql(f"DESCRIBE EXTENDED fact_ratings_{stage}")))
     assert described["Statistics"].endswith("3 rows")
 
 
@@ -63,7 +63,7 @@ def test_readers_see_the_last_good_release_until_a_new_one_is_whole(spark, area,
     assert pinned.count() == 3
 
 
-def test_enrichment_runs_step_by_step_and_outlives_later_publishes(spark, area, clean_dir, tmp_path):
+def test_enrichment_runs_in_steps_and_outlives_later_publishes(spark, area, clean_dir, tmp_path):
     work_dir, fact_files = str(tmp_path / "work"), area.table("fact_ratings").inputFiles()
     with pytest.raises(MissingInput, match="gross_films"):
         enrichment.refresh_enrichment(area, clean_dir, work_dir, "publish")
@@ -74,14 +74,16 @@ def test_enrichment_runs_step_by_step_and_outlives_later_publishes(spark, area,
     assert sorted(area.table("fact_ratings").inputFiles()) == sorted(fact_files)
     saved = spark.read.json(f"{work_dir}/enrichment_report/summary").first()
     assert saved.batch_size == 50 and saved.created_at_utc.endswith("+00:00")
-    digests = dict(rows(spark.read.json(f"{work_dir}/enrichment_report/snapshots"), "source_url", "sha256"))
+    listing = spark.read.json(f"{work_dir}/enrichment_report/snapshots")
+    digests = dict(rows(listing, "source_url", "sha256"))
     assert digests["https://awards.example/1"] == samples.clean_tables()["award_files"][0][3]
 
     unknown = [samples.award_file(1, b"1,2000,Picture,Unheard Of,Ann,1\n")]
     no_match = variant(tmp_path, award_files=unknown, ratings=[(1, 1, 1.0, 9)])
     assert not enrichment.refresh_enrichment(area, no_match, work_dir).first().published
     area.publish(stage_core(area, no_match))
-    assert rows(spark.table("award_films"), "film_title", "movielens_average_rating") == [("Tide", 1.0)]
+    served = rows(spark.table("award_films"), "film_title", "movielens_average_rating")
+    assert served == [("Tide", 1.0)]
 
 
 def test_a_source_without_snapshots_stops_the_refresh_before_any_write(spark, tmp_path):

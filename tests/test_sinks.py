@@ -27,18 +27,19 @@ def test_bulk_csv_loses_no_value(spark, tmp_path):
 def test_bulk_csv_spells_values_for_the_loader_and_replaces_earlier_parts(spark, tmp_path):
     schema = "a string, b string, c string, d int, e timestamp"
     for _ in range(2):
-        delimited.write_bulk_csv(frame(spark, schema, [(None, "", ' "\\', 1, day(10))]), str(tmp_path))
+        table = frame(spark, schema, [(None, "", ' "\\', 1, day(10))])
+        delimited.write_bulk_csv(table, str(tmp_path))
     text = "".join(path.read_text() for path in part_files(tmp_path))
     assert text == ',""," ""\\",1,2024-03-10T00:00:00.000000+00:00\n'
     columns = json.loads((tmp_path / delimited.COLUMNS_FILE).read_text())
-    assert [column["type"] for column in columns] == ["text", "text", "text", "integer", "timestamp"]
+    assert [column["type"] for column in columns] == [*["text"] * 3, "integer", "timestamp"]
 
 
 def test_an_ordered_export_continues_through_its_files(spark, tmp_path):
     texts = [text for text in TEXTS if text] * 20
     table = frame(spark, "position int, text string", enumerate(texts)).repartition(3)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        folder = delimited.write_ordered_csv(table, str(tmp_path), ["position", "text"], ["position"])
+        folder = delimited.write_ordered_csv(table, str(tmp_path), table.columns, ["position"])
     written = []
     for path in part_files(folder):
         with path.open(newline="", encoding="utf-8") as lines:
@@ -62,7 +63,7 @@ def test_a_failed_export_leaves_the_earlier_one_current(spark, tmp_path):
 
 def test_a_report_keeps_nulls_and_gains_labels(spark, tmp_path):
     report = frame(spark, "share double, moment timestamp", [(None, day(10, 7))])
-    assert rows(reports.write_dated_report(report, str(tmp_path), source="a")) == [(None, day(10, 7))]
+    assert rows(reports.write_dated_report(report, str(tmp_path), source="a")) == rows(report)
     saved = json.loads("".join(path.read_text() for path in tmp_path.glob("*.json")))
     assert saved.pop("created_at_utc").endswith("+00:00")
     assert saved == {"share": None, "moment": "2024-03-10T07:00:00.000000+00:00", "source": "a"}

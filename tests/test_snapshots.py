@@ -49,7 +49,8 @@ def test_the_chart_is_the_first_table_with_the_class_and_caption(spark):
             chart(wrong),
         ]
     )
-    assert rows(charts.gross_films(charts.parse_pages(pages_of(spark, html))), "title") == [("Right",)]
+    films = charts.gross_films(charts.parse_pages(pages_of(spark, html)))
+    assert rows(films, "title") == [("Right",)]
 
 
 def test_a_page_needs_the_ranks_one_to_n(spark):
@@ -94,7 +95,8 @@ def test_award_texts_survive_any_quoting(spark):
     titles += ['"', '""', '"a" b', "\\", "\\N", "x" * 100_000]
     text = io.StringIO()
     csv.writer(text).writerows((n, 2000, "Picture", title, "", 0) for n, title in enumerate(titles))
-    parsed = awards.parse_files(frame(spark, "award_files", [award_file(1, text.getvalue().encode())]))
+    stored = frame(spark, "award_files", [award_file(1, text.getvalue().encode())])
+    parsed = awards.parse_files(stored)
     assert rows(awards.award_records(parsed), "award_id", "film_title") == list(enumerate(titles))
 
 
@@ -116,7 +118,8 @@ def test_responses_fail_their_first_broken_check(spark):
         ("bad_item", 1, [title], [{"imdb": {"value": title}}]),
     ]
     stored = [response(number, *case[2:]) for number, case in enumerate(cases, 10)]
-    audit = entities.response_audit(entities.parse_responses(frame(spark, "entity_responses", stored)))
+    parsed = entities.parse_responses(frame(spark, "entity_responses", stored))
+    audit = entities.response_audit(parsed)
     assert [row[1:] for row in rows(audit)] == [case[:2] for case in cases]
 
 
@@ -128,7 +131,8 @@ def test_an_import_reports_refused_responses_and_takes_provenance_from_the_other
         ("https://entities.example/10", day(10))
     }
     refused = spark.read.json(str(tmp_path / "entity_films_refused"))
-    assert rows(refused, "status") == [("bad_item",), ("bad_request",), ("foreign_id",), ("unreadable",)]
+    reasons = [status for (status,) in rows(refused, "status")]
+    assert reasons == ["bad_item", "bad_request", "foreign_id", "unreadable"]
 
 
 def test_an_empty_import_replaces_earlier_rows_and_fails_its_check(spark, clean_dir, tmp_path):

@@ -112,5 +112,5 @@ def test_history_does_not_depend_on_how_a_title_is_sliced(spark, slices):
 def test_a_version_holds_from_its_start_until_just_before_the_next(spark):
     updates = [(TITLE, 5.0, 1, day(2)), (TITLE, 6.0, 2, day(4))]
     history = score_history(frame(spark, "title_rating_updates", updates))
-    in_force = [rows(scores_as_of(history, day(number)), "version_no") for number in (1, 2, 3, 4, 5)]
+    in_force = [rows(scores_as_of(history, day(number)), "version_no") for number in range(1, 6)]
     assert in_force == [[], [(1,)], [(1,)], [(2,)], [(2,)]]
