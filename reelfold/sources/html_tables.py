@@ -1,8 +1,13 @@
-"""Finding one table in each saved web page and reading its cell texts."""
+"""Finding one table in each saved web page and reading its cell texts.
 
+Only table tags matter, so a page is scanned with one pattern instead of being built into a tree.
+That is several times faster than `html.parser`, which the tests compare it with.
+"""
+
+import re
 from dataclasses import dataclass, field
 from functools import partial
-from html.parser import HTMLParser
+from html import unescape
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
@@ -11,9 +16,21 @@ from reelfold.functions.text import WHITE_SPACE
 from reelfold.schemas import TEXT, record
 from reelfold.sources.payloads import decode_rows
 
-# How deep each tag sits within one table. A tag ends whatever is open at its depth or below it.
-_DEPTH = {"table": 0, "caption": 1, "tr": 1, "th": 2, "td": 2}
-_CODE_TAGS = ("script", "style")
+# What follows a tag's name. A quoted attribute value may hold ">".
+_ATTRIBUTES = r"""(?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )?+ )*+"""
+
+# One piece of markup and the run of text after it. Markup that the page's end cuts off counts too.
+_MARKUP = re.compile(
+    rf"""<(?:
+        (?P<tag> /? (?: td | th | tr | caption | table ) ) (?=[\s/>]) (?P<attributes> {_ATTRIBUTES})
+      | (?P<code> script | style ) (?=[\s/>]) .*? (?: </ (?P=code) (?=[\s/>]) [^>]*+ | \Z )
+      | /? [a-z] {_ATTRIBUTES}
+      | ! (?=--) .*? (?: --!? (?=>) | \Z )
+      | [!?/] [^>]*+
+    ) >? (?P<text> (?: [^<]++ | < (?![a-z!?/]) )*+ )""",
+    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
 def with_table_rows(pages: DataFrame, css_class: str, caption: str) -> DataFrame:
@@ -28,73 +45,60 @@ def with_table_rows(pages: DataFrame, css_class: str, caption: str) -> DataFrame
 
 
 @dataclass
-class _Element:
-    tag: str
-    classes: list[str]
-    texts: list[str] = field(default_factory=list)
-    children: list["_Element"] = field(default_factory=list)
-    rows: list["_Element"] = field(default_factory=list)
-
-    def child_texts(self, *tags: str) -> list[str]:
-        return [" ".join(child.texts) for child in self.children if child.tag in tags]
-
-
-class _TableCollector(HTMLParser):
-    """Keeps the table elements of a page. Any other markup only separates runs of text."""
-
-    def __init__(self):
-        super().__init__()
-        self.tables: list[_Element] = []
-        self._open: list[_Element] = []
-        self._run = ""
-
-    def handle_data(self, data):
-        self._run += data
-
-    def handle_comment(self, data):
-        self.end_run()
-
-    def handle_starttag(self, tag, attrs):
-        self.end_run()
-        if tag not in _DEPTH or not (self._open or tag == "table"):
-            return
-        element = _Element(tag, (dict(attrs).get("class") or "").split())
+class _Table:
+    """A table being read. The open cell or caption began at `first_run` and goes to `target`."""
+
+    attributes: str
+    captions: list[str] = field(default_factory=list)
+    rows: list[list[str]] = field(default_factory=list)
+    open_row: list[str] | None = None
+    target: list[str] | None = None
+    first_run: int = 0
+
+    def end_cell(self, runs: list[str]) -> None:
+        if self.target is not None:
+            self.target.append(" ".join(runs[self.first_run :]))
+            self.target = None
+
+    def classes(self) -> list[str]:
+        for name, *value in _ATTRIBUTE.findall(self.attributes):
+            if name.lower() == "class":
+                return unescape("".join(value)).split()
+        return []
+
+
+def _read_tables(html: str) -> list[_Table]:
+    """All tables in the order of their start tags. Any tag of its table ends an open cell."""
+    tables, open_tables, runs = [], [], []
+    for tag, attributes, _, text in _MARKUP.findall(html):
+        tag = tag.lower()
         if tag == "table":
-            self.tables.append(element)
-        else:
-            self._close_from(_DEPTH[tag])
-            self._open[-1].children.append(element)
-        if tag == "tr":
-            for outer in self._open:
-                outer.rows.append(element)
-        self._open.append(element)
-
-    def handle_endtag(self, tag):
-        if tag in _CODE_TAGS:
-            self._run = ""
-        self.end_run()
-        if tag in _DEPTH and self._open:
-            self._close_from(max(_DEPTH[tag], 1))
-            if tag == "table":
-                self._open.pop()
-
-    def end_run(self):
-        text, self._run = self._run.strip(WHITE_SPACE), ""
-        if text:
-            for element in self._open:
-                element.texts.append(text)
-
-    def _close_from(self, depth):
-        while _DEPTH[self._open[-1].tag] >= depth:
-            self._open.pop()
+            tables.append(_Table(attributes))
+            open_tables.append(tables[-1])
+        elif tag and open_tables:
+            table = open_tables[-1]
+            table.end_cell(runs)
+            if tag in ("td", "th"):
+                table.target, table.first_run = table.open_row, len(runs)
+            elif tag == "caption":
+                table.target, table.first_run = table.captions, len(runs)
+            elif tag == "tr":
+                table.open_row = []
+                for enclosing in open_tables:
+                    enclosing.rows.append(table.open_row)
+            elif tag == "/tr":
+                table.open_row = None
+            elif tag == "/table":
+                open_tables.pop()
+        if text and open_tables and (run := unescape(text).strip(WHITE_SPACE)):
+            runs.append(run)
+    for table in open_tables:
+        table.end_cell(runs)
+    return tables
 
 
 def _find_rows(css_class: str, caption: str, html: str) -> list[tuple]:
-    page = _TableCollector()
-    page.feed(html)
-    page.close()
-    page.end_run()
-    for table in page.tables:
-        if css_class in table.classes and any(caption in t for t in table.child_texts("caption")):
-            return [([row.child_texts("th", "td") for row in table.rows],)]
+    for table in _read_tables(html):
+        if any(caption in text for text in table.captions) and css_class in table.classes():
+            return [(table.rows,)]
     return [(None,)]

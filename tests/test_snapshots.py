@@ -9,6 +9,8 @@ import pytest
 
 from reelfold.operators import awards, charts, entities, lookups
 from reelfold.queries import snapshots
+from reelfold.sources.html_tables import with_table_rows
+from tests import page_model
 from tests.samples import award_file, binding, chart, page, response
 from tests.support import day, frame, rows, write_raw
 
@@ -39,6 +41,48 @@ def test_cell_texts(spark):
     ]
 
 
+def test_generated_markup_reads_as_in_the_standard_parser(spark):
+    draw = random.Random(1)
+    inline = [
+        *("Top", "a b", " \n", "&amp;", "&#x2020;", "&nbsp", "&eacute;", "&unknown;", "1 < 2 > 0"),
+        *("<b>", "</B>", "<br/>", "<track>", "<thead>", "<td-like>", "<?note <td ?>"),
+        *("""<a title="<td>" href='x>y'>""", "<i data=it's>", '<p title="<!--">'),
+        *("<!-- </td><tr> -->", "<script>'</td><!--'</script>", "<STYLE a='b'>td>a{}</style >"),
+    ]
+    classes = ['class="x chart"', "CLASS = 'chart'", "class=chart", 'class="charts"', "id=chart"]
+    classes += ['data-class="chart"', """title="class='chart'" """, 'title=">" class="ch&#97;rt"']
+
+    def element(tag, inner, attributes=""):
+        return f"<{draw.choice([tag, tag.upper()])} {attributes}>{inner}</{tag}\n>"
+
+    def some(make, depth):
+        return "".join(make(depth) for _ in range(draw.randrange(5)))
+
+    def piece(depth):
+        return table(depth - 1) if draw.random() < depth / 20 else draw.choice(inline)
+
+    def cell(depth):
+        return element(draw.choice(["td", "th"]), some(piece, depth))
+
+    def row(depth):
+        return element("tr", some(cell, depth))
+
+    def table(depth):
+        caption = element("caption", draw.choice(["Top", "top"]) + some(piece, 0))
+        return element("table", caption + some(row, depth), draw.choice(classes))
+
+    pages = [some(piece, 0) + table(2) + some(piece, 0) + table(2) for _ in range(500)]
+    found = with_table_rows(pages_of(spark, *pages), "chart", "Top")
+    expected = [page_model.table_rows(html, "chart", "Top") for html in pages]
+    assert rows(found, "page_id", "table_rows") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", '<a b="', "<!--", "<script>", "<!", "</"])
+def test_markup_that_never_ends_is_read_in_one_pass(spark, unfinished):
+    html = f"{OPENING}<tr><td>a{unfinished * 200_000}"
+    assert rows(charts.chart_cells(pages_of(spark, html)), "cells") == [(["a"],)]
+
+
 def test_the_chart_is_the_first_table_with_the_class_and_caption(spark):
     wrong = (1, "Wrong", "$1", 2000)
     html = "".join(
