@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelfold.functions import ColumnOrName
+from reelfold.functions.text import first_capture
 
 _SPACE = r"\p{IsWhite_Space}"
 _WORD = r"[\p{L}\p{Nd}_]"
@@ -20,7 +21,7 @@ STANDALONE_YEAR = rf"(?<!{_WORD})((?:19|20)[0-9]{{2}})(?!{_WORD})"
 
 def lenient_integer(text: ColumnOrName, kind: str = "int") -> Column:
     """Digits with an optional sign and surrounding white space, if they fit the type `kind`."""
-    return F.regexp_extract(text, PADDED_INTEGER, 1).try_cast(kind)
+    return first_capture(text, PADDED_INTEGER).try_cast(kind)
 
 
 def plain_integer(text: Column) -> Column:
@@ -35,17 +36,17 @@ def plain_decimal(text: Column) -> Column:
 
 def leading_rank(text: ColumnOrName) -> Column:
     """The number that starts a cell: "3." and "4 a" are ranks, "3rd" is none."""
-    return F.regexp_extract(text, LEADING_RANK, 1).try_cast("int")
+    return first_capture(text, LEADING_RANK).try_cast("int")
 
 
 def dollar_amount(text: ColumnOrName) -> Column:
     """The first amount after a dollar sign, in whole dollars."""
-    return F.replace(F.regexp_extract(text, DOLLAR_AMOUNT, 1), F.lit(",")).try_cast("bigint")
+    return F.replace(first_capture(text, DOLLAR_AMOUNT), F.lit(",")).try_cast("bigint")
 
 
 def standalone_year(text: ColumnOrName) -> Column:
     """The first 19xx or 20xx that isn't part of a longer word or number."""
-    return F.regexp_extract(text, STANDALONE_YEAR, 1).try_cast("int")
+    return first_capture(text, STANDALONE_YEAR).try_cast("int")
 
 
 def total(values: ColumnOrName) -> Column:

@@ -31,6 +31,14 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def first_capture(text: ColumnOrName, pattern: str) -> Column:
+    """Group 1 of the first match of `pattern`, or null without a match.
+
+    `regexp_extract` gives empty text instead, and casting that costs an exception for every row.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def joined_list(items: ColumnOrName) -> Column:
     """An array of texts as one text, in UTF-8 byte order; null if the array is empty."""
     return F.when(F.size(items) > 0, F.array_join(F.sort_array(items), LIST_SEPARATOR))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelfold.functions import ColumnOrName
+from reelfold.functions.text import first_capture
 
 # Formats of the catalog: its placeholder genre, and the bracketed year that ends a title. A year
 # is read even before trailing white space, but it is cut from a match key only at the very end.
@@ -21,7 +22,7 @@ ITEM_ID = r"\AQ[0-9]+\z"
 FOOTNOTE_MARKS = " †‡*"
 
 # Every character whose lower case holds an ASCII letter: A to Z, the dotted capital I and the
-# Kelvin sign. Mapping only these spares each executor the loading of Unicode case tables.
+# Kelvin sign. Mapping only these needs no Unicode case tables and is the same in every locale.
 _CAPITALS = ascii_uppercase + "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
 _SMALL_LETTERS = ascii_lowercase + "ik"
 
@@ -44,13 +45,12 @@ def all_match(values: ColumnOrName, pattern: str) -> Column:
 
 def title_year(title: ColumnOrName) -> Column:
     """The year in round brackets that ends a catalog title, else null."""
-    return F.regexp_extract(title, TITLE_YEAR, 1).try_cast("int")
+    return first_capture(title, TITLE_YEAR).try_cast("int")
 
 
 def title_key(title: ColumnOrName) -> Column:
     """A title in lower case with nothing but a-z and 0-9 left. Accented letters are dropped."""
-    kept = F.regexp_replace(title, f"[^0-9a-z{_CAPITALS}]+", "")
-    return F.translate(kept, _CAPITALS, _SMALL_LETTERS)
+    return F.regexp_replace(F.translate(title, _CAPITALS, _SMALL_LETTERS), "[^a-z0-9]+", "")
 
 
 def catalog_title_key(title: ColumnOrName) -> Column:

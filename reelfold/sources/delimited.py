@@ -89,7 +89,9 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     for position, field in enumerate(schema):
         text = F.col(f"fields.{field.name}") if is_quoted else F.get("fields", position)
         columns.append(_FIELD_READERS[field.dataType](text).alias(field.name))
-    return lines.withColumn("fields", fields).select("*", *columns).drop("line", "fields")
+    # A later filter can't be pushed through a generator, where it would split each line anew.
+    split = lines.withColumn("fields", F.explode_outer(F.array(fields)))
+    return split.select("*", *columns).drop("line", "fields")
 
 
 def split_fields(record: ColumnOrName, names: list[str]) -> Column:
