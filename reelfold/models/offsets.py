@@ -2,6 +2,9 @@
 
 This is the baseline predictor of Koren, "Factor in the Neighbors" (2010), fitted by alternating
 least squares. Damping pulls the offsets of thinly rated movies and rare users towards zero.
+
+The ratings are partitioned by user once. As long as Spark can broadcast the movie offsets, users
+are refitted where their ratings lie, and a sweep shuffles only one sum per task and movie.
 """
 
 from dataclasses import dataclass
@@ -10,14 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.numbers import clip
-from reelfold.operators.joins import hot_keys, salted_join
+from reelfold.operators.joins import lookup_join
+from reelfold.operators.partitioning import SaltedPartitioning
 from reelfold.operators.ratings import HIGHEST_RATING, LOWEST_RATING
-from reelfold.session import run_together
-from reelfold.storage.scratch import materialize
+from reelfold.storage.scratch import cached, materialize
 
-# Sweeps within one plan share their two shuffles of the ratings. Storing the offsets after this
-# many keeps the plan, and the work that a lost executor costs, small.
-_SWEEPS_PER_CHECKPOINT = 4
+_RATINGS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,6 @@ class OffsetModel:
     mean: float
     movies: DataFrame
     users: DataFrame
-    hot: dict[str, dict[int, int]]
 
     def movie_scores(self) -> DataFrame:
         """Each movie's `adjusted_rating`: what a rater of average generosity would give it."""
@@ -39,9 +39,7 @@ class OffsetModel:
 
         Users and movies that the model hasn't seen have no offset.
         """
-        known = salted_join(pairs, self.movies, "movie_id", self.hot["movie_id"])
-        users = self.users.select("user_id", "user_offset")
-        known = salted_join(known, users, "user_id", self.hot["user_id"])
+        known = lookup_join(lookup_join(pairs, self.users, ["user_id"]), self.movies, ["movie_id"])
         estimate = F.expr("coalesce(movie_offset, 0) + coalesce(user_offset, 0)") + self.mean
         return known.select(
             *pairs.columns,
@@ -54,34 +52,30 @@ def fit_offsets(valid: DataFrame, sweeps: int = 10, damping: float = 5.0) -> Off
     """Starting from neutral users, refit all movies and then all users, `sweeps` times."""
     if sweeps < 1:
         raise ValueError(f"sweeps must be positive, not {sweeps}")
-    mean, hot = run_together(
-        valid.sparkSession,
-        lambda: valid.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2,
-        lambda: hot_keys(valid, "user_id", "movie_id"),
-    )
-
-    def offset(residual: Column, side: str) -> Column:
-        return (F.sum(residual - mean) / (F.count("*") + damping)).alias(f"{side}_offset")
-
-    def refit(side: str, other: str, fitted: DataFrame | None) -> DataFrame:
-        rows, residual = valid, F.col("rating")
-        if fitted is not None:
-            known = fitted.select(f"{other}_id", f"{other}_offset")
-            rows = salted_join(valid, known, f"{other}_id", hot[f"{other}_id"])
-            residual -= F.col(f"{other}_offset")
-        return rows.groupBy(f"{side}_id").agg(
-            offset(residual, side),
-            F.count("*").alias("rating_count"),
-            F.avg("rating").alias("average_rating"),
-        )
-
-    users = None
-    for sweep in range(1, sweeps + 1):
-        movies = refit("movie", "user", users)
-        if sweep == sweeps or sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            movies = materialize(movies)
-        users = refit("user", "movie", movies)
-    return OffsetModel(mean, movies, users, hot)
+    by_user = SaltedPartitioning.measure(valid, "user_id", _RATINGS_PER_TASK)
+    partitioned = by_user.partition(valid).drop("rating_timestamp").sortWithinPartitions("user_id")
+
+    with cached(partitioned) as ratings:
+        mean = ratings.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
+
+        def offset(side: str, other: str) -> Column:
+            residual = F.col("rating") - mean - F.col(f"{other}_offset")
+            return (F.sum(residual) / (F.count("*") + damping)).alias(f"{side}_offset")
+
+        known = ratings.withColumn("user_offset", F.lit(0.0))
+        for _ in range(sweeps):
+            # Storing each sweep keeps the plan, and the work that a lost executor costs, small.
+            movies = materialize(
+                known.groupBy("movie_id").agg(
+                    offset("movie", "user"),
+                    F.count("*").alias("rating_count"),
+                    F.avg("rating").alias("average_rating"),
+                )
+            )
+            rated = lookup_join(ratings, movies.select("movie_id", "movie_offset"), ["movie_id"])
+            users = rated.groupBy("user_id").agg(offset("user", "movie"))
+            known = by_user.join(ratings, users)
+        return OffsetModel(mean, movies, materialize(users))
 
 
 def prediction_errors(predicted: DataFrame) -> DataFrame:

@@ -1,115 +1,183 @@
-"""Personal top lists from popularity and from the neighbours of what a user has rated.
+"""Personal top lists from what users of the same taste liked.
 
-A movie's score for a user is its popularity, scaled by how well the user likes movies in general,
-plus its similarity to each of their movies that has it as a neighbour, scaled by their stars.
+A user's taste is the genre that marks their ratings most: the stars given to it, weighted by how
+rare the genre is (TF-IDF). A movie's score is the share of users with that taste who liked it,
+blended with the share of all users, and scaled by how well the user likes movies in general.
 
-Users are never paired with the whole catalog, yet the lists are exact. A movie that is nobody's
-neighbour has only its popularity, so it can make a user's top k only if it is among their k most
-popular unrated movies. Scoring those and the neighbours is enough.
+Users are never paired with the whole catalog, yet the lists are exact. Everyone with one taste
+ranks the movies alike, so a user's list is the first places of that ranking that they haven't
+rated. With n ratings, those lie within the first n + 10.
 """
 
 from dataclasses import dataclass
+from math import log1p
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.functions.titles import distinct_genres
 from reelfold.operators.joins import lookup_join
-from reelfold.operators.ordering import top_places_per_key, with_position
+from reelfold.operators.ordering import top_places_per_key, with_position, with_position_per_key
 from reelfold.operators.ratings import HIGHEST_RATING
 from reelfold.operators.reshape import side_by_side, union_all
-from reelfold.operators.similarity import best_partners
 from reelfold.session import run_together
 from reelfold.storage.scratch import materialize
 
-# A held-out rating of at least this many stars marks a movie that should have been recommended.
+# A rating of at least this many stars says that the user liked the movie.
 LIKED_RATING = 4.0
 
-_RANKS_PER_ROW = 1024
+# How many of the most rated genres are tastes, and how much of a score comes from the user's own.
+TASTES = 20
+TASTE_WEIGHT = 0.25
+
+# A ranking is searched in pages of this many places, so that no user's row can grow beyond that.
+PAGE_RANKS = 1024
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A fitted model: four stored tables."""
+    """A fitted model that gives `count` movies per user.
 
-    candidates: DataFrame
-    neighbours: DataFrame
-    history: DataFrame
+    `users` has each user's `taste`, `mean_liking` and the `depth` to which their ranking may have
+    to be read. `history` has their ratings of candidates. `rankings` gives each candidate's `rank`
+    and `appeal` per taste, and `candidates` its `rank` by number of ratings.
+    """
+
+    count: int
     users: DataFrame
+    history: DataFrame
+    rankings: DataFrame
+    candidates: DataFrame
 
-    def recommend(self, count: int = 10) -> DataFrame:
-        """Each user's `count` best-scored candidates that they haven't rated."""
-        pulled = lookup_join(self.history, self.neighbours, ["movie_id"], "inner").selectExpr(
-            "user_id", "similar_movie_id AS movie_id", "liking * jaccard AS pull"
-        )
-        rated = self.history.selectExpr("user_id", "movie_id", "true AS is_rated")
-        offered = (
-            union_all([pulled, rated, self._popular_choices(count)])
-            .groupBy("user_id", "movie_id")
-            .agg(F.sum("pull").alias("pull"), F.count("is_rated").alias("ratings"))
-            .where("ratings = 0")
+    def recommend(self) -> DataFrame:
+        """Each user's best-scored candidates that they haven't rated."""
+        rated = lookup_join(self.history, self.rankings, ["taste", "movie_id"], "inner")
+        chosen = _first_unrated(self.users, rated, self.count)
+        return lookup_join(chosen, self.rankings, ["taste", "rank"], "inner").selectExpr(
+            "user_id", "place", "movie_id", "appeal * mean_liking AS score"
         )
-        offered = lookup_join(offered, self.candidates, ["movie_id"])
-        scored = lookup_join(offered, self.users, ["user_id"]).selectExpr(
-            "user_id", "movie_id", "popularity * mean_liking + coalesce(pull, 0) AS score"
-        )
-        best = top_places_per_key(scored, "user_id", [F.desc("score"), "movie_id"], count)
-        return best.select("user_id", "place", "movie_id", "score")
 
-    def evaluate(self, recommended: DataFrame, held_out: DataFrame, count: int = 10) -> DataFrame:
+    def evaluate(self, recommended: DataFrame, held_out: DataFrame) -> DataFrame:
         """How many liked, held-out candidates the lists hold, and how many popularity finds."""
         pair = ["user_id", "movie_id"]
         liked = held_out.where(F.col("rating") >= LIKED_RATING).select(*pair).distinct()
-        liked = lookup_join(liked, self.users, ["user_id"], "left_semi")
-        liked = lookup_join(liked, self.candidates, ["movie_id"], "inner")
-        targets = materialize(liked.join(self.history, pair, "left_anti").select(*pair, "rank"))
-
-        unrated = self._popular_choices(count, targets).join(self.history, pair, "left_anti")
-        popular = top_places_per_key(unrated, "user_id", ["rank"], count)
-        lists = {"targets": targets, "model_hits": recommended, "baseline_hits": popular}
-        return side_by_side(
-            *(
-                chosen.select(*pair).join(targets, pair, "left_semi").agg(F.count("*").alias(name))
-                for name, chosen in lists.items()
-            )
-        )
+        unrated = liked.join(self.history, pair, "left_anti")
+        unrated = lookup_join(unrated, self.users.select("user_id", "depth"), ["user_id"], "inner")
+        targets = materialize(lookup_join(unrated, self.candidates, ["movie_id"], "inner"))
 
-    def _popular_choices(self, count: int, only: DataFrame | None = None) -> DataFrame:
-        """Per user, the most popular candidates, down to where `count` of them are unrated."""
-        users = self.users if only is None else self.users.join(only, "user_id", "left_semi")
-        # Ranks are generated in two steps, so that a very active user gets no huge array.
-        ranks = users.selectExpr(
-            "user_id",
-            f"rated_candidates + {count} AS depth",
-            f"explode(sequence(1L, rated_candidates + {count}, {_RANKS_PER_ROW})) AS start",
-        ).selectExpr(
-            "user_id",
-            f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank",
-        )
-        return lookup_join(ranks, self.candidates.select("rank", "movie_id"), ["rank"], "inner")
+        within_reach = targets.where("rank <= depth").select("user_id", "depth").distinct()
+        rated = lookup_join(self.history, self.candidates, ["movie_id"], "inner")
+        popular = _first_unrated(within_reach, rated, self.count)
+        found = {
+            "targets": targets,
+            "model_hits": recommended.join(targets, pair, "left_semi"),
+            "baseline_hits": popular.join(targets, ["user_id", "rank"], "left_semi"),
+        }
+        return side_by_side(*(rows.agg(F.count("*").alias(name)) for name, rows in found.items()))
 
 
 def fit_recommender(
-    training: DataFrame, movies: DataFrame, min_ratings: int = 30, neighbours: int = 5
+    training: DataFrame, catalog: DataFrame, count: int = 10, min_ratings: int = 30
 ) -> Recommender:
-    """Fit on `training`. Candidates are the catalog `movies` with `min_ratings` ratings there."""
-    counts = training.groupBy("movie_id").count().where(F.col("count") >= min_ratings)
-    counts = counts.join(movies.select("movie_id").distinct(), "movie_id")
-    ranked = with_position(counts, [F.desc("count"), "movie_id"], "rank")
-    most = ranked.agg(F.max("count")).scalar()
-    candidates = materialize(
-        ranked.select("movie_id", "rank", (F.col("count") / most).alias("popularity"))
-    )
+    """Fit on `training`. Candidates are the movies of `catalog` with `min_ratings` ratings there.
 
-    liking = (F.avg("rating") / HIGHEST_RATING).alias("liking")
-    likings = training.groupBy("user_id", "movie_id").agg(liking)
-    likings = materialize(lookup_join(likings, candidates.select("movie_id", "rank"), ["movie_id"]))
-    history = likings.where("rank IS NOT NULL").drop("rank")
-    users = likings.groupBy("user_id").agg(
-        F.avg("liking").alias("mean_liking"), F.count("rank").alias("rated_candidates")
+    `catalog` has one row per movie, with its `genres`.
+    """
+    training = training.withColumn("liked", F.col("rating") >= LIKED_RATING)
+    totals = training.groupBy("movie_id").agg(
+        F.count("*").alias("ratings"), F.count_if("liked").alias("likes")
     )
-    similar, users = run_together(
+    movies = materialize(totals.join(catalog.select("movie_id", "genres"), "movie_id"))
+    popular = movies.where(F.col("ratings") >= min_ratings).drop("genres")
+    candidates, users = run_together(
         training.sparkSession,
-        lambda: materialize(best_partners(history, neighbours)),
-        lambda: materialize(users),
+        lambda: materialize(with_position(popular, [F.desc("ratings"), "movie_id"], "rank")),
+        lambda: materialize(_user_tastes(training, movies, count)),
+    )
+    history = lookup_join(training, candidates.select("movie_id"), ["movie_id"], "left_semi")
+    history = lookup_join(history, users, ["user_id"])
+    history = materialize(history.select("user_id", "taste", "depth", "movie_id", "liked"))
+    rankings = materialize(_rankings(users, history, candidates))
+    return Recommender(count, users, history, rankings, candidates.select("movie_id", "rank"))
+
+
+def _user_tastes(training: DataFrame, movies: DataFrame, count: int) -> DataFrame:
+    """One row per user. A `taste` is a genre's place by ratings, or 0 for users without one."""
+    listed = movies.withColumn("genre", F.explode(distinct_genres("genres")))
+    genres = listed.groupBy("genre").agg(F.sum("ratings").alias("ratings"))
+    common = genres.orderBy(F.desc("ratings"), "genre").take(TASTES)
+    tastes = range(1, len(common) + 1)
+    bit = F.map_from_arrays(F.lit([row.genre for row in common]), F.lit([1 << n for n in tastes]))
+    bit = bit.cast("map<string, int>")
+    flags = listed.groupBy("movie_id").agg(F.bit_or(F.try_element_at(bit, "genre")).alias("flags"))
+
+    # One sum per taste lets a single aggregation do, without a row per rating and genre.
+    all_ratings = sum(row.ratings for row in common)
+    strengths = F.array(
+        F.lit(0.0),
+        *(
+            F.expr(f"sum(rating * getbit(flags, {taste}))") * log1p(all_ratings / row.ratings)
+            for taste, row in zip(tastes, common)
+        ),
+    )
+    users = (
+        lookup_join(training, flags, ["movie_id"])
+        .groupBy("user_id")
+        .agg(
+            strengths.alias("strengths"),
+            (F.avg("rating") / HIGHEST_RATING).alias("mean_liking"),
+            (F.count("*") + count).alias("depth"),
+        )
     )
-    return Recommender(candidates, similar, history, users)
+    strongest = F.expr("array_position(strengths, array_max(strengths)) - 1")
+    return users.withColumn("taste", strongest).drop("strengths")
+
+
+def _rankings(users: DataFrame, history: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per taste, the candidates by `appeal`, down to the greatest `depth` of its users at least.
+
+    A movie that nobody of a taste liked can only get that far on everyone's likes, so just the
+    leaders by those are added.
+    """
+    tastes = users.groupBy("taste").agg(
+        F.count("*").alias("members"), F.max("depth").alias("depth")
+    )
+    by_likes = with_position(candidates.drop("rank"), [F.desc("likes"), "movie_id"], "rank")
+    wanted = _pages(tastes).select("taste", F.explode(_ranks_of_page()).alias("rank"))
+    leaders = lookup_join(wanted, by_likes, ["rank"], "inner").select("taste", "movie_id")
+    listed = (
+        union_all([history.where("liked").select("taste", "movie_id", "liked"), leaders])
+        .groupBy("taste", "movie_id")
+        .agg(F.count("liked").alias("member_likes"))
+    )
+    listed = lookup_join(lookup_join(listed, candidates, ["movie_id"]), tastes, ["taste"])
+    everyone = users.agg(F.count("*")).scalar()
+    appeal = TASTE_WEIGHT * F.expr("member_likes / members") + (1 - TASTE_WEIGHT) * (
+        F.col("likes") / everyone
+    )
+    scored = listed.select("taste", "movie_id", appeal.alias("appeal"))
+    return with_position_per_key(scored, "taste", [F.desc("appeal"), "movie_id"], "rank")
+
+
+def _first_unrated(users: DataFrame, rated: DataFrame, count: int) -> DataFrame:
+    """Add to `users` each of their `count` first ranks that aren't `rated`, and its `place`."""
+    taken = (
+        rated.where("rank <= depth")
+        .groupBy("user_id", F.expr(f"(rank - 1) div {PAGE_RANKS}").alias("page"))
+        .agg(F.collect_set("rank").alias("taken"))
+    )
+    free = F.slice(F.array_except(_ranks_of_page(), F.coalesce("taken", F.array())), 1, count)
+    pages = _pages(users).join(taken, ["user_id", "page"], "left").withColumn("free", free)
+    first = top_places_per_key(pages.drop("taken"), "user_id", [F.size("free") == 0, "page"], count)
+    ranks = F.slice(F.sort_array(F.flatten(F.collect_list("free"))), 1, count)
+    chosen = first.groupBy(*users.columns).agg(ranks.alias("ranks"))
+    numbered = chosen.select(*users.columns, F.posexplode("ranks").alias("place", "rank"))
+    return numbered.withColumn("place", F.col("place") + 1)
+
+
+def _pages(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("page", F.expr(f"explode(sequence(0L, (depth - 1) div {PAGE_RANKS}))"))
+
+
+def _ranks_of_page() -> Column:
+    return F.expr(f"sequence(page * {PAGE_RANKS} + 1, least((page + 1) * {PAGE_RANKS}, depth))")

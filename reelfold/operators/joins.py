@@ -1,17 +1,12 @@
-"""Many-to-one joins for inputs in which one key may hold a large share of all rows."""
+"""A many-to-one join for inputs in which one key may hold a large share of all rows."""
 
-from collections.abc import Mapping, Sequence
-from itertools import chain
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-_KEY_HASH, _SALT = "_key_hash", "_salt"
-
-_MAX_HOT_KEYS = 64
-
-# Pieces fall into shuffle partitions at random, so it takes many small ones to fill them evenly.
-_PIECES_PER_PARTITION = 32
+_OWN_KEY = "_own_key"
 
 
 def lookup_join(
@@ -22,47 +17,18 @@ def lookup_join(
     Spark broadcasts `lookup` if it measures small. Otherwise it spreads an oversized partition of
     `rows` over many tasks, but only if both sides come straight from a shuffle and nothing later
     relies on their partitioning. An aggregate or another join on the same key breaks that, and
-    the hot key then lands in one task. Joining on the key's hash as well gives the join a
-    partitioning of its own.
+    the hot key then lands in one task. A key derived from `on` gives the join a partitioning of
+    its own. `how` is "inner" or one of the left joins.
     """
     for key in on:
         ours, theirs = (side.schema[key].dataType.simpleString() for side in (rows, lookup))
         if ours != theirs:
             raise TypeError(f"join key {key} is {ours} on one side and {theirs} on the other")
-    key_hash = F.xxhash64(*on)
-    left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (rows, lookup))
-    return left.join(right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
-
-
-def hot_keys(rows: DataFrame, *keys: str) -> dict[str, dict[int, int]]:
-    """Per integer column in `keys`, the values that fill over a quarter of a shuffle partition,
-    and how many pieces to cut each into.
-
-    One pass with a fixed-size sketch finds them. A miss costs only speed, never rows.
-    """
-    leaders = (f"approx_top_k({key}, {_MAX_HOT_KEYS}) AS {key}" for key in keys)
-    found = rows.selectExpr("count(*) AS all_rows", *leaders).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(found.all_rows // (partitions * _PIECES_PER_PARTITION), 1)
-    heavy = piece * _PIECES_PER_PARTITION // 4
-    return {
-        key: {value: n // piece for value, n in found[key] if n >= heavy and value is not None}
-        for key in keys
-    }
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, pieces: Mapping[int, int], how: str = "left"
-) -> DataFrame:
-    """A `lookup_join` that first cuts each of the `hot_keys` into its number of `pieces`.
-
-    Only the lookup rows of those keys are copied. This evens out the shuffle itself, which pays
-    where the same rows are joined again and again.
-    """
-    if not pieces:
-        return lookup_join(rows, lookup, [key], how)
-    piece_counts = ", ".join(f"{int(number)}L" for number in chain(*pieces.items()))
-    count = F.expr(f"coalesce(try_element_at(map({piece_counts}), {key}), 1)")
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), count))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), count - 1)))
-    return lookup_join(salted, copied, [key, _SALT], how).drop(_SALT)
+    if len(on) == 1 and isinstance(rows.schema[on[0]].dataType, IntegralType):
+        # The complement can stand in for the key, which keeps Spark's fast path for one integer.
+        own_key, compared = F.bitwise_not(on[0]), []
+    else:
+        own_key, compared = F.xxhash64(*on), list(on)
+    left, right = (side.withColumn(_OWN_KEY, own_key) for side in (rows, lookup))
+    right = right if compared else right.drop(*on)
+    return left.join(right, [_OWN_KEY, *compared], how).drop(_OWN_KEY)

@@ -6,14 +6,16 @@ left after cutting out d segments. That takes a fixed number of signatures per k
 and each keeps most of the key, so titles that merely begin alike are not paired.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.operators.joins import lookup_join
+from reelfold.operators.partitioning import task_count
 
-_SEGMENTS = 6
+_SEGMENTS = 5
+_KEYS_PER_TASK = 100_000
 
 
 def near_title_matches(
@@ -26,7 +28,7 @@ def near_title_matches(
     """Pair `unmatched_titles` that the catalog lacks with the `keyed_movies` that come close.
 
     Keys shorter than `min_length` are left out, since nearly all of them are close to each other.
-    Both inputs are read twice, so pass stored ones.
+    Both inputs are read several times, so pass stored ones.
     """
     if not 1 <= max_distance < _SEGMENTS:
         raise ValueError(f"max_distance must be from 1 to {_SEGMENTS - 1}, not {max_distance}")
@@ -35,14 +37,10 @@ def near_title_matches(
     movies = keyed.where(long_enough & F.isnotnull("release_year"))
     movies = movies.withColumnRenamed("title_key", "movie_key")
 
-    sought = films.selectExpr("title_key", "sought_year", "bigint(sought_year) AS year").distinct()
-    nearby_years = f"sequence(release_year - {year_slack}L, release_year + {year_slack}L)"
-    offered = movies.select("movie_key", "release_year").distinct()
-    offered = offered.withColumn("year", F.explode(F.expr(nearby_years)))
-
-    candidates = _signatures(sought, "title_key", max_distance, resized=True).join(
-        _signatures(offered, "movie_key", max_distance, resized=False), ["signature", "year"]
-    )
+    sought = _signatures(films, "title_key", "sought_year", _cuts(max_distance, [-1, 0, 1]), 0)
+    offered = _signatures(movies, "movie_key", "release_year", _cuts(max_distance, [0]), year_slack)
+    # Spark measures each side before its keys become signatures, so it must not broadcast either.
+    candidates = sought.join(offered.hint("merge"), "signature")
     distance = F.levenshtein("title_key", "movie_key", max_distance).alias("edit_distance")
     close = (
         candidates.select("title_key", "sought_year", "movie_key", "release_year", distance)
@@ -55,31 +53,48 @@ def near_title_matches(
     )
 
 
-def _cuts(edits: int, resized: bool) -> list[tuple[int, ...]]:
-    """Every choice of segments to cut out, followed by how much the edits lengthened each."""
-    steps = range(-edits, edits + 1) if resized else [0]
-    growths = [growth for growth in product(steps, repeat=edits) if sum(map(abs, growth)) <= edits]
-    return [(*cut, *growth) for cut in combinations(range(_SEGMENTS), edits) for growth in growths]
+def _cuts(edits: int, growths: list[int]) -> list[list[tuple[int, int]]]:
+    """Every choice of `edits` segments to cut out, each with how much its edit lengthened it.
 
+    Neighbouring segments form one gap, of which only the total growth matters, so one order of
+    their growths is enough. Such a gap also covers several edits within one segment.
+    """
+    every = (
+        list(zip(segments, grown))
+        for segments in combinations(range(_SEGMENTS), edits)
+        for grown in product(growths, repeat=edits)
+    )
+    return [cut for cut in every if all(s + 1 < t or g <= h for (s, g), (t, h) in pairwise(cut))]
 
-def _signatures(keys: DataFrame, key: str, edits: int, resized: bool) -> DataFrame:
-    """One row per key and cut, with a hash of what the cut leaves.
 
-    Segments are those of the catalog's key. The `resized` side doesn't know its partner's length,
-    so it tries every way in which the edits could have changed it.
-    """
-    numbers = range(edits)
-    names = [*(f"cut{n}" for n in numbers), *(f"growth{n}" for n in numbers)]
-    cuts = ", ".join(f"struct{cut}" for cut in _cuts(edits, resized))
-    expanded = keys.selectExpr("*", f"inline(array({cuts})) AS ({', '.join(names)})")
+def _signatures(
+    titles: DataFrame, key: str, year: str, cuts: list[list[tuple[int, int]]], year_slack: int
+) -> DataFrame:
+    """The distinct keys and years, with one `signature` for each cut and nearby year."""
+    tasks = task_count(titles.sparkSession, titles.count(), _KEYS_PER_TASK)
+    keys = titles.select(key, year).repartition(tasks, key, year).distinct()
+    gaps = (", ".join(f"struct({s} AS segment, {g} AS growth)" for s, g in cut) for cut in cuts)
+    every_cut = F.expr(f"array({', '.join(f'array({listed})' for listed in gaps)})")
+    remainder = _remainder_hash(F.col(key), [F.col("cut")[n] for n in range(len(cuts[0]))])
+    nearby = F.expr(f"sequence({year} - {year_slack}L, {year} + {year_slack}L)")
+    return (
+        keys.select("*", F.explode(every_cut).alias("cut"))
+        .select(key, year, remainder.alias("remainder"))
+        .select("*", F.explode(nearby).alias("nearby"))
+        .select(key, year, F.xxhash64("remainder", "nearby").alias("signature"))
+    )
+
 
-    length = F.length(key) - sum(F.col(f"growth{n}") for n in numbers)
+def _remainder_hash(key: Column, gaps: list[Column]) -> Column:
+    """A hash of what is left of `key` around the `gaps`.
+
+    Segments are those of the catalog's key, whose length is that of `key` without the growth.
+    """
+    length = F.length(key) - sum(gap["growth"] for gap in gaps)
     kept, start, shift = [], F.lit(0), F.lit(0)
-    for n in numbers:
-        cut = F.col(f"cut{n}")
-        end = F.floor(cut * length / _SEGMENTS) + shift
-        kept += [cut, F.substr(key, start + 1, end - start)]
-        shift += F.col(f"growth{n}")
-        start = F.floor((cut + 1) * length / _SEGMENTS) + shift
-    signature = F.xxhash64(length, *kept, F.substr(key, start + 1))
-    return expanded.select(*keys.columns, signature.alias("signature"))
+    for gap in gaps:
+        end = F.floor(gap["segment"] * length / _SEGMENTS) + shift
+        kept += [gap["segment"], F.substr(key, start + 1, end - start)]
+        shift += gap["growth"]
+        start = F.floor((gap["segment"] + 1) * length / _SEGMENTS) + shift
+    return F.xxhash64(length, *kept, F.substr(key, start + 1))

@@ -32,6 +32,16 @@ def with_position(frame: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     return number_chunks(frame.orderBy(*order), F.spark_partition_id(), name)
 
 
+def with_position_per_key(
+    frame: DataFrame, key: str, order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """`with_position` within each non-null `key`. Unlike in a window, a key may span many tasks."""
+    numbered = with_position(frame, [key, *order], name)
+    starts = numbered.groupBy(key).agg(F.min(name).alias("_start"))
+    position = (F.col(name) - F.col("_start") + 1).alias(name)
+    return lookup_join(numbered, starts, [key]).select(*frame.columns, position)
+
+
 def number_chunks(frame: DataFrame, chunk: Column, name: str) -> DataFrame:
     """Number all rows from 1: by `chunk`, then as they stand within it.
 

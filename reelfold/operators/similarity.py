@@ -4,25 +4,30 @@ Joining the ratings to themselves would shuffle a row for every two movies of ev
 the movie-by-movie count matrix is cut into tiles. A tile receives, per user, one list of its anchor
 movies and one of its partner movies, counts in memory, and gives back only each anchor's best
 partners. A blockbuster's row of the matrix is split further by user, and its parts are summed.
+
+In those lists a movie is one number, its `code`: audience times the number of movies, plus the
+movie's index in id order.
 """
 
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.operators.joins import lookup_join
-from reelfold.operators.ordering import top_places_per_key
+from reelfold.operators.ordering import top_places_per_key, with_position
+from reelfold.operators.partitioning import task_count
 from reelfold.schemas import LONG, record
 from reelfold.storage.scratch import materialize
 
 # The size of a tile: how many (user, anchor movie) entries and how many partner movies it covers.
-TILE_ENTRIES = 200_000
-TILE_PARTNERS = 16_384
+TILE_ENTRIES = 500_000
+TILE_PARTNERS = 32_768
 
-_OVERLAPS = record(movie_id=LONG, similar_movie_id=LONG, audiences=LONG, shared_users=LONG)
+_TILE = ("anchor_block", "user_shard", "partner_block")
+_OVERLAPS = record(code=LONG, partner_code=LONG, shared_users=LONG)
 
 
 def similar_movies(valid: DataFrame, count: int = 10, min_audience: int = 100) -> DataFrame:
@@ -40,86 +45,98 @@ def best_partners(
 ) -> DataFrame:
     """`similar_movies` for `viewings` that are stored already, with one row per user and movie."""
     audiences = viewings.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    audiences = materialize(audiences.where(F.col("audience") >= min_audience))
-    tiles = _tiles(viewings, audiences, tile_entries, tile_partners)
+    numbered = with_position(audiences.where(F.col("audience") >= min_audience), ["movie_id"], "no")
+    movies, entries = numbered.agg(F.max("no"), F.sum("audience")).fillna(1).first()
+    codes = numbered.selectExpr("movie_id", f"audience * {movies} + no - 1 AS code")
+    coded = lookup_join(viewings, codes, ["movie_id"], "inner")
 
     def count_tile(key: tuple, rows: pa.Table) -> pa.Table:
-        is_whole = key[1].as_py() is None
-        return _overlaps(rows, count if is_whole else None)
+        is_whole = key[_TILE.index("user_shard")].as_py() is None
+        return _overlaps(rows, movies, count if is_whole else None)
 
+    either = f"code div {movies} + partner_code div {movies} - shared_users"
     overlaps = (
-        tiles.groupBy("anchor_block", "user_shard", "partner_block")
+        _tiles(coded, movies, entries, tile_entries, tile_partners)
+        .groupBy(*_TILE)
         .applyInArrow(count_tile, _OVERLAPS)
-        .groupBy("movie_id", "similar_movie_id", "audiences")
+        .groupBy("code", "partner_code")
         .agg(F.sum("shared_users").alias("shared_users"))
-        .withColumn("jaccard", F.expr("shared_users / (audiences - shared_users)"))
+        .withColumn("jaccard", F.expr(f"shared_users / ({either})"))
+    )
+    order = [F.desc("jaccard"), F.col("partner_code") % movies]
+    best = lookup_join(top_places_per_key(overlaps, "code", order, count), codes, ["code"])
+    partners = codes.selectExpr("code AS partner_code", "movie_id AS similar_movie_id")
+    return lookup_join(best, partners, ["partner_code"]).select(
+        "movie_id", "place", "similar_movie_id", "shared_users", "jaccard"
     )
-    best = top_places_per_key(overlaps, "movie_id", [F.desc("jaccard"), "similar_movie_id"], count)
-    return best.select("movie_id", "place", "similar_movie_id", "shared_users", "jaccard")
 
 
 def _tiles(
-    viewings: DataFrame, audiences: DataFrame, tile_entries: int, tile_partners: int
+    coded: DataFrame, movies: int, entries: int, tile_entries: int, tile_partners: int
 ) -> DataFrame:
     """One row per tile and user, with the user's `anchors` and `partners` in that tile.
 
-    Both lists are bounded by the tile's size, however many movies the user has rated.
+    Neither list is longer than `tile_partners`, however many movies the user has rated.
     """
-    movies, entries = audiences.agg(F.count("*"), F.sum("audience")).fillna(0).first()
-    cores = viewings.sparkSession.sparkContext.defaultParallelism
-    anchor_blocks = max(cores, ceil(entries / tile_entries))
-    partner_blocks = max(1, ceil(movies / tile_partners))
-
-    shards = F.ceil(F.col("audience") / tile_entries)
-    anchor_block = F.when(shards > 1, F.col("movie_id")).otherwise(
-        F.pmod(F.xxhash64("movie_id"), anchor_blocks)
-    )
-    user_shard = F.when(shards > 1, F.pmod(F.xxhash64("user_id"), shards))
-    partner_block = F.pmod(F.hash("movie_id"), partner_blocks)
-
-    seen = lookup_join(viewings, audiences, ["movie_id"], "inner")
-    movie_list = F.collect_list(F.struct("movie_id", "audience"))
-    anchors = seen.groupBy(
-        "user_id", anchor_block.alias("anchor_block"), user_shard.alias("user_shard")
-    ).agg(movie_list.alias("anchors"))
-    partners = seen.groupBy("user_id", partner_block.alias("partner_block")).agg(
-        movie_list.alias("partners")
+    partner_blocks = ceil(movies / tile_partners)
+    tasks = task_count(coded.sparkSession, entries, tile_entries)
+    anchor_blocks = ceil(tasks / partner_blocks) * partner_blocks
+
+    def shards(code: Column) -> Column:
+        return F.ceil(F.floor(code / movies) / tile_entries)
+
+    def anchor_block(code: Column) -> Column:
+        return F.when(shards(code) > 1, -code).otherwise(code % movies % anchor_blocks)
+
+    block = (F.col("code") % movies % partner_blocks).alias("partner_block")
+    lists = coded.groupBy("user_id", block).agg(F.collect_list("code").alias("partners"))
+    anchors = lists.selectExpr("user_id", "partners AS anchors")
+    paired = lookup_join(anchors, lists, ["user_id"], "inner")
+    touched = F.explode(F.array_distinct("blocks")).alias("anchor_block")
+    spread = paired.withColumn("blocks", F.transform("anchors", anchor_block)).select("*", touched)
+    user_shard = F.pmod(F.xxhash64("user_id"), shards(-F.col("anchor_block")))
+    return spread.select(
+        "anchor_block",
+        F.when(F.col("anchor_block") < 0, user_shard).alias("user_shard"),
+        "partner_block",
+        F.expr("filter(anchors, (code, index) -> blocks[index] = anchor_block) AS anchors"),
+        "partners",
     )
-    return lookup_join(anchors, partners, ["user_id"], "inner").drop("user_id")
 
 
-def _overlaps(tile: pa.Table, keep: int | None) -> pa.Table:
+def _overlaps(tile: pa.Table, movies: int, keep: int | None) -> pa.Table:
     """Shared users of each anchor and partner in a tile; only the `keep` best, if that is given."""
-    anchor_ids, anchor_audiences, anchor_of_entry, anchors_per_user = _decode(tile["anchors"])
-    partner_ids, partner_audiences, partner_of_entry, partners_per_user = _decode(tile["partners"])
+    anchors, anchor_of_entry, anchors_per_user = _decode(tile["anchors"])
+    partners, partner_of_entry, partners_per_user = _decode(tile["partners"])
+    audiences, id_order = np.divmod(partners, movies)
     list_ends = np.cumsum(partners_per_user)
     users_by_anchor = np.split(
         np.repeat(np.arange(len(tile)), anchors_per_user)[np.argsort(anchor_of_entry)],
         np.cumsum(np.bincount(anchor_of_entry))[:-1],
     )
     found = []
-    for anchor, audience, users in zip(anchor_ids, anchor_audiences, users_by_anchor):
+    for anchor, users in zip(anchors, users_by_anchor):
         # The positions of all these users' partner entries, without a loop over the users.
         sizes = partners_per_user[users]
         positions = np.repeat(list_ends[users] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        met, shared = np.unique(partner_of_entry[positions], return_counts=True)
-        both = audience + partner_audiences[met]
-        best = _leaders(shared / (both - shared), np.flatnonzero(partner_ids[met] != anchor), keep)
-        found.append([np.full(len(best), anchor), partner_ids[met[best]], both[best], shared[best]])
+        shared = np.bincount(partner_of_entry[positions], minlength=len(partners))
+        met = np.flatnonzero((shared > 0) & (partners != anchor))
+        jaccard = shared[met] / (anchor // movies + audiences[met] - shared[met])
+        best = met[_leaders(jaccard, id_order[met], keep)]
+        found.append([np.full(len(best), anchor), partners[best], shared[best]])
     return pa.table([np.concatenate(column) for column in zip(*found)], names=_OVERLAPS.names)
 
 
-def _leaders(scores: np.ndarray, among: np.ndarray, keep: int | None) -> np.ndarray:
-    """The `keep` indexes of `among` with the highest scores; of tied ones, the first."""
-    if keep is None or len(among) <= keep:
-        return among
-    contenders = among[scores[among] >= np.partition(scores[among], -keep)[-keep]]
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:keep]]
+def _leaders(scores: np.ndarray, tie_order: np.ndarray, keep: int | None) -> np.ndarray:
+    """The indexes of the `keep` highest scores; of tied ones, the first by `tie_order`."""
+    if keep is None or len(scores) <= keep:
+        return np.arange(len(scores))
+    contenders = np.flatnonzero(scores >= np.partition(scores, -keep)[-keep])
+    return contenders[np.lexsort((tie_order[contenders], -scores[contenders]))[:keep]]
 
 
 def _decode(lists: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
-    """Sorted distinct ids, their audiences, each entry's index into them, and the list lengths."""
+    """The distinct codes in `lists`, each entry's index into them, and the length of each list."""
     lists = lists.combine_chunks()
-    ids, audiences = (field.to_numpy() for field in lists.flatten().flatten())
-    distinct, first, index = np.unique(ids, return_index=True, return_inverse=True)
-    return distinct, audiences[first], index.astype(np.int32), lists.value_lengths().to_numpy()
+    encoded = lists.flatten().dictionary_encode()
+    return tuple(v.to_numpy() for v in (encoded.dictionary, encoded.indices, lists.value_lengths()))

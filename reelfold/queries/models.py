@@ -32,7 +32,7 @@ def recommend_movies(
     """Ten catalog movies for every user, learned without the held-out fifth of the ratings."""
     mart, folder = Mart(spark, data_dir), output_folder(spark, output_dir, "recommendations")
     training, held_out = split_ratings(mart.valid_ratings)
-    model = fit_recommender(training, mart.raw("movies"))
+    model = fit_recommender(training, mart.catalog)
     recommended = write_table(model.recommend(), folder, "recommendations")
     write_dated_report(model.evaluate(recommended, held_out), f"{folder}/evaluation")
     return recommended

@@ -1,11 +1,14 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelfold.session import run_together
 from reelfold.sinks.parquet import replace_parquet
 from reelfold.storage import files
 
@@ -43,3 +46,19 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     planner its true size.
     """
     return replace_parquet(frame, f"{temporary_folder(frame.sparkSession)}/rows", partition_by)
+
+
+def materialize_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
+    """`materialize` independent frames side by side."""
+    writes = (partial(materialize, frame) for frame in frames)
+    return tuple(run_together(frames[0].sparkSession, *writes))
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors for the length of a block. Lost parts are computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

@@ -68,7 +68,7 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert_same_rows(found, [*expected, (2000, 1000), (-1, -2)])
 
 
-@pytest.mark.parametrize("max_distance", [1, 2])
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
 def test_every_near_title_is_found(spark, max_distance):
     draw = random.Random(6)
 

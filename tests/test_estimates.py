@@ -1,5 +1,6 @@
 """Sketches within their error bounds, and models judged on held-out rows."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,11 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelfold.models import offsets, segments
+from reelfold.models import offsets, recommender, segments
 from reelfold.models.recommender import fit_recommender
 from reelfold.queries import audience, models, sql
 from reelfold.schemas import CORE
-from tests.support import assert_same_rows, frame, rows, sql_rows, stored_rows
+from tests.support import assert_same_rows, frame, rows, settings, sql_rows, stored_rows
 
 
 def relation(name: str, data_dir: str, columns: list[str]) -> pd.DataFrame:
@@ -75,7 +76,7 @@ def test_heavy_movies_are_all_found(spark, data_dir, fact):
         assert abs(estimate - counts[key]) <= 0.002 * total
 
 
-def test_debiased_scores_equal_a_plain_loop(spark, data_dir, fact):
+def plain_debiased_scores(fact):
     mean, user_offset = fact.rating.mean(), 0.0
     for _ in range(10):
         by_movie = (fact.rating - mean - user_offset).groupby(fact.movie_id)
@@ -84,7 +85,19 @@ def test_debiased_scores_equal_a_plain_loop(spark, data_dir, fact):
         user_offset = fact.user_id.map(by_user.sum() / (by_user.size() + 5))
     expected = fact.groupby("movie_id").rating.agg(["size", "mean"])
     expected["score"] = mean + movie_offsets
-    assert_same_rows(models.debiased_movie_scores(spark, data_dir), expected.itertuples())
+    return expected.itertuples()
+
+
+def test_debiased_scores_equal_a_plain_loop(spark, data_dir, fact):
+    assert_same_rows(models.debiased_movie_scores(spark, data_dir), plain_debiased_scores(fact))
+
+
+def test_a_user_with_a_third_of_all_ratings_is_refitted_as_one(spark):
+    given = [(n % 50 if n % 3 else 0, n * 7 % 31, n % 9 / 2 + 0.5, n + 1) for n in range(900)]
+    valid = frame(spark, "ratings", given)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = offsets.fit_offsets(valid).movie_scores()
+    assert_same_rows(scores, plain_debiased_scores(valid.toPandas()))
 
 
 def test_predicted_ratings_beat_the_movie_mean(spark, medium_dir, tmp_path):
@@ -138,11 +151,38 @@ def test_recommendations_follow_a_users_own_taste(spark):
     fans = [(user, movie + 2 * (user % 2), 5.0, 1) for user in range(20) for movie in (1, 2)]
     newcomers = [(100, 1, 5.0, 1), (101, 3, 5.0, 1), (102, 99, 1.0, 1)]
     training = frame(spark, "ratings", fans + newcomers)
-    catalog = frame(spark, "movie_id long", [(1,), (2,), (3,), (4,), (4,)])
-    best = fit_recommender(training, catalog, min_ratings=2).recommend(1).where("user_id >= 100")
+    catalog = frame(spark, "movies", [(n, "Tide", genre) for n, genre in enumerate("AABB", 1)])
+    best = fit_recommender(training, catalog, 1, min_ratings=2).recommend().where("user_id >= 100")
     assert rows(best, "user_id", "movie_id") == [(100, 2), (101, 4), (102, 1)]
 
 
+@pytest.mark.parametrize("genres", [["A", "B|A", "C", None], [None]])
+def test_recommendations_equal_scoring_every_candidate(spark, monkeypatch, genres):
+    monkeypatch.setattr(recommender, "PAGE_RANKS", 4)
+    draw = random.Random(8)
+    seen = [(user, int(40 * draw.random() ** 2)) for user in range(2, 80) for _ in range(user % 9)]
+    seen += [(0, movie) for movie in range(38)] + [(1, movie) for movie in range(40)]
+    given = [(user, movie, draw.choice([2.0, 4.0, 5.0]), 1) for user, movie in seen]
+    catalog = frame(spark, "movies", [(n, "Tide", genres[n % len(genres)]) for n in range(40)])
+    model = fit_recommender(frame(spark, "ratings", given), catalog, 3, min_ratings=1)
+
+    tastes = dict(rows(model.users, "user_id", "taste"))
+    members, weight = Counter(tastes.values()), recommender.TASTE_WEIGHT
+    likes = Counter(movie for _, movie, stars, _ in given if stars >= 4)
+    taste_likes = Counter((tastes[user], movie) for user, movie, stars, _ in given if stars >= 4)
+    expected = []
+    for user, taste in tastes.items():
+        appeal = {
+            movie: weight * (taste_likes[taste, movie] / members[taste])
+            + (1 - weight) * (likes[movie] / len(tastes))
+            for movie in range(40)
+            if (user, movie) not in seen
+        }
+        best = sorted(appeal, key=lambda movie: -appeal[movie])[:3]
+        expected += [(user, place, movie) for place, movie in enumerate(best, 1)]
+    assert rows(model.recommend(), "user_id", "place", "movie_id") == expected
+
+
 def test_nominations_are_predicted_for_held_out_years(spark, data_dir, tmp_path):
     predicted = models.predict_nominations(spark, data_dir, str(tmp_path)).toPandas()
     movies = relation("dim_movies", data_dir, CORE["dim_movies"].names)

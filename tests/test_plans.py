@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfold.operators import audience, catalog, matching
-from reelfold.operators.joins import hot_keys, lookup_join, salted_join
+from reelfold.operators.joins import lookup_join
+from reelfold.operators.partitioning import SaltedPartitioning
 from reelfold.plans.mart import Mart
 from reelfold.queries import enrichment, scores, snapshots
 from tests.support import assert_same_rows, final_plan, settings
@@ -49,11 +50,11 @@ def test_a_shared_title_is_split_in_every_join(spark):
 def test_salting_evens_out_the_shuffle_and_keeps_every_row(spark):
     rows = lopsided(spark).union(spark.sql("SELECT -1L, bigint(NULL)"))
     names = spark.range(20_000).selectExpr("id AS key", "id + 1 AS name")
-    pieces = hot_keys(rows, "key")["key"]
-    assert list(pieces) == [0]
+    by_key = SaltedPartitioning.measure(rows, "key", rows_per_task=3000)
+    assert list(by_key.pieces) == [0]
     plain_shuffles = {"spark.sql.adaptive.enabled": "false", **LIKE_A_LARGE_JOIN}
     with settings(spark, plain_shuffles):
-        joined = salted_join(rows, names, "key", pieces)
+        joined = by_key.join(by_key.partition(rows), names)
         assert_same_rows(joined, rows.join(names, "key", "left").collect())
         sizes = joined.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 30_000 / 5
