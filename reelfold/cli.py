@@ -27,6 +27,12 @@ from reelfold.session import build_session
 from reelfold.streaming.entities import EntityImport
 from reelfold.streaming.ratings import FactIngest, GenreMonths, LatestRatings, MovieStats
 
+_PLAIN_COLLECTORS = {
+    "catalog": collect.collect_catalog,
+    "score_updates": collect.collect_score_updates,
+    "deliveries": collect.collect_deliveries,
+    "landed_files": collect.collect_landed_files,
+}
 _STREAMS = {"fact": FactIngest, "latest_ratings": LatestRatings, "entities": EntityImport}
 _CATALOG_STREAMS = {"movie_stats": MovieStats, "genre_months": GenreMonths}
 
@@ -74,10 +80,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of downloaded files into raw Parquet tables."""
     paths = (spark, args.input_dir, args.data_dir)
-    if args.source == "catalog":
-        collect.collect_catalog(*paths)
-    elif args.source == "landed_files":
-        collect.collect_landed_files(*paths)
+    if args.source in _PLAIN_COLLECTORS:
+        _PLAIN_COLLECTORS[args.source](*paths)
     elif args.source == "pages":
         collect.collect_pages(*paths, _needed(args, "source_url"))
     elif args.source == "responses":
@@ -93,9 +97,18 @@ def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Check the output of `transform` and switch readers over to it."""
+    """Check the output of `transform`, or one of `deliveries`, and switch readers over to it."""
     area = ServingArea(spark, args.serving_dir)
-    return relation_sizes(area.publish(area.stage_copy(args.input_dir)))
+    if args.delivery is None:
+        stage = area.stage_copy(args.input_dir)
+    else:
+        stage = deliveries.stage_delivery(area, args.input_dir, args.delivery)
+    return relation_sizes(area.publish(stage))
+
+
+def _expose(spark: SparkSession, args: Namespace) -> None:
+    """Keep the published tables and views in a catalog database, for SQL clients."""
+    ServingArea(spark, args.serving_dir).expose(args.database)
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -106,8 +119,8 @@ def _enrich(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run or resume the whole refresh, or run one of its stages."""
-    totals = (args.expected_ratings, args.expected_movies)
-    refresh = Refresh(spark, args.data_dir, args.serving_dir, not args.lenient, *totals)
+    gates = (args.expected_ratings, args.expected_movies, args.sample_size)
+    refresh = Refresh(spark, args.data_dir, args.serving_dir, not args.lenient, *gates)
     if args.stage:
         refresh.run_stage(args.stage)
     else:
@@ -197,14 +210,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--output-dir", help="where the query keeps what it stores")
 
     option = command(_collect, "--input-dir", "--data-dir")
-    option("source", choices=["catalog", "landed_files", "pages", "responses", "awards"])
+    option("source", choices=[*_PLAIN_COLLECTORS, "pages", "responses", "awards"])
     option("--source-url", help="where the pages or responses came from")
     option("--manifest", help="JSON lines that name and pin the award files")
     option("--batch-size", type=int, default=MAX_BATCH_SIZE, help="ids per lookup request")
     option("--partial", action="store_true", help="accept an unfinished lookup")
 
     command(_transform, "--input-dir", "--output-dir")
-    command(_publish, "--input-dir", "--serving-dir")
+
+    option = command(_publish, "--input-dir", "--serving-dir")
+    option("--delivery", type=int, help="take this delivery from the output of `deliveries`")
+
+    option = command(_expose, "--serving-dir")
+    option("database", help="the database that is to hold the views")
 
     option = command(_enrich, "--data-dir", "--serving-dir")
     option("--step", choices=[*enrichment.SOURCES, "publish", "all"], default="all")
@@ -217,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--lenient", action="store_true", help="record failed checks and go on")
     option("--expected-ratings", type=int, help="how many raw ratings there must be")
     option("--expected-movies", type=int, help="how many movies there must be")
+    option("--sample-size", type=int, default=0, help="movies to recompute before publishing")
 
     option = command(_deliveries, "--data-dir", "--output-dir")
     option("--archive-name", default=STANDARD_LAYOUT.archive)

@@ -19,7 +19,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "foreign_id": F.size(F.array_except("bindings.imdb_id", "requested_ids")) > 0,
         "bad_item": ~all_match("bindings.wikidata_id", ITEM_ID),
     }
-    return parsed.withColumn("status", first_label(faults)).drop("body", "requested_ids")
+    return parsed.withColumn("status", first_label(faults)).drop("body")
 
 
 def response_audit(parsed: DataFrame) -> DataFrame:

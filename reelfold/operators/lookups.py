@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelfold.functions.text import first_label
 from reelfold.functions.titles import TITLE_ID, all_match
 from reelfold.operators.ordering import with_position
+from reelfold.operators.reshape import union_all
 
 # The most ids in one request, and how a response is named: batch index, then a digest of its ids.
 MAX_BATCH_SIZE = 200
@@ -55,3 +56,34 @@ def batch_summary(batches: DataFrame) -> DataFrame:
         "file_name",
         "status",
     )
+
+
+def lookup_gaps(ids: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The `lookup_ids` for which no accepted response gave an item, each with the `reason`.
+
+    "not_found" titles were asked for and are unknown to the service. "refused_response" and
+    "never_requested" ones are worth asking for again, and a "malformed_id" needs a new link.
+    """
+    is_accepted = F.col("status") == "ok"
+    asked = F.when(is_accepted, "answered").otherwise("refused")
+    found = F.when(is_accepted, F.col("bindings.imdb_id"))
+    lists = parsed.select(F.stack(F.lit(2), asked, "requested_ids", F.lit("found"), found))
+    events = union_all(
+        [
+            ids.selectExpr("tconst", "'listed' AS event"),
+            lists.toDF("event", "ids").select(F.explode("ids").alias("tconst"), "event"),
+        ]
+    )
+    kinds = ("listed", "answered", "refused", "found")
+    counts = (F.count_if(F.col("event") == kind).alias(kind) for kind in kinds)
+    titles = events.groupBy("tconst").agg(*counts)
+    reasons = {
+        "malformed_id": ~F.col("tconst").rlike(TITLE_ID),
+        "not_found": F.col("answered") > 0,
+        "refused_response": F.col("refused") > 0,
+    }
+    return titles.where("listed > 0 AND found = 0").select(
+        "tconst",
+        first_label(reasons, "never_requested").alias("reason"),
+        F.col("listed").alias("movie_count"),
+    )

@@ -5,14 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.errors import MissingInput
-from reelfold.operators import lookups
+from reelfold.operators import lookups, quality
 from reelfold.plans.mart import Mart
+from reelfold.schemas import RAW
 from reelfold.session import run_together
 from reelfold.sinks.parquet import replace_parquet
 from reelfold.sinks.reports import read_report
 from reelfold.sources import folders
 from reelfold.sources.delimited import read_source_files
 from reelfold.sources.tables import raw_path
+from reelfold.storage import files
 
 _NAMES_SHOWN = 10
 
@@ -27,6 +29,19 @@ def collect_landed_files(spark: SparkSession, folder: str, data_dir: str) -> Non
     _store(folders.landed_files(spark, folder), data_dir, "landed_files")
 
 
+def collect_deliveries(spark: SparkSession, folder: str, data_dir: str) -> None:
+    """The senders' announcements: JSON lines with the columns of the raw table `deliveries`."""
+    files.require_paths(spark, {"announcements": folder})
+    announced = spark.read.options(mode="FAILFAST", timeZone="UTC").json(folder, RAW["deliveries"])
+    keys = quality.key_check(announced, ["delivery_id"], announced.columns)
+    quality.require(keys, "announcement check")
+    _store(announced, data_dir, "deliveries")
+
+
+def collect_score_updates(spark: SparkSession, folder: str, data_dir: str) -> None:
+    _store(folders.title_rating_updates(spark, folder), data_dir, "title_rating_updates")
+
+
 def collect_pages(spark: SparkSession, folder: str, data_dir: str, source_url: str) -> None:
     _store(folders.gross_pages(spark, folder, source_url), data_dir, "gross_pages")
 

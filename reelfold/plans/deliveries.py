@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfold.errors import MissingInput
@@ -11,6 +12,7 @@ from reelfold.operators import deliveries, delivery_gates
 from reelfold.operators.deliveries import STANDARD_LAYOUT, Layout
 from reelfold.operators.delivery_gates import SCOPE
 from reelfold.operators.joins import lookup_join
+from reelfold.plans.serving import ServingArea
 from reelfold.plans.transform import CORE_INPUTS, write_core_tables
 from reelfold.schemas import CORE, LONG, TEXT, record
 from reelfold.session import run_together
@@ -19,7 +21,7 @@ from reelfold.sinks.reports import read_report, write_dated_report
 from reelfold.sources.archives import block_lines
 from reelfold.sources.tables import read_documents, read_raw, require_raw
 from reelfold.storage.journal import Journal
-from reelfold.storage.scratch import materialize
+from reelfold.storage.scratch import materialize, materialize_all
 
 _DELIVERY = record(delivery_id=LONG)
 _LINES = record(delivery_id=LONG, member=TEXT, line_no=LONG, line=TEXT)
@@ -59,17 +61,11 @@ class Landing:
         """One raw table of all accepted deliveries, with `delivery_id` in front."""
         return deliveries.read_table(self.unpack([self.layout.member(table)]), table, self.layout)
 
-    @cached_property
-    def core_blocks(self) -> DataFrame:
-        """The text of all five raw tables, unpacked once and stored by member."""
-        return materialize(self.unpack(map(self.layout.member, CORE_INPUTS)), ["member"])
-
-    def parse_core(self, blocks: DataFrame) -> dict[str, DataFrame]:
+    def read_core(self) -> dict[str, DataFrame]:
+        """All five raw tables. The files are unpacked once, and their text is stored by member."""
+        blocks = materialize(self.unpack(map(self.layout.member, CORE_INPUTS)), ["member"])
         return {table: deliveries.read_table(blocks, table, self.layout) for table in CORE_INPUTS}
 
-    def counts(self) -> DataFrame:
-        return delivery_gates.delivery_counts(self.verified, self.parse_core(self.core_blocks))
-
 
 def extract_archives(landing: Landing, root: str) -> DataFrame:
     """Add to `root` the lines of the accepted deliveries that it lacks; return all that it holds.
@@ -107,7 +103,8 @@ def extract_archives(landing: Landing, root: str) -> DataFrame:
 
 def quality_gate(landing: Landing, report_path: str) -> DataFrame:
     """Save and return every accepted delivery's counts, and whether they allow it to be loaded."""
-    return write_dated_report(delivery_gates.quality_gate(landing.counts()), report_path)
+    counts = delivery_gates.delivery_counts(landing.verified, landing.read_core())
+    return write_dated_report(delivery_gates.quality_gate(counts), report_path)
 
 
 def refresh_deliveries(landing: Landing, root: str) -> None:
@@ -118,12 +115,15 @@ def refresh_deliveries(landing: Landing, root: str) -> None:
     journal = Journal(landing.spark, root)
     entry, release = journal.latest(), journal.new_id()
     folder = journal.folder(release)
-    verdicts = materialize(delivery_gates.publish_gate(landing.verified, landing.counts()))
-    blocks = lookup_join(landing.core_blocks, verdicts.where("status = 'ok'"), SCOPE, "left_semi")
+    raw = materialize_all(landing.read_core())
+    counts = delivery_gates.delivery_counts(landing.verified, raw)
+    verdicts = materialize(delivery_gates.publish_gate(landing.verified, counts))
+    passed = verdicts.where("status = 'ok'")
+    accepted = {name: lookup_join(rows, passed, SCOPE, "left_semi") for name, rows in raw.items()}
     held_back = verdicts.where("status != 'ok'").withColumnRenamed("status", "failed_check")
     run_together(
         landing.spark,
-        partial(write_core_tables, landing.parse_core(blocks), folder, SCOPE, in_time_order=False),
+        partial(write_core_tables, accepted, folder, SCOPE, in_time_order=False),
         partial(write_dated_report, held_back, f"{folder}/held_back"),
     )
     journal.append(entry, release=release)
@@ -144,6 +144,15 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{release_folder(spark, root)}/{table}")
 
 
+def stage_delivery(area: ServingArea, root: str, delivery_id: int) -> str:
+    """Stage the core tables of one delivery that passed its gates, ready for `area.publish`."""
+    is_chosen = F.col("delivery_id") == delivery_id
+    tables = {name: read_published(area.spark, root, name).where(is_chosen) for name in CORE}
+    if tables["dim_movies"].isEmpty():
+        raise MissingInput(f"delivery {delivery_id} is not in the current release of {root}")
+    return area.stage({name: rows.drop("delivery_id") for name, rows in tables.items()})
+
+
 def read_held_back(spark: SparkSession, root: str) -> DataFrame:
     """The deliveries that the current release leaves out, each with its `failed_check`."""
     path = f"{release_folder(spark, root)}/held_back"

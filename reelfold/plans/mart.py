@@ -87,7 +87,7 @@ class Mart:
 
     @cached_property
     def entity_films(self) -> DataFrame:
-        return entities.entity_films(materialize(self.parsed_responses))
+        return entities.entity_films(materialize(self.parsed_responses.drop("requested_ids")))
 
     @cached_property
     def entity_countries(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The whole refresh, from raw tables to published views, in stages that survive a stop."""
 
 import logging
+from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +9,11 @@ from reelfold.errors import CheckFailed, MissingInput
 from reelfold.operators import quality
 from reelfold.plans import enrichment, transform
 from reelfold.plans.serving import ServingArea, relation_sizes
+from reelfold.schemas import CORE
+from reelfold.sinks.parquet import read_tables
 from reelfold.sinks.reports import write_dated_report
-from reelfold.sources.tables import require_raw
+from reelfold.sources.tables import raw_path, read_raw, require_raw
+from reelfold.storage import files
 from reelfold.storage.journal import Journal
 
 STAGES = (
@@ -21,6 +25,12 @@ STAGES = (
     "publish_enrichment",
 )
 
+# The raw tables that a stage reads. The other stages work on what these two have staged.
+_STAGE_INPUTS = {
+    "transform": transform.CORE_INPUTS,
+    "import_enrichment": [source.snapshots for source in enrichment.SOURCES.values()],
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -28,7 +38,8 @@ class Refresh:
     """Refreshes the serving area `output_dir` from the raw tables in `data_dir`.
 
     Every check is saved under `output_dir/reports`. If `strict`, a failed one also raises
-    `CheckFailed`, and no later stage runs until it passes. The expected totals are optional.
+    `CheckFailed`, and no later stage runs until it passes. The expected totals are optional. With
+    a `sample_size`, that many movies are recomputed from the raw ratings before any is published.
     """
 
     def __init__(
@@ -39,6 +50,7 @@ class Refresh:
         strict: bool = True,
         expected_ratings: int | None = None,
         expected_movies: int | None = None,
+        sample_size: int = 0,
     ):
         self.spark = spark
         self.area = ServingArea(spark, output_dir)
@@ -47,16 +59,19 @@ class Refresh:
         self._progress = Journal(spark, f"{output_dir}/progress")
         self._strict = strict
         self._expected_totals = (expected_ratings, expected_movies)
+        self._sample_size = sample_size
 
     def run(self, until: str = STAGES[-1], start_over: bool = False) -> list[str]:
         """Run the unfinished stages through `until` and return their names.
 
-        A stopped refresh is resumed unless `start_over` is set; a finished one begins anew.
+        A stopped refresh is resumed unless `start_over` is set; a finished one begins anew. A stage
+        whose raw tables have changed since it ran counts as unfinished.
         """
-        finished = self._progress.latest().get("finished", [])
-        start = 0 if start_over or len(finished) == len(STAGES) else len(finished)
-        stages = list(STAGES[start : _position(until) + 1])
         self._require_inputs()
+        progress = self._progress.latest()
+        is_complete = len(progress.get("finished", {})) == len(STAGES)
+        start = 0 if start_over or is_complete else len(self._still_finished(progress))
+        stages = list(STAGES[start : _position(until) + 1])
         for stage in stages:
             self._run_stage(stage)
         return stages
@@ -70,18 +85,30 @@ class Refresh:
         return relation_sizes(self.area.attach())
 
     def _require_inputs(self) -> None:
-        snapshots = (source.snapshots for source in enrichment.SOURCES.values())
-        require_raw(self.spark, self._data_dir, (*transform.CORE_INPUTS, *snapshots))
+        require_raw(self.spark, self._data_dir, chain(*_STAGE_INPUTS.values()))
         enrichment.require_snapshots(self.spark, self._data_dir)
 
+    def _fingerprints(self, stage: str) -> list[str]:
+        paths = (raw_path(self._data_dir, name) for name in _STAGE_INPUTS.get(stage, ()))
+        return [files.fingerprint(self.spark, path) for path in paths]
+
+    def _still_finished(self, progress: dict) -> list[str]:
+        finished = progress.get("finished", {})
+        return list(takewhile(lambda stage: finished[stage] == self._fingerprints(stage), finished))
+
     def _run_stage(self, stage: str) -> None:
         progress, earlier = self._progress.latest(), STAGES[: _position(stage)]
-        waiting = [name for name in earlier if name not in progress.get("finished", [])]
+        waiting = [name for name in earlier if name not in progress.get("finished", {})]
         if waiting:
             raise MissingInput(f"{stage} must wait for: {', '.join(waiting)}")
         _log.info("running stage %s", stage)
+        finished = {name: progress["finished"][name] for name in earlier}
+        if stage in progress.get("finished", {}):
+            # Should it fail this time, its earlier success must not let later stages run.
+            progress = self._progress.append(progress, finished=finished)
+        inputs = self._fingerprints(stage)
         notes = getattr(self, f"_{stage}")(progress) or {}
-        self._progress.append(progress, finished=[*earlier, stage], **notes)
+        self._progress.append(progress, finished=finished | {stage: inputs}, **notes)
 
     def _record(self, checks: DataFrame, name: str) -> None:
         saved = write_dated_report(checks, f"{self._report_dir}/{name}")
@@ -100,6 +127,11 @@ class Refresh:
     def _check_transform(self, progress: dict) -> None:
         checks = quality.transform_checks(self._quality_report(progress), *self._expected_totals)
         self._record(checks, "transform_checks")
+        if self._sample_size:
+            staged = read_tables(self.spark, self.area.folder(progress["core_stage"]), CORE)
+            raw = read_raw(self.spark, self._data_dir, "ratings")
+            rows = quality.sampled_aggregate_check(staged["movie_metrics"], raw, self._sample_size)
+            self._record(rows, "sampled_aggregates")
 
     def _publish_core(self, progress: dict) -> None:
         self.area.publish(progress["core_stage"])

@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelfold.errors import MissingInput
 from reelfold.operators import awards, entities, matching, metrics, quality
 from reelfold.operators.reshape import union_labelled
 from reelfold.schemas import CORE, PARTITION_COLUMNS, PUBLISHED
 from reelfold.session import run_together
-from reelfold.sinks.catalog import collect_statistics, register_table
+from reelfold.sinks.catalog import collect_statistics, point_views, register_table
 from reelfold.sinks.parquet import read_tables, write_table
 from reelfold.storage.journal import Journal
 
@@ -73,12 +74,16 @@ class ServingArea:
     def folder(self, stage: str) -> str:
         return self._journal.folder(stage)
 
+    def stage(self, tables: Tables) -> str:
+        """Write `tables` to a new stage, side by side."""
+        stage = self.new_stage()
+        writes = (partial(write_table, rows, self.folder(stage), n) for n, rows in tables.items())
+        run_together(self.spark, *writes)
+        return stage
+
     def stage_copy(self, cleaned_dir: str, names: Iterable[str] = CORE) -> str:
         """Stage tables that a job left in `cleaned_dir`, where its next run may replace them."""
-        tables, stage = read_tables(self.spark, cleaned_dir, names), self.new_stage()
-        copies = (partial(write_table, rows, self.folder(stage), n) for n, rows in tables.items())
-        run_together(self.spark, *copies)
-        return stage
+        return self.stage(read_tables(self.spark, cleaned_dir, names))
 
     def publish(self, stage: str, names: Iterable[str] = CORE) -> dict[str, DataFrame]:
         """Serve the named tables of `stage`, keeping all others, and `attach` the result.
@@ -94,8 +99,26 @@ class ServingArea:
         )
         entry = self._journal.latest()
         self._journal.append(entry, tables=entry.get("tables", {}) | dict.fromkeys(staged, stage))
+        for database in entry.get("databases", {}):
+            self.expose(database)
         return self.attach()
 
+    def expose(self, database: str) -> None:
+        """Make the release readable as `database.<name>` by every session that shares the catalog.
+
+        This is for SQL clients and dashboard tools, which can't `attach`. The views are computed
+        and stored before any name is switched. Every later `publish` keeps the database current.
+        """
+        entry = self._journal.latest()
+        if "tables" not in entry:
+            raise MissingInput(f"nothing has been published to {self._journal.root}")
+        targets = {name: self._register(name, stage) for name, stage in entry["tables"].items()}
+        views = views_over({name: self.spark.table(table) for name, table in targets.items()})
+        stage = self.stage(views)
+        targets |= {name: self._register(name, stage, rows.schema) for name, rows in views.items()}
+        point_views(self.spark, database, targets)
+        self._journal.append(entry, databases=entry.get("databases", {}) | {database: stage})
+
     def tables(self) -> dict[str, DataFrame]:
         """The current release. Later publishes don't change the returned frames."""
         current = self._journal.latest().get("tables", {})
@@ -118,9 +141,10 @@ class ServingArea:
                 self.spark.catalog.dropTempView(name)
         return relations
 
-    def _register(self, name: str, stage: str) -> str:
+    def _register(self, name: str, stage: str, schema: StructType | None = None) -> str:
         table, path = f"{name}_{stage}", f"{self.folder(stage)}/{name}"
-        register_table(self.spark, table, path, PUBLISHED[name], PARTITION_COLUMNS.get(name, ()))
+        layout = PARTITION_COLUMNS.get(name, ())
+        register_table(self.spark, table, path, schema or PUBLISHED[name], layout)
         return table
 
     def _analyze(self, name: str, stage: str) -> None:

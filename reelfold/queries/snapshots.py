@@ -88,6 +88,12 @@ def resume_entity_lookup(
     return lookups.batch_summary(batches)
 
 
+def entity_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's titles that have no item, and whether asking again could help."""
+    mart = Mart(spark, data_dir)
+    return lookups.lookup_gaps(lookups.lookup_ids(mart.movies()), mart.parsed_responses)
+
+
 def snapshot_digests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Stored tables as external tables of the session catalog, where statistics can be kept."""
+"""Stored tables in the catalog, where statistics are kept and other sessions find them by name."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -23,3 +23,13 @@ def register_table(
 def collect_statistics(spark: SparkSession, name: str) -> None:
     """Record the table's size and row count for the planner."""
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+
+
+def point_views(spark: SparkSession, database: str, tables: Mapping[str, str]) -> None:
+    """Make each name in `database` a lasting view of its table. Each view switches in one step."""
+    quoted = f"`{database.replace('`', '``')}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}")
+    for name, table in tables.items():
+        # CREATE OR REPLACE would drop the view first, and a reader could find it gone.
+        verb = "ALTER" if spark.catalog.tableExists(f"{quoted}.{name}") else "CREATE"
+        spark.sql(f"{verb} VIEW {quoted}.{name} AS SELECT * FROM {table}")

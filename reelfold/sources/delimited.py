@@ -51,6 +51,10 @@ _FIELD_READERS = {
 # A CSV record runs to the first LF or CRLF outside quotes. A quote opens only at a field's start.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
+
+# One task reads a smaller file sooner than a scan could show that it is safe to split.
+SPLIT_FROM_BYTES = 16 * 1024 * 1024
 
 
 def dialect(table: str) -> dict[str, str]:
@@ -72,9 +76,9 @@ def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def read_source_file(spark: SparkSession, path: str, table: str) -> DataFrame:
-    # Quoted text may span lines, so such a file is read whole. The ratings stay splittable.
     has_quoted_text = dialect(table) is CSV and any(f.dataType == TEXT for f in RAW[table])
-    options = {"header": True, "multiLine": has_quoted_text, **dialect(table)}
+    read_whole = has_quoted_text and not _can_split(spark, path)
+    options = {"header": True, "multiLine": read_whole, **dialect(table)}
     return spark.read.schema(RAW[table]).options(**options).csv(path)
 
 
@@ -103,3 +107,10 @@ def split_fields(record: ColumnOrName, names: list[str]) -> Column:
 def split_records(text: ColumnOrName) -> Column:
     """The non-empty records of a whole CSV text, in order. Quoted line breaks stay inside them."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
+
+
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether the CSV at `path` is worth sharing among tasks, and no quoted field spans lines."""
+    if files.total_bytes(spark, path) < SPLIT_FROM_BYTES:
+        return False
+    return spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty()

@@ -3,10 +3,12 @@
 Spark doesn't list empty files, so they count as absent. One file may hold up to 2 GB.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfold.functions.text import first_capture
 from reelfold.schemas import RAW
+from reelfold.sources.delimited import TSV
 from reelfold.storage import files
 
 # What must be known about each award file before it is trusted.
@@ -35,11 +37,19 @@ def missing_files(expected: DataFrame, present: DataFrame) -> DataFrame:
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a landing zone that has one folder per delivery, named by its number."""
-    parent = F.regexp_extract("file_path", r"/([0-9]+)/[^/]+\z", 1).try_cast("bigint")
+    parent = first_capture("file_path", r"/([0-9]+)/[^/]+\z").try_cast("bigint")
     landed = read_files(spark, folder).withColumn("delivery_id", parent)
     return landed.where("delivery_id IS NOT NULL").select(*RAW["landed_files"].names)
 
 
+def title_rating_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of later downloads of the outside scores, one `.tsv.gz` file each, at any depth."""
+    files.require_paths(spark, {"folder": folder})
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.tsv.gz", **TSV)
+    scores = reader.csv(folder, RAW["title_ratings"], header=True)
+    return scores.withColumn("snapshot_at", F.col("_metadata.file_modification_time"))
+
+
 def gross_pages(spark: SparkSession, folder: str, source_url: str) -> DataFrame:
     """Saved `.html` pages. A page's id is a hash of its path, so it is the same on every run."""
     pages = read_files(spark, folder, "*.html").withColumns(
@@ -62,7 +72,7 @@ def award_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFr
     return _as_raw(read_files(spark, folder).join(manifest, "file_name"), "award_files")
 
 
-def _text():
+def _text() -> Column:
     return F.make_valid_utf8(F.col("content").cast("string"))
 
 

@@ -31,6 +31,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder at `path` is replaced, or gains or loses data."""
+    system, location = locate(spark, path)
+    status, summary = system.getFileStatus(location), system.getContentSummary(location)
+    return f"{status.getModificationTime()}:{summary.getFileCount()}:{summary.getLength()}"
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = locate(spark, folder)
     system.mkdirs(location)

@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
@@ -48,10 +48,11 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return replace_parquet(frame, f"{temporary_folder(frame.sparkSession)}/rows", partition_by)
 
 
-def materialize_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
+def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """`materialize` independent frames side by side."""
-    writes = (partial(materialize, frame) for frame in frames)
-    return tuple(run_together(frames[0].sparkSession, *writes))
+    spark = next(iter(frames.values())).sparkSession
+    writes = (partial(materialize, frame) for frame in frames.values())
+    return dict(zip(frames, run_together(spark, *writes)))
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from reelfold.operators import entities
 from reelfold.operators.reshape import union_all
 from reelfold.sinks.reports import read_report, write_report
 from reelfold.storage.merged import MergedTable
+from reelfold.storage.scratch import cached
 from reelfold.streaming.job import STREAM, StreamJob
 
 _PAIR = ("imdb_id", "wikidata_id")
@@ -28,8 +29,7 @@ class EntityImport(StreamJob):
         self._rows = MergedTable(spark, f"{root}/entities", self._combine)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = entities.parse_responses(batch).persist()
-        try:
+        with cached(entities.parse_responses(batch)) as parsed:
             refused = entities.response_audit(parsed).where("status != 'ok'")
             write_report(refused, f"{self.root}/refused/batch_id={batch_id}")
             bindings = entities.accepted_bindings(parsed)
@@ -39,8 +39,6 @@ class EntityImport(StreamJob):
             )
             countries = bindings.where("country != ''").select(*_PAIR, "country")
             self._rows.merge(union_all([sightings, countries]), STREAM, batch_id)
-        finally:
-            parsed.unpersist()
 
     def read(self) -> DataFrame:
         countries = joined_list(entities.country_set()).alias("country_of_origin")

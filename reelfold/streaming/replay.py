@@ -1,6 +1,7 @@
 """Backfilling a stream job from a stored table."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,7 @@ def replay(job: StreamJob, table: DataFrame, sittings: Sequence[int] = (2, 1)) -
         raise FileExistsError(f"{job.root} has been fed before; a replay would count rows twice")
     folder = temporary_folder(spark)
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-
-    rows_per_file = max(table.count() / max(len(table.inputFiles()), 1), 1)
-    place_in_file = F.col("_metadata.row_index") / rows_per_file
-    batch = F.least(F.floor(place_in_file * batches), F.lit(batches - 1))
-    table.withColumn("batch", batch).write.parquet(waiting, partitionBy="batch")
+    _write_batches(table, batches, waiting)
     files.make_folder(spark, landing)
 
     numbers = iter(range(batches))
@@ -41,3 +38,12 @@ def replay(job: StreamJob, table: DataFrame, sittings: Sequence[int] = (2, 1)) -
         finally:
             query.stop()
     return job.read()
+
+
+def _write_batches(table: DataFrame, batches: int, folder: str) -> None:
+    """One subfolder per batch, each with enough files to keep every core busy."""
+    rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
+    place_in_file = F.col("_metadata.row_index") * len(table.inputFiles()) / max(rows, 1)
+    batch = F.least(F.floor(place_in_file * batches), F.lit(batches - 1))
+    writer = table.withColumn("batch", batch).write.partitionBy("batch")
+    writer.option("maxRecordsPerFile", ceil(rows / batches / cores)).parquet(folder)

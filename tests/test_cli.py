@@ -85,7 +85,7 @@ def test_collect_refresh_and_dashboard(spark, run, downloads, tmp_path):
     assert RESPONSE_NAME in run(f"collect responses {folders} --source-url x", status=1)
 
 
-def test_landed_files_take_their_delivery_from_their_folder(spark, run, tmp_path):
+def test_a_delivery_goes_from_its_landing_folder_to_a_database(spark, run, tmp_path):
     for path, *_, content in [*samples.delivery_files(7), ("landing/notes.txt", b"x")]:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
@@ -93,6 +93,30 @@ def test_landed_files_take_their_delivery_from_their_folder(spark, run, tmp_path
     landed = Mart(spark, str(tmp_path / "raw")).raw("landed_files")
     assert rows(landed, "delivery_id") == [(7,)] * 4
 
+    declared = {"announced_at": "2024-03-01T00:00:00", "declared_ratings": 2, "declared_movies": 2}
+    for numbers, status in (((7, 7), 1), ((7, 8), 0)):
+        lines = (json.dumps(declared | {"delivery_id": number}) for number in numbers)
+        (tmp_path / "announced.jsonl").write_text("\n".join(lines))
+        run("collect deliveries --input-dir ~/announced.jsonl --data-dir ~/raw", status=status)
+    assert "|8|missing_file|" in run("deliveries --data-dir ~/raw --output-dir ~/passed")
+
+    publish = "publish --input-dir ~/passed --serving-dir ~/served --delivery"
+    assert "delivery8isnot" in run(f"{publish} 8", status=1)
+    run(f"{publish} 7")
+    run("expose delivered --serving-dir ~/served")
+    assert rows(spark.table("delivered.catalog_overview")) == [(2, 1, 2, 1, 10)]
+
+
+def test_later_score_downloads_are_dated_by_their_files(spark, run, tmp_path):
+    for number in (2, 3):
+        download = tmp_path / "scores" / str(number) / "title.ratings.tsv.gz"
+        download.parent.mkdir(parents=True)
+        download.write_bytes(gzip.compress(b"tconst\ta\tb\ntt1\t\\N\t%d\n" % number))
+        os.utime(download, (day(number).timestamp(),) * 2)
+    run("collect score_updates --input-dir ~/scores --data-dir ~/raw")
+    updates = Mart(spark, str(tmp_path / "raw")).raw("title_rating_updates")
+    assert rows(updates) == [("tt1", None, 2, day(2)), ("tt1", None, 3, day(3))]
+
 
 def test_query_merge_and_stream(run, clean_dir):
     run(f"query fact_ratings --data-dir {clean_dir} --save ~/new")

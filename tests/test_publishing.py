@@ -1,5 +1,6 @@
 """Write, audit, publish; and the staged refresh on top of it."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -63,6 +64,24 @@ def test_readers_see_the_last_good_release_until_a_new_one_is_whole(spark, area,
     assert pinned.count() == 3
 
 
+def test_an_exposed_database_serves_other_sessions_and_follows_publishes(
+    spark, area, clean_dir, tmp_path
+):
+    with pytest.raises(MissingInput):
+        ServingArea(spark, str(tmp_path / "unused")).expose("films")
+    area.expose("films")
+    client = spark.newSession()
+    assert rows(client.table("films.catalog_overview")) == [(3, 2, 3, 2, 3000)]
+
+    area.publish(stage_core(area, variant(tmp_path, ratings=[(1, 1, 4.0, 9)])))
+    enrichment.refresh_enrichment(area, clean_dir, str(tmp_path / "work"))
+    assert client.table("films.fact_ratings").count() == 1
+    relations = area.attach()
+    assert len(relations) == 16
+    for name, served in relations.items():
+        assert rows(client.table(f"films.{name}")) == rows(served)
+
+
 def test_enrichment_runs_in_steps_and_outlives_later_publishes(spark, area, clean_dir, tmp_path):
     work_dir, fact_files = str(tmp_path / "work"), area.table("fact_ratings").inputFiles()
     with pytest.raises(MissingInput, match="gross_films"):
@@ -117,6 +136,29 @@ def test_in_strict_mode_rejected_ratings_keep_later_stages_from_running(spark, t
     assert refresh.area.tables() == {}
 
 
+def test_a_refresh_goes_back_to_the_stage_whose_input_was_replaced(spark, tmp_path):
+    data_dir = variant(tmp_path, ratings=[(1, 1, 7.5, 9)])
+    refresh = Refresh(spark, data_dir, str(tmp_path / "served"))
+    with pytest.raises(CheckFailed, match="invalid_ratings"):
+        refresh.run()
+    variant(tmp_path)
+    assert refresh.run(until="import_enrichment") == list(STAGES[:5])
+    other_pages = write_raw(tmp_path / "other", gross_pages=[samples.page(1, "")])
+    shutil.copy(f"{other_pages}/gross_pages.parquet", data_dir)
+    assert refresh.run(until="import_enrichment") == ["import_enrichment"]
+
+
+def test_a_wrong_sampled_mean_holds_the_publish_even_after_an_earlier_pass(spark, tmp_path):
+    data_dir = variant(tmp_path, ratings=[(1, 1, 4.0, 9)])
+    refresh = Refresh(spark, data_dir, str(tmp_path / "served"), sample_size=5)
+    refresh.run(until="check_transform")
+    variant(tmp_path, ratings=[(1, 1, 3.0, 9)])
+    with pytest.raises(CheckFailed, match="sampled_aggregates"):
+        refresh.run_stage("check_transform")
+    with pytest.raises(MissingInput, match="check_transform"):
+        refresh.run_stage("publish_core")
+
+
 def test_ratings_of_unknown_movies_fail_the_reconciliation(spark, tmp_path):
     data_dir = variant(tmp_path, ratings=[(1, 1, 4.0, 9), (1, 99, 4.0, 9)])
     refresh = Refresh(spark, data_dir, str(tmp_path / "served"))
