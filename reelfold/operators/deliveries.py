@@ -101,7 +101,8 @@ def absent_files(
 ) -> DataFrame:
     """The `delivery_id` and `file_name` of every required file that is absent or empty."""
     required = F.explode(F.lit(list(layout.required_files.values()))).alias("file_name")
-    present = landed_files.where(F.length("content") > 0).select("delivery_id", "file_name")
+    is_empty = F.length("content").eqNullSafe(0)
+    present = landed_files.where(~is_empty).select("delivery_id", "file_name")
     return deliveries.select("delivery_id", required).join(present, present.columns, "left_anti")
 
 
@@ -167,15 +168,16 @@ def _absent_members(members: Column, layout: Layout) -> Column:
 def _inspect(landed_files: DataFrame, layout: Layout) -> DataFrame:
     """One `finding` per file. Its `md5` is an archive's own digest, or the one a file states."""
     stated = F.regexp_extract(F.col("content").cast("string"), r"\P{IsWhite_Space}+", 0)
-    md5 = F.when(_is_named(layout.archive), F.md5("content")).when(
-        _is_named(layout.checksum_file), F.translate(stated, "ABCDEF", "abcdef")
-    )
-    digested = landed_files.withColumns({"md5": md5, "has_bytes": F.length("content") > 0})
-    listed = list_members(digested, digested.drop("content").columns)
+    stated = F.when(_is_named(layout.checksum_file), F.translate(stated, "ABCDEF", "abcdef"))
+    read = landed_files.withColumn("stated_md5", stated)
+    listed = list_members(read, read.drop("content").columns)
     members = F.col("members")
     header = F.try_element_at(members, "file_name")["header"]
     finding = F.struct(
-        *("modified_at", "file_path", "has_bytes", "md5"),
+        "modified_at",
+        "file_path",
+        (F.col("file_bytes") > 0).alias("has_bytes"),
+        F.coalesce("stated_md5", "md5").alias("md5"),
         F.forall(F.map_values(members), F.isnotnull).eqNullSafe(True).alias("intact"),
         (F.size(_absent_members(members, layout)) == 0).alias("has_members"),
         header.startswith(TITLE_HEADER_START).eqNullSafe(True).alias("has_header"),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelfold.functions.times import utc_text
 from reelfold.operators.reshape import union_labelled
+from reelfold.schemas import LONG, TEXT, record
+from reelfold.sources.payloads import decode_rows, digest_stored
 
 # For each table of stored files, the columns with a file's name, bytes and time of saving.
 FILE_COLUMNS = {
@@ -16,19 +18,36 @@ FILE_COLUMNS = {
     "landed_files": ("file_path", "content", "modified_at"),
 }
 
+_DIGEST = record(size_bytes=LONG, sha256=TEXT)
+
 
 def snapshot_digests(sources: Mapping[str, DataFrame], *keep: str) -> DataFrame:
     """Size, SHA-256 and time of every stored file, and the latest time within its source."""
 
     def listing(source: str, stored: DataFrame) -> DataFrame:
         name, content, saved_at = FILE_COLUMNS[source]
-        return stored.select(
+        return _with_digest(stored, content).select(
             F.col(name).cast("string").alias("name"),
-            F.octet_length(content).cast("bigint").alias("size_bytes"),
-            F.sha2(content, 256).alias("sha256"),
+            *_DIGEST.names,
             utc_text(saved_at).alias("saved_at"),
             stored.agg(F.max(saved_at)).scalar().alias("source_snapshot_at"),
             *keep,
         )
 
     return union_labelled("source", {name: listing(name, rows) for name, rows in sources.items()})
+
+
+def _with_digest(stored: DataFrame, content: str) -> DataFrame:
+    """Add `size_bytes` and `sha256`. Only files that the table merely points to need Python."""
+    digested = stored.withColumns(
+        {"size_bytes": F.octet_length(content).cast("bigint"), "sha256": F.sha2(content, 256)}
+    )
+    elsewhere = stored.where(F.isnull(content))
+    if "file_path" not in stored.columns or elsewhere.isEmpty():
+        return digested
+
+    def stream(file_path: str) -> list[tuple]:
+        return [digest_stored("sha256", file_path, None)]
+
+    streamed = decode_rows(elsewhere, stream, ["file_path"], stored.columns, _DIGEST)
+    return digested.where(F.isnotnull(content)).unionByName(streamed)

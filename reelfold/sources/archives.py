@@ -1,10 +1,9 @@
-"""ZIP and gzip files held in a table with the columns `file_name` and `content`.
+"""ZIP and gzip files held in a table with the columns `file_name`, `file_path` and `content`.
 
-Python only decompresses. Checks, line splitting and parsing are left to Spark.
+Python only digests and decompresses. Checks, line splitting and parsing are left to Spark.
 """
 
 import gzip
-import io
 import lzma
 import struct
 import zipfile
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from reelfold.schemas import LONG, TEXT, record
-from reelfold.sources.payloads import decode_rows
+from reelfold.sources.payloads import decode_rows, digest_stored, open_stored
 
 BLOCK_BYTES = 256 * 1024
 
@@ -38,18 +37,21 @@ _BROKEN = (
     ValueError,
 )
 
-_LISTING = record(members=MapType(TEXT, record(size_bytes=LONG, header=TEXT)))
+_FILE = ("file_name", "file_path", "content")
+_LISTING = record(
+    file_bytes=LONG, md5=TEXT, members=MapType(TEXT, record(size_bytes=LONG, header=TEXT))
+)
 _BLOCK = record(member=TEXT, first_line_no=LONG, text=TEXT)
 
 
 def list_members(stored: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Test-unpack every file and give its `members` beside the columns `keep`.
+    """Test-unpack every file and give its `file_bytes`, `md5` and `members` after `keep`.
 
     `members` maps each name to its unpacked `size_bytes` and `header` line, or to null if the
     member is damaged. A gzip file has one member, named like the file. `members` itself is null
     for an archive that can't be opened.
     """
-    return decode_rows(stored, _list, ["file_name", "content"], keep, _LISTING)
+    return decode_rows(stored, _list, _FILE, keep, _LISTING)
 
 
 def unpack_blocks(
@@ -60,7 +62,7 @@ def unpack_blocks(
     The blocks are dealt out over the cluster, so that one huge member is parsed by many tasks.
     """
     unpack = partial(_unpack, frozenset(wanted), block_bytes)
-    blocks = decode_rows(stored, unpack, ["file_name", "content"], keep, _BLOCK, rows_per_batch=64)
+    blocks = decode_rows(stored, unpack, _FILE, keep, _BLOCK, rows_per_batch=64)
     return blocks.hint("rebalance", *keep, "member", "first_line_no")
 
 
@@ -71,10 +73,10 @@ def block_lines(blocks: DataFrame) -> DataFrame:
     return numbered.drop("first_line_no", "text")
 
 
-def _openers(file_name: str, content: bytes) -> list[tuple[str, Callable[[], IO[bytes]]]]:
+def _openers(file_name: str, packed: IO[bytes]) -> list[tuple[str, Callable[[], IO[bytes]]]]:
     if file_name.endswith(".gz"):
-        return [(file_name, partial(gzip.open, io.BytesIO(content)))]
-    archive = zipfile.ZipFile(io.BytesIO(content))
+        return [(file_name, partial(gzip.open, packed))]
+    archive = zipfile.ZipFile(packed)
     return [(entry.filename, partial(archive.open, entry)) for entry in archive.infolist()]
 
 
@@ -88,28 +90,37 @@ def _measure(open_member: Callable[[], IO[bytes]]) -> tuple[int, str] | None:
     return len(header) + rest, header.decode("utf-8", "replace")
 
 
-def _list(file_name: str, content: bytes) -> list[tuple]:
+def _members(file_name: str, packed: IO[bytes]) -> list[tuple] | None:
     try:
-        openers = _openers(file_name, content)
+        openers = _openers(file_name, packed)
     except _BROKEN:
-        return [(None,)]
+        return None
     members = {}
     for name, open_member in openers:
         # Of entries with one name the last counts, unless an earlier one is damaged.
         if members.get(name, ()) is not None:
             members[name] = _measure(open_member)
-    return [(list(members.items()),)]
+    return list(members.items())
+
+
+def _list(file_name: str, file_path: str, content: bytes | None) -> list[tuple]:
+    with open_stored(file_path, content) as packed:
+        return [(*digest_stored("md5", file_path, content), _members(file_name, packed))]
+
+
+def _blocks(open_member: Callable[[], IO[bytes]], block_bytes: int) -> Iterator[tuple[int, str]]:
+    line_no = 1
+    with open_member() as stream:
+        while block := stream.read(block_bytes) + stream.readline():
+            lines = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
+            yield line_no, lines.decode("utf-8", "replace")
+            line_no += lines.count(b"\n") + 1
 
 
 def _unpack(
-    wanted: Collection[str], block_bytes: int, file_name: str, content: bytes
+    wanted: Collection[str], block_bytes: int, file_name: str, file_path: str, content: bytes | None
 ) -> Iterator[tuple]:
-    for name, open_member in dict(_openers(file_name, content)).items():
-        if name not in wanted:
-            continue
-        line_no = 1
-        with open_member() as stream:
-            while block := stream.read(block_bytes) + stream.readline():
-                lines = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
-                yield name, line_no, lines.decode("utf-8", "replace")
-                line_no += lines.count(b"\n") + 1
+    with open_stored(file_path, content) as packed:
+        for name, open_member in dict(_openers(file_name, packed)).items():
+            if name in wanted:
+                yield from ((name, *block) for block in _blocks(open_member, block_bytes))

@@ -1,16 +1,20 @@
 """Folders of downloaded files as raw tables. A file's modification time is its snapshot time.
 
-Spark doesn't list empty files, so they count as absent. One file may hold up to 2 GB.
+Spark doesn't list empty files, so they count as absent.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.functions.text import first_capture
+from reelfold.operators.reshape import union_all
 from reelfold.schemas import RAW
 from reelfold.sources.delimited import TSV
 from reelfold.storage import files
 
+# The largest landed file whose bytes are copied into the table.
+INLINE_BYTES = 4 * 1024 * 1024
+
 # What must be known about each award file before it is trusted.
 AWARD_MANIFEST = (
     "file_id bigint, file_name string, source_url string, pinned_sha256 string, min_rows bigint"
@@ -18,7 +22,7 @@ AWARD_MANIFEST = (
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """`file_path`, `file_name`, `modified_at` and `content` of the matching files at any depth."""
+    """`file_path`, `file_name`, `modified_at`, `length` and `content` of files at any depth."""
     files.require_paths(spark, {"folder": folder})
     reader = spark.read.format("binaryFile")
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
@@ -26,6 +30,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         F.col("path").alias("file_path"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
+        "length",
         "content",
     )
 
@@ -35,11 +40,18 @@ def missing_files(expected: DataFrame, present: DataFrame) -> DataFrame:
     return expected.join(present.select("file_name"), "file_name", "left_anti")
 
 
-def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a landing zone that has one folder per delivery, named by its number."""
+def landed_files(spark: SparkSession, folder: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:
+    """The files of a landing zone that has one folder per delivery, named by its number.
+
+    Files larger than `inline_bytes` get a null `content`. They must stay where they are, since
+    tasks stream them from their `file_path`.
+    """
     parent = first_capture("file_path", r"/([0-9]+)/[^/]+\z").try_cast("bigint")
     landed = read_files(spark, folder).withColumn("delivery_id", parent)
-    return landed.where("delivery_id IS NOT NULL").select(*RAW["landed_files"].names)
+    landed = landed.where("delivery_id IS NOT NULL")
+    is_small = F.col("length") <= inline_bytes
+    both = union_all([landed.where(is_small), landed.where(~is_small).drop("content")])
+    return both.select(*RAW["landed_files"].names)
 
 
 def title_rating_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_anything(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, or a folder that isn't empty as a failed write leaves it."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
 def require_paths(spark: SparkSession, paths: Mapping[str, str]) -> None:
-    """Raise `MissingInput`, naming every one of the named paths that is absent."""
-    absent = [f"{name} ({path})" for name, path in paths.items() if not exists(spark, path)]
+    """Raise `MissingInput`, naming every one of the named paths that is absent or empty."""
+    absent = [f"{name} ({path})" for name, path in paths.items() if not holds_anything(spark, path)]
     if absent:
         raise MissingInput("required inputs not found: " + ", ".join(absent))
 

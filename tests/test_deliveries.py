@@ -4,14 +4,17 @@ import gzip
 
 import pytest
 
-from reelfold.operators.deliveries import Layout
+from reelfold.errors import MissingInput
+from reelfold.operators.deliveries import Layout, absent_files
+from reelfold.operators.provenance import snapshot_digests
 from reelfold.plans import deliveries as jobs
 from reelfold.queries import deliveries
+from reelfold.sources import folders
 from reelfold.sources.archives import block_lines, unpack_blocks
 from reelfold.storage.journal import Journal
 from tests import delivery_model
 from tests.samples import MEMBERS, TITLE_FILES, delivery_files, zipped
-from tests.support import assert_same_rows, day, frame, rows, write_raw
+from tests.support import assert_same_rows, day, frame, rows, stored_rows, write_raw
 
 RATINGS, MOVIES, LINKS, TAGS = MEMBERS
 SCORES, BASICS = TITLE_FILES
@@ -141,6 +144,36 @@ def test_each_gate_holds_a_delivery_back_and_a_rerun_adds_nothing(spark, cases_d
     assert rows(jobs.read_held_back(spark, str(tmp_path))) == list(enumerate(expected))[3:]
 
 
+def test_files_streamed_from_their_folder_read_like_stored_ones(spark, cases_dir, tmp_path):
+    for file in stored_rows(cases_dir, "landed_files"):
+        path = tmp_path / "50% of é" / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"])
+    landed = folders.landed_files(spark, str(tmp_path), inline_bytes=50)
+    assert landed.where("file_name = 'catalog.zip' AND content IS NOT NULL").isEmpty()
+
+    def findings(landing):
+        digests = snapshot_digests({"landed_files": landing.landed_files}).where("size_bytes > 0")
+        return (
+            rows(landing.verified, "delivery_id", "status", "missing_files"),
+            rows(absent_files(landing.announced, landing.landed_files)),
+            rows(digests, "size_bytes", "sha256"),
+            [rows(table) for table in landing.read_core().values()],
+        )
+
+    stored = jobs.Landing.from_tables(spark, cases_dir)
+    assert findings(jobs.Landing(stored.announced, landed)) == findings(stored)
+
+
+def test_the_empty_folder_of_a_failed_write_is_no_table(spark, tmp_path):
+    landed = tmp_path / "landed_files.parquet"
+    data_dir = write_raw(tmp_path)
+    landed.unlink()
+    landed.mkdir()
+    with pytest.raises(MissingInput, match="landed_files"):
+        deliveries.delivery_refresh(spark, data_dir)
+
+
 def test_extraction_skips_finished_deliveries_and_redoes_stopped_ones(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "extracted")
     announced = [(1, day(1), 2, 2), (2, day(1), 2, 2)]
@@ -165,7 +198,7 @@ def test_extraction_skips_finished_deliveries_and_redoes_stopped_ones(spark, tmp
 def test_lines_do_not_depend_on_where_blocks_end(spark, block_bytes):
     lines = [f"é{number}\r " * (number % 3) for number in range(200)]
     content = zipped({"big.csv": "\r\n".join(lines).encode(), "other.csv": b"x"})
-    stored = frame(spark, "file_name string, content binary", [("a.zip", content)])
+    stored = frame(spark, "landed_files", [("1/a.zip", 1, "a.zip", day(1), content)])
     blocks = unpack_blocks(stored, ["big.csv"], ["file_name"], block_bytes)
     assert rows(block_lines(blocks), "line_no", "line") == list(enumerate(lines, 1))
 
