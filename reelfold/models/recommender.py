@@ -52,7 +52,7 @@ class Recommender:
     def recommend(self) -> DataFrame:
         """Each user's best-scored candidates that they haven't rated."""
         rated = lookup_join(self.history, self.rankings, ["taste", "movie_id"], "inner")
-        chosen = _first_unrated(self.users, rated, self.count)
+        chosen = _first_unrated(self.users.drop("ratings"), rated, self.count)
         return lookup_join(chosen, self.rankings, ["taste", "rank"], "inner").selectExpr(
             "user_id", "place", "movie_id", "appeal * mean_liking AS score"
         )
@@ -89,10 +89,11 @@ def fit_recommender(
     )
     movies = materialize(totals.join(catalog.select("movie_id", "genres"), "movie_id"))
     popular = movies.where(F.col("ratings") >= min_ratings).drop("genres")
+    depth = F.least(F.col("ratings") + count, F.lit(max(popular.count(), 1)))
     candidates, users = run_together(
         training.sparkSession,
         lambda: materialize(with_position(popular, [F.desc("ratings"), "movie_id"], "rank")),
-        lambda: materialize(_user_tastes(training, movies, count)),
+        lambda: materialize(_user_tastes(training, movies).withColumn("depth", depth)),
     )
     history = lookup_join(training, candidates.select("movie_id"), ["movie_id"], "left_semi")
     history = lookup_join(history, users, ["user_id"])
@@ -101,7 +102,7 @@ def fit_recommender(
     return Recommender(count, users, history, rankings, candidates.select("movie_id", "rank"))
 
 
-def _user_tastes(training: DataFrame, movies: DataFrame, count: int) -> DataFrame:
+def _user_tastes(training: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per user. A `taste` is a genre's place by ratings, or 0 for users without one."""
     listed = movies.withColumn("genre", F.explode(distinct_genres("genres")))
     genres = listed.groupBy("genre").agg(F.sum("ratings").alias("ratings"))
@@ -126,7 +127,7 @@ def _user_tastes(training: DataFrame, movies: DataFrame, count: int) -> DataFram
         .agg(
             strengths.alias("strengths"),
             (F.avg("rating") / HIGHEST_RATING).alias("mean_liking"),
-            (F.count("*") + count).alias("depth"),
+            F.count("*").alias("ratings"),
         )
     )
     strongest = F.expr("array_position(strengths, array_max(strengths)) - 1")
@@ -143,7 +144,8 @@ def _rankings(users: DataFrame, history: DataFrame, candidates: DataFrame) -> Da
         F.count("*").alias("members"), F.max("depth").alias("depth")
     )
     by_likes = with_position(candidates.drop("rank"), [F.desc("likes"), "movie_id"], "rank")
-    wanted = _pages(tastes).select("taste", F.explode(_ranks_of_page()).alias("rank"))
+    pages = _pages(tastes).repartition(users.sparkSession.sparkContext.defaultParallelism)
+    wanted = pages.select("taste", F.explode(_ranks_of_page()).alias("rank"))
     leaders = lookup_join(wanted, by_likes, ["rank"], "inner").select("taste", "movie_id")
     listed = (
         union_all([history.where("liked").select("taste", "movie_id", "liked"), leaders])

@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelfold.functions.titles import canonical_id
 from reelfold.operators import catalog, metrics, quality, ratings
 from reelfold.schemas import CORE
 from reelfold.session import run_together
 from reelfold.sinks.parquet import write_table
 from reelfold.sinks.reports import read_report, write_dated_report
-from reelfold.sources.delimited import read_source_files
+from reelfold.sources.delimited import FILE_NAMES, read_source_files, read_wanted_titles
 from reelfold.sources.tables import read_raw, require_raw
 from reelfold.storage.scratch import materialize
 
@@ -78,8 +79,12 @@ def transform(raw: Mapping[str, DataFrame], folder: str, source: str) -> DataFra
 
 
 def transform_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """`transform` the CSV and gzip TSV files in `input_dir`."""
-    return transform(read_source_files(spark, input_dir), output_dir, source=input_dir)
+    """`transform` the CSV and gzip TSV files in `input_dir`. Unlinked titles are never parsed."""
+    raw = read_source_files(spark, input_dir)
+    linked = raw["links"].select(canonical_id("imdb_id").alias("tconst"))
+    for table in ("title_basics", "title_ratings"):
+        raw[table] = read_wanted_titles(spark, f"{input_dir}/{FILE_NAMES[table]}", table, linked)
+    return transform(raw, output_dir, source=input_dir)
 
 
 def read_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading the delimited source files. All titles here are made up for the tests."""
 
 import csv
+import gzip
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,17 @@ def test_a_large_catalog_is_split_unless_a_title_spans_lines(
         assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
+def test_wanted_titles_read_as_they_do_in_the_whole_file(spark, tmp_path):
+    lines = [delimited.header_line("title_basics"), 'tt1\tmovie\t"open\t\\N\t\t1999', "", "tt2\tx"]
+    lines += ["tt3", "tt3" + "\ta" * 12, "tt11\tmovie"]
+    path = tmp_path / "titles.tsv.gz"
+    path.write_bytes(gzip.compress("\r\n".join(lines).encode()))
+    wanted = frame(spark, "tconst string", [("tt1",), ("tt1",), ("tt3",), (None,)])
+    whole = delimited.read_source_file(spark, str(path), "title_basics")
+    read = rows(delimited.read_wanted_titles(spark, str(path), "title_basics", wanted))
+    assert len(read) == 3 and read == rows(whole.where("tconst IN ('tt1', 'tt3')"))
+
+
 def test_a_line_is_parsed_once_however_its_fields_are_filtered(spark, capsys):
     lines = frame(spark, "line string", [("1,2,3.5,4",), ("1,,x",)]).repartition(2)
     kept = delimited.parse_lines(lines, "ratings").where("movie_id > 0 AND rating > 0")
