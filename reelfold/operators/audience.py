@@ -39,7 +39,7 @@ def rating_distribution(valid: DataFrame) -> DataFrame:
     the middle, and only the distinct values of that band are ordered.
     """
     values = valid.groupBy("movie_id", "rating").agg(F.count("*").alias("copies"))
-    values = values.withColumn("band", F.floor(F.col("rating") * _BANDS_PER_STAR))
+    values = materialize(values.withColumn("band", F.floor(F.col("rating") * _BANDS_PER_STAR)))
     bands = values.groupBy("movie_id", "band").agg(F.sum("copies").alias("copies"))
 
     movie = Window.partitionBy("movie_id")

@@ -36,8 +36,10 @@ def approx_distinct_raters(fact: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(*merged)
     )
     both = per_year.groupingSets([["genre", "rating_year"], ["genre"]], "genre", "rating_year")
-    estimated = both.agg(*merged).withColumn("approx_users", F.hll_sketch_estimate("users"))
-    return estimated.drop("users")
+    # A sketch's running estimate depends on the order of its input. A union falls back on the
+    # registers alone, so the same users always give the same figure.
+    estimate = F.hll_sketch_estimate(F.hll_union("users", "users"))
+    return both.agg(*merged).withColumn("approx_users", estimate).drop("users")
 
 
 def approx_support_quantiles(

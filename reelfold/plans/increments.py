@@ -7,10 +7,13 @@ from reelfold.storage.merged import MergedTable
 
 
 class RatingSummary:
-    """Count, mean, deviation and latest time of every rated movie, stored under `root`."""
+    """Count, mean, deviation and latest time of every rated movie, stored under `root`.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = MergedTable(spark, root, moments.combine_moments)
+    Choose `layered` for frequent, small increments; see `MergedTable`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layered: bool = False):
+        self._table = MergedTable(spark, root, moments.combine_moments, layered)
 
     def merge(self, increment: DataFrame, name: str, sequence: int = 0) -> bool:
         """Add the valid ones of these raw ratings. False if the named increment is in already."""

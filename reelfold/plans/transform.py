@@ -82,8 +82,8 @@ def transform_files(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     """`transform` the CSV and gzip TSV files in `input_dir`. Unlinked titles are never parsed."""
     raw = read_source_files(spark, input_dir)
     linked = raw["links"].select(canonical_id("imdb_id").alias("tconst"))
-    for table in ("title_basics", "title_ratings"):
-        raw[table] = read_wanted_titles(spark, f"{input_dir}/{FILE_NAMES[table]}", table, linked)
+    title_list = f"{input_dir}/{FILE_NAMES['title_basics']}"
+    raw["title_basics"] = read_wanted_titles(spark, title_list, linked)
     return transform(raw, output_dir, source=input_dir)
 
 

@@ -82,8 +82,8 @@ def read_source_file(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(RAW[table]).options(**options).csv(path)
 
 
-def read_wanted_titles(spark: SparkSession, path: str, table: str, wanted: DataFrame) -> DataFrame:
-    """The rows of a title file whose `tconst` is in `wanted`.
+def read_wanted_titles(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """The rows of a `title_basics` file whose `tconst` is in `wanted`.
 
     One task has to unpack a gzip file. Here it looks only at the id that starts each line, which
     is several times faster than parsing them all when few titles are wanted.
@@ -91,7 +91,7 @@ def read_wanted_titles(spark: SparkSession, path: str, table: str, wanted: DataF
     lines = spark.read.text(path).toDF("line")
     is_wanted = F.substring_index("line", TSV["sep"], 1) == F.col("tconst")
     kept = lines.join(wanted.select("tconst").distinct(), is_wanted, "left_semi")
-    return parse_lines(kept, table)
+    return parse_lines(kept, "title_basics")
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:

@@ -12,13 +12,18 @@ from reelfold.storage.journal import Journal
 # How many replaced states stay on disk for readers that are still at work on them.
 KEPT_STATES = 8
 
+# In a layered table, this many layers of equally many changes are combined into one.
+FAN_IN = 4
+
 
 class MergedTable:
     """Parquet rows under `root` that `combine` keeps at one row per key.
 
-    `combine` must keep the schema, and must not care how its input was ordered or cut up. With one
-    layer, each change rewrites the table. With more, changes are stored beside it and combined on
-    reading until `max_layers` is reached, which suits tables far larger than their changes.
+    `combine` must keep the schema, and must not care how its input was ordered or cut up.
+
+    Each change rewrites the table, unless it is `layered`. Then changes are stored beside the older
+    rows and combined with them on reading, which suits tables far larger than their changes. Over
+    n changes, both the number of layers and the rewrites of any row grow only as log n.
     """
 
     def __init__(
@@ -26,12 +31,12 @@ class MergedTable:
         spark: SparkSession,
         root: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_layers: int = 1,
+        layered: bool = False,
     ):
         self._journal = Journal(spark, root)
         self._combine = combine
-        self._max_layers = max_layers
-        self._own_folders: list[str] = []
+        self._layered = layered
+        self._own_layers: set[str] = set()
         self._replaced: list[list[str]] = []
 
     def read(self) -> DataFrame:
@@ -39,7 +44,7 @@ class MergedTable:
         entry = self._journal.latest()
         if "layers" not in entry:
             raise MissingInput(f"nothing has been merged into {self._journal.root}")
-        rows = self._scan(entry)
+        rows = self._scan(entry, entry["layers"])
         return self._combine(rows) if len(entry["layers"]) > 1 else rows
 
     def merge(self, change: DataFrame, source: str, sequence: int = 0) -> bool:
@@ -52,30 +57,37 @@ class MergedTable:
         applied, layers = entry.get("applied", {}), entry.get("layers", [])
         if sequence <= applied.get(source, -1):
             return False
-        if len(layers) >= self._max_layers:
-            change, layers = self._scan(entry).unionByName(change), []
+        changes = entry["version"] + 1
+        kept = _layer_count(changes) - 1 if self._layered else 0
+        replaced = layers[kept:]
+        if replaced:
+            change = self._scan(entry, replaced).unionByName(change)
         rows, layer = self._combine(change), self._journal.new_id()
         rows.write.parquet(self._journal.folder(layer))
         self._journal.append(
             entry,
-            layers=[*layers, layer],
+            layers=[*layers[:kept], layer],
             applied={**applied, source: sequence},
             schema=rows.schema.jsonValue(),
         )
-        if not layers:
-            self._retire_own_folders()
-        self._own_folders.append(self._journal.folder(layer))
+        self._own_layers.add(layer)
+        self._retire(replaced)
         return True
 
-    def _retire_own_folders(self) -> None:
+    def _retire(self, replaced: list[str]) -> None:
         """Keep a long-running stream from filling the disk. Only what this object wrote goes."""
-        self._replaced.append(self._own_folders)
-        self._own_folders = []
+        self._replaced.append([layer for layer in replaced if layer in self._own_layers])
+        self._own_layers.difference_update(replaced)
         if len(self._replaced) > KEPT_STATES:
-            for folder in self._replaced.pop(0):
-                system, location = files.locate(self._journal.spark, folder)
+            for layer in self._replaced.pop(0):
+                system, location = files.locate(self._journal.spark, self._journal.folder(layer))
                 system.delete(location, True)
 
-    def _scan(self, entry: dict) -> DataFrame:
+    def _scan(self, entry: dict, layers: list[str]) -> DataFrame:
         reader = self._journal.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*map(self._journal.folder, entry["layers"]))
+        return reader.parquet(*map(self._journal.folder, layers))
+
+
+def _layer_count(changes: int) -> int:
+    """Layers carry over like the digits of a counter, so this is the digit sum in base `FAN_IN`."""
+    return changes % FAN_IN + _layer_count(changes // FAN_IN) if changes else 0

@@ -14,14 +14,19 @@ from reelfold.storage import files
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset. It then gets one that lasts until the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelfold-"))
+    own = "file:" + tempfile.mkdtemp(prefix="reelfold-")
+    _remove_at_exit(spark, own)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -33,9 +38,8 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 def temporary_folder(spark: SparkSession) -> str:
     """Make a fresh shared folder that is removed again when this application ends."""
     folder = output_folder(spark, None, "scratch")
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+    files.make_folder(spark, folder)
+    _remove_at_exit(spark, folder)
     return folder
 
 
@@ -63,3 +67,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.deleteOnExit(location)

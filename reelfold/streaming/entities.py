@@ -26,7 +26,7 @@ class EntityImport(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._rows = MergedTable(spark, f"{root}/entities", self._combine)
+        self._rows = MergedTable(spark, f"{root}/entities", self._combine, layered=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(entities.parse_responses(batch)) as parsed:

@@ -55,7 +55,7 @@ class MovieStats(StreamJob):
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         super().__init__(spark, root)
         self._titles = catalog.select("movie_id", "title")
-        self._summary = RatingSummary(spark, f"{root}/summary")
+        self._summary = RatingSummary(spark, f"{root}/summary", layered=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._summary.merge(batch, STREAM, batch_id)
@@ -98,17 +98,13 @@ class GenreMonths(StreamJob):
 
 
 class LatestRatings(StreamJob):
-    """Keeps each user's current rating of each movie. Within one second the higher rating wins.
-
-    This table is about as large as the fact, so it is rewritten only every `compact_every` batches;
-    in between, a batch stores just its own pairs.
-    """
+    """Keeps each user's current rating of each movie. Within one second the higher rating wins."""
 
     source = "ratings"
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._pairs = MergedTable(spark, f"{root}/pairs", self._latest, compact_every)
+        self._pairs = MergedTable(spark, f"{root}/pairs", self._latest, layered=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._pairs.merge(ratings.valid_ratings(batch), STREAM, batch_id)

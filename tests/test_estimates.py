@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelfold.models import offsets, recommender, segments
 from reelfold.models.recommender import fit_recommender
+from reelfold.operators import sketches
 from reelfold.queries import audience, models, sql
 from reelfold.schemas import CORE
 from tests.support import assert_same_rows, frame, rows, settings, sql_rows, stored_rows
@@ -51,6 +52,14 @@ def test_distinct_raters_are_within_five_percent(spark, data_dir, genre_ratings)
         assert abs(estimate - users.nunique()) <= max(0.05 * users.nunique(), 2)
 
 
+def test_distinct_raters_ignore_repeats_and_row_order(spark):
+    fact = spark.range(60_000).selectExpr("id user_id", "id % 101 movie_id", "id % 3 rating_year")
+    movies = spark.range(101).selectExpr("id movie_id", "'Drama' genres")
+    repeated = fact.union(fact).orderBy(F.hash("user_id")).coalesce(1)
+    once, twice = (sketches.approx_distinct_raters(side, movies) for side in (fact, repeated))
+    assert rows(once, "rating_year", "approx_users") == rows(twice, "rating_year", "approx_users")
+
+
 def test_quantiles_stand_near_their_rank(spark, data_dir, fact):
     votes = [row["num_votes"] for row in stored_rows(data_dir, "title_ratings")]
     lists = {
@@ -141,7 +150,7 @@ def test_recommendations_are_unrated_and_find_liked_movies(spark, data_dir, fact
     targets = {(u, m) for u, m in zip(liked.user_id, liked.movie_id) if m in open_to.get(u, ())}
     hits = sum(any(entry[1] == movie for entry in lists[user]) for user, movie in targets)
     baseline = sum(movie in open_to[user][:10] for user, movie in targets)
-    assert hits >= 0.8 * baseline
+    assert hits >= baseline
     report = spark.read.json(str(tmp_path / "evaluation"))
     reported = rows(report, "targets", "model_hits", "baseline_hits")
     assert reported == [(len(targets), hits, baseline)]

@@ -31,7 +31,7 @@ def test_wanted_titles_read_as_they_do_in_the_whole_file(spark, tmp_path):
     path.write_bytes(gzip.compress("\r\n".join(lines).encode()))
     wanted = frame(spark, "tconst string", [("tt1",), ("tt1",), ("tt3",), (None,)])
     whole = delimited.read_source_file(spark, str(path), "title_basics")
-    read = rows(delimited.read_wanted_titles(spark, str(path), "title_basics", wanted))
+    read = rows(delimited.read_wanted_titles(spark, str(path), wanted))
     assert len(read) == 3 and read == rows(whole.where("tconst IN ('tt1', 'tt3')"))
 
 

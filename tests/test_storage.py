@@ -35,10 +35,10 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert journal.latest() == {"version": 1, "writer": "first"}
 
 
-@pytest.mark.parametrize("max_layers", [1, 3])
-def test_a_change_is_merged_once_whatever_the_layering(spark, tmp_path, max_layers):
+@pytest.mark.parametrize("layered", [False, True])
+def test_a_change_is_merged_once_whatever_the_layering(spark, tmp_path, layered):
     def reopened():
-        return MergedTable(spark, str(tmp_path), add_up, max_layers)
+        return MergedTable(spark, str(tmp_path), add_up, layered)
 
     with pytest.raises(MissingInput):
         reopened().read()
@@ -49,6 +49,18 @@ def test_a_change_is_merged_once_whatever_the_layering(spark, tmp_path, max_laye
         assert rows(reopened().read()) == [(0, batch + 1), *((k + 1, 1) for k in range(batch + 1))]
 
 
+def test_a_layered_table_leaves_its_large_layers_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "FAN_IN", 2)
+    monkeypatch.setattr(merged, "KEPT_STATES", 0)
+    table, states = MergedTable(spark, str(tmp_path), add_up, layered=True), []
+    for batch in range(8):
+        table.merge(frame(spark, "key int, count long", [(0, 1)]), "feed", batch)
+        states.append(Journal(spark, str(tmp_path)).latest()["layers"])
+        assert rows(table.read()) == [(0, batch + 1)]
+    assert [len(layers) for layers in states] == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert len({layers[0] for layers in states[3:7]}) == 1
+
+
 def test_a_long_run_removes_its_own_old_states_but_not_those_of_earlier_runs(
     spark, tmp_path, monkeypatch
 ):
