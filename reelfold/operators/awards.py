@@ -15,8 +15,6 @@ from reelfold.sources.delimited import split_fields, split_records
 AWARD_FIELDS = ["id", "year", "category", "film", "nominee", "won"]
 CEREMONY_YEARS = (1929, 2024)
 
-_HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in AWARD_FIELDS) + r"\z"
-
 
 def repaired_files(award_files: DataFrame) -> DataFrame:
     """Each file as proper text, with what had to be done to it."""
@@ -42,12 +40,12 @@ def parse_files(award_files: DataFrame, years: tuple[int, int] = CEREMONY_YEARS)
 
     split = award_files.withColumn("records", split_records(repaired_text(F.col("content"))))
     below_header = F.slice("records", 2, F.size("records"))
-    fields = F.transform(below_header, lambda text: split_fields(text, AWARD_FIELDS))
+    fields = F.transform(below_header, split_fields)
     typed = split.withColumn("awards", F.transform(fields, _read_award))
     record_count = F.size("awards").cast("bigint")
     faults = {
         "bad_checksum": ~F.sha2("content", 256).eqNullSafe(F.col("pinned_sha256")),
-        "bad_header": ~F.get("records", 0).rlike(_HEADER).eqNullSafe(True),
+        "bad_header": ~split_fields(F.get("records", 0)).eqNullSafe(F.lit(AWARD_FIELDS)),
         "bad_value": ~F.forall("awards", is_sound),
         "too_few_rows": record_count < F.col("min_rows"),
         "duplicate_id": F.size(F.array_distinct("awards.award_id")) < record_count,
@@ -84,7 +82,8 @@ def award_counts(award_records: DataFrame) -> DataFrame:
     )
 
 
-def _read_award(fields: Column) -> Column:
+def _read_award(values: Column) -> Column:
+    fields = {name: F.get(values, position) for position, name in enumerate(AWARD_FIELDS)}
     won = fields["won"]
     return F.struct(
         lenient_integer(fields["id"], "bigint").alias("award_id"),

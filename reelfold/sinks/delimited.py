@@ -67,4 +67,6 @@ def _read_csv(spark: SparkSession, folder: str, schema: StructType, header: bool
     # Spark reads a quoted empty field as null while the null marker is the empty text. With a
     # marker that occurs nowhere, only unquoted empty fields are null.
     options = {"header": header, "multiLine": True, "nullValue": uuid4().hex, "mode": "FAILFAST"}
+    # By default NUL plays this role, and would be dropped next to a quote.
+    options["charToEscapeQuoteEscaping"] = _DIALECT["escape"]
     return spark.read.schema(schema).options(**options, **_DIALECT).csv(folder)

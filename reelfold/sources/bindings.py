@@ -33,8 +33,8 @@ def parse_bindings(body: ColumnOrName) -> Column:
 def _read_list(body: ColumnOrName, element_type: str) -> Column:
     # Spark stops reading after the first JSON value. A field placed behind the body is reached
     # only if the body is neither cut short nor followed by anything.
-    wrapped = F.concat(F.lit('[{"answer":'), body, F.lit(',"complete":true}]'))
+    wrapped = F.concat(F.lit('{"answers":['), body, F.lit('],"complete":true}'))
     answer = f"struct<results: struct<bindings: array<{element_type}>>>"
-    read = F.from_json(wrapped, f"array<struct<answer: {answer}, complete: boolean>>", _STRICT_JSON)
-    complete = F.get(F.filter(read, lambda envelope: envelope["complete"]), 0)
-    return complete["answer"]["results"]["bindings"]
+    read = F.from_json(wrapped, f"answers array<{answer}>, complete boolean", _STRICT_JSON)
+    whole = F.filter(F.array(read), lambda it: it["complete"] & (F.size(it["answers"]) == 1))
+    return F.get(F.get(whole, 0)["answers"], 0)["results"]["bindings"]

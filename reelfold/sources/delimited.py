@@ -49,9 +49,11 @@ _FIELD_READERS = {
 }
 
 # A CSV record runs to the first LF or CRLF outside quotes. A quote opens only at a field's start.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
+_QUOTED_PARTS = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 # One task reads a smaller file sooner than a scan could show that it is safe to split.
 SPLIT_FROM_BYTES = 16 * 1024 * 1024
@@ -99,21 +101,32 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
 
     Every line gives a row. A field that is absent, empty or not of its type is null on its own.
     """
-    schema, is_quoted = RAW[table], dialect(table) is CSV
-    fields = split_fields("line", schema.names) if is_quoted else F.split("line", TSV["sep"])
-    columns = []
-    for position, field in enumerate(schema):
-        text = F.col(f"fields.{field.name}") if is_quoted else F.get("fields", position)
-        columns.append(_FIELD_READERS[field.dataType](text).alias(field.name))
+    line = F.col("line")
+    fields = split_fields(line) if dialect(table) is CSV else F.split(line, TSV["sep"])
+    columns = (
+        _FIELD_READERS[field.dataType](F.get("fields", position)).alias(field.name)
+        for position, field in enumerate(RAW[table])
+    )
     # A later filter can't be pushed through a generator, where it would split each line anew.
     split = lines.withColumn("fields", F.explode_outer(F.array(fields)))
     return split.select("*", *columns).drop("line", "fields")
 
 
-def split_fields(record: ColumnOrName, names: list[str]) -> Column:
-    """One CSV record as a struct of texts. Missing fields are null and extra ones are ignored."""
-    schema = ", ".join(f"`{name}` string" for name in names)
-    return F.from_csv(record, schema, {"escape": CSV["escape"]})
+def split_fields(record: Column) -> Column:
+    """The fields of one CSV record as an array of texts.
+
+    `from_csv` won't do for untrusted text: its parser outlives a row, and after some characters it
+    hands one row's values to the next.
+    """
+
+    def unquote(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, _QUOTED_PARTS, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(as_written, unquote)).otherwise(F.split(record, ","))
 
 
 def split_records(text: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, day, frame, rows, settings
 
 # Texts that trip up CSV, made up for the test.
 TEXTS = [None, "", " ", " a ", '"', '""', '"a" b', "a,b", "\\", 'a\\"', "\\N", "#x", "é😀"]
-TEXTS += ["a\nb", "a\r\nb", "a\rb", "\r", "\t"]
+TEXTS += ["a\nb", "a\r\nb", "a\rb", "\r", "\t", '\0"\0']
 
 
 def part_files(folder) -> list[Path]:

@@ -152,6 +152,8 @@ def test_responses_fail_their_first_broken_check(spark):
         ("bad_request", 1, [title + "\n"], [binding(title, "Q1")]),
         ("unreadable", 0, [title], empty[:-1]),
         ("unreadable", 0, [title], empty + "}"),
+        ("unreadable", 0, [title], empty + ', "more": 1'),
+        ("unreadable", 0, [title], f"{empty}, {empty}"),
         ("unreadable", 0, [title], f"[{empty}]"),
         ("unreadable", 0, [title], empty.replace('"', "'")),
         ("unreadable", 0, [title], '{"results": {"bindings": {}}}'),

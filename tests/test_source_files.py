@@ -2,6 +2,8 @@
 
 import csv
 import gzip
+import io
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,9 +37,19 @@ def test_wanted_titles_read_as_they_do_in_the_whole_file(spark, tmp_path):
     assert len(read) == 3 and read == rows(whole.where("tconst IN ('tt1', 'tt3')"))
 
 
+def test_any_text_splits_as_in_the_standard_csv_reader(spark):
+    draw = random.Random(9)
+    pieces = [*'""",,,\n ab\\\t#é\x00\x85', *map(chr, (0x2028, 0xFEFF, 0xFFFF)), '""', "\r\n"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(5000)]
+    fields = F.transform(delimited.split_records("text"), delimited.split_fields)
+    split = frame(spark, "number int, text string", enumerate(texts)).select("number", fields)
+    expected = [list(filter(None, csv.reader(io.StringIO(text, newline="")))) for text in texts]
+    assert rows(split) == list(enumerate(expected))
+
+
 def test_a_line_is_parsed_once_however_its_fields_are_filtered(spark, capsys):
     lines = frame(spark, "line string", [("1,2,3.5,4",), ("1,,x",)]).repartition(2)
     kept = delimited.parse_lines(lines, "ratings").where("movie_id > 0 AND rating > 0")
     kept.explain()
-    assert capsys.readouterr().out.count("from_csv") == 1
+    assert capsys.readouterr().out.count("split(") == 1
     assert rows(kept) == [(1, 2, 3.5, 4)]
