@@ -93,7 +93,7 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
 
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the four core tables and a quality report from CSV and gzip TSV files."""
-    return transform.transform_files(spark, args.input_dir, args.output_dir)
+    return transform.transform_files(spark, args.input_dir, args.output_dir, not args.unordered)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -114,13 +114,26 @@ def _expose(spark: SparkSession, args: Namespace) -> None:
 def _enrich(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import box office, entities and awards, and publish them beside the core tables."""
     area, work_dir = ServingArea(spark, args.serving_dir), f"{args.serving_dir}/reports"
-    return enrichment.refresh_enrichment(area, args.data_dir, work_dir, args.step, args.batch_size)
+    rows = enrichment.refresh_enrichment(area, args.data_dir, work_dir, args.step, args.batch_size)
+    if args.step not in enrichment.SOURCES:
+        enrichment.require_published(rows)
+    elif rows.isEmpty():
+        raise CheckFailed(f"{args.step} gave no rows; the refused snapshots are in {work_dir}")
+    return rows
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run or resume the whole refresh, or run one of its stages."""
-    gates = (args.expected_ratings, args.expected_movies, args.sample_size)
-    refresh = Refresh(spark, args.data_dir, args.serving_dir, not args.lenient, *gates)
+    refresh = Refresh(
+        spark,
+        args.data_dir,
+        args.serving_dir,
+        strict=not args.lenient,
+        expected_ratings=args.expected_ratings,
+        expected_movies=args.expected_movies,
+        sample_size=args.sample_size,
+        in_time_order=not args.unordered,
+    )
     if args.stage:
         refresh.run_stage(args.stage)
     else:
@@ -216,7 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--batch-size", type=int, default=MAX_BATCH_SIZE, help="ids per lookup request")
     option("--partial", action="store_true", help="accept an unfinished lookup")
 
-    command(_transform, "--input-dir", "--output-dir")
+    unordered = "the ratings aren't roughly in time order; gather them by year before writing"
+    option = command(_transform, "--input-dir", "--output-dir")
+    option("--unordered", action="store_true", help=unordered)
 
     option = command(_publish, "--input-dir", "--serving-dir")
     option("--delivery", type=int, help="take this delivery from the output of `deliveries`")
@@ -236,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--expected-ratings", type=int, help="how many raw ratings there must be")
     option("--expected-movies", type=int, help="how many movies there must be")
     option("--sample-size", type=int, default=0, help="movies to recompute before publishing")
+    option("--unordered", action="store_true", help=unordered)
 
     option = command(_deliveries, "--data-dir", "--output-dir")
     option("--archive-name", default=STANDARD_LAYOUT.archive)

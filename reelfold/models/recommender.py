@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from reelfold.functions.titles import distinct_genres
 from reelfold.operators.joins import lookup_join
-from reelfold.operators.ordering import top_places_per_key, with_position, with_position_per_key
+from reelfold.operators.open_ranks import all_ranks, first_open_ranks
+from reelfold.operators.ordering import with_position, with_position_per_key
 from reelfold.operators.ratings import HIGHEST_RATING
 from reelfold.operators.reshape import side_by_side, union_all
 from reelfold.session import run_together
@@ -30,9 +31,6 @@ LIKED_RATING = 4.0
 TASTES = 20
 TASTE_WEIGHT = 0.25
 
-# A ranking is searched in pages of this many places, so that no user's row can grow beyond that.
-PAGE_RANKS = 1024
-
 
 @dataclass(frozen=True)
 class Recommender:
@@ -52,7 +50,7 @@ class Recommender:
     def recommend(self) -> DataFrame:
         """Each user's best-scored candidates that they haven't rated."""
         rated = lookup_join(self.history, self.rankings, ["taste", "movie_id"], "inner")
-        chosen = _first_unrated(self.users.drop("ratings"), rated, self.count)
+        chosen = first_open_ranks(self.users, rated.where("rank <= depth"), "user_id", self.count)
         return lookup_join(chosen, self.rankings, ["taste", "rank"], "inner").selectExpr(
             "user_id", "place", "movie_id", "appeal * mean_liking AS score"
         )
@@ -65,9 +63,9 @@ class Recommender:
         unrated = lookup_join(unrated, self.users.select("user_id", "depth"), ["user_id"], "inner")
         targets = materialize(lookup_join(unrated, self.candidates, ["movie_id"], "inner"))
 
-        within_reach = targets.where("rank <= depth").select("user_id", "depth").distinct()
+        hopeful = targets.where("rank <= depth").select("user_id", "depth").distinct()
         rated = lookup_join(self.history, self.candidates, ["movie_id"], "inner")
-        popular = _first_unrated(within_reach, rated, self.count)
+        popular = first_open_ranks(hopeful, rated.where("rank <= depth"), "user_id", self.count)
         found = {
             "targets": targets,
             "model_hits": recommended.join(targets, pair, "left_semi"),
@@ -89,11 +87,11 @@ def fit_recommender(
     )
     movies = materialize(totals.join(catalog.select("movie_id", "genres"), "movie_id"))
     popular = movies.where(F.col("ratings") >= min_ratings).drop("genres")
-    depth = F.least(F.col("ratings") + count, F.lit(max(popular.count(), 1)))
+    depth = F.least(F.count("*") + count, F.lit(max(popular.count(), 1))).alias("depth")
     candidates, users = run_together(
         training.sparkSession,
         lambda: materialize(with_position(popular, [F.desc("ratings"), "movie_id"], "rank")),
-        lambda: materialize(_user_tastes(training, movies).withColumn("depth", depth)),
+        lambda: materialize(_user_tastes(training, movies, depth)),
     )
     history = lookup_join(training, candidates.select("movie_id"), ["movie_id"], "left_semi")
     history = lookup_join(history, users, ["user_id"])
@@ -102,7 +100,7 @@ def fit_recommender(
     return Recommender(count, users, history, rankings, candidates.select("movie_id", "rank"))
 
 
-def _user_tastes(training: DataFrame, movies: DataFrame) -> DataFrame:
+def _user_tastes(training: DataFrame, movies: DataFrame, depth: Column) -> DataFrame:
     """One row per user. A `taste` is a genre's place by ratings, or 0 for users without one."""
     listed = movies.withColumn("genre", F.explode(distinct_genres("genres")))
     genres = listed.groupBy("genre").agg(F.sum("ratings").alias("ratings"))
@@ -127,7 +125,7 @@ def _user_tastes(training: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(
             strengths.alias("strengths"),
             (F.avg("rating") / HIGHEST_RATING).alias("mean_liking"),
-            F.count("*").alias("ratings"),
+            depth,
         )
     )
     strongest = F.expr("array_position(strengths, array_max(strengths)) - 1")
@@ -144,42 +142,15 @@ def _rankings(users: DataFrame, history: DataFrame, candidates: DataFrame) -> Da
         F.count("*").alias("members"), F.max("depth").alias("depth")
     )
     by_likes = with_position(candidates.drop("rank"), [F.desc("likes"), "movie_id"], "rank")
-    pages = _pages(tastes).repartition(users.sparkSession.sparkContext.defaultParallelism)
-    wanted = pages.select("taste", F.explode(_ranks_of_page()).alias("rank"))
-    leaders = lookup_join(wanted, by_likes, ["rank"], "inner").select("taste", "movie_id")
+    leaders = lookup_join(all_ranks(tastes), by_likes, ["rank"], "inner")
     listed = (
-        union_all([history.where("liked").select("taste", "movie_id", "liked"), leaders])
+        union_all([history.where("liked"), leaders])
         .groupBy("taste", "movie_id")
         .agg(F.count("liked").alias("member_likes"))
     )
     listed = lookup_join(lookup_join(listed, candidates, ["movie_id"]), tastes, ["taste"])
-    everyone = users.agg(F.count("*")).scalar()
-    appeal = TASTE_WEIGHT * F.expr("member_likes / members") + (1 - TASTE_WEIGHT) * (
-        F.col("likes") / everyone
-    )
+    among_members = F.col("member_likes") / F.col("members")
+    among_all = F.col("likes") / users.agg(F.count("*")).scalar()
+    appeal = TASTE_WEIGHT * among_members + (1 - TASTE_WEIGHT) * among_all
     scored = listed.select("taste", "movie_id", appeal.alias("appeal"))
     return with_position_per_key(scored, "taste", [F.desc("appeal"), "movie_id"], "rank")
-
-
-def _first_unrated(users: DataFrame, rated: DataFrame, count: int) -> DataFrame:
-    """Add to `users` each of their `count` first ranks that aren't `rated`, and its `place`."""
-    taken = (
-        rated.where("rank <= depth")
-        .groupBy("user_id", F.expr(f"(rank - 1) div {PAGE_RANKS}").alias("page"))
-        .agg(F.collect_set("rank").alias("taken"))
-    )
-    free = F.slice(F.array_except(_ranks_of_page(), F.coalesce("taken", F.array())), 1, count)
-    pages = _pages(users).join(taken, ["user_id", "page"], "left").withColumn("free", free)
-    first = top_places_per_key(pages.drop("taken"), "user_id", [F.size("free") == 0, "page"], count)
-    ranks = F.slice(F.sort_array(F.flatten(F.collect_list("free"))), 1, count)
-    chosen = first.groupBy(*users.columns).agg(ranks.alias("ranks"))
-    numbered = chosen.select(*users.columns, F.posexplode("ranks").alias("place", "rank"))
-    return numbered.withColumn("place", F.col("place") + 1)
-
-
-def _pages(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("page", F.expr(f"explode(sequence(0L, (depth - 1) div {PAGE_RANKS}))"))
-
-
-def _ranks_of_page() -> Column:
-    return F.expr(f"sequence(page * {PAGE_RANKS} + 1, least((page + 1) * {PAGE_RANKS}, depth))")

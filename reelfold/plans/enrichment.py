@@ -122,6 +122,11 @@ def publish_imports(
     return write_dated_report(report, f"{report_path}/summary", batch_size=batch_size)
 
 
+def require_published(report: DataFrame) -> None:
+    """Raise `CheckFailed` if the report of `publish_imports` says that it was blocked."""
+    quality.require(report.withColumnRenamed("published", "passed"), "enrichment match check")
+
+
 def refresh_enrichment(
     area: ServingArea,
     data_dir: str,

@@ -5,7 +5,7 @@ from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfold.errors import CheckFailed, MissingInput
+from reelfold.errors import MissingInput
 from reelfold.operators import quality
 from reelfold.plans import enrichment, transform
 from reelfold.plans.serving import ServingArea, relation_sizes
@@ -40,6 +40,7 @@ class Refresh:
     Every check is saved under `output_dir/reports`. If `strict`, a failed one also raises
     `CheckFailed`, and no later stage runs until it passes. The expected totals are optional. With
     a `sample_size`, that many movies are recomputed from the raw ratings before any is published.
+    `in_time_order` is passed on to `transform.write_core_tables`.
     """
 
     def __init__(
@@ -47,10 +48,12 @@ class Refresh:
         spark: SparkSession,
         data_dir: str,
         output_dir: str,
+        *,
         strict: bool = True,
         expected_ratings: int | None = None,
         expected_movies: int | None = None,
         sample_size: int = 0,
+        in_time_order: bool = True,
     ):
         self.spark = spark
         self.area = ServingArea(spark, output_dir)
@@ -60,6 +63,7 @@ class Refresh:
         self._strict = strict
         self._expected_totals = (expected_ratings, expected_movies)
         self._sample_size = sample_size
+        self._in_time_order = in_time_order
 
     def run(self, until: str = STAGES[-1], start_over: bool = False) -> list[str]:
         """Run the unfinished stages through `until` and return their names.
@@ -118,7 +122,7 @@ class Refresh:
     def _transform(self, progress: dict) -> dict:
         stage = self.area.new_stage()
         raw = transform.read_core_inputs(self.spark, self._data_dir)
-        transform.transform(raw, self.area.folder(stage), source=self._data_dir)
+        transform.transform(raw, self.area.folder(stage), self._data_dir, self._in_time_order)
         return {"core_stage": stage}
 
     def _quality_report(self, progress: dict) -> DataFrame:
@@ -148,8 +152,8 @@ class Refresh:
     def _publish_enrichment(self, progress: dict) -> None:
         stage = progress["enrichment_stage"]
         report = enrichment.publish_imports(self.area, stage, self._data_dir, self._report_dir)
-        if self._strict and not report.first()["published"]:
-            raise CheckFailed(f"an enrichment matches no movie: {report.first().asDict()}")
+        if self._strict:
+            enrichment.require_published(report)
 
 
 def _position(stage: str) -> int:

@@ -69,22 +69,26 @@ def write_core_tables(
     }
 
 
-def transform(raw: Mapping[str, DataFrame], folder: str, source: str) -> DataFrame:
+def transform(
+    raw: Mapping[str, DataFrame], folder: str, source: str, in_time_order: bool = True
+) -> DataFrame:
     """Write the core tables and their quality report, labelled `source`; return the report."""
     scanned = Observation()
     counted = raw["ratings"].observe(scanned, F.count("*").alias("rows"))
-    tables = write_core_tables({**raw, "ratings": counted}, folder)
+    tables = write_core_tables({**raw, "ratings": counted}, folder, in_time_order=in_time_order)
     counts = quality.transform_counts(scanned.get["rows"], tables)
     return write_dated_report(counts, f"{folder}/{REPORT_NAME}", source=source)
 
 
-def transform_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def transform_files(
+    spark: SparkSession, input_dir: str, output_dir: str, in_time_order: bool = True
+) -> DataFrame:
     """`transform` the CSV and gzip TSV files in `input_dir`. Unlinked titles are never parsed."""
     raw = read_source_files(spark, input_dir)
     linked = raw["links"].select(canonical_id("imdb_id").alias("tconst"))
     title_list = f"{input_dir}/{FILE_NAMES['title_basics']}"
     raw["title_basics"] = read_wanted_titles(spark, title_list, linked)
-    return transform(raw, output_dir, source=input_dir)
+    return transform(raw, output_dir, input_dir, in_time_order)
 
 
 def read_quality_report(spark: SparkSession, folder: str) -> DataFrame:

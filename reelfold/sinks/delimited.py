@@ -1,6 +1,7 @@
 """CSV that loses no value: unordered parts for bulk loaders, and ordered exports for people."""
 
 import json
+import logging
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -23,6 +24,8 @@ _LOADER_TYPES = {"string": "text", "int": "integer", "double": "double precision
 
 COLUMNS_FILE = "_columns.json"
 
+_log = logging.getLogger(__name__)
+
 
 def write_bulk_csv(frame: DataFrame, folder: str) -> DataFrame:
     """Replace `folder` with headerless CSV parts and a column list; return the rows as stored.
@@ -48,6 +51,7 @@ def write_ordered_csv(
     rows = frame.orderBy(*order).select(*columns)
     rows.write.options(header=True, **_DIALECT, **_WRITING).csv(journal.folder(export))
     journal.append(previous, export=export, schema=rows.schema.jsonValue())
+    _log.info("the export is in %s", journal.folder(export))
     return journal.folder(export)
 
 

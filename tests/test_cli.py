@@ -10,7 +10,7 @@ import pytest
 from reelfold.cli import main
 from reelfold.plans.mart import Mart
 from tests import samples
-from tests.support import day, rows
+from tests.support import day, rows, write_raw
 
 RESPONSE_NAME = f"wikidata_000_{hashlib.sha256(b'tt0000042').hexdigest()[:12]}.json"
 
@@ -85,6 +85,14 @@ def test_collect_refresh_and_dashboard(spark, run, downloads, tmp_path):
     assert RESPONSE_NAME in run(f"collect responses {folders} --source-url x", status=1)
 
 
+def test_a_blocked_or_empty_enrichment_fails_its_command(run, tmp_path):
+    write_raw(tmp_path / "raw", **samples.clean_tables() | {"gross_pages": [samples.page(1, "")]})
+    folders = "--data-dir ~/raw --serving-dir ~/served"
+    run(f"refresh {folders} --until publish_core --unordered")
+    assert "gavenorows" in run(f"enrich {folders} --step box_office", status=1)
+    assert "'web_matched_movies':0" in run(f"enrich {folders}", status=1)
+
+
 def test_a_delivery_goes_from_its_landing_folder_to_a_database(spark, run, tmp_path):
     for path, *_, content in [*samples.delivery_files(7), ("landing/notes.txt", b"x")]:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelfold.models import offsets, recommender, segments
 from reelfold.models.recommender import fit_recommender
-from reelfold.operators import sketches
+from reelfold.operators import open_ranks, sketches
 from reelfold.queries import audience, models, sql
 from reelfold.schemas import CORE
 from tests.support import assert_same_rows, frame, rows, settings, sql_rows, stored_rows
@@ -167,7 +167,7 @@ def test_recommendations_follow_a_users_own_taste(spark):
 
 @pytest.mark.parametrize("genres", [["A", "B|A", "C", None], [None]])
 def test_recommendations_equal_scoring_every_candidate(spark, monkeypatch, genres):
-    monkeypatch.setattr(recommender, "PAGE_RANKS", 4)
+    monkeypatch.setattr(open_ranks, "PAGE_RANKS", 4)
     draw = random.Random(8)
     seen = [(user, int(40 * draw.random() ** 2)) for user in range(2, 80) for _ in range(user % 9)]
     seen += [(0, movie) for movie in range(38)] + [(1, movie) for movie in range(40)]
