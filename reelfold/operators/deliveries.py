@@ -109,7 +109,7 @@ def absent_files(
 def verify(
     deliveries: DataFrame, landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Add to every delivery its `status`, its `missing_files` and the checked `file_paths`.
+    """Add each delivery's `status`, `missing_files`, checked `file_paths` and `unpacked_bytes`.
 
     Each file is digested and test-unpacked where it is read; only the findings are shuffled. If a
     file landed twice, the later copy counts.
@@ -133,6 +133,7 @@ def verify(
         first_label(faults).alias("status"),
         missing_files.alias("missing_files"),
         present["file_path"].alias("file_paths"),
+        _add_up(present["unpacked_bytes"]).alias("unpacked_bytes"),
     )
 
 
@@ -160,6 +161,12 @@ def _is_named(*names: str) -> Column:
     return F.col("file_name").isin(*names)
 
 
+def _add_up(sizes: Column) -> Column:
+    """The sum of the known sizes in an array, never null."""
+    known = F.array_compact(F.coalesce(sizes, F.array()))
+    return F.aggregate(known, F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
+
+
 def _absent_members(members: Column, layout: Layout) -> Column:
     held = F.coalesce(F.map_keys(members), F.array())
     return F.array_except(F.lit(layout.required_members), held)
@@ -178,6 +185,7 @@ def _inspect(landed_files: DataFrame, layout: Layout) -> DataFrame:
         "file_path",
         (F.col("file_bytes") > 0).alias("has_bytes"),
         F.coalesce("stated_md5", "md5").alias("md5"),
+        _add_up(F.map_values(members)["size_bytes"]).alias("unpacked_bytes"),
         F.forall(F.map_values(members), F.isnotnull).eqNullSafe(True).alias("intact"),
         (F.size(_absent_members(members, layout)) == 0).alias("has_members"),
         header.startswith(TITLE_HEADER_START).eqNullSafe(True).alias("has_header"),

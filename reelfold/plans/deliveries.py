@@ -18,11 +18,14 @@ from reelfold.schemas import CORE, LONG, TEXT, record
 from reelfold.session import run_together
 from reelfold.sinks.parquet import replace_parquet
 from reelfold.sinks.reports import read_report, write_dated_report
-from reelfold.sources.archives import block_lines
+from reelfold.sources.archives import block_lines, deal_out
 from reelfold.sources.tables import read_documents, read_raw, require_raw
 from reelfold.storage.journal import Journal
 from reelfold.storage.scratch import materialize, materialize_all
 
+# A delivery with more text than this is parsed by many tasks, not by the one that unpacks it.
+LARGE_DELIVERY_BYTES = 4 * 1024 * 1024
+
 _DELIVERY = record(delivery_id=LONG)
 _LINES = record(delivery_id=LONG, member=TEXT, line_no=LONG, line=TEXT)
 
@@ -55,7 +58,17 @@ class Landing:
         return materialize(self.verify())
 
     def unpack(self, members: Iterable[str]) -> DataFrame:
-        return deliveries.unpack(self.verified, self.landed_files, members, self.layout)
+        """Blocks of lines of the named members. Only those of large deliveries are shuffled."""
+        members, is_large = list(members), F.col("unpacked_bytes") > LARGE_DELIVERY_BYTES
+        small, large = self.verified.where(~is_large), self.verified.where(is_large)
+
+        def blocks(chosen: DataFrame) -> DataFrame:
+            return deliveries.unpack(chosen, self.landed_files, members, self.layout)
+
+        large_bytes = large.agg(F.sum("unpacked_bytes")).first()[0]
+        if not large_bytes:
+            return blocks(small)
+        return blocks(small).union(deal_out(blocks(large), large_bytes))
 
     def read(self, table: str) -> DataFrame:
         """One raw table of all accepted deliveries, with `delivery_id` in front."""

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from reelfold.operators.partitioning import task_count
 from reelfold.schemas import LONG, TEXT, record
 from reelfold.sources.payloads import decode_rows, digest_stored, open_stored
 
 BLOCK_BYTES = 256 * 1024
+_BLOCKS_PER_TASK = 256
 
 # A member need not be text, so its first line is kept only up to this length.
 _HEADER_BYTES = 4096
@@ -57,13 +59,15 @@ def list_members(stored: DataFrame, keep: Sequence[str]) -> DataFrame:
 def unpack_blocks(
     stored: DataFrame, wanted: Collection[str], keep: Sequence[str], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Unpack the `wanted` members of sound files into blocks of whole lines.
-
-    The blocks are dealt out over the cluster, so that one huge member is parsed by many tasks.
-    """
+    """Unpack the `wanted` members of sound files into blocks of whole lines."""
     unpack = partial(_unpack, frozenset(wanted), block_bytes)
-    blocks = decode_rows(stored, unpack, _FILE, keep, _BLOCK, rows_per_batch=64)
-    return blocks.hint("rebalance", *keep, "member", "first_line_no")
+    return decode_rows(stored, unpack, _FILE, keep, _BLOCK, rows_per_batch=64)
+
+
+def deal_out(blocks: DataFrame, text_bytes: int) -> DataFrame:
+    """Spread blocks with about `text_bytes` in all, so that many tasks parse one huge member."""
+    tasks = task_count(blocks.sparkSession, text_bytes // BLOCK_BYTES, _BLOCKS_PER_TASK)
+    return blocks.repartition(tasks, *blocks.drop("text").columns)
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:

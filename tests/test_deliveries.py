@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelfold.errors import MissingInput
 from reelfold.operators.deliveries import Layout, absent_files
@@ -203,6 +204,17 @@ def test_lines_do_not_depend_on_where_blocks_end(spark, block_bytes):
     assert rows(block_lines(blocks), "line_no", "line") == list(enumerate(lines, 1))
 
 
+def test_only_a_large_delivery_is_shared_among_tasks(spark):
+    ratings = b"h\n" + b"".join(b"%d,1,4.0,1000000000\n" % user for user in range(300_000))
+    landing = jobs.Landing(
+        frame(spark, "deliveries", [(1, day(1), 2, 2), (2, day(1), 300_000, 2)]),
+        frame(spark, "landed_files", delivery_files(1) + delivery_files(2, {RATINGS: ratings})),
+    )
+    read = landing.read("ratings").withColumn("task", F.spark_partition_id())
+    spread = read.groupBy("delivery_id").agg(F.count("user_id"), F.count_distinct("task") > 1)
+    assert rows(spread) == [(1, 2, False), (2, 300_000, True)]
+
+
 def test_the_later_copy_of_a_file_counts_and_names_can_be_chosen(spark):
     archive = zipped({name.replace("catalog/", "v2/"): text for name, text in MEMBERS.items()})
     landed = [
