@@ -1,4 +1,4 @@
-"""Setting ratings aside for judging a model."""
+"""Setting ratings aside for evaluating a model."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -18,7 +18,7 @@ from reelfold.operators.partitioning import SaltedPartitioning
 from reelfold.operators.ratings import HIGHEST_RATING, LOWEST_RATING
 from reelfold.storage.scratch import cached, materialize
 
-_RATINGS_PER_TASK = 4_000_000
+_RATINGS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)

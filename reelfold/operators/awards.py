@@ -1,6 +1,6 @@
 """From downloaded award files to nominations.
 
-A file is repaired, parsed and judged within its own row, so none of that shuffles.
+A file is repaired, parsed and checked within its own row, so none of that shuffles.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,6 +1,6 @@
 """From saved box-office pages to ranked films.
 
-A page is parsed and judged within its own row, so none of these steps shuffles.
+A page is parsed and checked within its own row, so none of these steps shuffles.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -78,8 +78,8 @@ def publish_gate(verified: DataFrame, counts: DataFrame) -> DataFrame:
         "no_release_years": F.expr("dated_movies = 0"),
         "no_genres": F.expr("rated_movies_with_genre = 0"),
     }
-    judged = counts.select(*SCOPE, first_label(faults).alias("status"))
-    return union_all([verified.where("status != 'ok'").select(*SCOPE, "status"), judged])
+    checked = counts.select(*SCOPE, first_label(faults).alias("status"))
+    return union_all([verified.where("status != 'ok'").select(*SCOPE, "status"), checked])
 
 
 def _load_faults() -> dict[str, Column]:

@@ -22,9 +22,10 @@ from reelfold.operators.partitioning import task_count
 from reelfold.schemas import LONG, record
 from reelfold.storage.scratch import materialize
 
-# The size of a tile: how many (user, anchor movie) entries and how many partner movies it covers.
-TILE_ENTRIES = 500_000
+# The size of a tile: its (user, anchor movie) entries, its partner movies, and their entries.
+TILE_ENTRIES = 2_000_000
 TILE_PARTNERS = 32_768
+_PARTNER_ENTRIES = 12_000_000
 
 _TILE = ("anchor_block", "user_shard", "partner_block")
 _OVERLAPS = record(code=LONG, partner_code=LONG, shared_users=LONG)
@@ -78,14 +79,16 @@ def _tiles(
 
     Neither list is longer than `tile_partners`, however many movies the user has rated.
     """
-    partner_blocks = ceil(movies / tile_partners)
+    partner_blocks = ceil(max(movies / tile_partners, entries / _PARTNER_ENTRIES))
     tasks = task_count(coded.sparkSession, entries, tile_entries)
     anchor_blocks = ceil(tasks / partner_blocks) * partner_blocks
+    half_a_block = ceil(entries / anchor_blocks / 2)
 
     def shards(code: Column) -> Column:
-        return F.ceil(F.floor(code / movies) / tile_entries)
+        return F.ceil(F.floor(code / movies) / half_a_block)
 
     def anchor_block(code: Column) -> Column:
+        """A blockbuster is a block of its own, marked by a negative number."""
         return F.when(shards(code) > 1, -code).otherwise(code % movies % anchor_blocks)
 
     block = (F.col("code") % movies % partner_blocks).alias("partner_block")

@@ -1,6 +1,6 @@
 -- The first check that each response fails.
 -- uses: response_lists, flatten_bindings
-WITH judged AS (
+WITH checked AS (
     SELECT file_name, count(*) AS found,
            bool_and(ifnull(list_contains(requested_ids, imdb_id), false)) AS all_asked_for,
            bool_and(ifnull(regexp_full_match(wikidata_id, 'Q[0-9]+'), false)) AS all_items
@@ -14,4 +14,4 @@ SELECT file_name,
             WHEN NOT all_items THEN 'bad_item'
             ELSE 'ok' END AS status,
        ifnull(found, 0) AS binding_count
-FROM entity_responses JOIN response_lists USING (file_name) LEFT JOIN judged USING (file_name)
+FROM entity_responses JOIN response_lists USING (file_name) LEFT JOIN checked USING (file_name)

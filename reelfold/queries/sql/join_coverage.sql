@@ -1,6 +1,6 @@
 -- Movies and ratings by the step at which they miss an outside score.
 -- uses: dim_movies, rating_stats
-WITH judged AS (
+WITH checked AS (
     SELECT movielens_rating_count AS given,
            CASE WHEN dim_movies.movie_id IS NULL THEN 'unknown_movie'
                 WHEN dim_movies.movie_id NOT IN (SELECT movie_id FROM links) THEN 'no_link'
@@ -13,5 +13,5 @@ WITH judged AS (
 SELECT stage, count(reached) AS movie_count, ifnull(sum(given), 0)::BIGINT AS rating_count
 FROM unnest(['unknown_movie', 'no_link', 'no_imdb_id', 'no_title_rating', 'no_score', 'scored'])
     AS stages(stage)
-LEFT JOIN judged ON reached = stage
+LEFT JOIN checked ON reached = stage
 GROUP BY stage

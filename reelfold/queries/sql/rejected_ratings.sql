@@ -1,5 +1,5 @@
 -- How many ratings fail each rule first.
-WITH judged AS (
+WITH checked AS (
     SELECT CASE WHEN user_id IS NULL THEN 'missing_user'
                 WHEN movie_id IS NULL THEN 'missing_movie'
                 WHEN rating IS NULL THEN 'missing_rating'
@@ -13,5 +13,5 @@ SELECT reason, count(verdict) AS row_count,
        count(verdict) / nullif((SELECT count(*) FROM ratings), 0) AS share
 FROM unnest(['missing_user', 'missing_movie', 'missing_rating', 'rating_out_of_range',
              'missing_timestamp', 'bad_timestamp', 'valid']) AS reasons(reason)
-LEFT JOIN judged ON verdict = reason
+LEFT JOIN checked ON verdict = reason
 GROUP BY reason

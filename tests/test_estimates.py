@@ -1,4 +1,4 @@
-"""Sketches within their error bounds, and models judged on held-out rows."""
+"""Sketches within their error bounds, and models evaluated on held-out rows."""
 
 import random
 from collections import Counter, defaultdict
