@@ -71,18 +71,21 @@ def rating_distribution(valid: DataFrame) -> DataFrame:
 def rater_profiles(valid: DataFrame) -> DataFrame:
     """Each user's activity, and their mean beside the crowd's mean for the same movies."""
     crowd = materialize(valid.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
-    return (
+    # Counted in the same aggregate, distinct movies would carry all other totals in each pair.
+    movies = valid.groupBy("user_id").agg(F.count_distinct("movie_id").alias("movie_count"))
+    totals = (
         lookup_join(valid, crowd, ["movie_id"])
         .groupBy("user_id")
         .agg(
             F.count("*").alias("rating_count"),
-            F.count_distinct("movie_id").alias("movie_count"),
             F.avg("rating").alias("average_rating"),
             F.avg("movie_mean").alias("crowd_average"),
             instant(F.min("rating_timestamp")).alias("first_rated_at"),
             instant(F.max("rating_timestamp")).alias("last_rated_at"),
         )
     )
+    user, count, *others = totals.columns
+    return totals.join(movies, user).select(user, count, "movie_count", *others)
 
 
 def _copies_before(window: WindowSpec) -> Column:
