@@ -20,7 +20,7 @@ from reelfold.plans import collect, deliveries, enrichment, exports, transform
 from reelfold.plans.dashboard import PAGES, Dashboard
 from reelfold.plans.increments import RatingSummary
 from reelfold.plans.mart import Mart
-from reelfold.plans.refresh import STAGES, Refresh
+from reelfold.plans.refresh import STAGES, Refresh, unused_folders
 from reelfold.plans.serving import ServingArea, relation_sizes
 from reelfold.schemas import CORE, RAW
 from reelfold.session import build_session
@@ -172,6 +172,12 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return exports.export_for_bulk_load({name: area.table(name) for name in CORE}, args.output_dir)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of replaced releases and stopped runs. Nothing is removed."""
+    for folder in unused_folders(spark, args.serving_dir):
+        print(folder)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a Parquet table of new ratings into a stored summary, once per input path."""
     summary = RatingSummary(spark, args.output_dir)
@@ -268,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--where", help="SQL condition for --view")
 
     command(_export, "--serving-dir", "--output-dir")
+    command(_unused, "--serving-dir")
     command(_merge, "--input-dir", "--output-dir")
 
     option = command(_stream, "--input-dir", "--output-dir")

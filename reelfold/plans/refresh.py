@@ -59,7 +59,7 @@ class Refresh:
         self.area = ServingArea(spark, output_dir)
         self._data_dir = data_dir
         self._report_dir = f"{output_dir}/reports"
-        self._progress = Journal(spark, f"{output_dir}/progress")
+        self._progress = _progress_journal(spark, output_dir)
         self._strict = strict
         self._expected_totals = (expected_ratings, expected_movies)
         self._sample_size = sample_size
@@ -156,6 +156,17 @@ class Refresh:
             enrichment.require_published(report)
 
 
+def unused_folders(spark: SparkSession, output_dir: str) -> list[str]:
+    """The folders of a serving area that neither readers nor a resumed refresh will ask for."""
+    area, progress = ServingArea(spark, output_dir), _progress_journal(spark, output_dir).latest()
+    pending = {progress.get("core_stage"), progress.get("enrichment_stage")}
+    return [area.folder(stage) for stage in area.unserved_stages() if stage not in pending]
+
+
+def _progress_journal(spark: SparkSession, output_dir: str) -> Journal:
+    return Journal(spark, f"{output_dir}/progress")
+
+
 def _position(stage: str) -> int:
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; choose from {STAGES}")

@@ -141,6 +141,12 @@ class ServingArea:
                 self.spark.catalog.dropTempView(name)
         return relations
 
+    def unserved_stages(self) -> list[str]:
+        """The stages that neither the current release nor an exposed database reads."""
+        entry = self._journal.latest()
+        served = {*entry.get("tables", {}).values(), *entry.get("databases", {}).values()}
+        return [stage for stage in self._journal.data_ids() if stage not in served]
+
     def _register(self, name: str, stage: str, schema: StructType | None = None) -> str:
         table, path = f"{name}_{stage}", f"{self.folder(stage)}/{name}"
         layout = PARTITION_COLUMNS.get(name, ())

@@ -73,10 +73,16 @@ def transform(
     raw: Mapping[str, DataFrame], folder: str, source: str, in_time_order: bool = True
 ) -> DataFrame:
     """Write the core tables and their quality report, labelled `source`; return the report."""
-    scanned = Observation()
-    counted = raw["ratings"].observe(scanned, F.count("*").alias("rows"))
-    tables = write_core_tables({**raw, "ratings": counted}, folder, in_time_order=in_time_order)
-    counts = quality.transform_counts(scanned.get["rows"], tables)
+    if in_time_order:
+        scanned = Observation()
+        counted = raw["ratings"].observe(scanned, F.count("*").alias("rows"))
+        tables = write_core_tables({**raw, "ratings": counted}, folder)
+        raw_rows = scanned.get["rows"]
+    else:
+        # An observation ahead of a shuffle would count the rows of a lost executor twice.
+        tables = write_core_tables(raw, folder, in_time_order=False)
+        raw_rows = raw["ratings"].count()
+    counts = quality.transform_counts(raw_rows, tables)
     return write_dated_report(counts, f"{folder}/{REPORT_NAME}", source=source)
 
 

@@ -32,6 +32,11 @@ def require_paths(spark: SparkSession, paths: Mapping[str, str]) -> None:
         raise MissingInput("required inputs not found: " + ", ".join(absent))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    system, location = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()

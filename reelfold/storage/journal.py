@@ -46,5 +46,10 @@ class Journal:
     def folder(self, data_id: str) -> str:
         return f"{self.root}/data/{data_id}"
 
+    def data_ids(self) -> list[str]:
+        """All folders that writers have begun, whether or not an entry names them."""
+        data = f"{self.root}/data"
+        return files.names_in(self.spark, data) if files.exists(self.spark, data) else []
+
     def _entry_path(self, version: int) -> str:
         return f"{self.root}/journal/{version:010d}.json"

@@ -9,6 +9,7 @@ from reelfold.errors import CheckFailed
 from reelfold.operators import quality
 from reelfold.operators.enrichment_reports import top_country_movies
 from reelfold.operators.score_reports import ten_point_trend
+from reelfold.plans import transform
 from reelfold.plans.mart import Mart
 from reelfold.queries import core, enrichment
 from reelfold.schemas import PUBLISHED
@@ -100,3 +101,11 @@ def test_a_missing_required_column_fails_the_key_check(spark):
     table = frame(spark, "id int, name string", [(1, "a"), (2, None)])
     assert rows(quality.key_check(table, ["id"])) == [(2, 0, 0, 0, True)]
     assert rows(quality.key_check(table, ["id"], ["name"])) == [(2, 1, 0, 0, False)]
+
+
+@pytest.mark.parametrize("in_time_order", [True, False])
+def test_raw_ratings_are_counted_even_if_none_is_valid(spark, tmp_path, in_time_order):
+    data_dir = write_raw(tmp_path / "raw", ratings=[(1, 1, 7.5, 9), (None, None, None, None)])
+    raw = transform.read_core_inputs(spark, data_dir)
+    report = transform.transform(raw, str(tmp_path / "out"), data_dir, in_time_order)
+    assert rows(report) == [(2, 0, 2, 0, 0, 0, 0)]

@@ -7,7 +7,7 @@ import pytest
 
 from reelfold.errors import CheckFailed, MissingInput
 from reelfold.plans import enrichment, transform
-from reelfold.plans.refresh import STAGES, Refresh
+from reelfold.plans.refresh import STAGES, Refresh, unused_folders
 from reelfold.plans.serving import CORE_VIEWS, ENRICHMENT_VIEWS, ServingArea
 from reelfold.schemas import CORE, PUBLISHED
 from tests import samples
@@ -122,7 +122,11 @@ def test_a_refresh_resumes_after_a_stop_and_starts_anew_when_finished(spark, cle
     assert refresh().run() == list(STAGES[3:])
     sizes = rows(refresh().relation_sizes())
     assert {size[0] for size in sizes} == {*PUBLISHED, *CORE_VIEWS, *ENRICHMENT_VIEWS}
-    assert refresh().run() == list(STAGES)
+    first_stages = sorted(map(str, (tmp_path / "data").iterdir()))
+    assert refresh().run(until="transform") == ["transform"]
+    assert unused_folders(spark, str(tmp_path)) == []
+    assert refresh().run() == list(STAGES[1:])
+    assert unused_folders(spark, str(tmp_path)) == first_stages
     assert rows(refresh().relation_sizes()) == sizes
 
 
