@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.text import first_label
-from reelfold.sources.archives import block_lines, list_members, unpack_blocks
+from reelfold.sources.archives import block_lines, list_members
 from reelfold.sources.delimited import FILE_NAMES, header_line, parse_lines
 
 # How the header of a title file begins.
@@ -137,17 +137,16 @@ def verify(
     )
 
 
-def unpack(
+def accepted_files(
     verified: DataFrame,
     landed_files: DataFrame,
     members: Iterable[str],
     layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
-    """Blocks of lines of the named members, from the deliveries that `verify` accepted."""
-    members = list(members)
+    """The files that hold the named members, of the deliveries that `verify` accepted."""
     accepted = verified.where("status = 'ok'").select(F.explode("file_paths").alias("file_path"))
     holders = landed_files.where(_is_named(*map(layout.file_of, members)))
-    return unpack_blocks(holders.join(accepted, "file_path", "left_semi"), members, ["delivery_id"])
+    return holders.join(accepted, "file_path", "left_semi")
 
 
 def read_table(blocks: DataFrame, table: str, layout: Layout = STANDARD_LAYOUT) -> DataFrame:

@@ -18,7 +18,7 @@ from reelfold.schemas import CORE, LONG, TEXT, record
 from reelfold.session import run_together
 from reelfold.sinks.parquet import replace_parquet
 from reelfold.sinks.reports import read_report, write_dated_report
-from reelfold.sources.archives import block_lines, deal_out
+from reelfold.sources.archives import block_lines, unpack_blocks, unpack_large
 from reelfold.sources.tables import read_documents, read_raw, require_raw
 from reelfold.storage.journal import Journal
 from reelfold.storage.scratch import materialize, materialize_all
@@ -60,15 +60,15 @@ class Landing:
     def unpack(self, members: Iterable[str]) -> DataFrame:
         """Blocks of lines of the named members. Only those of large deliveries are shuffled."""
         members, is_large = list(members), F.col("unpacked_bytes") > LARGE_DELIVERY_BYTES
-        small, large = self.verified.where(~is_large), self.verified.where(is_large)
-
-        def blocks(chosen: DataFrame) -> DataFrame:
-            return deliveries.unpack(chosen, self.landed_files, members, self.layout)
-
-        large_bytes = large.agg(F.sum("unpacked_bytes")).first()[0]
-        if not large_bytes:
-            return blocks(small)
-        return blocks(small).union(deal_out(blocks(large), large_bytes))
+        small, large = (
+            deliveries.accepted_files(chosen, self.landed_files, members, self.layout)
+            for chosen in (self.verified.where(~is_large), self.verified.where(is_large))
+        )
+        large_bytes = self.verified.where(is_large).agg(F.sum("unpacked_bytes")).first()[0]
+        blocks = unpack_blocks(small, members, SCOPE)
+        if large_bytes:
+            blocks = blocks.union(unpack_large(large, members, SCOPE, large_bytes))
+        return blocks
 
     def read(self, table: str) -> DataFrame:
         """One raw table of all accepted deliveries, with `delivery_id` in front."""

@@ -64,10 +64,16 @@ def unpack_blocks(
     return decode_rows(stored, unpack, _FILE, keep, _BLOCK, rows_per_batch=64)
 
 
-def deal_out(blocks: DataFrame, text_bytes: int) -> DataFrame:
-    """Spread blocks with about `text_bytes` in all, so that many tasks parse one huge member."""
-    tasks = task_count(blocks.sparkSession, text_bytes // BLOCK_BYTES, _BLOCKS_PER_TASK)
-    return blocks.repartition(tasks, *blocks.drop("text").columns)
+def unpack_large(
+    stored: DataFrame, wanted: Collection[str], keep: Sequence[str], text_bytes: int
+) -> DataFrame:
+    """`unpack_blocks` for few rows that stand for much text, about `text_bytes` in all.
+
+    The files are dealt out to be unpacked, and their blocks again, so that many tasks parse each.
+    """
+    tasks = task_count(stored.sparkSession, text_bytes // BLOCK_BYTES, _BLOCKS_PER_TASK)
+    blocks = unpack_blocks(stored.repartition(tasks, "file_path"), wanted, keep)
+    return blocks.repartition(tasks, *keep, "member", "first_line_no")
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
