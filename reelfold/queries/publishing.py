@@ -9,6 +9,7 @@ from reelfold.plans import enrichment, exports, transform
 from reelfold.plans.dashboard import Dashboard
 from reelfold.plans.refresh import Refresh
 from reelfold.plans.serving import ServingArea
+from reelfold.schemas import PUBLISHED
 from reelfold.session import run_together
 from reelfold.sources.tables import read_raw, require_raw
 from reelfold.storage.scratch import output_folder
@@ -38,12 +39,13 @@ def publish_serving_tables(
 def reconcile_published(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Publish the core tables, then compare their counts with the inputs and with the views.
+    """Compare the counts of the published core tables with the inputs and with the views.
 
-    If `strict`, a disagreement raises `CheckFailed`.
+    They are published first only if the serving area has none yet. If `strict`, a disagreement
+    raises `CheckFailed`.
     """
     area = ServingArea(spark, output_folder(spark, output_dir, "serving"))
-    published = _publish_core(area, data_dir)
+    published = area.attach() or _publish_core(area, data_dir)
     ratings, movies = (read_raw(spark, data_dir, name) for name in ("ratings", "movies"))
     checks = quality.reconcile(quality.input_counts(ratings, movies), published)
     if strict:
@@ -71,10 +73,14 @@ def dashboard_refresh(
     output_dir: str | None = None,
     years: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Publish everything, import the dashboard's views and return every figure on its six pages."""
+    """Import the dashboard's views and return every figure on its six pages.
+
+    Whatever the serving area still lacks for that is published first.
+    """
     root = output_folder(spark, output_dir, "serving")
     area = ServingArea(spark, root)
-    _publish_everything(area, data_dir, f"{root}/reports")
+    if area.tables().keys() != PUBLISHED.keys():
+        publish_enrichment(spark, data_dir, root)
     return Dashboard(area.attach()).imported(f"{root}/dashboard").all_values(years)
 
 

@@ -9,6 +9,7 @@ from reelfold.errors import CheckFailed, MissingInput
 from reelfold.plans import enrichment, transform
 from reelfold.plans.refresh import STAGES, Refresh, unused_folders
 from reelfold.plans.serving import CORE_VIEWS, ENRICHMENT_VIEWS, ServingArea
+from reelfold.queries import publishing
 from reelfold.schemas import CORE, PUBLISHED
 from tests import samples
 from tests.support import frame, rows, write_raw
@@ -171,3 +172,13 @@ def test_ratings_of_unknown_movies_fail_the_reconciliation(spark, tmp_path):
     assert refresh.area.tables().keys() == CORE.keys()
     saved = spark.read.json(str(tmp_path / "served/reports/reconciliation"))
     assert rows(saved.where("NOT passed"), "observed", "expected") == [(1, 2)]
+
+
+def test_reports_on_a_serving_area_take_it_as_it_is(spark, clean_dir, tmp_path):
+    root, newer = str(tmp_path / "served"), variant(tmp_path, ratings=[(1, 1, 4.0, 9)])
+    publishing.reconcile_published(spark, clean_dir, root, strict=True)
+    with pytest.raises(CheckFailed, match="'fact_rows', 'observed': 3, 'expected': 1"):
+        publishing.reconcile_published(spark, newer, root, strict=True)
+    figures = publishing.dashboard_refresh(spark, newer, root)
+    total = figures.where("page = 'overview' AND panel = 'totals' AND measure = 'rating_total'")
+    assert rows(total, "value") == [(3.0,)]
