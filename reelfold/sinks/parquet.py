@@ -7,10 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfold.schemas import PARTITION_COLUMNS, PUBLISHED
 from reelfold.storage import files
 
-
-def replace_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+# Users and times hardly repeat within a file. Storing their differences instead of trying
+# dictionaries makes the fact about a fifth smaller, and quicker to write.
+FACT_ENCODING = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#user_id": "false",
+    "parquet.enable.dictionary#rating_timestamp": "false",
+    "parquet.enable.dictionary#rated_at": "false",
+}
+
+
+def replace_parquet(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Replace the table at `path`, partitions that are gone included, and return it as stored."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = frame.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
@@ -18,7 +29,8 @@ def replace_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = (
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the table `name` inside `folder`, laid out as that table always is."""
-    return replace_parquet(frame, f"{folder}/{name}", PARTITION_COLUMNS.get(name, ()))
+    encoding = FACT_ENCODING if name == "fact_ratings" else {}
+    return replace_parquet(frame, f"{folder}/{name}", PARTITION_COLUMNS.get(name, ()), **encoding)
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

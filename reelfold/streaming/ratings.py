@@ -10,6 +10,7 @@ from reelfold.operators import ratings
 from reelfold.operators.reshape import largest_per_key, union_all
 from reelfold.plans.increments import RatingSummary
 from reelfold.schemas import CORE
+from reelfold.sinks.parquet import FACT_ENCODING
 from reelfold.storage.merged import MergedTable
 from reelfold.streaming.job import STREAM, StreamJob
 
@@ -27,8 +28,8 @@ class FactIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A batch has a folder of its own within each year, so a repeat replaces only itself.
         fact = ratings.fact_ratings(batch).withColumn("batch_id", F.lit(batch_id))
-        writer = fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._fact_path, partitionBy=["rating_year", "batch_id"])
+        writer = fact.write.options(partitionOverwriteMode="dynamic", **FACT_ENCODING)
+        writer.parquet(self._fact_path, mode="overwrite", partitionBy=["rating_year", "batch_id"])
         rejected = batch.agg((F.count("*") - F.count_if(ratings.is_valid())).alias("row_count"))
         self._rejected.merge(rejected, STREAM, batch_id)
 
