@@ -24,6 +24,7 @@ from reelfold.plans.refresh import STAGES, Refresh, unused_folders
 from reelfold.plans.serving import ServingArea, relation_sizes
 from reelfold.schemas import CORE, RAW
 from reelfold.session import build_session
+from reelfold.storage.files import full_path
 from reelfold.streaming.entities import EntityImport
 from reelfold.streaming.ratings import FactIngest, GenreMonths, LatestRatings, MovieStats
 
@@ -181,7 +182,8 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a Parquet table of new ratings into a stored summary, once per input path."""
     summary = RatingSummary(spark, args.output_dir)
-    summary.merge(spark.read.schema(RAW["ratings"]).parquet(args.input_dir), args.input_dir)
+    path = full_path(spark, args.input_dir)
+    summary.merge(spark.read.schema(RAW["ratings"]).parquet(path), path)
     return summary.read()
 
 

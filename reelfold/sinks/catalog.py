@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from reelfold.storage import files
+
 
 def register_table(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -14,7 +16,8 @@ def register_table(
         return
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    # The catalog would take a relative path to lie within its own warehouse folder.
+    location = files.full_path(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(name)

@@ -17,10 +17,10 @@ RESPONSE_NAME = f"wikidata_000_{hashlib.sha256(b'tt0000042').hexdigest()[:12]}.j
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Run a command, in which ~ stands for the test's folder, and give what it printed."""
+    """Run a command, in which ~ is a relative path to the test's folder; give what it printed."""
 
     def command(line: str, *more: str, status: int = 0) -> str:
-        assert main([*line.replace("~", str(tmp_path)).split(), *more]) == status
+        assert main([*line.replace("~", os.path.relpath(tmp_path)).split(), *more]) == status
         printed = capsys.readouterr()
         return (printed.out + printed.err).replace(" ", "")
 
@@ -126,9 +126,9 @@ def test_later_score_downloads_are_dated_by_their_files(spark, run, tmp_path):
     assert rows(updates) == [("tt1", None, 2, day(2)), ("tt1", None, 3, day(3))]
 
 
-def test_query_merge_and_stream(run, clean_dir):
+def test_query_merge_and_stream(run, clean_dir, tmp_path):
     run(f"query fact_ratings --data-dir {clean_dir} --save ~/new")
-    for _ in range(2):
-        assert "|1|2|4.0|" in run("merge --input-dir ~/new --output-dir ~/summary")
+    for spelling in ("~/new", "~/new/", tmp_path / "new"):
+        assert "|1|2|4.0|" in run(f"merge --input-dir {spelling} --output-dir ~/summary")
     stats = run(f"stream movie_stats --input-dir ~/new --output-dir ~/live --data-dir {clean_dir}")
     assert "|1|Tide(1999)|2|4.0|" in stats
