@@ -24,7 +24,7 @@ from reelfold.plans.refresh import STAGES, Refresh, unused_folders
 from reelfold.plans.serving import ServingArea, relation_sizes
 from reelfold.schemas import CORE, RAW
 from reelfold.session import build_session
-from reelfold.storage.files import full_path
+from reelfold.storage import files
 from reelfold.streaming.entities import EntityImport
 from reelfold.streaming.ratings import FactIngest, GenreMonths, LatestRatings, MovieStats
 
@@ -152,7 +152,8 @@ def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the published tables and views."""
-    ServingArea(spark, args.serving_dir).attach()
+    if not ServingArea(spark, args.serving_dir).attach():
+        raise MissingInput(f"nothing has been published to {args.serving_dir}")
     return spark.sql(args.statement)
 
 
@@ -182,7 +183,8 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a Parquet table of new ratings into a stored summary, once per input path."""
     summary = RatingSummary(spark, args.output_dir)
-    path = full_path(spark, args.input_dir)
+    path = files.full_path(spark, args.input_dir)
+    files.require_paths(spark, {"increment": path})
     summary.merge(spark.read.schema(RAW["ratings"]).parquet(path), path)
     return summary.read()
 
@@ -194,6 +196,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         catalog = Mart(spark, _needed(args, "data_dir")).catalog
         job = _CATALOG_STREAMS[args.job](spark, args.output_dir, catalog)
+    if not args.every:
+        files.require_paths(spark, {"landed files": args.input_dir})
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(args.input_dir, args.max_files, **trigger).awaitTermination()
     return job.read()

@@ -21,6 +21,7 @@ def require_raw(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Non
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    require_raw(spark, data_dir, [name])
     return spark.read.schema(RAW[name]).parquet(raw_path(data_dir, name))
 
 

@@ -61,6 +61,22 @@ def test_transform_names_the_missing_files_and_writes_nothing(run, downloads, tm
     assert "movies.csv" not in complaint and not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "query top_rated_movies --data-dir ~",
+        "sql nothing --serving-dir ~",
+        "dashboard --serving-dir ~",
+        "export --serving-dir ~ --output-dir ~/out",
+        "merge --input-dir ~/absent --output-dir ~/out",
+        "stream fact --input-dir ~/absent --output-dir ~/out",
+    ],
+)
+def test_a_missing_input_is_reported_in_one_line(run, line):
+    complaint = run(line, status=1)
+    assert complaint.startswith("reelfold:") and complaint.count("\n") == 1
+
+
 def test_transform_publish_and_export(run, downloads):
     for _ in range(2):
         assert "|2|2|0|2|1|2|1|" in run("transform --input-dir ~/downloads --output-dir ~/clean")
