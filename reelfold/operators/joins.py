@@ -1,12 +1,17 @@
-"""A many-to-one join for inputs in which one key may hold a large share of all rows."""
+"""Joins for inputs in which one key may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
+
+from reelfold.operators.partitioning import task_count
+
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 _OWN_KEY = "_own_key"
+_PAIRS_PER_TASK = 50_000_000
 
 
 def lookup_join(
@@ -32,3 +37,55 @@ def lookup_join(
     left, right = (side.withColumn(_OWN_KEY, own_key) for side in (rows, lookup))
     right = right if compared else right.drop(*on)
     return left.join(right, [_OWN_KEY, *compared], how).drop(_OWN_KEY)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its rows measure at most `BROADCAST_BYTES` unpacked.
+
+    A larger one is left to be shuffled. File sizes would not do: they hide compression.
+    """
+    row_bytes = sum(_bytes(stored[field.name], field.dataType) for field in stored.schema)
+    measured = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if measured <= BROADCAST_BYTES else stored
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int) -> DataFrame:
+    """Inner-join two stored tables that both repeat `key`, at most about `tile` rows a side a go.
+
+    Adaptive execution judges skew by input bytes, so it misses a key whose few rows multiply. Here
+    each key's rows are cut into pieces, and every two pieces meet in a task of their own. A filter
+    on the result runs inside the join. The sides must share no column but `key`.
+    """
+    sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+    counts = sides.groupBy(key).agg(
+        F.count_if("_left").alias("_rows"), F.count_if(~F.col("_left")).alias("_columns")
+    )
+    counts = counts.where("_rows > 0 AND _columns > 0")
+    pairs = counts.agg(F.sum(F.col("_rows").cast("double") * F.col("_columns"))).first()[0] or 0
+    tasks = task_count(left.sparkSession, pairs, _PAIRS_PER_TASK)
+    grid = counts.withColumns({side: F.ceil(F.col(side) / tile) for side in ("_rows", "_columns")})
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        places = {
+            own: F.pmod(F.xxhash64(*rows.columns), F.col(own)),
+            other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
+        }
+        placed = lookup_join(rows, grid, [key], "inner").withColumns(places)
+        return placed.repartition(tasks, *grid.columns)
+
+    ours, theirs = dealt(left, "_rows", "_columns"), dealt(right, "_columns", "_rows")
+    return ours.join(theirs.hint("merge"), grid.columns).drop("_rows", "_columns")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what `value` takes in Spark's row format."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        size = word + F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        size = F.aggregate(value, word, lambda total, item: total + _bytes(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        size = sum((_bytes(value[field.name], field.dataType) for field in kind), word)
+    else:
+        size = word
+    return F.coalesce(size, word)

@@ -16,11 +16,17 @@ _MAX_HOT_KEYS = 64
 _PIECES_PER_TASK = 32
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:
     """Enough tasks to keep every core busy, and each task's share at `rows_per_task` or less."""
     return max(spark.sparkContext.defaultParallelism, ceil(rows / rows_per_task))
 
 
+def group_count(spark: SparkSession, rows: int, rows_per_group: int) -> int:
+    """Enough hash groups to hold `rows_per_group` or less each, and to fill all tasks evenly."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(4 * partitions, ceil(rows / rows_per_group))
+
+
 @dataclass(frozen=True)
 class SaltedPartitioning:
     """Even partitions by the integer column `key`, with each hot value cut into `pieces`.

@@ -2,17 +2,16 @@
 
 import hashlib
 import io
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import IO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from reelfold.storage import files
+
 _READ_BYTES = 4 * 1024 * 1024
 
 
@@ -20,8 +19,7 @@ def open_stored(file_path: str, content: bytes | None) -> IO[bytes]:
     """A stored file's bytes. One that is too large for a table has no `content` and is streamed."""
     if content is not None:
         return io.BytesIO(content)
-    # Hadoop doesn't escape its paths, and has scheme names of its own for S3.
-    system, path = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", file_path), safe=":/@"))
+    system, path = files.in_task(file_path)
     return io.BufferedReader(system.open_input_file(path), _READ_BYTES)
 
 

@@ -1,8 +1,11 @@
 """Small control files, on whatever file system the session's Hadoop settings reach."""
 
+import re
 from collections.abc import Mapping
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from reelfold.errors import MissingInput
@@ -20,6 +23,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def in_task(full: str) -> tuple[FileSystem, str]:
+    """`locate` for Python workers, which have no session. It takes a `full_path`."""
+    # Hadoop doesn't escape its paths, and has scheme names of its own for S3.
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", full), safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)

@@ -8,10 +8,16 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfold.session import run_together
+from reelfold.session import run_together, settings
 from reelfold.sinks.parquet import replace_parquet
 from reelfold.storage import files
 
+_LOCAL_ROOT = "spark.reelfold.localScratchDir"
+
+# Once a step is stored nothing reads its shuffle files, which would otherwise linger until the
+# next garbage collection.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach.
@@ -24,10 +30,11 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    own = "file:" + tempfile.mkdtemp(prefix="reelfold-")
-    _remove_at_exit(spark, own)
-    context.setCheckpointDir(own)
-    return context.getCheckpointDir()
+    if not spark.conf.get(_LOCAL_ROOT, None):
+        own = "file:" + tempfile.mkdtemp(prefix="reelfold-")
+        _remove_at_exit(spark, own)
+        spark.conf.set(_LOCAL_ROOT, own)
+    return spark.conf.get(_LOCAL_ROOT)
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
@@ -59,6 +66,49 @@ def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return dict(zip(frames, run_together(spark, *writes)))
 
 
+class Workspace:
+    """The intermediate tables of one job, which go when its `with` block ends.
+
+    What the job returns must not read them: pass that through `keep`.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """`materialize` a step of the job."""
+        folder = temporary_folder(frame.sparkSession)
+        with settings(frame.sparkSession, _DROP_SHUFFLES):
+            stored = replace_parquet(frame, f"{folder}/rows", partition_by)
+        self._folders[stored] = folder
+        return stored
+
+    def replace(self, stored: DataFrame, successor: DataFrame) -> DataFrame:
+        """Store the next state of a table, then release the one it was made from."""
+        successor = self.store(successor)
+        self.release(stored)
+        return successor
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove tables that `store` returned, ahead of the end of the block."""
+        for table in stored:
+            system, location = files.locate(table.sparkSession, self._folders.pop(table))
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """`frame` as a stored table that lasts until the application ends."""
+        stored = frame if frame in self._folders else self.store(frame)
+        del self._folders[stored]
+        return stored
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the length of a block. Lost parts are computed again."""

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -74,19 +73,6 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]):
-    """Change session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def final_plan(result: DataFrame) -> str:
     """Run `result` and give the physical plan that adaptive execution ended with."""
     result.collect()

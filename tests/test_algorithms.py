@@ -7,10 +7,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from reelfold.operators import audience, duplicates, ordering
+from reelfold.operators import audience, components, ordering
 from reelfold.operators.near_matches import near_title_matches
 from reelfold.operators.similarity import best_partners
-from tests.support import assert_same_rows, frame, rows, settings
+from reelfold.session import settings
+from tests.support import assert_same_rows, frame, rows
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -63,7 +64,7 @@ def test_components_follow_long_chains_and_large_stars(spark):
     random.Random(5).shuffle(chain)
     edges = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     edges += [(2000, leaf) for leaf in range(1000, 1500)] + [(-1, -2), (-1, -2)]
-    found = duplicates.connected_components(frame(spark, "high long, low long", edges))
+    found = components.connected_components(frame(spark, "high long, low long", edges))
     expected = [(node, 0) for node in range(1, 300)] + [(leaf, 1000) for leaf in range(1001, 1500)]
     assert_same_rows(found, [*expected, (2000, 1000), (-1, -2)])
 

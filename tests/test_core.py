@@ -13,7 +13,8 @@ from reelfold.plans import transform
 from reelfold.plans.mart import Mart
 from reelfold.queries import core, enrichment
 from reelfold.schemas import PUBLISHED
-from tests.support import frame, rows, settings, write_raw
+from reelfold.session import settings
+from tests.support import frame, rows, write_raw
 
 
 def test_operators_give_the_declared_schemas(spark, clean_dir):

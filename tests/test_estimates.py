@@ -13,7 +13,8 @@ from reelfold.models.recommender import fit_recommender
 from reelfold.operators import open_ranks, sketches
 from reelfold.queries import audience, models, sql
 from reelfold.schemas import CORE
-from tests.support import assert_same_rows, frame, rows, settings, sql_rows, stored_rows
+from reelfold.session import settings
+from tests.support import assert_same_rows, frame, rows, sql_rows, stored_rows
 
 
 def relation(name: str, data_dir: str, columns: list[str]) -> pd.DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfold.functions import encoding, numbers, text, times, titles
-from tests.support import arrow_rows, frame, settings
+from reelfold.session import settings
+from tests.support import arrow_rows, frame
 
 # Half past two on this day doesn't exist on the clocks of the test session's time zone.
 IN_A_CLOCK_GAP = datetime(2024, 3, 10, 2, 30, 0, 123456, tzinfo=UTC)

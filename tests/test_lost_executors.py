@@ -3,8 +3,9 @@
 import pytest
 
 from reelfold.queries import enrichment, models, snapshots, updates
+from reelfold.session import settings
 from reelfold.storage import scratch
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, rows
 
 
 def lose_executors(spark) -> None:

@@ -10,7 +10,8 @@ from reelfold.operators.joins import lookup_join
 from reelfold.operators.partitioning import SaltedPartitioning
 from reelfold.plans.mart import Mart
 from reelfold.queries import enrichment, scores, snapshots
-from tests.support import assert_same_rows, final_plan, settings
+from reelfold.session import settings
+from tests.support import assert_same_rows, final_plan
 
 # No broadcasts, and a few kilobytes already count as an oversized partition.
 LIKE_A_LARGE_JOIN = {

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfold.errors import MissingInput
+from reelfold.session import settings
 from reelfold.sinks import delimited, reports
-from tests.support import assert_same_rows, day, frame, rows, settings
+from tests.support import assert_same_rows, day, frame, rows
 
 # Texts that trip up CSV, made up for the test.
 TEXTS = [None, "", " ", " a ", '"', '""', '"a" b', "a,b", "\\", 'a\\"', "\\N", "#x", "é😀"]

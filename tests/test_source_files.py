@@ -8,8 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelfold.session import settings
 from reelfold.sources import delimited
-from tests.support import frame, rows, settings
+from tests.support import frame, rows
 
 
 @pytest.mark.parametrize("title, is_split", [('"Tide", 12" \\', True), ('Tide ""\n2,"x"', False)])
