@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 # Working arrays are some tens of times larger than the text that they describe.
 TEXT_BYTES = 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_portions(
     batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES
@@ -36,6 +38,7 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that gives its output as columns by name."""
     layout = _layout(schema)
+    _limit_batches(frame.sparkSession)
     return frame.mapInArrow(lambda rows: (_batch(out, layout) for out in function(rows)), schema)
 
 
@@ -64,6 +67,7 @@ def text_function(
 ) -> Callable[[ColumnOrName], Column]:
     """Make a column function that gives a struct for each text."""
     layout = _layout(schema)
+    _limit_batches(SparkSession.active())
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def describe(texts: pa.Array) -> pa.Array:
@@ -94,6 +98,16 @@ def lists(values: np.ndarray | Columns, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python 4 MB at a time.
+
+    At Spark's default of 64 MB, the copies of a batch in flight take hundreds of megabytes a core
+    outside the heap. Results are lazy, so the setting has to outlast the call.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * TEXT_BYTES)
+
+
 def _layout(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
