@@ -107,7 +107,8 @@ class RepeatFinder:
         shared = lookup_join(anchors, spread.where("shared"), ["anchor"], "left_semi")
         listed = F.collect_list(F.struct("position", "back", "length")).alias("anchors")
         anchors = work.replace(anchors, shared.groupBy("doc_id").agg(listed))
-        words = corpus.attach(docs, anchors, "inner").select(
+        # These lists grow with the texts, however small their files look.
+        words = docs.join(anchors.hint("merge"), "doc_id").select(
             "doc_id", "anchors", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")
         )
         suffixes = words.select("*", F.inline("anchors")).selectExpr(
