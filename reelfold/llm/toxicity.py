@@ -89,12 +89,40 @@ class Lexicon(NamedTuple):
         return Segments(*ends, totals, offsets_of(counts))
 
 
+class Curve(NamedTuple):
+    """A logistic curve from evidence to the chance of a toxic label, above a `floor`.
+
+    The floor stands for toxic texts that show no known word. Without it they would flatten the
+    curve, and one stray word would then be enough to flag a harmless text.
+    """
+
+    weights: np.ndarray
+    floor: float
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, toxic: np.ndarray) -> "Curve":
+        """Expectation maximisation with Newton steps, pulled weakly towards a default curve."""
+        default, pull = cls(np.array([-6.0, 2.0, 2.0]), 0.01), 0.25 * np.eye(3)
+        weights, floor = np.zeros(3), default.floor
+        for _ in range(100):
+            expected = cls(weights, 0).probability(evidence)
+            shows = toxic * expected / cls(weights, floor).probability(evidence)
+            floor = ((toxic - shows).sum() + 10 * default.floor) / ((1 - shows).sum() + 10)
+            slope = evidence.T @ (shows - expected) + pull @ (default.weights - weights)
+            curvature = evidence.T * (expected * (1 - expected)) @ evidence + pull
+            weights = weights + np.linalg.solve(curvature, slope)
+        return cls(weights, float(floor))
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        return self.floor + (1 - self.floor) * np.exp(-np.logaddexp(0, -evidence @ self.weights))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: Lexicon
     chance: ExtremeValues
     significance: float
-    weights: np.ndarray
+    curve: Curve
 
     @classmethod
     def fit(
@@ -135,7 +163,7 @@ class ToxicityModel:
         chance = ExtremeValues.fit(scores[toxic[owners(offsets)] == 0], tokens[toxic == 0].sum())
         evidence = _evidence(chance, significance, scores, offsets, tokens)
         lexicon = Lexicon.estimate(words, all_counts, all_totals)
-        return cls(lexicon, chance, significance, _logistic_fit(evidence, toxic))
+        return cls(lexicon, chance, significance, Curve.fit(evidence, toxic))
 
     def assess(self, text: ColumnOrName) -> Column:
         """A struct of `score`, the chance that the whole text is toxic, and its `passages`.
@@ -160,7 +188,7 @@ class ToxicityModel:
             passages = {name: values[significant] for name, values in passages.items()}
             evidence = _evidence(self.chance, self.significance, *found[2:], tokens)
             return {
-                "score": _logistic(evidence @ self.weights),
+                "score": self.curve.probability(evidence),
                 "passages": lists(passages, offsets_of(significant)[found.offsets]),
             }
 
@@ -226,18 +254,3 @@ def _evidence(
     best = reduce_rows(np.maximum, unlikely, offsets)
     together = reduce_rows(np.add, unlikely * (unlikely >= -np.log(significance)), offsets)
     return np.column_stack((np.ones(len(tokens)), np.log1p(best), np.log1p(together)))
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
-
-
-def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Newton's method, with a weak pull towards weights that suit well-calibrated p-values."""
-    default = np.array([-3.0, 1.0, 1.0])
-    weights = np.zeros(len(default))
-    for _ in range(50):
-        fitted = _logistic(evidence @ weights)
-        curvature = evidence.T * (fitted * (1 - fitted)) @ evidence + np.eye(len(default))
-        weights += np.linalg.solve(curvature, evidence.T @ (toxic - fitted) + default - weights)
-    return weights
