@@ -42,8 +42,10 @@ def with_position_per_key(
     return lookup_join(numbered, starts, [key]).select(*frame.columns, position)
 
 
-def number_chunks(frame: DataFrame, chunk: Column, name: str) -> DataFrame:
-    """Number all rows from 1: by `chunk`, then as they stand within it.
+def number_chunks(
+    frame: DataFrame, chunk: Column, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows from 1, anew `within` each key: by `chunk`, then as they stand in it.
 
     A chunk is a partition or an unsplit file, so one task sees its rows in a run. The local
     numbers are stored before they are counted, which keeps them valid if an executor is lost.
@@ -52,10 +54,11 @@ def number_chunks(frame: DataFrame, chunk: Column, name: str) -> DataFrame:
     local = materialize(
         frame.withColumns({"_chunk": chunk, "_local": F.monotonically_increasing_id()})
     )
-    sizes = local.groupBy("_chunk").agg(F.count("*").alias("rows"), F.max("_local").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.orderBy("_chunk"))
-    shifts = sizes.select("_chunk", (rows_so_far - F.col("last")).alias("_shift"))
-    numbered = local.join(F.broadcast(shifts), "_chunk")
+    chunks = [*within, "_chunk"]
+    sizes = local.groupBy(*chunks).agg(F.count("*").alias("rows"), F.max("_local").alias("last"))
+    rows_so_far = F.sum("rows").over(Window.partitionBy(*within).orderBy("_chunk"))
+    shifts = sizes.select(*chunks, (rows_so_far - F.col("last")).alias("_shift"))
+    numbered = local.join(F.broadcast(shifts), chunks)
     return numbered.select(*frame.columns, (F.col("_local") + F.col("_shift")).alias(name))
 
 

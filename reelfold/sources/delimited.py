@@ -1,12 +1,19 @@
 """Delimited sources with declared schemas, as files or as a column of text."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.functions import ColumnOrName
 from reelfold.functions.numbers import plain_decimal, plain_integer
+from reelfold.operators.joins import lookup_join
+from reelfold.operators.ordering import number_chunks, with_position
+from reelfold.operators.reshape import union_all
 from reelfold.schemas import DOUBLE, LONG, RAW, TEXT
+from reelfold.session import run_together
 from reelfold.storage import files
+from reelfold.storage.scratch import materialize
 
 NULL_MARKER = r"\N"
 
@@ -55,8 +62,10 @@ _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 _QUOTED_PARTS = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
-# One task reads a smaller file sooner than a scan could show that it is safe to split.
-SPLIT_FROM_BYTES = 16 * 1024 * 1024
+# A well-formed record has quotes only around whole fields, and doubled inside them.
+_PROPER_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\n]*+)'
+_PROPER_RECORD = rf"{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+(?![^\n])"
+_STARTS_WITH_ID = r'\A"?-?[0-9]++"?,'
 
 
 def dialect(table: str) -> dict[str, str]:
@@ -74,14 +83,15 @@ def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """
     paths = {table: f"{folder}/{name}" for table, name in FILE_NAMES.items()}
     files.require_paths(spark, paths)
-    return {table: read_source_file(spark, path, table) for table, path in paths.items()}
+    readers = (partial(read_source_file, spark, path, table) for table, path in paths.items())
+    return dict(zip(paths, run_together(spark, *readers)))
 
 
 def read_source_file(spark: SparkSession, path: str, table: str) -> DataFrame:
-    has_quoted_text = dialect(table) is CSV and any(f.dataType == TEXT for f in RAW[table])
-    read_whole = has_quoted_text and not _can_split(spark, path)
-    options = {"header": True, "multiLine": read_whole, **dialect(table)}
-    return spark.read.schema(RAW[table]).options(**options).csv(path)
+    """One row per non-empty line after the header, but for quoted line breaks in CSV text."""
+    if dialect(table) is CSV and any(field.dataType == TEXT for field in RAW[table]):
+        return parse_lines(_read_records(spark, path, len(RAW[table])), table)
+    return spark.read.schema(RAW[table]).options(header=True, **dialect(table)).csv(path)
 
 
 def read_wanted_titles(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
@@ -134,8 +144,35 @@ def split_records(text: ColumnOrName) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether the CSV at `path` is worth sharing among tasks, and no quoted field spans lines."""
-    if files.total_bytes(spark, path) < SPLIT_FROM_BYTES:
-        return False
-    return spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
+def _read_records(spark: SparkSession, path: str, fields: int) -> DataFrame:
+    """The records of CSV files as a column `line`, however the files are split among tasks.
+
+    A quoted field goes on over a line break, which reads as LF, if that gives a well-formed record.
+    It never takes in a line that is a record itself, so an unclosed quote spoils only its own.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
+    )
+    lines = number_chunks(lines, F.col("split"), "line_no", ["file"]).where("line_no > 1")
+    line = F.col("line")
+    is_open = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+    if not lines.where(is_open).isEmpty():
+        is_whole = line.rlike(rf"\A{_PROPER_FIELD}(?:,{_PROPER_FIELD}){{{fields - 1},}}\z")
+        lines = _rejoined(lines, line.rlike(_STARTS_WITH_ID) & (is_open | is_whole), is_open)
+    return lines.where("line != ''").select("line")
+
+
+def _rejoined(lines: DataFrame, starts_record: Column, is_open: Column) -> DataFrame:
+    """Offer each line that ends inside quotes the lines up to the start of the next record."""
+    place = ["file", "line_no"]
+    loose = with_position(lines.where(~starts_record), place, "position")
+    loose = loose.withColumn("run", F.col("line_no") - F.col("position"))
+    runs = loose.groupBy("file", "run").agg((F.min("line_no") - 1).alias("line_no"))
+    heads = lines.where(is_open).join(runs, place)
+    tails = lookup_join(loose, heads.select("file", "run"), ["file", "run"], "left_semi")
+    parts = materialize(union_all([heads, tails]))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    texts = parts.groupBy("file", "run").agg(F.array_join(in_order, "\n").alias("text"))
+    records = F.regexp_extract_all("text", F.lit(rf"\A{_PROPER_RECORD}|[^\n]+"), 0)
+    others = lines.join(parts, place, "left_anti").select("line")
+    return others.union(texts.select(F.explode(records)))

@@ -13,18 +13,34 @@ from reelfold.sources import delimited
 from tests.support import frame, rows
 
 
-@pytest.mark.parametrize("title, is_split", [('"Tide", 12" \\', True), ('Tide ""\n2,"x"', False)])
-def test_a_large_catalog_is_split_unless_a_title_spans_lines(
-    spark, tmp_path, monkeypatch, title, is_split
-):
-    monkeypatch.setattr(delimited, "SPLIT_FROM_BYTES", 0)
-    movies = [(number, title if number == 700 else "Ash, The", "Drama") for number in range(900)]
-    with (tmp_path / "movies.csv").open("w", newline="") as file:
-        csv.writer(file).writerows([delimited.HEADERS["movies"], *movies])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        read = delimited.read_source_file(spark, str(tmp_path / "movies.csv"), "movies")
-        assert rows(read) == movies
-        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+def read_movies(spark, folder, text: str, split_bytes: int) -> list[tuple]:
+    (folder / "movies.csv").write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        return rows(delimited.read_source_file(spark, str(folder / "movies.csv"), "movies"))
+
+
+@pytest.mark.parametrize("split_bytes", [10**6, 16])
+@pytest.mark.parametrize("first, rest", [("\r\n", "\n"), ("\n", "\r\n")])
+def test_line_ends_may_be_mixed(spark, tmp_path, first, rest, split_bytes):
+    text = f'movieId,title,genres{first}1,Tide,Drama{rest}{rest}2,"Ash, The",Drama{first}3,Ember,War'
+    expected = [(1, "Tide", "Drama"), (2, "Ash, The", "Drama"), (3, "Ember", "War")]
+    assert read_movies(spark, tmp_path, text, split_bytes) == expected
+
+
+@pytest.mark.parametrize("split_bytes", [10**6, 16])
+def test_a_title_may_span_lines_but_an_open_quote_swallows_nothing(spark, tmp_path, split_bytes):
+    lines = ["movieId,title,genres", '1,"Tide', "", '2,""x""",Drama', '3,"Open,Drama', "4,Ash,War"]
+    lines += ['5,"Open too', '6,12" single,War', "7,Short", '8,"Last\r', 'lines",War', '9,"A, B",']
+    assert read_movies(spark, tmp_path, "\n".join(lines), split_bytes) == [
+        (1, 'Tide\n\n2,"x"', "Drama"),
+        (3, "Open,Drama", None),
+        (4, "Ash", "War"),
+        (5, "Open too", None),
+        (6, '12" single', "War"),
+        (7, "Short", None),
+        (8, "Last\nlines", "War"),
+        (9, "A, B", None),
+    ]
 
 
 def test_wanted_titles_read_as_they_do_in_the_whole_file(spark, tmp_path):
