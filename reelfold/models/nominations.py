@@ -4,8 +4,8 @@ import json
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ _FEATURES = (
     "ln(runtime_minutes / 100)",
     "release_year - 2000",
 )
-_GENRE_SLOTS = 64
+_ALL_GENRES = 2**31 - 1
 
 
 def predict_nominations(
@@ -73,12 +73,16 @@ def _fit_and_score(examples: DataFrame) -> DataFrame:
     if base_rate in (0.0, 1.0):
         return labelled.withColumn("probability", F.lit(base_rate))
 
-    genres = HashingTF(inputCol="genres", outputCol="flags", numFeatures=_GENRE_SLOTS, binary=True)
-    parts = genres.transform(labelled.withColumn("numbers", array_to_vector("numbers")))
+    genres = CountVectorizer(inputCol="genres", outputCol="flags", vocabSize=_ALL_GENRES)
+    known_genres = genres.fit(labelled.where("NOT held_out"))
+    parts = known_genres.transform(labelled.withColumn("numbers", array_to_vector("numbers")))
     rows = VectorAssembler(inputCols=["numbers", "flags"], outputCol="features").transform(parts)
     model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(rows.where("NOT held_out"))
     # Only the weights go to the tasks: the model's training summary holds on to the session.
     weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
+    features = F.unwrap_udt("features")
+    terms = F.transform(
+        features["values"], lambda value, n: value * weights[F.coalesce(features["indices"][n], n)]
+    )
     log_odds = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
     return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))

@@ -3,20 +3,23 @@
 This is the baseline predictor of Koren, "Factor in the Neighbors" (2010), fitted by alternating
 least squares. Damping pulls the offsets of thinly rated movies and rare users towards zero.
 
-The ratings are partitioned by user once. As long as Spark can broadcast the movie offsets, users
-are refitted where their ratings lie, and a sweep shuffles only one sum per task and movie.
+The ratings are partitioned by user once. While the movie offsets are small enough to broadcast,
+users are refitted where their ratings lie. Beyond that, a second copy is partitioned by movie.
+Either way a sweep moves only offsets and partial sums, never the ratings.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.numbers import clip
-from reelfold.operators.joins import lookup_join
+from reelfold.operators.joins import is_small, lookup_join
 from reelfold.operators.partitioning import SaltedPartitioning
 from reelfold.operators.ratings import HIGHEST_RATING, LOWEST_RATING
-from reelfold.storage.scratch import cached, materialize
+from reelfold.storage.scratch import Workspace, cached
 
 _RATINGS_PER_TASK = 2_000_000
 
@@ -52,30 +55,41 @@ def fit_offsets(valid: DataFrame, sweeps: int = 10, damping: float = 5.0) -> Off
     """Starting from neutral users, refit all movies and then all users, `sweeps` times."""
     if sweeps < 1:
         raise ValueError(f"sweeps must be positive, not {sweeps}")
-    by_user = SaltedPartitioning.measure(valid, "user_id", _RATINGS_PER_TASK)
-    partitioned = by_user.partition(valid).drop("rating_timestamp").sortWithinPartitions("user_id")
+    with ExitStack() as copies, Workspace() as work:
 
-    with cached(partitioned) as ratings:
+        @cache
+        def partitioned(key: str) -> tuple[SaltedPartitioning, DataFrame]:
+            by_key = SaltedPartitioning.measure(valid, key, _RATINGS_PER_TASK)
+            rows = by_key.partition(valid).drop("rating_timestamp").sortWithinPartitions(key)
+            return by_key, copies.enter_context(cached(rows))
+
+        by_user, ratings = partitioned("user_id")
         mean = ratings.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
 
         def offset(side: str, other: str) -> Column:
             residual = F.col("rating") - mean - F.col(f"{other}_offset")
             return (F.sum(residual) / (F.count("*") + damping)).alias(f"{side}_offset")
 
-        known = ratings.withColumn("user_offset", F.lit(0.0))
-        for _ in range(sweeps):
-            # Storing each sweep keeps the plan, and the work that a lost executor costs, small.
-            movies = materialize(
-                known.groupBy("movie_id").agg(
-                    offset("movie", "user"),
-                    F.count("*").alias("rating_count"),
-                    F.avg("rating").alias("average_rating"),
-                )
-            )
-            rated = lookup_join(ratings, movies.select("movie_id", "movie_offset"), ["movie_id"])
-            users = rated.groupBy("user_id").agg(offset("user", "movie"))
-            known = by_user.join(ratings, users)
-        return OffsetModel(mean, movies, materialize(users))
+        def fit_movies(known: DataFrame) -> DataFrame:
+            plain = F.count("*").alias("rating_count"), F.avg("rating").alias("average_rating")
+            return known.groupBy("movie_id").agg(offset("movie", "user"), *plain)
+
+        movies = work.store(fit_movies(ratings.withColumn("user_offset", F.lit(0.0))))
+        few_movies = is_small(movies)
+
+        def fit_users(movies: DataFrame) -> DataFrame:
+            offsets = movies.select("movie_id", "movie_offset")
+            if few_movies:
+                rated = ratings.join(F.broadcast(offsets), "movie_id")
+            else:
+                by_movie, second_copy = partitioned("movie_id")
+                rated = by_movie.join(second_copy, offsets)
+            return rated.groupBy("user_id").agg(offset("user", "movie"))
+
+        # Storing each sweep keeps the plan, and the work that a lost executor costs, small.
+        for _ in range(sweeps - 1):
+            movies = work.replace(movies, fit_movies(by_user.join(ratings, fit_users(movies))))
+        return OffsetModel(mean, work.keep(movies), work.keep(fit_users(movies)))
 
 
 def prediction_errors(predicted: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ ranks the movies alike, so a user's list is the first places of that ranking tha
 rated. With n ratings, those lie within the first n + 10.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log1p
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.titles import distinct_genres
+from reelfold.models.holdout import split_ratings
 from reelfold.operators.joins import lookup_join
 from reelfold.operators.open_ranks import all_ranks, first_open_ranks
 from reelfold.operators.ordering import with_position, with_position_per_key
@@ -27,8 +28,7 @@ from reelfold.storage.scratch import materialize
 # A rating of at least this many stars says that the user liked the movie.
 LIKED_RATING = 4.0
 
-# How many of the most rated genres are tastes, and how much of a score comes from the user's own.
-TASTES = 20
+# How much of a score comes from the user's own taste; see `choose_taste_weight`.
 TASTE_WEIGHT = 0.25
 
 
@@ -75,7 +75,11 @@ class Recommender:
 
 
 def fit_recommender(
-    training: DataFrame, catalog: DataFrame, count: int = 10, min_ratings: int = 30
+    training: DataFrame,
+    catalog: DataFrame,
+    count: int = 10,
+    min_ratings: int = 30,
+    taste_weight: float = TASTE_WEIGHT,
 ) -> Recommender:
     """Fit on `training`. Candidates are the movies of `catalog` with `min_ratings` ratings there.
 
@@ -87,7 +91,7 @@ def fit_recommender(
     )
     movies = materialize(totals.join(catalog.select("movie_id", "genres"), "movie_id"))
     popular = movies.where(F.col("ratings") >= min_ratings).drop("genres")
-    depth = F.least(F.count("*") + count, F.lit(max(popular.count(), 1))).alias("depth")
+    depth = F.least(F.sum("ratings") + count, F.lit(max(popular.count(), 1))).alias("depth")
     candidates, users = run_together(
         training.sparkSession,
         lambda: materialize(with_position(popular, [F.desc("ratings"), "movie_id"], "rank")),
@@ -96,43 +100,50 @@ def fit_recommender(
     history = lookup_join(training, candidates.select("movie_id"), ["movie_id"], "left_semi")
     history = lookup_join(history, users, ["user_id"])
     history = materialize(history.select("user_id", "taste", "depth", "movie_id", "liked"))
-    rankings = materialize(_rankings(users, history, candidates))
+    rankings = materialize(_rankings(users, history, candidates, taste_weight))
     return Recommender(count, users, history, rankings, candidates.select("movie_id", "rank"))
 
 
+def choose_taste_weight(
+    training: DataFrame, catalog: DataFrame, weights: Sequence[float] = (0.1, 0.25, 0.5, 0.75)
+) -> float:
+    """The weight that finds most liked movies in a part of `training` that its fit didn't see."""
+    fitting, validation = split_ratings(training, one_in=7)
+
+    def hits(weight: float) -> int:
+        model = fit_recommender(fitting, catalog, taste_weight=weight)
+        return model.evaluate(model.recommend(), validation).first()["model_hits"]
+
+    return max(weights, key=hits)
+
+
 def _user_tastes(training: DataFrame, movies: DataFrame, depth: Column) -> DataFrame:
     """One row per user. A `taste` is a genre's place by ratings, or 0 for users without one."""
     listed = movies.withColumn("genre", F.explode(distinct_genres("genres")))
     genres = listed.groupBy("genre").agg(F.sum("ratings").alias("ratings"))
-    common = genres.orderBy(F.desc("ratings"), "genre").take(TASTES)
-    tastes = range(1, len(common) + 1)
-    bit = F.map_from_arrays(F.lit([row.genre for row in common]), F.lit([1 << n for n in tastes]))
-    bit = bit.cast("map<string, int>")
-    flags = listed.groupBy("movie_id").agg(F.bit_or(F.try_element_at(bit, "genre")).alias("flags"))
-
-    # One sum per taste lets a single aggregation do, without a row per rating and genre.
-    all_ratings = sum(row.ratings for row in common)
-    strengths = F.array(
-        F.lit(0.0),
-        *(
-            F.expr(f"sum(rating * getbit(flags, {taste}))") * log1p(all_ratings / row.ratings)
-            for taste, row in zip(tastes, common)
-        ),
+    genres = with_position(genres, [F.desc("ratings"), "genre"], "taste")
+    rarity = F.log1p(genres.agg(F.sum("ratings")).scalar() / F.col("ratings"))
+    tastes = lookup_join(listed, genres.select("genre", "taste", rarity.alias("rarity")), ["genre"])
+    tastes = tastes.groupBy("movie_id").agg(F.expr("collect_list(struct(taste, rarity)) AS tastes"))
+
+    # A rating's first row stands for it in the totals, so one pass gives those as well.
+    marks = lookup_join(training, tastes, ["movie_id"]).select("*", F.posexplode_outer("tastes"))
+    once = F.when(F.zeroifnull("pos") == 0, F.col("rating"))
+    per_taste = marks.groupBy("user_id", F.zeroifnull("col.taste").alias("taste")).agg(
+        (F.sum("rating") * F.first("col.rarity")).alias("strength"),
+        F.count(once).alias("ratings"),
+        F.sum(once).alias("stars"),
     )
-    users = (
-        lookup_join(training, flags, ["movie_id"])
-        .groupBy("user_id")
-        .agg(
-            strengths.alias("strengths"),
-            (F.avg("rating") / HIGHEST_RATING).alias("mean_liking"),
-            depth,
-        )
+    return per_taste.groupBy("user_id").agg(
+        F.max_by("taste", F.struct("strength", -F.col("taste"))).alias("taste"),
+        (F.sum("stars") / F.sum("ratings") / HIGHEST_RATING).alias("mean_liking"),
+        depth,
     )
-    strongest = F.expr("array_position(strengths, array_max(strengths)) - 1")
-    return users.withColumn("taste", strongest).drop("strengths")
 
 
-def _rankings(users: DataFrame, history: DataFrame, candidates: DataFrame) -> DataFrame:
+def _rankings(
+    users: DataFrame, history: DataFrame, candidates: DataFrame, taste_weight: float
+) -> DataFrame:
     """Per taste, the candidates by `appeal`, down to the greatest `depth` of its users at least.
 
     A movie that nobody of a taste liked can only get that far on everyone's likes, so just the
@@ -151,6 +162,6 @@ def _rankings(users: DataFrame, history: DataFrame, candidates: DataFrame) -> Da
     listed = lookup_join(lookup_join(listed, candidates, ["movie_id"]), tastes, ["taste"])
     among_members = F.col("member_likes") / F.col("members")
     among_all = F.col("likes") / users.agg(F.count("*")).scalar()
-    appeal = TASTE_WEIGHT * among_members + (1 - TASTE_WEIGHT) * among_all
+    appeal = taste_weight * among_members + (1 - taste_weight) * among_all
     scored = listed.select("taste", "movie_id", appeal.alias("appeal"))
     return with_position_per_key(scored, "taste", [F.desc("appeal"), "movie_id"], "rank")

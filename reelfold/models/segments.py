@@ -1,28 +1,26 @@
 """Audience segments: k-means on the share that each genre has in a user's ratings."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.titles import distinct_genres
 from reelfold.operators.joins import lookup_join
 from reelfold.operators.ordering import with_position
+from reelfold.schemas import record
 from reelfold.storage.scratch import materialize
 
-# Centres are dense and go to every task. Beyond this many genres, the rarer ones share dimensions.
-MAX_DIMENSIONS = 1024
-
 
 def taste_profiles(valid: DataFrame, movies: DataFrame, min_points: int = 20) -> DataFrame:
-    """For users with `min_points`, their `genre_points` and each genre's share as `profile`.
+    """For users with `min_points`, their `genre_points` and the genres' shares as `profile`.
 
     A rating gives one point to each distinct genre of its movie. `movies` has one row per movie.
+    A profile is a sparse vector in which every genre has a dimension of its own.
     """
     memberships = movies.select("movie_id", F.explode(distinct_genres("genres")).alias("genre"))
     genres = with_position(memberships.groupBy("genre").count(), [F.desc("count"), "genre"], "rank")
-    dimensions = min(max(genres.count(), 1), MAX_DIMENSIONS)
-    slots = genres.selectExpr("genre", f"int((rank - 1) % {dimensions}) AS slot")
+    slots = genres.selectExpr("genre", "int(rank - 1) AS slot")
     movie_slots = materialize(
         lookup_join(memberships, slots, ["genre"])
         .groupBy("movie_id")
@@ -37,21 +35,28 @@ def taste_profiles(valid: DataFrame, movies: DataFrame, min_points: int = 20) ->
         .groupBy("user_id")
         .agg(
             F.sum("count").alias("genre_points"),
-            F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("points"),
+            F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("points"),
         )
     )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda slot: F.coalesce(F.try_element_at("points", slot), F.lit(0)) / F.col("genre_points"),
-    )
+    shares = F.transform("points.count", lambda points: points / F.col("genre_points"))
+    profile = _sparse_vector(genres.count(), F.col("points.slot"), shares)
     active = users.where(F.col("genre_points") >= min_points)
-    return active.select("user_id", "genre_points", shares.alias("profile"))
+    return active.select("user_id", "genre_points", profile.alias("profile"))
 
 
 def taste_segments(profiles: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Give every user of `taste_profiles` the `segment` whose centre is nearest."""
-    users = materialize(profiles).withColumn("features", array_to_vector("profile"))
+    users = materialize(profiles)
     if users.isEmpty():
         return users.select("user_id", "genre_points", F.lit(0).alias("segment"))
-    model = KMeans(k=segments, seed=seed, maxIter=25, tol=1e-3, predictionCol="segment").fit(users)
+    # The block solver fails on sparse rows with fewer distinct values than there are centres.
+    means = KMeans(k=segments, seed=seed, maxIter=25, tol=1e-3, solver="row")
+    model = means.setFeaturesCol("profile").setPredictionCol("segment").fit(users)
     return model.transform(users).select("user_id", "genre_points", "segment")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in makes one, but Spark's JSON reader takes a vector in its stored form."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), record(vector=VectorUDT()))["vector"]

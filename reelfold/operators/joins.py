@@ -39,14 +39,18 @@ def lookup_join(
     return left.join(right, [_OWN_KEY, *compared], how).drop(_OWN_KEY)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its rows measure at most `BROADCAST_BYTES` unpacked.
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table's rows measure at most `BROADCAST_BYTES` unpacked.
 
-    A larger one is left to be shuffled. File sizes would not do: they hide compression.
+    File sizes would not do: they hide compression.
     """
     row_bytes = sum(_bytes(stored[field.name], field.dataType) for field in stored.schema)
-    measured = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if measured <= BROADCAST_BYTES else stored
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it `is_small`. A larger one is left to be shuffled."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int) -> DataFrame:

@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelfold.models import offsets, recommender, segments
+from reelfold.models import nominations, offsets, recommender, segments
 from reelfold.models.recommender import fit_recommender
-from reelfold.operators import open_ranks, sketches
+from reelfold.operators import joins, open_ranks, sketches
 from reelfold.queries import audience, models, sql
 from reelfold.schemas import CORE
 from reelfold.session import settings
@@ -102,7 +102,8 @@ def test_debiased_scores_equal_a_plain_loop(spark, data_dir, fact):
     assert_same_rows(models.debiased_movie_scores(spark, data_dir), plain_debiased_scores(fact))
 
 
-def test_a_user_with_a_third_of_all_ratings_is_refitted_as_one(spark):
+def test_a_user_with_a_third_of_all_ratings_is_refitted_as_one(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     given = [(n % 50 if n % 3 else 0, n * 7 % 31, n % 9 / 2 + 0.5, n + 1) for n in range(900)]
     valid = frame(spark, "ratings", given)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -225,8 +226,43 @@ def test_segments_are_tight_and_stable(spark, data_dir, genre_ratings):
     assert to_own.sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
-def test_rare_genres_share_dimensions_when_there_are_too_many(spark, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_DIMENSIONS", 2)
-    movies = frame(spark, "movies", [(1, "Tide", "A|B|C"), (2, "Ash", "A")])
-    valid = movies.select(F.lit(7).alias("user_id"), "movie_id")
-    assert rows(segments.taste_profiles(valid, movies, min_points=1)) == [(7, 4, [0.75, 0.25])]
+def segments_of(spark, genres_by_user: list[list[int]]) -> list[int]:
+    """Each user rates one movie of each of their genres."""
+    given = [(user, genre) for user, genres in enumerate(genres_by_user) for genre in genres]
+    movies = spark.range(2000).selectExpr("id AS movie_id", "string(id) AS genres")
+    profiles = segments.taste_profiles(frame(spark, "user_id long, movie_id long", given), movies, 1)
+    return [segment for *_, segment in rows(segments.taste_segments(profiles))]
+
+
+@pytest.mark.parametrize("users", [1, 101])
+def test_fewer_profiles_than_segments_get_one_each(spark, users):
+    found = segments_of(spark, [[user % 3, 7] for user in range(users)])
+    assert len(set(found)) == min(users, 3) and found[3:] == found[:-3]
+
+
+def test_the_rarest_of_many_genres_is_told_from_the_commonest(spark):
+    tastes = [[0] * 20] * 50 + [[1999] * 20] * 50 + [list(range(1, 1024))]
+    found = segments_of(spark, tastes)
+    shares = pd.DataFrame([Counter(genres) for genres in tastes]).fillna(0)
+    shares = shares.div(shares.sum(axis=1), axis=0)
+    to_own = ((shares - shares.groupby(pd.Series(found)).transform("mean")) ** 2).values.sum()
+    assert shares.shape[1] == 1025 and to_own <= 0.01 * ((shares - shares.mean()) ** 2).values.sum()
+
+
+def test_a_fan_of_a_rare_genre_gets_that_taste(spark):
+    catalog = frame(spark, "movies", [(n, "Tide", f"genre {n // 2}") for n in range(50)])
+    fans = [(100 * (n // 2) + fan, n, 5.0, 1) for n in range(50) for fan in range(40 - n // 2)]
+    model = fit_recommender(frame(spark, "ratings", [*fans, (-1, 48, 5.0, 1)]), catalog, 1, 2)
+    assert len(set(rows(model.users, "taste"))) == 25
+    assert rows(model.recommend().where("user_id = -1"), "movie_id") == [(49,)]
+
+
+def test_no_two_genres_share_a_feature_of_the_nomination_model(spark):
+    given = spark.range(3000).selectExpr(
+        "id AS movie_id", "string(id % 300) AS genres", "int(2000 + id div 300) AS release_year"
+    )
+    movies = frame(spark, CORE["movie_metrics"], []).unionByName(given, allowMissingColumns=True)
+    predicted = nominations.predict_nominations(movies, given.where("movie_id % 300 < 150"))
+    extremes = predicted.groupBy("nominated").agg(F.min("probability"), F.max("probability"))
+    (_, _, highest_other), (_, lowest_nominee, _) = rows(extremes)
+    assert highest_other < 0.5 < lowest_nominee

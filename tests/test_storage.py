@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfold.errors import MissingInput
-from reelfold.storage import merged, scratch
+from reelfold.operators import joins
+from reelfold.storage import files, merged, scratch
 from reelfold.storage.journal import Journal
 from reelfold.storage.merged import MergedTable
 from tests.support import frame, rows
@@ -20,6 +21,26 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert stored.count() == 3 and all(root in path for path in stored.inputFiles())
 
 
+def test_a_workspace_leaves_only_what_it_is_told_to_keep(spark):
+    def exists(paths):
+        return [files.exists(spark, path) for path in paths]
+
+    with scratch.Workspace() as work:
+        first = work.store(spark.range(3))
+        paths = first.inputFiles()[:1]
+        second = work.replace(first, first.union(first))
+        kept = work.keep(second.distinct())
+        paths += [second.inputFiles()[0], kept.inputFiles()[0]]
+        assert exists(paths) == [False, True, True]
+    assert exists(paths) == [False, False, True] and kept.count() == 3
+
+
+def test_a_broadcast_is_judged_by_rows_and_not_by_their_compressed_files(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    stored = scratch.materialize(spark.range(100).selectExpr("id", "array(repeat('a', 5000)) texts"))
+    assert joins.is_small(stored.select("id")) and not joins.is_small(stored)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
