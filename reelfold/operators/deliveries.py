@@ -1,18 +1,25 @@
-"""Verifying and reading deliveries: many independent drops of source files, all handled at once."""
+"""Verifying and reading deliveries: many independent drops of source files, all handled at once.
 
-from collections.abc import Iterable
+If a file landed twice for one delivery, only its later copy counts.
+"""
+
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.text import first_label
-from reelfold.sources.archives import block_lines, list_members
+from reelfold.sources.archives import block_lines, scan_files
 from reelfold.sources.delimited import FILE_NAMES, header_line, parse_lines
+from reelfold.sources.payloads import stored_sizes
 
 # How the header of a title file begins.
 TITLE_HEADER_START = "tconst\t"
 
+_LATENESS = ("modified_at", "file_path")
+_COPY = ("delivery_id", "file_name", *_LATENESS)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -53,7 +60,7 @@ STANDARD_LAYOUT = Layout()
 
 def audit_archive_members(landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """The `status` of every member that an archive holds or must hold."""
-    archives = list_members(landed_files.where(_is_named(layout.archive)), ["delivery_id"])
+    archives = _latest_members(landed_files.where(_is_named(layout.archive)))
     absent = F.transform(
         _absent_members(F.col("members"), layout),
         lambda name: F.struct(name.alias("key"), F.lit(None).alias("value")),
@@ -86,7 +93,7 @@ def audit_headers(landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT) ->
     """
     expected = {layout.member(table): header_line(table) for table in FILE_NAMES}
     holders = landed_files.where(_is_named(*map(layout.file_of, expected)))
-    members = list_members(holders, ["delivery_id"]).select("delivery_id", F.explode("members"))
+    members = _latest_members(holders, expected).select("delivery_id", F.explode("members"))
     headers = members.where(F.col("key").isin(*expected) & F.isnotnull("value")).select(
         "delivery_id",
         F.col("key").alias("member"),
@@ -100,27 +107,41 @@ def absent_files(
     deliveries: DataFrame, landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
     """The `delivery_id` and `file_name` of every required file that is absent or empty."""
-    required = F.explode(F.lit(list(layout.required_files.values()))).alias("file_name")
-    is_empty = F.length("content").eqNullSafe(0)
-    present = landed_files.where(~is_empty).select("delivery_id", "file_name")
-    return deliveries.select("delivery_id", required).join(present, present.columns, "left_anti")
+    sizes = stored_sizes(landed_files.where(_is_named(*layout.required_files.values())), _COPY)
+    latest = _latest_by_role(deliveries, sizes, F.struct(*_LATENESS, "file_bytes"), layout)
+    return latest.select("delivery_id", F.explode("absent").alias("file_name"))
+
+
+def scan_required_files(
+    landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT, wanted: Collection[str] = ()
+) -> DataFrame:
+    """`scan_files` with all that `verify` needs. Each file is read where its row is scanned."""
+    stated = F.regexp_extract(F.col("content").cast("string"), r"\P{IsWhite_Space}+", 0)
+    stated = F.when(_is_named(layout.checksum_file), F.translate(stated, "ABCDEF", "abcdef"))
+    names = layout.required_files.values()
+    required = landed_files.where(_is_named(*names)).withColumn("stated_md5", stated)
+    return scan_files(required, [*_COPY, "stated_md5"], wanted, headed=names)
 
 
 def verify(
-    deliveries: DataFrame, landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT
+    deliveries: DataFrame, scanned: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
     """Add each delivery's `status`, `missing_files`, checked `file_paths` and `unpacked_bytes`.
 
-    Each file is digested and test-unpacked where it is read; only the findings are shuffled. If a
-    file landed twice, the later copy counts.
+    Only the listings of `scan_required_files` are shuffled.
     """
-    roles = layout.required_files
-    findings = _inspect(landed_files.where(_is_named(*roles.values())), layout)
-    per_delivery = findings.groupBy("delivery_id").agg(
-        *(F.max(F.when(_is_named(roles[role]), F.col("finding"))).alias(role) for role in roles)
+    members = F.col("members")
+    header = F.try_element_at(members, "file_name")["header"]
+    finding = F.struct(
+        *_LATENESS,
+        "file_bytes",
+        F.coalesce("stated_md5", "md5").alias("md5"),
+        _add_up(F.map_values(members)["size_bytes"]).alias("unpacked_bytes"),
+        F.forall(F.map_values(members), F.isnotnull).eqNullSafe(True).alias("intact"),
+        (F.size(_absent_members(members, layout)) == 0).alias("has_members"),
+        header.startswith(TITLE_HEADER_START).eqNullSafe(True).alias("has_header"),
     )
-    present = F.filter(F.array(*roles), lambda finding: finding["has_bytes"])
-    missing_files = len(roles) - F.size(present)
+    findings, missing_files = F.array(*layout.required_files), F.size("absent")
     faults = {
         "missing_file": missing_files > 0,
         "bad_checksum": F.expr("archive.md5 != checksum.md5"),
@@ -128,27 +149,15 @@ def verify(
         "missing_member": F.expr("NOT archive.has_members"),
         "bad_header": F.expr("NOT (scores.has_header AND titles.has_header)"),
     }
-    return deliveries.join(per_delivery, "delivery_id", "left").select(
+    return _latest_by_role(deliveries, scanned.where("member IS NULL"), finding, layout).select(
         *deliveries.columns,
         first_label(faults).alias("status"),
         missing_files.alias("missing_files"),
-        present["file_path"].alias("file_paths"),
-        _add_up(present["unpacked_bytes"]).alias("unpacked_bytes"),
+        findings["file_path"].alias("file_paths"),
+        _add_up(findings["unpacked_bytes"]).alias("unpacked_bytes"),
     )
 
 
-def accepted_files(
-    verified: DataFrame,
-    landed_files: DataFrame,
-    members: Iterable[str],
-    layout: Layout = STANDARD_LAYOUT,
-) -> DataFrame:
-    """The files that hold the named members, of the deliveries that `verify` accepted."""
-    accepted = verified.where("status = 'ok'").select(F.explode("file_paths").alias("file_path"))
-    holders = landed_files.where(_is_named(*map(layout.file_of, members)))
-    return holders.join(accepted, "file_path", "left_semi")
-
-
 def read_table(blocks: DataFrame, table: str, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """The raw table `table` of every unpacked delivery, without headers and empty lines."""
     lines = block_lines(blocks.where(F.col("member") == layout.member(table)))
@@ -171,22 +180,17 @@ def _absent_members(members: Column, layout: Layout) -> Column:
     return F.array_except(F.lit(layout.required_members), held)
 
 
-def _inspect(landed_files: DataFrame, layout: Layout) -> DataFrame:
-    """One `finding` per file. Its `md5` is an archive's own digest, or the one a file states."""
-    stated = F.regexp_extract(F.col("content").cast("string"), r"\P{IsWhite_Space}+", 0)
-    stated = F.when(_is_named(layout.checksum_file), F.translate(stated, "ABCDEF", "abcdef"))
-    read = landed_files.withColumn("stated_md5", stated)
-    listed = list_members(read, read.drop("content").columns)
-    members = F.col("members")
-    header = F.try_element_at(members, "file_name")["header"]
-    finding = F.struct(
-        "modified_at",
-        "file_path",
-        (F.col("file_bytes") > 0).alias("has_bytes"),
-        F.coalesce("stated_md5", "md5").alias("md5"),
-        _add_up(F.map_values(members)["size_bytes"]).alias("unpacked_bytes"),
-        F.forall(F.map_values(members), F.isnotnull).eqNullSafe(True).alias("intact"),
-        (F.size(_absent_members(members, layout)) == 0).alias("has_members"),
-        header.startswith(TITLE_HEADER_START).eqNullSafe(True).alias("has_header"),
-    )
-    return listed.select("delivery_id", "file_name", finding.alias("finding"))
+def _latest_members(holders: DataFrame, headed: Collection[str] = ()) -> DataFrame:
+    copies = scan_files(holders, _COPY, headed=headed).groupBy("delivery_id", "file_name")
+    return copies.agg(F.max_by("members", F.struct(*_LATENESS)).alias("members"))
+
+
+def _latest_by_role(
+    deliveries: DataFrame, copies: DataFrame, finding: Column, layout: Layout
+) -> DataFrame:
+    """Add a column per role with the `finding` on that file, and the names of the `absent` ones."""
+    roles = layout.required_files.items()
+    latest = (F.max(F.when(_is_named(name), finding)).alias(role) for role, name in roles)
+    found = deliveries.join(copies.groupBy("delivery_id").agg(*latest), "delivery_id", "left")
+    absent = [F.when(F.zeroifnull(f"{role}.file_bytes") == 0, name) for role, name in roles]
+    return found.withColumn("absent", F.array_compact(F.array(absent)))

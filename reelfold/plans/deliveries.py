@@ -1,7 +1,8 @@
 """Taking deliveries from landed archives to published tables."""
 
 from collections.abc import Iterable
-from functools import cached_property, partial
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +12,46 @@ from reelfold.errors import MissingInput
 from reelfold.operators import deliveries, delivery_gates
 from reelfold.operators.deliveries import STANDARD_LAYOUT, Layout
 from reelfold.operators.delivery_gates import SCOPE
-from reelfold.operators.joins import lookup_join
+from reelfold.operators.joins import broadcast_if_small, lookup_join
+from reelfold.operators.partitioning import task_count
+from reelfold.operators.reshape import union_all
 from reelfold.plans.serving import ServingArea
 from reelfold.plans.transform import CORE_INPUTS, write_core_tables
 from reelfold.schemas import CORE, LONG, TEXT, record
 from reelfold.session import run_together
 from reelfold.sinks.parquet import replace_parquet
 from reelfold.sinks.reports import read_report, write_dated_report
-from reelfold.sources.archives import block_lines, unpack_blocks, unpack_large
+from reelfold.sources.archives import block_lines
 from reelfold.sources.tables import read_documents, read_raw, require_raw
 from reelfold.storage.journal import Journal
-from reelfold.storage.scratch import materialize, materialize_all
+from reelfold.storage.scratch import materialize
 
-# A delivery with more text than this is parsed by many tasks, not by the one that unpacks it.
-LARGE_DELIVERY_BYTES = 4 * 1024 * 1024
+# A member's first blocks are parsed where they lie. The rest of a large one is dealt out.
+_LOCAL_BLOCKS = 16
+_BLOCKS_PER_TASK = 256
 
 _DELIVERY = record(delivery_id=LONG)
 _LINES = record(delivery_id=LONG, member=TEXT, line_no=LONG, line=TEXT)
 
 
+@dataclass(frozen=True)
+class Unpacked:
+    """The verdict on every delivery, and the blocks of lines of those that were accepted."""
+
+    verified: DataFrame
+    blocks: DataFrame
+    layout: Layout
+
+    def read(self, table: str) -> DataFrame:
+        """One raw table of all accepted deliveries, with `delivery_id` in front."""
+        return deliveries.read_table(self.blocks, table, self.layout)
+
+    def read_core(self) -> dict[str, DataFrame]:
+        return {table: self.read(table) for table in CORE_INPUTS}
+
+
 class Landing:
-    """Announced deliveries and the files that landed for them. Nothing is read unverified."""
+    """Announced deliveries and the files that landed for them. Nothing unverified gets out."""
 
     def __init__(
         self, announced: DataFrame, landed_files: DataFrame, layout: Layout = STANDARD_LAYOUT
@@ -46,38 +66,43 @@ class Landing:
         cls, spark: SparkSession, data_dir: str, layout: Layout = STANDARD_LAYOUT
     ) -> "Landing":
         require_raw(spark, data_dir, ["deliveries", "landed_files"])
-        landed_files = read_documents(spark, data_dir, "landed_files")
-        return cls(read_raw(spark, data_dir, "deliveries"), landed_files, layout)
+        held = read_documents(spark, data_dir, "landed_files").where("content IS NOT NULL")
+        # Rows that only point to a file are tiny, so one scan would get them all.
+        pointers = read_raw(spark, data_dir, "landed_files").where("content IS NULL")
+        dealt = pointers.drop("content").repartition(spark.sparkContext.defaultParallelism)
+        return cls(read_raw(spark, data_dir, "deliveries"), union_all([held, dealt]), layout)
 
     def verify(self) -> DataFrame:
-        return deliveries.verify(self.announced, self.landed_files, self.layout)
-
-    @cached_property
-    def verified(self) -> DataFrame:
-        """The result of `verify`, stored so that it runs once."""
-        return materialize(self.verify())
-
-    def unpack(self, members: Iterable[str]) -> DataFrame:
-        """Blocks of lines of the named members. Only those of large deliveries are shuffled."""
-        members, is_large = list(members), F.col("unpacked_bytes") > LARGE_DELIVERY_BYTES
-        small, large = (
-            deliveries.accepted_files(chosen, self.landed_files, members, self.layout)
-            for chosen in (self.verified.where(~is_large), self.verified.where(is_large))
+        scanned = deliveries.scan_required_files(self.landed_files, self.layout)
+        return deliveries.verify(self.announced, scanned, self.layout)
+
+    def unpack(self, members: Iterable[str]) -> Unpacked:
+        """Verify all deliveries and unpack the named members, visiting each file once.
+
+        The text is staged beside the digests of the very bytes that it came from, and the verdicts
+        then choose what is exposed. No file is shuffled.
+        """
+        scanned = deliveries.scan_required_files(self.landed_files, self.layout, list(members))
+        staged = materialize(scanned, ["member"])
+        verified = materialize(deliveries.verify(self.announced, staged, self.layout))
+        accepted = verified.where("status = 'ok'").selectExpr("explode(file_paths) AS file_path")
+        refused = staged.where("member IS NULL").select("file_path").subtract(accepted)
+        blocks = staged.where("member IS NOT NULL")
+        is_late = F.col("block_no") >= _LOCAL_BLOCKS
+        refused, late_blocks = run_together(
+            self.spark, partial(broadcast_if_small, refused), blocks.where(is_late).count
         )
-        large_bytes = self.verified.where(is_large).agg(F.sum("unpacked_bytes")).first()[0]
-        blocks = unpack_blocks(small, members, SCOPE)
-        if large_bytes:
-            blocks = blocks.union(unpack_large(large, members, SCOPE, large_bytes))
-        return blocks
-
-    def read(self, table: str) -> DataFrame:
-        """One raw table of all accepted deliveries, with `delivery_id` in front."""
-        return deliveries.read_table(self.unpack([self.layout.member(table)]), table, self.layout)
+        blocks = blocks.join(refused, "file_path", "left_anti").select(
+            *SCOPE, "member", "block_no", "first_line_no", "text"
+        )
+        if late_blocks:
+            tasks = task_count(self.spark, late_blocks, _BLOCKS_PER_TASK)
+            dealt = blocks.where(is_late).repartition(tasks, *SCOPE, "member", "block_no")
+            blocks = blocks.where(~is_late).union(dealt)
+        return Unpacked(verified, blocks, self.layout)
 
-    def read_core(self) -> dict[str, DataFrame]:
-        """All five raw tables. The files are unpacked once, and their text is stored by member."""
-        blocks = materialize(self.unpack(map(self.layout.member, CORE_INPUTS)), ["member"])
-        return {table: deliveries.read_table(blocks, table, self.layout) for table in CORE_INPUTS}
+    def unpack_tables(self, tables: Iterable[str] = CORE_INPUTS) -> Unpacked:
+        return self.unpack(map(self.layout.member, tables))
 
 
 def extract_archives(landing: Landing, root: str) -> DataFrame:
@@ -95,16 +120,17 @@ def extract_archives(landing: Landing, root: str) -> DataFrame:
         return landing.spark.read.schema(schema).parquet(*folders)
 
     if runs:
-        done = stored("deliveries", _DELIVERY)
+        done = broadcast_if_small(stored("deliveries", _DELIVERY))
         announced, landed_files = (
             rows.join(done, "delivery_id", "left_anti")
             for rows in (landing.announced, landing.landed_files)
         )
         landing = Landing(announced, landed_files, landing.layout)
-    accepted = landing.verified.where("status = 'ok'").select("delivery_id")
+    unpacked = landing.unpack(landing.layout.required_members)
+    accepted = unpacked.verified.where("status = 'ok'").select("delivery_id")
     if not runs or not accepted.isEmpty():
         run = journal.new_id()
-        lines = block_lines(landing.unpack(landing.layout.required_members))
+        lines = block_lines(unpacked.blocks)
         run_together(
             landing.spark,
             partial(replace_parquet, lines, f"{journal.folder(run)}/lines"),
@@ -116,7 +142,8 @@ def extract_archives(landing: Landing, root: str) -> DataFrame:
 
 def quality_gate(landing: Landing, report_path: str) -> DataFrame:
     """Save and return every accepted delivery's counts, and whether they allow it to be loaded."""
-    counts = delivery_gates.delivery_counts(landing.verified, landing.read_core())
+    unpacked = landing.unpack_tables()
+    counts = delivery_gates.delivery_counts(unpacked.verified, unpacked.read_core())
     return write_dated_report(delivery_gates.quality_gate(counts), report_path)
 
 
@@ -128,15 +155,16 @@ def refresh_deliveries(landing: Landing, root: str) -> None:
     journal = Journal(landing.spark, root)
     entry, release = journal.latest(), journal.new_id()
     folder = journal.folder(release)
-    raw = materialize_all(landing.read_core())
-    counts = delivery_gates.delivery_counts(landing.verified, raw)
-    verdicts = materialize(delivery_gates.publish_gate(landing.verified, counts))
+    unpacked = landing.unpack_tables()
+    raw = unpacked.read_core()
+    counts = delivery_gates.delivery_counts(unpacked.verified, raw)
+    verdicts = materialize(delivery_gates.publish_gate(unpacked.verified, counts))
     passed = verdicts.where("status = 'ok'")
     accepted = {name: lookup_join(rows, passed, SCOPE, "left_semi") for name, rows in raw.items()}
     held_back = verdicts.where("status != 'ok'").withColumnRenamed("status", "failed_check")
     run_together(
         landing.spark,
-        partial(write_core_tables, accepted, folder, SCOPE, in_time_order=False),
+        partial(write_core_tables, accepted, folder, SCOPE),
         partial(write_dated_report, held_back, f"{folder}/held_back"),
     )
     journal.append(entry, release=release)

@@ -43,7 +43,7 @@ def extract_archives(
 
 def read_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of all verified deliveries; a malformed line is a row with nulls."""
-    return Landing.from_tables(spark, data_dir).read("ratings")
+    return Landing.from_tables(spark, data_dir).unpack_tables(["ratings"]).read("ratings")
 
 
 def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +73,6 @@ def delivery_refresh(
 
 
 def _read_stacked(landing: Landing, label: str, *tables: str) -> DataFrame:
-    rows = union_labelled(label, {landing.layout.member(t): landing.read(t) for t in tables})
+    unpacked = landing.unpack_tables(tables)
+    rows = union_labelled(label, {landing.layout.member(t): unpacked.read(t) for t in tables})
     return rows.select("delivery_id", *rows.drop("delivery_id").columns)

@@ -8,23 +8,18 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Generator, Iterator, Sequence
 from functools import partial
 from typing import IO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StructType
 
-from reelfold.operators.partitioning import task_count
 from reelfold.schemas import LONG, TEXT, record
-from reelfold.sources.payloads import decode_rows, digest_stored, open_stored
+from reelfold.sources.payloads import decode_rows, digest_stored, digest_stream, open_stored
 
 BLOCK_BYTES = 256 * 1024
-_BLOCKS_PER_TASK = 256
-
-# A member need not be text, so its first line is kept only up to this length.
-_HEADER_BYTES = 4096
 
 # What the standard library raises for cut, corrupt, encrypted or unsupported files.
 _BROKEN = (
@@ -43,44 +38,36 @@ _FILE = ("file_name", "file_path", "content")
 _LISTING = record(
     file_bytes=LONG, md5=TEXT, members=MapType(TEXT, record(size_bytes=LONG, header=TEXT))
 )
-_BLOCK = record(member=TEXT, first_line_no=LONG, text=TEXT)
-
-
-def list_members(stored: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Test-unpack every file and give its `file_bytes`, `md5` and `members` after `keep`.
-
-    `members` maps each name to its unpacked `size_bytes` and `header` line, or to null if the
-    member is damaged. A gzip file has one member, named like the file. `members` itself is null
-    for an archive that can't be opened.
-    """
-    return decode_rows(stored, _list, _FILE, keep, _LISTING)
+_BLOCK = record(member=TEXT, block_no=LONG, first_line_no=LONG, text=TEXT)
 
 
-def unpack_blocks(
-    stored: DataFrame, wanted: Collection[str], keep: Sequence[str], block_bytes: int = BLOCK_BYTES
+def scan_files(
+    stored: DataFrame,
+    keep: Sequence[str],
+    wanted: Collection[str] = (),
+    headed: Collection[str] = (),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Unpack the `wanted` members of sound files into blocks of whole lines."""
-    unpack = partial(_unpack, frozenset(wanted), block_bytes)
-    return decode_rows(stored, unpack, _FILE, keep, _BLOCK, rows_per_batch=64)
+    """Digest and unpack every file in one visit. Rows of two kinds follow the columns `keep`.
 
+    The `wanted` members give blocks of whole lines: `member`, `block_no`, `first_line_no` and
+    `text`. They are not to be trusted before their file's listing has been checked.
 
-def unpack_large(
-    stored: DataFrame, wanted: Collection[str], keep: Sequence[str], text_bytes: int
-) -> DataFrame:
-    """`unpack_blocks` for few rows that stand for much text, about `text_bytes` in all.
-
-    The files are dealt out to be unpacked, and their blocks again, so that many tasks parse each.
+    That is the row with a null `member`. It has `file_bytes`, `md5`, and in `members` each name's
+    unpacked `size_bytes`, with the `header` line of the `headed` ones, or null if the member is
+    damaged. A gzip file has one member, named like the file. `members` itself is null for an
+    archive that can't be opened, or that changed while it was read.
     """
-    tasks = task_count(stored.sparkSession, text_bytes // BLOCK_BYTES, _BLOCKS_PER_TASK)
-    blocks = unpack_blocks(stored.repartition(tasks, "file_path"), wanted, keep)
-    return blocks.repartition(tasks, *keep, "member", "first_line_no")
+    scan = partial(_scan, frozenset(wanted), frozenset(headed), block_bytes)
+    produces = StructType([*_BLOCK, *_LISTING])
+    return decode_rows(stored, scan, _FILE, keep, produces, rows_per_batch=64)
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
     """One row per `line` of the blocks, with `line_no` counting from 1 within its member."""
     lines = blocks.select("*", F.posexplode(F.split("text", r"\n")).alias("line_no", "line"))
     numbered = lines.withColumn("line_no", F.col("first_line_no") + F.col("line_no"))
-    return numbered.drop("first_line_no", "text")
+    return numbered.drop("block_no", "first_line_no", "text")
 
 
 def _openers(file_name: str, packed: IO[bytes]) -> list[tuple[str, Callable[[], IO[bytes]]]]:
@@ -90,47 +77,49 @@ def _openers(file_name: str, packed: IO[bytes]) -> list[tuple[str, Callable[[],
     return [(entry.filename, partial(archive.open, entry)) for entry in archive.infolist()]
 
 
-def _measure(open_member: Callable[[], IO[bytes]]) -> tuple[int, str] | None:
-    try:
-        with open_member() as stream:
-            header = stream.readline(_HEADER_BYTES)
-            rest = sum(map(len, iter(partial(stream.read, BLOCK_BYTES), b"")))
-    except _BROKEN:
-        return None
-    return len(header) + rest, header.decode("utf-8", "replace")
-
-
-def _members(file_name: str, packed: IO[bytes]) -> list[tuple] | None:
-    try:
-        openers = _openers(file_name, packed)
-    except _BROKEN:
-        return None
-    members = {}
-    for name, open_member in openers:
-        # Of entries with one name the last counts, unless an earlier one is damaged.
-        if members.get(name, ()) is not None:
-            members[name] = _measure(open_member)
-    return list(members.items())
-
-
-def _list(file_name: str, file_path: str, content: bytes | None) -> list[tuple]:
+def _scan(
+    wanted: Collection[str],
+    headed: Collection[str],
+    block_bytes: int,
+    file_name: str,
+    file_path: str,
+    content: bytes | None,
+) -> Iterator[dict]:
     with open_stored(file_path, content) as packed:
-        return [(*digest_stored("md5", file_path, content), _members(file_name, packed))]
-
-
-def _blocks(open_member: Callable[[], IO[bytes]], block_bytes: int) -> Iterator[tuple[int, str]]:
-    line_no = 1
-    with open_member() as stream:
-        while block := stream.read(block_bytes) + stream.readline():
-            lines = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
-            yield line_no, lines.decode("utf-8", "replace")
-            line_no += lines.count(b"\n") + 1
+        size, md5 = digest_stream("md5", packed)
+        packed.seek(0)
+        try:
+            openers, members = _openers(file_name, packed), {}
+        except _BROKEN:
+            openers, members = [], None
+        # Of entries with one name the last counts, unless an earlier one is damaged.
+        last = dict(openers)
+        for name, open_member in openers:
+            if members.get(name, ()) is None:
+                continue
+            label = name if name in wanted and open_member is last[name] else None
+            try:
+                members[name] = yield from _unpack(open_member, label, name in headed, block_bytes)
+            except _BROKEN:
+                members[name] = None
+    if content is None and wanted and digest_stored("md5", file_path, None) != (size, md5):
+        members = None
+    yield {"file_bytes": size, "md5": md5, "members": members}
 
 
 def _unpack(
-    wanted: Collection[str], block_bytes: int, file_name: str, file_path: str, content: bytes | None
-) -> Iterator[tuple]:
-    with open_stored(file_path, content) as packed:
-        for name, open_member in dict(_openers(file_name, packed)).items():
-            if name in wanted:
-                yield from ((name, *block) for block in _blocks(open_member, block_bytes))
+    open_member: Callable[[], IO[bytes]], name: str | None, headed: bool, block_bytes: int
+) -> Generator[dict, None, tuple[int, str | None]]:
+    """Yield a member's blocks if it is given a `name`; return its size and header."""
+    size, header, line_no = 0, "" if headed else None, 1
+    with open_member() as stream:
+        blocks = iter(lambda: stream.read(block_bytes) + stream.readline(), b"")
+        for number, block in enumerate(blocks):
+            size += len(block)
+            if headed and number == 0:
+                header = block.partition(b"\n")[0].decode("utf-8", "replace")
+            if name is not None:
+                text = block.replace(b"\r\n", b"\n").removesuffix(b"\n").decode("utf-8", "replace")
+                yield {"member": name, "block_no": number, "first_line_no": line_no, "text": text}
+                line_no += text.count("\n") + 1
+    return size, header

@@ -43,13 +43,13 @@ def missing_files(expected: DataFrame, present: DataFrame) -> DataFrame:
 def landed_files(spark: SparkSession, folder: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:
     """The files of a landing zone that has one folder per delivery, named by its number.
 
-    Files larger than `inline_bytes` get a null `content`. They must stay where they are, since
-    tasks stream them from their `file_path`.
+    A table can't hold an archive of gigabytes in one value. Data files larger than `inline_bytes`
+    therefore get a null `content`, and tasks stream them from their `file_path` to the same effect.
     """
     parent = first_capture("file_path", r"/([0-9]+)/[^/]+\z").try_cast("bigint")
     landed = read_files(spark, folder).withColumn("delivery_id", parent)
     landed = landed.where("delivery_id IS NOT NULL")
-    is_small = F.col("length") <= inline_bytes
+    is_small = (F.col("length") <= inline_bytes) | F.col("file_name").endswith(".md5")
     both = union_all([landed.where(is_small), landed.where(~is_small).drop("content")])
     return both.select(*RAW["landed_files"].names)
 

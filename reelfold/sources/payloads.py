@@ -7,38 +7,102 @@ from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from reelfold.schemas import LONG, record
 from reelfold.storage import files
 
 _READ_BYTES = 4 * 1024 * 1024
 
 
+class TransportError(Exception):
+    """A file could not be fetched. That says nothing about the file, so the task must fail."""
+
+
+class _Remote(io.RawIOBase):
+    """Keeps the errors of a file system apart from the `OSError` that decoders raise for damage."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("seek before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer) -> int:
+        start = min(self._position, self._size)
+        try:
+            data = self._file.read_at(min(len(buffer), self._size - start), start)
+        except OSError as error:
+            raise TransportError(error) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
 def open_stored(file_path: str, content: bytes | None) -> IO[bytes]:
-    """A stored file's bytes. One that is too large for a table has no `content` and is streamed."""
+    """A stored file's bytes.
+
+    One that is too large for a table has no `content` and is streamed. If it is gone, it is empty.
+    """
     if content is not None:
         return io.BytesIO(content)
     system, path = files.in_task(file_path)
-    return io.BufferedReader(system.open_input_file(path), _READ_BYTES)
+    try:
+        return io.BufferedReader(_Remote(system.open_input_file(path)), _READ_BYTES)
+    except FileNotFoundError:
+        return io.BytesIO()
+
+
+def digest_stream(algorithm: str, stream: IO[bytes]) -> tuple[int, str]:
+    """The size and hex digest of all that an `open_stored` file holds."""
+    stream.seek(0)
+    digest = hashlib.file_digest(stream, algorithm).hexdigest()
+    return stream.seek(0, io.SEEK_END), digest
 
 
 def digest_stored(algorithm: str, file_path: str, content: bytes | None) -> tuple[int, str]:
-    """The size and hex digest of what `open_stored` reads."""
     with open_stored(file_path, content) as stream:
-        digest = hashlib.file_digest(stream, algorithm).hexdigest()
-        return stream.seek(0, io.SEEK_END), digest
+        return digest_stream(algorithm, stream)
+
+
+def stored_sizes(stored: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The `file_bytes` of each file after `keep`. Files outside the table are opened, not read."""
+
+    def size(file_path: str, known: int | None) -> list[tuple]:
+        if known is not None:
+            return [(known,)]
+        with open_stored(file_path, None) as stream:
+            return [(stream.seek(0, io.SEEK_END),)]
+
+    measured = stored.withColumn("content", F.octet_length("content"))
+    return decode_rows(measured, size, ["file_path", "content"], keep, record(file_bytes=LONG))
 
 
 def decode_rows(
     frame: DataFrame,
-    decode: Callable[..., Iterable[tuple]],
+    decode: Callable[..., Iterable[tuple | dict]],
     arguments: Sequence[str],
     keep: Sequence[str],
     produces: StructType,
     rows_per_batch: int = 256,
 ) -> DataFrame:
-    """One row per tuple that `decode(*arguments)` yields, after the columns `keep` of its input.
+    """One row per value that `decode(*arguments)` yields, after the columns `keep` of its input.
 
     Results leave in small batches, so a file may unpack to far more than fits in memory.
     """

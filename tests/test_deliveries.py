@@ -1,6 +1,8 @@
 """Deliveries from landed files to published tables. All damage here is made up for the tests."""
 
 import gzip
+import zipfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +12,10 @@ from reelfold.operators.deliveries import Layout, absent_files
 from reelfold.operators.provenance import snapshot_digests
 from reelfold.plans import deliveries as jobs
 from reelfold.queries import deliveries
-from reelfold.sources import folders
-from reelfold.sources.archives import block_lines, unpack_blocks
+from reelfold.sources import archives, folders, payloads
+from reelfold.sources.archives import block_lines, scan_files
 from reelfold.storage.journal import Journal
+from reelfold.storage.scratch import materialize
 from tests import delivery_model
 from tests.samples import MEMBERS, TITLE_FILES, delivery_files, zipped
 from tests.support import assert_same_rows, day, frame, rows, stored_rows, write_raw
@@ -145,27 +148,84 @@ def test_each_gate_holds_a_delivery_back_and_a_rerun_adds_nothing(spark, cases_d
     assert rows(jobs.read_held_back(spark, str(tmp_path))) == list(enumerate(expected))[3:]
 
 
+def land(spark, folder, landed_files):
+    """Store the files, and list them with all but the tiniest left out of the table."""
+    for name, *_, content in landed_files:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return materialize(folders.landed_files(spark, str(folder), inline_bytes=50))
+
+
 def test_files_streamed_from_their_folder_read_like_stored_ones(spark, cases_dir, tmp_path):
-    for file in stored_rows(cases_dir, "landed_files"):
-        path = tmp_path / "50% of é" / file["file_path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file["content"])
-    landed = folders.landed_files(spark, str(tmp_path), inline_bytes=50)
+    stored = jobs.Landing.from_tables(spark, cases_dir)
+    landed = land(spark, tmp_path / "50% of é", rows(stored.landed_files))
     assert landed.where("file_name = 'catalog.zip' AND content IS NOT NULL").isEmpty()
 
     def findings(landing):
         digests = snapshot_digests({"landed_files": landing.landed_files}).where("size_bytes > 0")
+        unpacked = landing.unpack_tables()
         return (
-            rows(landing.verified, "delivery_id", "status", "missing_files"),
+            rows(unpacked.verified, "delivery_id", "status", "missing_files"),
             rows(absent_files(landing.announced, landing.landed_files)),
             rows(digests, "size_bytes", "sha256"),
-            [rows(table) for table in landing.read_core().values()],
+            [rows(table) for table in unpacked.read_core().values()],
         )
 
-    stored = jobs.Landing.from_tables(spark, cases_dir)
     assert findings(jobs.Landing(stored.announced, landed)) == findings(stored)
 
 
+def test_a_streamed_file_that_goes_or_changes_affects_only_its_own_delivery(spark, tmp_path):
+    landed = land(spark, tmp_path, delivery_files(1) + delivery_files(2))
+    landing = jobs.Landing(frame(spark, "deliveries", [(n, day(1), 2, 2) for n in (1, 2)]), landed)
+    (tmp_path / "landing/2/catalog.zip").unlink()
+    unpacked = landing.unpack_tables(["ratings"])
+    assert rows(unpacked.verified, "delivery_id", "status") == [(1, "ok"), (2, "missing_file")]
+    assert rows(absent_files(landing.announced, landed)) == [(2, "catalog.zip")]
+
+    (tmp_path / "landing/1/catalog.zip").write_bytes(zipped(MEMBERS | {RATINGS: b"h\n9,9,1,9\n"}))
+    assert rows(unpacked.read("ratings"), "user_id") == [(1,), (2,)]
+    assert rows(landing.unpack_tables(["ratings"]).read("ratings")) == []
+
+
+def test_a_file_that_changes_while_it_is_unpacked_is_not_listed_as_sound(tmp_path):
+    (path := tmp_path / "catalog.zip").write_bytes(zipped(MEMBERS))
+    scan = archives._scan([RATINGS], [], 100, path.name, str(path), None)
+    assert next(scan)["member"] == RATINGS
+    path.write_bytes(zipped(MEMBERS | {"late.csv": b"x"}))
+    assert list(scan)[-1]["members"] is None
+
+
+def test_a_failed_read_is_no_verdict_on_the_file():
+    def read_at(*_):
+        raise ConnectionResetError
+
+    with pytest.raises(payloads.TransportError) as failure:
+        unreachable = SimpleNamespace(size=lambda: 99, read_at=read_at, close=lambda: None)
+        zipfile.ZipFile(payloads._Remote(unreachable))
+    assert not isinstance(failure.value, archives._BROKEN)
+
+
+def test_all_reports_go_by_the_later_copy_of_a_file(spark, tmp_path):
+    emptied, replaced = (f"again/{n}" for n in (1, 2))
+    copies = [(emptied, 1, "catalog.zip", day(2), b""), (replaced, 2, "catalog.zip", day(1), b"")]
+    announced = [(number, day(1), 2, 2) for number in (1, 2, 3)]
+    landed = delivery_files(1) + delivery_files(2) + copies
+    data_dir = write_raw(tmp_path, deliveries=announced, landed_files=landed)
+    verified = [(1, "missing_file", 1), (2, "ok", 0), (3, "missing_file", 4)]
+    assert rows(deliveries.verify_sources(spark, data_dir)) == verified
+    nothing_landed = [(3, name) for name in ("catalog.zip", "catalog.zip.md5", BASICS, SCORES)]
+    missing = rows(deliveries.missing_delivery_files(spark, data_dir))
+    assert missing == [(1, "catalog.zip"), *nothing_landed]
+    audit = rows(deliveries.audit_archive_members(spark, data_dir), "delivery_id", "status")
+    assert audit == [(1, "unreadable_archive")] * 4 + [(2, "ok")] * 4
+
+
+def test_a_long_header_comes_back_whole(spark, tmp_path):
+    header = "é," * 3000
+    data_dir = write_raw(tmp_path, landed_files=delivery_files(1, {LINKS: f"{header}\n1".encode()}))
+    assert (LINKS, header) in rows(deliveries.audit_file_headers(spark, data_dir), "member", "header")
+
+
 def test_the_empty_folder_of_a_failed_write_is_no_table(spark, tmp_path):
     landed = tmp_path / "landed_files.parquet"
     data_dir = write_raw(tmp_path)
@@ -200,7 +260,7 @@ def test_lines_do_not_depend_on_where_blocks_end(spark, block_bytes):
     lines = [f"é{number}\r " * (number % 3) for number in range(200)]
     content = zipped({"big.csv": "\r\n".join(lines).encode(), "other.csv": b"x"})
     stored = frame(spark, "landed_files", [("1/a.zip", 1, "a.zip", day(1), content)])
-    blocks = unpack_blocks(stored, ["big.csv"], ["file_name"], block_bytes)
+    blocks = scan_files(stored, ["file_name"], ["big.csv"], block_bytes=block_bytes)
     assert rows(block_lines(blocks), "line_no", "line") == list(enumerate(lines, 1))
 
 
@@ -210,7 +270,7 @@ def test_only_a_large_delivery_is_shared_among_tasks(spark):
         frame(spark, "deliveries", [(1, day(1), 2, 2), (2, day(1), 300_000, 2)]),
         frame(spark, "landed_files", delivery_files(1) + delivery_files(2, {RATINGS: ratings})),
     )
-    read = landing.read("ratings").withColumn("task", F.spark_partition_id())
+    read = landing.unpack_tables().read("ratings").withColumn("task", F.spark_partition_id())
     spread = read.groupBy("delivery_id").agg(F.count("user_id"), F.count_distinct("task") > 1)
     assert rows(spread) == [(1, 2, False), (2, 300_000, True)]
 
@@ -227,4 +287,4 @@ def test_the_later_copy_of_a_file_counts_and_names_can_be_chosen(spark):
         frame(spark, "landed_files", landed),
         Layout("v2.zip", "v2"),
     )
-    assert rows(landing.read("ratings")) == [(1, 1, 1, 4.0, 1000), (1, 2, 1, 3.0, 2000)]
+    assert rows(landing.unpack_tables().read("ratings")) == [(1, 1, 1, 4.0, 1000), (1, 2, 1, 3.0, 2000)]
