@@ -2,8 +2,10 @@
 
 Every pair within the edit distance is found. A key is cut into segments; d edits touch at most d
 of them, so the rest survive unchanged in the other key. Both sides are therefore joined on what is
-left after cutting out d segments. That takes a fixed number of signatures per key, however long,
-and each keeps most of the key, so titles that merely begin alike are not paired.
+left after cutting out d segments, which takes a fixed number of signatures per key.
+
+Titles of a series share most of their key, and with it a signature. Where too many meet that way,
+the parts that were cut out, which hold all the edits, are segmented and compared in turn.
 """
 
 from itertools import combinations, pairwise, product
@@ -11,12 +13,18 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.operators.joins import lookup_join
+from reelfold.operators.joins import lookup_join, tiled_join
 from reelfold.operators.partitioning import task_count
+from reelfold.operators.reshape import union_all
+from reelfold.storage.scratch import Workspace
 
 _SEGMENTS = 5
 _KEYS_PER_TASK = 100_000
 
+# A signature is refined if it would give more candidates than this for each key that has it.
+_CANDIDATES_PER_KEY = 32
+_TILE = 1024
+
 
 def near_title_matches(
     unmatched: DataFrame,
@@ -37,22 +45,43 @@ def near_title_matches(
     movies = keyed.where(long_enough & F.isnotnull("release_year"))
     movies = movies.withColumnRenamed("title_key", "movie_key")
 
-    sought = _signatures(films, "title_key", "sought_year", _cuts(max_distance, [-1, 0, 1]), 0)
-    offered = _signatures(movies, "movie_key", "release_year", _cuts(max_distance, [0]), year_slack)
-    # Spark measures each side before its keys become signatures, so it must not broadcast either.
-    candidates = sought.join(offered.hint("merge"), "signature")
-    distance = F.levenshtein("title_key", "movie_key", max_distance).alias("edit_distance")
-    close = (
-        candidates.select("title_key", "sought_year", "movie_key", "release_year", distance)
-        .where("edit_distance >= 0")
-        .distinct()
+    sought = films.selectExpr("true sought", "title_key key", "sought_year year", "0L shift")
+    offered = movies.selectExpr(
+        "false", "movie_key", "release_year", f"explode(sequence(-{year_slack}L, {year_slack}L))"
     )
+    distance = F.levenshtein("title_key", "movie_key", max_distance).alias("edit_distance")
+    with Workspace() as work:
+        measured = _candidates(sought.union(offered), max_distance, work).select("*", distance)
+        close = work.keep(measured.where("edit_distance >= 0").distinct())
     suggested = lookup_join(movies, close, ["movie_key", "release_year"], "inner")
     return lookup_join(suggested, films, ["title_key", "sought_year"], "inner").select(
         "source", "title", "sought_year", "movie_id", "release_year", "edit_distance"
     )
 
 
+def _candidates(keys: DataFrame, edits: int, work: Workspace) -> DataFrame:
+    """Pairs of a sought and an offered key that have the same shifted year and a signature."""
+    pending = keys.selectExpr("sought", "key", "year", "year + shift AS signature", "key AS rest")
+    settled = []
+    while (waiting := pending.count()) or not settled:
+        tasks = task_count(keys.sparkSession, waiting, _KEYS_PER_TASK)
+        signed = work.store(_signatures(pending.repartition(tasks, "key").distinct(), edits))
+        films, movies = F.count_if("sought"), F.count_if(~F.col("sought"))
+        too_many = films / (films + movies) * movies > _CANDIDATES_PER_KEY
+        can_shrink = F.min(F.when(~F.col("sought"), F.length("rest"))) >= _SEGMENTS
+        buckets = signed.groupBy("signature").agg(
+            (F.least(films, movies) > 0).alias("met"), (too_many & can_shrink).alias("crowded")
+        )
+        met = lookup_join(signed, buckets.where("met"), ["signature"], "inner")
+        met = work.replace(signed, met)
+        settled.append(met.where("NOT crowded"))
+        pending = met.where("crowded").select(*pending.columns)
+    rows, columns = union_all(settled), ("signature", "key", "year")
+    sought = rows.where("sought").select(*columns).toDF("signature", "title_key", "sought_year")
+    offered = rows.where("!sought").select(*columns).toDF("signature", "movie_key", "release_year")
+    return tiled_join(sought, offered, "signature", _TILE).drop("signature")
+
+
 def _cuts(edits: int, growths: list[int]) -> list[list[tuple[int, int]]]:
     """Every choice of `edits` segments to cut out, each with how much its edit lengthened it.
 
@@ -67,34 +96,27 @@ def _cuts(edits: int, growths: list[int]) -> list[list[tuple[int, int]]]:
     return [cut for cut in every if all(s + 1 < t or g <= h for (s, g), (t, h) in pairwise(cut))]
 
 
-def _signatures(
-    titles: DataFrame, key: str, year: str, cuts: list[list[tuple[int, int]]], year_slack: int
-) -> DataFrame:
-    """The distinct keys and years, with one `signature` for each cut and nearby year."""
-    tasks = task_count(titles.sparkSession, titles.count(), _KEYS_PER_TASK)
-    keys = titles.select(key, year).repartition(tasks, key, year).distinct()
-    gaps = (", ".join(f"struct({s} AS segment, {g} AS growth)" for s, g in cut) for cut in cuts)
-    every_cut = F.expr(f"array({', '.join(f'array({listed})' for listed in gaps)})")
-    remainder = _remainder_hash(F.col(key), [F.col("cut")[n] for n in range(len(cuts[0]))])
-    nearby = F.expr(f"sequence({year} - {year_slack}L, {year} + {year_slack}L)")
-    return (
-        keys.select("*", F.explode(every_cut).alias("cut"))
-        .select(key, year, remainder.alias("remainder"))
-        .select("*", F.explode(nearby).alias("nearby"))
-        .select(key, year, F.xxhash64("remainder", "nearby").alias("signature"))
-    )
+def _signatures(keys: DataFrame, edits: int) -> DataFrame:
+    """For each cut of each `rest`: what is left extends the `signature`, and what is cut remains.
 
+    Segments are those of the catalog's side, whose length is the sought one without the growth.
+    """
 
-def _remainder_hash(key: Column, gaps: list[Column]) -> Column:
-    """A hash of what is left of `key` around the `gaps`.
+    def listed(growths: list[int]) -> Column:
+        cuts = ([f"struct({s} segment, {g} growth)" for s, g in c] for c in _cuts(edits, growths))
+        return F.array(*(F.expr(f"array({', '.join(gaps)})") for gaps in cuts))
 
-    Segments are those of the catalog's key, whose length is that of `key` without the growth.
-    """
-    length = F.length(key) - sum(gap["growth"] for gap in gaps)
-    kept, start, shift = [], F.lit(0), F.lit(0)
+    every_cut = F.when(F.col("sought"), listed([-1, 0, 1])).otherwise(listed([0]))
+    rest, gaps = F.col("rest"), [F.col("cut")[n] for n in range(edits)]
+    length = F.length(rest) - sum(gap["growth"] for gap in gaps)
+    kept, removed, start, shift = [], [], F.lit(0), F.lit(0)
     for gap in gaps:
         end = F.floor(gap["segment"] * length / _SEGMENTS) + shift
-        kept += [gap["segment"], F.substr(key, start + 1, end - start)]
+        kept += [gap["segment"], F.substr(rest, start + 1, end - start)]
         shift += gap["growth"]
         start = F.floor((gap["segment"] + 1) * length / _SEGMENTS) + shift
-    return F.xxhash64(length, *kept, F.substr(key, start + 1))
+        removed.append((end, start))
+    signature = F.xxhash64("signature", length, *kept, F.substr(rest, start + 1))
+    remaining = F.concat(*(F.substr(rest, first + 1, last - first) for first, last in removed))
+    cut = keys.withColumn("cut", F.explode(every_cut))
+    return cut.withColumns({"signature": signature, "rest": remaining}).drop("cut")

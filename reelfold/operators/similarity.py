@@ -1,123 +1,165 @@
 """Movies whose audiences overlap most, counted exactly.
 
-Joining the ratings to themselves would shuffle a row for every two movies of every user. Instead
-the movie-by-movie count matrix is cut into tiles. A tile receives, per user, one list of its anchor
-movies and one of its partner movies, counts in memory, and gives back only each anchor's best
-partners. A blockbuster's row of the matrix is split further by user, and its parts are summed.
+Joining the ratings to themselves would shuffle a row for every two movies of every user. Instead,
+movies of similar audience size form blocks, and two blocks form a tile of the count matrix. A tile
+receives each user's list of movies in either block, counts in memory, and gives back only each
+movie's best partners. A tile of two blockbusters is split by user, and its parts are summed.
+
+Each block first meets itself, which copies nothing and gives every movie a floor for its last
+place. Jaccard can't exceed the ratio of two audiences, so after that a user's two lists meet only
+if they hold movies close enough in size to reach a floor.
 
 In those lists a movie is one number, its `code`: audience times the number of movies, plus the
 movie's index in id order.
 """
 
-from math import ceil
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.operators.joins import lookup_join
 from reelfold.operators.ordering import top_places_per_key, with_position
 from reelfold.operators.partitioning import task_count
 from reelfold.schemas import LONG, record
-from reelfold.storage.scratch import materialize
+from reelfold.storage.scratch import Workspace
 
-# The size of a tile: its (user, anchor movie) entries, its partner movies, and their entries.
-TILE_ENTRIES = 2_000_000
-TILE_PARTNERS = 32_768
-_PARTNER_ENTRIES = 12_000_000
+# The size of a block: its (user, movie) entries, and its movies.
+BLOCK_ENTRIES = 8_000_000
+BLOCK_MOVIES = 32_768
 
-_TILE = ("anchor_block", "user_shard", "partner_block")
+_TILE = ("low_block", "high_block", "shard")
 _OVERLAPS = record(code=LONG, partner_code=LONG, shared_users=LONG)
 
+# Keeps rounding from ruling out a partner that would tie for the last place.
+_SLACK = 1 - 1e-9
+
 
 def similar_movies(valid: DataFrame, count: int = 10, min_audience: int = 100) -> DataFrame:
     """For each movie with `min_audience` distinct raters, its `count` best partners by Jaccard."""
-    viewings = materialize(valid.select("user_id", "movie_id").distinct())
-    return best_partners(viewings, count, min_audience)
+    with Workspace() as work:
+        viewings = work.store(valid.select("user_id", "movie_id").distinct())
+        return best_partners(viewings, count, min_audience)
 
 
 def best_partners(
     viewings: DataFrame,
     count: int,
     min_audience: int = 1,
-    tile_entries: int = TILE_ENTRIES,
-    tile_partners: int = TILE_PARTNERS,
+    block_entries: int = BLOCK_ENTRIES,
+    block_movies: int = BLOCK_MOVIES,
 ) -> DataFrame:
     """`similar_movies` for `viewings` that are stored already, with one row per user and movie."""
     audiences = viewings.groupBy("movie_id").agg(F.count("*").alias("audience"))
     numbered = with_position(audiences.where(F.col("audience") >= min_audience), ["movie_id"], "no")
     movies, entries = numbered.agg(F.max("no"), F.sum("audience")).fillna(1).first()
-    codes = numbered.selectExpr("movie_id", f"audience * {movies} + no - 1 AS code")
-    coded = lookup_join(viewings, codes, ["movie_id"], "inner")
+    coded = numbered.selectExpr("movie_id", "audience", f"audience * {movies} + no - 1 AS code")
+    blocked = _with_blocks(coded, block_entries, block_movies)
+    tasks = task_count(viewings.sparkSession, entries, block_entries)
 
     def count_tile(key: tuple, rows: pa.Table) -> pa.Table:
-        is_whole = key[_TILE.index("user_shard")].as_py() is None
-        return _overlaps(rows, movies, count if is_whole else None)
-
-    either = f"code div {movies} + partner_code div {movies} - shared_users"
-    overlaps = (
-        _tiles(coded, movies, entries, tile_entries, tile_partners)
-        .groupBy(*_TILE)
-        .applyInArrow(count_tile, _OVERLAPS)
-        .groupBy("code", "partner_code")
-        .agg(F.sum("shared_users").alias("shared_users"))
-        .withColumn("jaccard", F.expr(f"shared_users / ({either})"))
-    )
-    order = [F.desc("jaccard"), F.col("partner_code") % movies]
-    best = lookup_join(top_places_per_key(overlaps, "code", order, count), codes, ["code"])
-    partners = codes.selectExpr("code AS partner_code", "movie_id AS similar_movie_id")
-    return lookup_join(best, partners, ["partner_code"]).select(
+        low_block, high_block, shard = (part.as_py() for part in key)
+        return _overlaps(rows, low_block == high_block, movies, count if shard is None else None)
+
+    def counted(tiles: DataFrame) -> DataFrame:
+        return tiles.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(count_tile, _OVERLAPS)
+
+    def ranked(overlaps: DataFrame) -> DataFrame:
+        summed = overlaps.groupBy("code", "partner_code").agg(F.sum("shared_users"))
+        either = f"code div {movies} + partner_code div {movies} - shared_users"
+        scored = summed.toDF(*_OVERLAPS.names).selectExpr("*", f"shared_users / ({either}) jaccard")
+        order = [F.desc("jaccard"), F.col("partner_code") % movies]
+        return top_places_per_key(scored, "code", order, count)
+
+    with Workspace() as work:
+        nearest = work.store(ranked(counted(_own_tiles(viewings, blocked))))
+        floors = nearest.where(F.col("place") == count).selectExpr("code", "jaccard AS floor")
+        lists = work.store(_user_lists(viewings, blocked.join(floors, "code", "left")))
+        others = counted(_cross_tiles(lists, block_entries, tasks))
+        best = work.keep(ranked(nearest.select(*_OVERLAPS.names).union(others)))
+    named = lookup_join(best, coded, ["code"])
+    partners = coded.selectExpr("code AS partner_code", "movie_id AS similar_movie_id")
+    return lookup_join(named, partners, ["partner_code"]).select(
         "movie_id", "place", "similar_movie_id", "shared_users", "jaccard"
     )
 
 
-def _tiles(
-    coded: DataFrame, movies: int, entries: int, tile_entries: int, tile_partners: int
-) -> DataFrame:
-    """One row per tile and user, with the user's `anchors` and `partners` in that tile.
+def _with_blocks(coded: DataFrame, block_entries: int, block_movies: int) -> DataFrame:
+    """Add a `block`, which rises with the audience. Audiences in one differ less than fourfold."""
+    size_class = F.floor(F.log2("audience") / 2)
+    fitting = F.floor(block_entries / F.pow(4, size_class + 1))
+    per_block = F.greatest(F.least(fitting, F.lit(block_movies)), F.lit(1))
+    block = F.shiftleft(size_class, 48) + F.floor(F.col("rank") / per_block)
+    return with_position(coded, ["code"], "rank").withColumn("block", block).drop("rank")
+
+
+def _own_tiles(viewings: DataFrame, blocked: DataFrame) -> DataFrame:
+    seen = lookup_join(viewings, blocked, ["movie_id"], "inner")
+    lists = seen.groupBy("user_id", "block").agg(F.collect_list("code").alias("codes"))
+    return lists.where("size(codes) > 1").selectExpr(
+        "block AS low_block", "block AS high_block", "bigint(NULL) AS shard", "codes"
+    )
+
 
-    Neither list is longer than `tile_partners`, however many movies the user has rated.
+def _user_lists(viewings: DataFrame, floored: DataFrame) -> DataFrame:
+    """Per user and block: the `codes`, and the audiences that they have and that they could want."""
+    floor = F.coalesce(F.col("floor") * _SLACK, F.lit(1e-300))
+    sizes = F.struct(
+        "block",
+        F.min("audience").alias("smallest"),
+        F.max("audience").alias("largest"),
+        F.min(F.col("audience") * floor).alias("wants_from"),
+        F.max(F.col("audience") / floor).alias("wants_to"),
+    )
+    seen = lookup_join(viewings, floored, ["movie_id"], "inner").groupBy("user_id", "block")
+    return seen.agg(F.collect_list("code").alias("codes"), sizes.alias("own"))
+
+
+def _cross_tiles(lists: DataFrame, block_entries: int, tasks: int) -> DataFrame:
+    """A copy of each list for every other list of the same user that it has to meet.
+
+    The lists are dealt out before they are copied, so a heavy user's work spans many tasks.
     """
-    partner_blocks = ceil(max(movies / tile_partners, entries / _PARTNER_ENTRIES))
-    tasks = task_count(coded.sparkSession, entries, tile_entries)
-    anchor_blocks = ceil(tasks / partner_blocks) * partner_blocks
-    half_a_block = ceil(entries / anchor_blocks / 2)
-
-    def shards(code: Column) -> Column:
-        return F.ceil(F.floor(code / movies) / half_a_block)
-
-    def anchor_block(code: Column) -> Column:
-        """A blockbuster is a block of its own, marked by a negative number."""
-        return F.when(shards(code) > 1, -code).otherwise(code % movies % anchor_blocks)
-
-    block = (F.col("code") % movies % partner_blocks).alias("partner_block")
-    lists = coded.groupBy("user_id", block).agg(F.collect_list("code").alias("partners"))
-    anchors = lists.selectExpr("user_id", "partners AS anchors")
-    paired = lookup_join(anchors, lists, ["user_id"], "inner")
-    touched = F.explode(F.array_distinct("blocks")).alias("anchor_block")
-    spread = paired.withColumn("blocks", F.transform("anchors", anchor_block)).select("*", touched)
-    user_shard = F.pmod(F.xxhash64("user_id"), shards(-F.col("anchor_block")))
-    return spread.select(
-        "anchor_block",
-        F.when(F.col("anchor_block") < 0, user_shard).alias("user_shard"),
-        "partner_block",
-        F.expr("filter(anchors, (code, index) -> blocks[index] = anchor_block) AS anchors"),
-        "partners",
+    touched = lists.groupBy("user_id").agg(F.collect_list("own").alias("others"))
+    known = lookup_join(lists, touched.where("size(others) > 1"), ["user_id"], "inner")
+    copied = known.repartition(tasks, "user_id", "block").withColumn("other", F.explode("others"))
+    paired = copied.selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
+    needed = "low.wants_to >= high.smallest OR high.wants_from <= low.largest"
+    # Only a movie that is a block of its own has more entries than a block should.
+    shards = F.ceil(F.col("low.largest") / block_entries)
+    return paired.where(f"low.block != high.block AND ({needed})").select(
+        F.col("low.block").alias("low_block"),
+        F.col("high.block").alias("high_block"),
+        F.when(shards > 1, F.pmod(F.xxhash64("user_id"), shards)).alias("shard"),
+        *("user_id", "block", "codes"),
     )
 
 
-def _overlaps(tile: pa.Table, movies: int, keep: int | None) -> pa.Table:
-    """Shared users of each anchor and partner in a tile; only the `keep` best, if that is given."""
-    anchors, anchor_of_entry, anchors_per_user = _decode(tile["anchors"])
-    partners, partner_of_entry, partners_per_user = _decode(tile["partners"])
+def _overlaps(tile: pa.Table, one_block: bool, movies: int, keep: int | None) -> pa.Table:
+    """Shared users of the movies that meet in a tile; only the `keep` best, if that is given."""
+    if one_block:
+        lists = _decode(tile["codes"])
+        directions = [(lists, lists)]
+    else:
+        codes = tile.sort_by([("block", "ascending"), ("user_id", "ascending")])["codes"]
+        low, high = _decode(codes[: len(tile) // 2]), _decode(codes[len(tile) // 2 :])
+        directions = [(low, high), (high, low)]
+    found = [best for sides in directions for best in _best_by_anchor(*sides, movies, keep)]
+    return pa.table([np.concatenate(column) for column in zip(*found)], names=_OVERLAPS.names)
+
+
+def _best_by_anchor(ours: tuple, theirs: tuple, movies: int, keep: int | None) -> Iterator[list]:
+    """Both sides are decoded lists of the same users in the same order."""
+    anchors, anchor_of_entry, anchors_per_user = ours
+    partners, partner_of_entry, partners_per_user = theirs
     audiences, id_order = np.divmod(partners, movies)
     list_ends = np.cumsum(partners_per_user)
     users_by_anchor = np.split(
-        np.repeat(np.arange(len(tile)), anchors_per_user)[np.argsort(anchor_of_entry)],
+        np.repeat(np.arange(len(list_ends)), anchors_per_user)[np.argsort(anchor_of_entry)],
         np.cumsum(np.bincount(anchor_of_entry))[:-1],
     )
-    found = []
     for anchor, users in zip(anchors, users_by_anchor):
         # The positions of all these users' partner entries, without a loop over the users.
         sizes = partners_per_user[users]
@@ -126,8 +168,7 @@ def _overlaps(tile: pa.Table, movies: int, keep: int | None) -> pa.Table:
         met = np.flatnonzero((shared > 0) & (partners != anchor))
         jaccard = shared[met] / (anchor // movies + audiences[met] - shared[met])
         best = met[_leaders(jaccard, id_order[met], keep)]
-        found.append([np.full(len(best), anchor), partners[best], shared[best]])
-    return pa.table([np.concatenate(column) for column in zip(*found)], names=_OVERLAPS.names)
+        yield [np.full(len(best), anchor), partners[best], shared[best]]
 
 
 def _leaders(scores: np.ndarray, tie_order: np.ndarray, keep: int | None) -> np.ndarray:

@@ -7,7 +7,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from reelfold.operators import audience, components, ordering
+from reelfold.operators import audience, components, near_matches, ordering, similarity
+from reelfold.operators.joins import tiled_join
 from reelfold.operators.near_matches import near_title_matches
 from reelfold.operators.similarity import best_partners
 from reelfold.session import settings
@@ -36,8 +37,8 @@ def test_positions_run_through_all_partitions(spark):
     assert_same_rows(numbered, [(*row, position) for position, row in enumerate(in_order, 1)])
 
 
-@pytest.mark.parametrize("tile_entries, tile_partners", [(10_000, 1000), (40, 7)])
-def test_similar_movies_are_exact_for_any_tiling(spark, tile_entries, tile_partners):
+@pytest.mark.parametrize("block_entries, block_movies", [(10_000, 1000), (40, 7)])
+def test_similar_movies_are_exact_for_any_tiling(spark, block_entries, block_movies):
     draw = random.Random(4)
     seen = [(user, int(30 * draw.random() ** 2)) for user in range(150) for _ in range(4)]
     seen += [(0, movie) for movie in range(40)] + [(user, 2**60) for user in range(150)]
@@ -56,7 +57,50 @@ def test_similar_movies_are_exact_for_any_tiling(spark, tile_entries, tile_partn
         best = sorted(partners, key=lambda partner: (-partner[2], partner[0]))[:3]
         expected += [(movie, place, *partner) for place, partner in enumerate(best, 1)]
     viewings = frame(spark, "user_id long, movie_id long", set(seen))
-    assert_same_rows(best_partners(viewings, 3, 5, tile_entries, tile_partners), expected)
+    assert_same_rows(best_partners(viewings, 3, 5, block_entries, block_movies), expected)
+
+
+def test_lists_meet_only_within_reach_and_a_heavy_user_spans_many_tasks(spark):
+    movies = spark.range(40).selectExpr(
+        "id movie_id", "id code", "id block", "bigint(100 * pow(1.5, id)) audience", "0.5d floor"
+    )
+    lists = similarity._user_lists(movies.selectExpr("7L user_id", "movie_id"), movies)
+    tiles = similarity._cross_tiles(lists, 10**15, 8).withColumn("task", F.spark_partition_id())
+    assert set(rows(tiles, "low_block", "high_block")) == {(n, n + 1) for n in range(39)}
+    assert len(set(rows(tiles, "task"))) == 8
+
+
+def test_a_tiled_join_keeps_every_pair_and_spreads_one_key(spark):
+    left = spark.range(90).selectExpr("IF(id < 80, 0, id) AS key", "id AS ours")
+    right = spark.range(5, 85).selectExpr("IF(id < 80, 0, id) AS key", "id AS theirs")
+    joined = tiled_join(left, right, "key", 10)
+    assert rows(joined) == rows(left.join(right, "key"))
+    assert len(set(rows(joined.where("key = 0").select(F.spark_partition_id())))) > 1
+
+
+def test_candidates_grow_in_step_with_the_titles_of_a_series(spark, monkeypatch):
+    candidates, find = [], near_matches._candidates
+
+    def counting(*arguments):
+        candidates.append((pairs := find(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(near_matches, "_candidates", counting)
+    for size in (1000, 2000):
+        series = spark.range(size).selectExpr(
+            "id movie_id",
+            "'theadventuresof' || left(md5(string(id)), 10) title_key",
+            "2000 release_year",
+        )
+        misspelt = series.selectExpr(
+            "'awards' source",
+            "title_key title",
+            "2000 sought_year",
+            "overlay(title_key, 'z', 20) title_key",
+            "'no_such_title' reason",
+        )
+        assert near_title_matches(misspelt, series).count() == size
+    assert candidates[1] < 2.2 * candidates[0] < 200_000
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
@@ -69,8 +113,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert_same_rows(found, [*expected, (2000, 1000), (-1, -2)])
 
 
-@pytest.mark.parametrize("max_distance", [1, 2, 3])
-def test_every_near_title_is_found(spark, max_distance):
+@pytest.mark.parametrize("max_distance, crowded_from", [(1, 32), (2, 32), (3, 32), (1, 0), (2, 0)])
+def test_every_near_title_is_found(spark, monkeypatch, max_distance, crowded_from):
+    monkeypatch.setattr(near_matches, "_CANDIDATES_PER_KEY", crowded_from)
     draw = random.Random(6)
 
     def misspelt(key):
