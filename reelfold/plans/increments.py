@@ -34,7 +34,7 @@ class TitleScores:
         """Store the first download, which any update replaces."""
         return self.merge(score_history.first_download(title_ratings), "first download")
 
-    def merge(self, updates: DataFrame, name: str) -> bool:
+    def merge(self, updates: DataFrame, name: str | None = None) -> bool:
         """Upsert a later download. Older rows never replace newer ones, and repeats do nothing."""
         return self._table.merge(updates, name)
 

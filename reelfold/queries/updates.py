@@ -1,13 +1,11 @@
 """Tables that are kept current: by merged downloads, or by streams backfilled from raw tables."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.operators import score_history
 from reelfold.plans.increments import TitleScores
 from reelfold.plans.mart import Mart
-from reelfold.sources.tables import read_raw
+from reelfold.sources.tables import raw_path, read_raw
 from reelfold.storage.scratch import materialize, output_folder
 from reelfold.streaming.entities import EntityImport
 from reelfold.streaming.job import StreamJob
@@ -22,7 +20,7 @@ def upsert_title_scores(
     original = read_raw(spark, data_dir, "title_ratings")
     scores = TitleScores(spark, output_folder(spark, output_dir, "title_scores"))
     scores.load(original)
-    scores.merge(read_raw(spark, data_dir, "title_rating_updates"), uuid4().hex)
+    scores.merge(read_raw(spark, data_dir, "title_rating_updates"))
     return score_history.with_outcome(scores.read(), original)
 
 
@@ -71,4 +69,4 @@ def stream_entity_import(
 
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, read_raw(job.spark, data_dir, job.source))
+    return replay(job, raw_path(data_dir, job.source))

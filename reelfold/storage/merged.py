@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from reelfold.errors import MissingInput
 from reelfold.storage import files
 from reelfold.storage.journal import Journal
+from reelfold.storage.layouts import Layout, Plain
 
 # How many replaced states stay on disk for readers that are still at work on them.
 KEPT_STATES = 8
@@ -32,10 +33,12 @@ class MergedTable:
         root: str,
         combine: Callable[[DataFrame], DataFrame],
         layered: bool = False,
+        layout: Layout = Plain(),
     ):
         self._journal = Journal(spark, root)
         self._combine = combine
         self._layered = layered
+        self._layout = layout
         self._own_layers: set[str] = set()
         self._replaced: list[list[str]] = []
 
@@ -47,11 +50,11 @@ class MergedTable:
         rows = self._scan(entry, entry["layers"])
         return self._combine(rows) if len(entry["layers"]) > 1 else rows
 
-    def merge(self, change: DataFrame, source: str, sequence: int = 0) -> bool:
+    def merge(self, change: DataFrame, source: str | None, sequence: int = 0) -> bool:
         """Merge `change`, unless `source` has already delivered this `sequence` or a later one.
 
-        The rows and the note that they were applied become visible together. Returns whether
-        anything was merged.
+        The rows and the note that they were applied become visible together. A change that
+        does no harm when repeated needs no source. Returns whether anything was merged.
         """
         entry = self._journal.latest()
         applied, layers = entry.get("applied", {}), entry.get("layers", [])
@@ -63,11 +66,11 @@ class MergedTable:
         if replaced:
             change = self._scan(entry, replaced).unionByName(change)
         rows, layer = self._combine(change), self._journal.new_id()
-        rows.write.parquet(self._journal.folder(layer))
+        self._layout.write(rows, self._journal.folder(layer))
         self._journal.append(
             entry,
             layers=[*layers[:kept], layer],
-            applied={**applied, source: sequence},
+            applied=applied if source is None else {**applied, source: sequence},
             schema=rows.schema.jsonValue(),
         )
         self._own_layers.add(layer)
@@ -84,8 +87,8 @@ class MergedTable:
                 system.delete(location, True)
 
     def _scan(self, entry: dict, layers: list[str]) -> DataFrame:
-        reader = self._journal.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*map(self._journal.folder, layers))
+        schema, folders = StructType.fromJson(entry["schema"]), map(self._journal.folder, layers)
+        return self._layout.read(self._journal.spark, schema, list(folders))
 
 
 def _layer_count(changes: int) -> int:

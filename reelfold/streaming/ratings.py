@@ -9,11 +9,15 @@ from reelfold.functions.titles import genre_pieces
 from reelfold.operators import ratings
 from reelfold.operators.reshape import largest_per_key, union_all
 from reelfold.plans.increments import RatingSummary
-from reelfold.schemas import CORE
 from reelfold.sinks.parquet import FACT_ENCODING
+from reelfold.storage import files
+from reelfold.storage.layouts import Bucketed, Partitioned
 from reelfold.storage.merged import MergedTable
+from reelfold.storage.scratch import cached
 from reelfold.streaming.job import STREAM, StreamJob
 
+_PAIR = ("user_id", "movie_id")
+
 
 class FactIngest(StreamJob):
     """Adds valid ratings to a fact stored by rating year, and counts the rejected ones."""
@@ -22,20 +26,18 @@ class FactIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._fact_path = f"{root}/fact_ratings"
+        by_year = Partitioned("rating_year", FACT_ENCODING)
+        self._fact = MergedTable(spark, f"{root}/fact_ratings", lambda rows: rows, True, by_year)
         self._rejected = MergedTable(spark, f"{root}/rejected", self._add_counts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch has a folder of its own within each year, so a repeat replaces only itself.
-        fact = ratings.fact_ratings(batch).withColumn("batch_id", F.lit(batch_id))
-        writer = fact.write.options(partitionOverwriteMode="dynamic", **FACT_ENCODING)
-        writer.parquet(self._fact_path, mode="overwrite", partitionBy=["rating_year", "batch_id"])
-        rejected = batch.agg((F.count("*") - F.count_if(ratings.is_valid())).alias("row_count"))
-        self._rejected.merge(rejected, STREAM, batch_id)
+        with cached(batch):
+            self._fact.merge(ratings.fact_ratings(batch), STREAM, batch_id)
+            rejected = (F.count("*") - F.count_if(ratings.is_valid())).alias("row_count")
+            self._rejected.merge(batch.agg(rejected), STREAM, batch_id)
 
     def fact(self) -> DataFrame:
-        schema = CORE["fact_ratings"]
-        return self.spark.read.schema(schema).parquet(self._fact_path).select(*schema.names)
+        return self._fact.read()
 
     def read(self) -> DataFrame:
         """Rows and mean per `rating_year`, and the number of rejected rows under a null year."""
@@ -99,13 +101,19 @@ class GenreMonths(StreamJob):
 
 
 class LatestRatings(StreamJob):
-    """Keeps each user's current rating of each movie. Within one second the higher rating wins."""
+    """Keeps each user's current rating of each movie. Within one second the higher rating wins.
+
+    The pairs lie in as many buckets as the job's first session had shuffle partitions.
+    """
 
     source = "ratings"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._pairs = MergedTable(spark, f"{root}/pairs", self._latest, layered=True)
+        if not files.exists(spark, noted := f"{root}/buckets"):
+            files.create_text(spark, noted, spark.conf.get("spark.sql.shuffle.partitions"))
+        by_pair = Bucketed(_PAIR, int(files.read_text(spark, noted)))
+        self._pairs = MergedTable(spark, f"{root}/pairs", self._latest, True, by_pair)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._pairs.merge(ratings.valid_ratings(batch), STREAM, batch_id)
@@ -115,5 +123,5 @@ class LatestRatings(StreamJob):
 
     @staticmethod
     def _latest(valid: DataFrame) -> DataFrame:
-        latest = largest_per_key(valid, ["user_id", "movie_id"], ["rating_timestamp", "rating"])
+        latest = largest_per_key(valid, _PAIR, ["rating_timestamp", "rating"])
         return latest.select(*valid.columns)

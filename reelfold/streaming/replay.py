@@ -6,24 +6,29 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.schemas import RAW
 from reelfold.storage import files
-from reelfold.storage.scratch import temporary_folder
 from reelfold.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, table: DataFrame, sittings: Sequence[int] = (2, 1)) -> DataFrame:
-    """Feed all rows of the Parquet `table` to a new `job` in batches, and return its result.
+def replay(job: StreamJob, path: str, sittings: Sequence[int] = (2, 1)) -> DataFrame:
+    """Feed all rows of the Parquet table at `path` to `job` in batches, and return its result.
 
     `sittings` says how many batches the stream takes before it is stopped and restarted from its
     saved progress. Rows are cut by their place in their file, which keeps their order of arrival.
+    The batches lie under the job's root, so a replay that was killed goes on where it was.
     """
     spark, batches = job.spark, sum(sittings)
-    if files.exists(spark, f"{job.root}/progress"):
-        raise FileExistsError(f"{job.root} has been fed before; a replay would count rows twice")
-    folder = temporary_folder(spark)
-    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    _write_batches(table, batches, waiting)
-    files.make_folder(spark, landing)
+    files.require_paths(spark, {job.source: path})
+    table = spark.read.schema(RAW[job.source]).parquet(path)
+    waiting, landing, cut = (f"{job.root}/backfill/{n}" for n in ("waiting", "landing", "cut"))
+    origin = f"{files.full_path(spark, path)} {files.fingerprint(spark, path)} {batches}"
+    if not files.exists(spark, cut) and not files.exists(spark, f"{job.root}/progress"):
+        _write_batches(table, batches, waiting)
+        files.make_folder(spark, landing)
+        files.create_text(spark, cut, origin)
+    if not files.exists(spark, cut) or files.read_text(spark, cut) != origin:
+        raise FileExistsError(f"{job.root} was fed other rows; a replay could count some twice")
 
     numbers = iter(range(batches))
     for size in sittings:
@@ -31,9 +36,10 @@ def replay(job: StreamJob, table: DataFrame, sittings: Sequence[int] = (2, 1)) -
         try:
             for _ in range(size):
                 name = f"batch={next(numbers)}"
-                if not files.exists(spark, f"{waiting}/{name}"):
-                    table.limit(0).write.parquet(f"{waiting}/{name}")
-                files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
+                if not files.exists(spark, f"{landing}/{name}"):
+                    if not files.exists(spark, f"{waiting}/{name}"):
+                        table.limit(0).write.parquet(f"{waiting}/{name}")
+                    files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
                 query.processAllAvailable()
         finally:
             query.stop()
@@ -42,8 +48,9 @@ def replay(job: StreamJob, table: DataFrame, sittings: Sequence[int] = (2, 1)) -
 
 def _write_batches(table: DataFrame, batches: int, folder: str) -> None:
     """One subfolder per batch, each with enough files to keep every core busy."""
-    rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
-    place_in_file = F.col("_metadata.row_index") * len(table.inputFiles()) / max(rows, 1)
+    index, cores = F.col("_metadata.row_index"), table.sparkSession.sparkContext.defaultParallelism
+    rows, parts = table.agg(F.count("*"), F.count_if(index == 0)).first()
+    place_in_file = index * parts / max(rows, 1)
     batch = F.least(F.floor(place_in_file * batches), F.lit(batches - 1))
-    writer = table.withColumn("batch", batch).write.partitionBy("batch")
+    writer = table.withColumn("batch", batch).write.mode("overwrite").partitionBy("batch")
     writer.option("maxRecordsPerFile", ceil(rows / batches / cores)).parquet(folder)

@@ -10,11 +10,13 @@ import pytest
 
 from reelfold.operators.score_history import score_history, scores_as_of
 from reelfold.plans.increments import RatingSummary, TitleScores
+from reelfold.queries import updates
 from reelfold.schemas import RAW
+from reelfold.session import settings
 from reelfold.streaming.entities import EntityImport
 from reelfold.streaming.ratings import FactIngest, GenreMonths, LatestRatings, MovieStats
 from tests.samples import binding, response
-from tests.support import arrow_table, assert_same_rows, day, frame, rows
+from tests.support import arrow_table, assert_same_rows, day, final_plan, frame, rows, write_raw
 
 JANUARY, FEBRUARY = 946684800, 949363200
 TITLE = "tt0000001"
@@ -74,6 +76,44 @@ def test_a_stream_counts_a_batch_once_even_if_it_dies_before_noting_it(spark, tm
         assert rows(job.refused()) == [("r3.json", "unreadable", 0, 1)]
 
 
+def test_a_killed_backfill_goes_on_where_it_was(spark, awkward_dir, tmp_path, monkeypatch):
+    root, apply, applied = str(tmp_path / "job"), FactIngest.apply, []
+
+    def die_once(job, batch, batch_id):
+        apply(job, batch, batch_id)
+        applied.append(batch_id)
+        if applied == [0, 1]:
+            raise InterruptedError("power cut")
+
+    expected = rows(updates.stream_fact_ingest(spark, awkward_dir))
+    monkeypatch.setattr(FactIngest, "apply", die_once)
+    with pytest.raises(Exception, match="power cut"):
+        updates.stream_fact_ingest(spark, awkward_dir, root)
+    for _ in range(2):
+        assert_same_rows(updates.stream_fact_ingest(spark, awkward_dir, root), expected)
+    assert applied == [0, 1, 1, 2]
+    with pytest.raises(FileExistsError, match="other rows"):
+        updates.stream_fact_ingest(spark, write_raw(tmp_path / "other"), root)
+
+
+def test_the_streamed_fact_is_compacted(spark, tmp_path):
+    job = FactIngest(spark, str(tmp_path))
+    for batch in range(4):
+        job.apply(frame(spark, "ratings", [(batch, 1, 2.0, 1), (batch, 2, 2.0, JANUARY)]), batch)
+    assert (job.fact().count(), len(job.fact().inputFiles())) == (8, 2)
+
+
+def test_layers_of_latest_ratings_are_read_without_a_shuffle(spark, tmp_path):
+    root = str(tmp_path / "it's 100% new")
+    for batch in range(6):
+        given = [(user, 1, 0.5 + batch / 2, batch + 1) for user in range(batch, 20)]
+        with settings(spark, {"spark.sql.shuffle.partitions": str(3 + batch)}):
+            LatestRatings(spark, root).apply(frame(spark, "ratings", given), batch)
+    latest = LatestRatings(spark, root).read()
+    assert rows(latest, "user_id", "rating") == [(n, 0.5 + min(n, 5) / 2) for n in range(20)]
+    assert "Exchange" not in final_plan(latest)
+
+
 def test_merged_increments_of_equal_ratings_have_no_spread(spark, tmp_path):
     summary = RatingSummary(spark, str(tmp_path))
     for name, copies in {"a": 7, "b": 1, "c": 1000}.items():
