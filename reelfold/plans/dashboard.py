@@ -46,14 +46,20 @@ PAGES = {
     "movies": {
         "totals": Panel("movies_view", only=["movie_count"]),
         "by_title": Panel("movies_view", by=["title"], ranked_by="movielens_mean"),
+        "by_title_and_year": Panel(
+            "movies_view", by=["title", "release_year"], ranked_by="movielens_mean"
+        ),
     },
     "genres": {
         "by_genre": Panel("genres_view", by=["genre"], ranked_by="rating_count"),
+        "by_mean": Panel("genres_view", by=["genre"], ranked_by="movielens_average_rating"),
     },
     "box_office": {
         "totals": Panel("box_office_matches"),
         "by_title": Panel("box_office_matches", ["web_title"], _TAKINGS, "total_gross_usd"),
-        "charts": Panel("box_office_matches", ["page_id", "rank", "web_title"], _TAKINGS),
+        "charts": Panel(
+            "box_office_matches", ["page_id", "rank", "web_title", "release_year"], _TAKINGS
+        ),
     },
     "countries": {
         "coverage": Panel("movie_entities"),
@@ -69,6 +75,8 @@ PAGES = {
     },
 }
 
+_VALUE_COLUMNS = {"bigint": "whole_value", "double": "value", "timestamp_ntz": "time_value"}
+
 # The views whose pages have a release year slicer.
 SLICED_VIEWS = ("release_year_metrics", "movies_view", "genres_view")
 
@@ -117,7 +125,8 @@ class Dashboard:
     ) -> DataFrame:
         """Every figure on every page: `page`, `panel`, `item`, `measure` and its value.
 
-        A number is in `value` and a snapshot time in `time_value`.
+        `item` is a JSON object of the group's keys. A count or dollar total is in `whole_value`,
+        any other number in `value`, and a snapshot time in `time_value`.
         """
         return union_all(
             _long_form(page, name, panel, self._panel_values(panel, years, min_support))
@@ -153,17 +162,17 @@ class Dashboard:
 
 
 def _long_form(page: str, title: str, panel: Panel, values: DataFrame) -> DataFrame:
-    kinds = dict(values.dtypes)
-    cells = ", ".join(
-        f"'{name}', double(NULL), {name}"
-        if kinds[name] == "timestamp_ntz"
-        else f"'{name}', double({name}), CAST(NULL AS TIMESTAMP_NTZ)"
-        for name in panel.measures
-    )
-    item = " || ' / ' || ".join(f"string({column})" for column in panel.by) or "string(NULL)"
-    return values.selectExpr(
-        f"'{page}' AS page",
-        f"'{title}' AS panel",
-        f"{item} AS item",
-        f"stack({len(panel.measures)}, {cells}) AS (measure, value, time_value)",
+    def figure(name: str) -> Column:
+        own = _VALUE_COLUMNS[dict(values.dtypes)[name]]
+        cells = (
+            (F.col(name) if column == own else F.lit(None).cast(kind)).alias(column)
+            for kind, column in _VALUE_COLUMNS.items()
+        )
+        return F.struct(F.lit(name).alias("measure"), *cells)
+
+    return values.select(
+        F.lit(page).alias("page"),
+        F.lit(title).alias("panel"),
+        F.to_json(F.struct(*panel.by), {"ignoreNullFields": "false"}).alias("item"),
+        F.inline(F.array(*map(figure, panel.measures))),
     )

@@ -1,6 +1,8 @@
 """The dashboard's measures against the same figures worked out row by row."""
 
+import json
 from collections import defaultdict
+from datetime import datetime
 from statistics import fmean
 
 import pytest
@@ -127,11 +129,10 @@ def test_every_figure_on_every_page(refreshed):
             if panel.top and ahead >= panel.top:
                 continue
             computed = by_hand(panel.view, group, data["movies_view"])
-            item = " / ".join(map(str, key)) if key and None not in key else None
+            item = json.dumps(dict(zip(panel.by, key)), ensure_ascii=False, separators=",:")
             for name in panel.measures:
                 value = computed[name]
-                is_number = isinstance(value, int | float)
-                cells = (float(value), None) if is_number else (None, value)
+                cells = (value if type(value) is kind else None for kind in (int, float, datetime))
                 expected.append((page, title, item, name, *cells))
     assert_same_rows(figures, expected)
 
@@ -160,6 +161,17 @@ def test_a_panel_comes_in_display_order(refreshed):
     assert len(shown) >= 15 and shown == sorted(shown, key=lambda row: (-row[1], row[0]))
 
 
+def test_remakes_stay_apart_and_genres_can_be_ordered_by_mean(spark, refreshed):
+    views = dict(refreshed[1])
+    tide = spark.sql(f"SELECT 'Tide' title, 1000L {RATINGS}, 1000L {VOTES}, 7d {SCORE}")
+    views["movies_view"] = tide.selectExpr("*", f"stack(2, 1950, 3d, 1999, 4d) (release_year, {STARS})")
+    shown = Dashboard(views).panel(PAGES["movies"]["by_title_and_year"]).collect()
+    assert [row[:2] for row in shown] == [("Tide", 1999), ("Tide", 1950)]
+    means = [row[STARS] for row in Dashboard(views).panel(PAGES["genres"]["by_mean"]).collect()]
+    assert means == sorted(means, reverse=True)
+    assert "release_year" in Dashboard(views).panel(PAGES["box_office"]["charts"]).columns
+
+
 def test_the_dashboard_names_the_views_it_lacks():
     with pytest.raises(MissingInput, match="award_films"):
         Dashboard({})
