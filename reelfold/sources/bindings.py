@@ -1,5 +1,7 @@
 """Answers of the title lookup service, in the SPARQL JSON results format."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from reelfold.functions.titles import item_id
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A field name that no body can know.
+_END_MARK = f"end_{uuid4().hex}"
+
 _TERM = "struct<value: string>"
 _BINDING = f"struct<imdb: {_TERM}, film: {_TERM}, countryLabel: {_TERM}>"
 
@@ -31,10 +36,10 @@ def parse_bindings(body: ColumnOrName) -> Column:
 
 
 def _read_list(body: ColumnOrName, element_type: str) -> Column:
-    # Spark stops reading after the first JSON value. A field placed behind the body is reached
-    # only if the body is neither cut short nor followed by anything.
-    wrapped = F.concat(F.lit('{"answers":['), body, F.lit('],"complete":true}'))
-    answer = f"struct<results: struct<bindings: array<{element_type}>>>"
-    read = F.from_json(wrapped, f"answers array<{answer}>, complete boolean", _STRICT_JSON)
-    whole = F.filter(F.array(read), lambda it: it["complete"] & (F.size(it["answers"]) == 1))
-    return F.get(F.get(whole, 0)["answers"], 0)["results"]["bindings"]
+    # Spark stops reading after the first JSON value. A list element placed behind the body comes
+    # second only if the body is neither cut short nor followed by anything.
+    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":true}}]'))
+    answer = f"results: struct<bindings: array<{element_type}>>"
+    read = F.from_json(wrapped, f"array<struct<{answer}, {_END_MARK}: boolean>>", _STRICT_JSON)
+    whole = F.filter(F.array(read), lambda it: (F.size(it) == 2) & F.get(it, 1)[_END_MARK])
+    return F.get(F.get(whole, 0), 0)["results"]["bindings"]
