@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfold import queries
 from reelfold.errors import CheckFailed, MissingInput
 from reelfold.operators.deliveries import STANDARD_LAYOUT, Layout
-from reelfold.operators.lookups import MAX_BATCH_SIZE
+from reelfold.operators.lookups import MAX_BATCH_SIZE, check_batch_size
 from reelfold.operators.measures import MEASURES
 from reelfold.plans import collect, deliveries, enrichment, exports, transform
 from reelfold.plans.dashboard import PAGES, Dashboard
@@ -34,6 +34,7 @@ _PLAIN_COLLECTORS = {
     "deliveries": collect.collect_deliveries,
     "landed_files": collect.collect_landed_files,
 }
+_QUERY_OPTIONS = ("output_dir", "batch_size", "strict", "in_time_order")
 _STREAMS = {"fact": FactIngest, "latest_ratings": LatestRatings, "entities": EntityImport}
 _CATALOG_STREAMS = {"movie_stats": MovieStats, "genre_months": GenreMonths}
 
@@ -72,10 +73,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over the raw tables."""
     query = named_queries()[args.name]
-    stores = "output_dir" in inspect.signature(query).parameters
-    if args.output_dir and not stores:
-        raise SystemExit(f"reelfold: {args.name} stores nothing; use --save to keep its rows")
-    return query(spark, args.data_dir, **({"output_dir": args.output_dir} if stores else {}))
+    options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name)}
+    for name in options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"reelfold: {args.name} takes no --{name.replace('_', '-')}")
+    return query(spark, args.data_dir, **options)
 
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
@@ -94,7 +95,7 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
 
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the four core tables and a quality report from CSV and gzip TSV files."""
-    return transform.transform_files(spark, args.input_dir, args.output_dir, not args.unordered)
+    return transform.transform_files(spark, args.input_dir, args.output_dir, args.in_time_order)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,10 +116,10 @@ def _expose(spark: SparkSession, args: Namespace) -> None:
 def _enrich(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import box office, entities and awards, and publish them beside the core tables."""
     area, work_dir = ServingArea(spark, args.serving_dir), f"{args.serving_dir}/reports"
-    rows = enrichment.refresh_enrichment(area, args.data_dir, work_dir, args.step, args.batch_size)
-    if args.step not in enrichment.SOURCES:
-        enrichment.require_published(rows)
-    elif rows.isEmpty():
+    rows = enrichment.refresh_enrichment(
+        area, args.data_dir, work_dir, args.step, args.batch_size, strict=not args.lenient
+    )
+    if args.step in enrichment.SOURCES and rows.isEmpty():
         raise CheckFailed(f"{args.step} gave no rows; the refused snapshots are in {work_dir}")
     return rows
 
@@ -133,7 +134,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
         expected_ratings=args.expected_ratings,
         expected_movies=args.expected_movies,
         sample_size=args.sample_size,
-        in_time_order=not args.unordered,
+        in_time_order=args.in_time_order,
+        batch_size=args.batch_size,
     )
     if args.stage:
         refresh.run_stage(args.stage)
@@ -209,6 +211,11 @@ def _needed(args: Namespace, name: str) -> str:
     return getattr(args, name)
 
 
+def _batch_size(text: str) -> int:
+    check_batch_size(int(text))
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelfold", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -230,20 +237,26 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--save", help="new Parquet folder for all result rows")
         return sub.add_argument
 
+    batch_size = {"type": _batch_size, "help": f"ids per lookup request, 1 to {MAX_BATCH_SIZE}"}
+    in_time_order = {"action": "store_true", "help": "the ratings need not be gathered by year"}
+    lenient = {"action": "store_true", "help": "record failed checks and go on"}
+
     option = command(_query, "--data-dir")
     option("name", choices=named_queries(), metavar="NAME", help="see `reelfold list`")
     option("--output-dir", help="where the query keeps what it stores")
+    option("--batch-size", **batch_size)
+    option("--strict", action="store_true", help="fail if the query's check does")
+    option("--in-time-order", **in_time_order)
 
     option = command(_collect, "--input-dir", "--data-dir")
     option("source", choices=[*_PLAIN_COLLECTORS, "pages", "responses", "awards"])
     option("--source-url", help="where the pages or responses came from")
     option("--manifest", help="JSON lines that name and pin the award files")
-    option("--batch-size", type=int, default=MAX_BATCH_SIZE, help="ids per lookup request")
+    option("--batch-size", **batch_size, default=MAX_BATCH_SIZE)
     option("--partial", action="store_true", help="accept an unfinished lookup")
 
-    unordered = "the ratings aren't roughly in time order; gather them by year before writing"
     option = command(_transform, "--input-dir", "--output-dir")
-    option("--unordered", action="store_true", help=unordered)
+    option("--in-time-order", **in_time_order)
 
     option = command(_publish, "--input-dir", "--serving-dir")
     option("--delivery", type=int, help="take this delivery from the output of `deliveries`")
@@ -253,17 +266,19 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_enrich, "--data-dir", "--serving-dir")
     option("--step", choices=[*enrichment.SOURCES, "publish", "all"], default="all")
-    option("--batch-size", type=int, default=MAX_BATCH_SIZE, help="ids per lookup request")
+    option("--lenient", **lenient)
+    option("--batch-size", **batch_size, default=MAX_BATCH_SIZE)
 
     option = command(_refresh, "--data-dir", "--serving-dir")
     option("--stage", choices=STAGES, help="run only this stage")
     option("--until", choices=STAGES, default=STAGES[-1], help="stop after this stage")
     option("--start-over", action="store_true", help="don't resume a stopped refresh")
-    option("--lenient", action="store_true", help="record failed checks and go on")
+    option("--lenient", **lenient)
+    option("--batch-size", **batch_size, default=MAX_BATCH_SIZE)
     option("--expected-ratings", type=int, help="how many raw ratings there must be")
     option("--expected-movies", type=int, help="how many movies there must be")
     option("--sample-size", type=int, default=0, help="movies to recompute before publishing")
-    option("--unordered", action="store_true", help=unordered)
+    option("--in-time-order", **in_time_order)
 
     option = command(_deliveries, "--data-dir", "--output-dir")
     option("--archive-name", default=STANDARD_LAYOUT.archive)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfold.functions.numbers import total
 from reelfold.functions.text import first_label
 from reelfold.functions.titles import TITLE_ID, all_match
 from reelfold.operators.ordering import with_position
@@ -58,6 +59,35 @@ def batch_summary(batches: DataFrame) -> DataFrame:
     )
 
 
+def completeness(ids: DataFrame, parsed: DataFrame, batch_size: int = MAX_BATCH_SIZE) -> DataFrame:
+    """One row on how far the lookup of `ids` has come, given the `parsed` responses.
+
+    Only the file with a batch's own name answers it. The lookup has `passed` if all batches have an
+    accepted response, and these found at least one title.
+    """
+    batches = with_fetch_status(lookup_batches(ids, batch_size), parsed)
+    sound = parsed.where("status = 'ok'").selectExpr("file_name", "bindings.imdb_id AS found")
+    judged = batches.join(sound, "file_name", "left").selectExpr(
+        "IF(found IS NULL, status, 'accepted') AS status",
+        "size(requested_ids) AS id_count",
+        "posexplode_outer(found) AS (place, imdb_id)",
+    )
+    # A batch has a row for each binding, and counts with the first.
+    status = F.when(F.zeroifnull("place") == 0, F.col("status"))
+    counts = judged.agg(
+        F.lit(batch_size).alias("batch_size"),
+        F.count(status).alias("planned_batches"),
+        F.count_if(status == "accepted").alias("accepted_batches"),
+        F.count_if(status == "stored").alias("refused_batches"),
+        F.count_if(status == "invalid").alias("invalid_batches"),
+        F.count_if(status == "pending").alias("pending_batches"),
+        total(F.when(status != "accepted", F.col("id_count"))).alias("outstanding_ids"),
+        F.count_distinct("imdb_id").alias("matched_ids"),
+    )
+    passed = F.expr("accepted_batches = planned_batches AND matched_ids > 0")
+    return counts.withColumn("passed", passed)
+
+
 def lookup_gaps(ids: DataFrame, parsed: DataFrame) -> DataFrame:
     """The `lookup_ids` for which no accepted response gave an item, each with the `reason`.
 

@@ -95,13 +95,15 @@ def publish_imports(
     data_dir: str,
     report_dir: str,
     batch_size: int = lookups.MAX_BATCH_SIZE,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish the three tables of `stage` if each matches the published catalog; return the report.
 
     If one matches nothing, the earlier enrichment stays and the report says `published` is false.
-    The report is saved in `report_dir` either way, with the address and digest of every snapshot.
+    If `strict`, an unfinished entity lookup blocks them too, and either cause raises `CheckFailed`.
+    The report is saved in `report_dir` in any case, with the lookup's batch counts and the address
+    and digest of every snapshot.
     """
-    lookups.check_batch_size(batch_size)
     spark, report_path = area.spark, f"{report_dir}/{REPORT_NAME}"
     tables = read_tables(spark, area.folder(stage), ENRICHMENT)
     tables["movie_metrics"] = area.table("movie_metrics")
@@ -110,21 +112,24 @@ def publish_imports(
     counts = quality.enrichment_counts(tables["movie_metrics"], tables, coverage)
     stored = {s.snapshots: read_raw(spark, data_dir, s.snapshots) for s in SOURCES.values()}
     digests = snapshot_digests(stored, "source_url")
-    counts, _ = run_together(
+    ids = lookups.lookup_ids(tables["movie_metrics"])
+    responses = entities.parse_responses(stored["entity_responses"])
+    counts, lookup, _ = run_together(
         spark,
         partial(materialize, counts),
+        lambda: materialize(lookups.completeness(ids, responses, batch_size)),
         partial(write_report, digests, f"{report_path}/snapshots"),
     )
-    all_match = "least(web_matched_movies, entity_matched_movies, award_matched_movies) > 0"
-    report = counts.withColumn("published", F.expr(all_match))
+    all_match = F.expr("least(web_matched_movies, entity_matched_movies, award_matched_movies) > 0")
+    batches = lookup.drop("matched_ids").withColumnRenamed("passed", "lookup_complete").first()
+    report = counts.withColumn("published", all_match & (batches.lookup_complete or not strict))
     if report.first()["published"]:
         area.publish(stage, ENRICHMENT)
-    return write_dated_report(report, f"{report_path}/summary", batch_size=batch_size)
-
-
-def require_published(report: DataFrame) -> None:
-    """Raise `CheckFailed` if the report of `publish_imports` says that it was blocked."""
-    quality.require(report.withColumnRenamed("published", "passed"), "enrichment match check")
+    report = write_dated_report(report, f"{report_path}/summary", **batches.asDict())
+    if strict:
+        quality.require(counts.withColumn("passed", all_match), "enrichment match check")
+        quality.require(lookup, "entity lookup check")
+    return report
 
 
 def refresh_enrichment(
@@ -133,12 +138,14 @@ def refresh_enrichment(
     work_dir: str,
     step: str = "all",
     batch_size: int = lookups.MAX_BATCH_SIZE,
+    strict: bool = False,
 ) -> DataFrame:
     """Run one `step` of the enrichment: the name of a source, "publish", or "all".
 
     A source is imported into `work_dir` and its rows are returned. "publish" takes the three
     imports from there, and "all" does everything at once; both return the report.
     """
+    lookups.check_batch_size(batch_size)
     if step in SOURCES:
         require_snapshots(area.spark, data_dir, [step])
         return import_source(area.spark, data_dir, step, work_dir)
@@ -150,4 +157,4 @@ def refresh_enrichment(
         import_sources(area.spark, data_dir, area.folder(stage))
     else:
         raise ValueError(f"unknown step {step!r}; choose from {[*SOURCES, 'publish', 'all']}")
-    return publish_imports(area, stage, data_dir, work_dir, batch_size)
+    return publish_imports(area, stage, data_dir, work_dir, batch_size, strict)

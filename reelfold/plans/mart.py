@@ -4,7 +4,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfold.operators import awards, catalog, charts, entities, matching, metrics, ratings
+from reelfold.operators import (
+    awards,
+    catalog,
+    charts,
+    entities,
+    lookups,
+    matching,
+    metrics,
+    ratings,
+)
 from reelfold.operators.reshape import smallest_per_key
 from reelfold.schemas import CORE
 from reelfold.sources.tables import read_documents, read_raw
@@ -14,7 +23,8 @@ from reelfold.storage.scratch import materialize
 class Mart:
     """Plans over the raw tables in `data_dir`, for questions that need nothing published.
 
-    Nothing runs until a result is used, except that `entity_films` stores the parsed responses.
+    Nothing runs until a result is used, except for steps that `entity_films` and
+    `lookup_completeness` store on the way.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -101,6 +111,10 @@ class Mart:
     def award_counts(self) -> DataFrame:
         return awards.award_counts(self.award_records)
 
+    def lookup_completeness(self, batch_size: int) -> DataFrame:
+        ids = lookups.lookup_ids(self.movies())
+        return lookups.completeness(ids, self.parsed_responses, batch_size)
+
     def box_office_matches(self, movies: DataFrame) -> DataFrame:
         return matching.box_office_matches(self.gross_films, movies)
 

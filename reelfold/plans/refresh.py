@@ -6,7 +6,7 @@ from itertools import chain, takewhile
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.errors import MissingInput
-from reelfold.operators import quality
+from reelfold.operators import lookups, quality
 from reelfold.plans import enrichment, transform
 from reelfold.plans.serving import ServingArea, relation_sizes
 from reelfold.schemas import CORE
@@ -40,7 +40,7 @@ class Refresh:
     Every check is saved under `output_dir/reports`. If `strict`, a failed one also raises
     `CheckFailed`, and no later stage runs until it passes. The expected totals are optional. With
     a `sample_size`, that many movies are recomputed from the raw ratings before any is published.
-    `in_time_order` is passed on to `transform.write_core_tables`.
+    `in_time_order` is passed on to `transform.write_fact`, and `batch_size` is the entity lookup's.
     """
 
     def __init__(
@@ -53,8 +53,10 @@ class Refresh:
         expected_ratings: int | None = None,
         expected_movies: int | None = None,
         sample_size: int = 0,
-        in_time_order: bool = True,
+        in_time_order: bool = False,
+        batch_size: int = lookups.MAX_BATCH_SIZE,
     ):
+        lookups.check_batch_size(batch_size)
         self.spark = spark
         self.area = ServingArea(spark, output_dir)
         self._data_dir = data_dir
@@ -64,6 +66,7 @@ class Refresh:
         self._expected_totals = (expected_ratings, expected_movies)
         self._sample_size = sample_size
         self._in_time_order = in_time_order
+        self._batch_size = batch_size
 
     def run(self, until: str = STAGES[-1], start_over: bool = False) -> list[str]:
         """Run the unfinished stages through `until` and return their names.
@@ -150,10 +153,8 @@ class Refresh:
         return {"enrichment_stage": stage}
 
     def _publish_enrichment(self, progress: dict) -> None:
-        stage = progress["enrichment_stage"]
-        report = enrichment.publish_imports(self.area, stage, self._data_dir, self._report_dir)
-        if self._strict:
-            enrichment.require_published(report)
+        folders = progress["enrichment_stage"], self._data_dir, self._report_dir
+        enrichment.publish_imports(self.area, *folders, self._batch_size, self._strict)
 
 
 def unused_folders(spark: SparkSession, output_dir: str) -> list[str]:

@@ -1,6 +1,7 @@
 """The main batch job: from five raw tables to the fact, the dimension and two summaries."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +43,31 @@ def plan_core_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def write_fact(fact: DataFrame, folder: str, in_time_order: bool = False) -> DataFrame:
+    """Replace the fact in `folder` and return it as stored.
+
+    Rows are gathered by year first, or every task would leave a small file in every year's folder.
+    Ratings that are known to arrive roughly `in_time_order` need no such shuffle.
+    """
+    gathered = fact if in_time_order else fact.hint("rebalance", "rating_year")
+    return write_table(gathered, folder, "fact_ratings")
+
+
 def write_core_tables(
-    raw: Mapping[str, DataFrame], folder: str, scope: Sequence[str] = (), in_time_order: bool = True
+    raw: Mapping[str, DataFrame],
+    folder: str,
+    scope: Sequence[str] = (),
+    in_time_order: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace the four core tables in `folder` and return them as stored.
 
     Each table is built from the stored ones before it, so every raw input is read just once.
-    Ratings that arrive roughly `in_time_order` go to their year's folder without a shuffle. Others
-    are gathered by year first, or every task would leave a small file in every folder.
+    `in_time_order` is passed on to `write_fact`.
     """
     valid = ratings.fact_ratings(raw["ratings"])
-    if not in_time_order:
-        valid = valid.hint("rebalance", "rating_year")
     fact, dimension = run_together(
         valid.sparkSession,
-        lambda: write_table(valid, folder, "fact_ratings"),
+        lambda: write_fact(valid, folder, in_time_order),
         lambda: write_table(_dimension(raw, scope), folder, "dim_movies"),
     )
     movies = write_table(metrics.with_rating_stats(dimension, fact, scope), folder, "movie_metrics")
@@ -70,7 +81,7 @@ def write_core_tables(
 
 
 def transform(
-    raw: Mapping[str, DataFrame], folder: str, source: str, in_time_order: bool = True
+    raw: Mapping[str, DataFrame], folder: str, source: str, in_time_order: bool = False
 ) -> DataFrame:
     """Write the core tables and their quality report, labelled `source`; return the report."""
     if in_time_order:
@@ -80,14 +91,14 @@ def transform(
         raw_rows = scanned.get["rows"]
     else:
         # An observation ahead of a shuffle would count the rows of a lost executor twice.
-        tables = write_core_tables(raw, folder, in_time_order=False)
-        raw_rows = raw["ratings"].count()
+        steps = partial(write_core_tables, raw, folder), raw["ratings"].count
+        tables, raw_rows = run_together(raw["ratings"].sparkSession, *steps)
     counts = quality.transform_counts(raw_rows, tables)
     return write_dated_report(counts, f"{folder}/{REPORT_NAME}", source=source)
 
 
 def transform_files(
-    spark: SparkSession, input_dir: str, output_dir: str, in_time_order: bool = True
+    spark: SparkSession, input_dir: str, output_dir: str, in_time_order: bool = False
 ) -> DataFrame:
     """`transform` the CSV and gzip TSV files in `input_dir`. Unlinked titles are never parsed."""
     raw = read_source_files(spark, input_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfold.operators import metrics, quality, ratings
 from reelfold.operators.reshape import union_labelled
 from reelfold.plans.mart import Mart
+from reelfold.plans.transform import write_fact
 from reelfold.sinks.parquet import write_table
 from reelfold.storage.scratch import output_folder
 
@@ -19,9 +20,12 @@ RAW_KEYS = {
 }
 
 
-def fact_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, in_time_order: bool = False
+) -> DataFrame:
     """Store the valid ratings, one folder per rating year, and return them."""
-    return _store(Mart(spark, data_dir).fact_ratings, output_dir, "fact_ratings")
+    folder = output_folder(spark, output_dir, "fact_ratings")
+    return write_fact(Mart(spark, data_dir).fact_ratings, folder, in_time_order)
 
 
 def dim_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -104,12 +104,10 @@ def award_category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores, countries, box office and awards in one row per movie."""
     mart = Mart(spark, data_dir)
-    dated = mart.movies(years=True)
+    movies = materialize(mart.movie_metrics)
+    dated = movies.select("movie_id", "title", "release_year")
     return reports.movie_profile(
-        mart.movie_metrics,
-        mart.entity_countries,
-        mart.box_office_matches(dated),
-        mart.award_films(dated),
+        movies, mart.entity_countries, mart.box_office_matches(dated), mart.award_films(dated)
     )
 
 

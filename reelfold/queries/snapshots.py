@@ -1,11 +1,15 @@
 """Reading, auditing, importing and exporting saved pages, lookup responses and award files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfold.operators import awards, charts, entities, lookups, provenance
+from reelfold.operators import awards, charts, entities, lookups, provenance, quality
+from reelfold.operators.reshape import union_all
 from reelfold.plans import enrichment, exports
 from reelfold.plans.mart import Mart
-from reelfold.sinks.reports import write_report
+from reelfold.session import run_together
+from reelfold.sinks.reports import write_dated_report, write_report
 from reelfold.storage.scratch import materialize, output_folder
 
 
@@ -65,11 +69,22 @@ def import_entities(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def export_entities_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_size: int = lookups.MAX_BATCH_SIZE,
+    strict: bool = False,
 ) -> DataFrame:
-    """Export titles, items and countries as CSV in key order, and return the numbered records."""
-    root = output_folder(spark, output_dir, "entity_export")
-    return exports.export_entities(Mart(spark, data_dir).entity_countries, root)
+    """Export titles, items and countries as CSV in key order, and return the numbered records.
+
+    Whether the lookup is complete is saved as `lookup_check`. If `strict`, an unfinished one raises
+    `CheckFailed` and the earlier export stays.
+    """
+    mart, root = Mart(spark, data_dir), output_folder(spark, output_dir, "entity_export")
+    check = write_dated_report(mart.lookup_completeness(batch_size), f"{root}/lookup_check")
+    if strict:
+        quality.require(check, "entity lookup check")
+    return exports.export_entities(mart.entity_countries, root)
 
 
 def resume_entity_lookup(
@@ -88,6 +103,20 @@ def resume_entity_lookup(
     return lookups.batch_summary(batches)
 
 
+def lookup_completeness_gate(
+    spark: SparkSession, data_dir: str, batch_size: int | None = None, strict: bool = False
+) -> DataFrame:
+    """Whether every planned lookup batch has an accepted response; by default for 200 and 25 ids.
+
+    If `strict`, an unfinished lookup raises `CheckFailed`.
+    """
+    mart, sizes = Mart(spark, data_dir), (200, 25) if batch_size is None else (batch_size,)
+    checks = union_all(run_together(spark, *(partial(mart.lookup_completeness, n) for n in sizes)))
+    if strict:
+        quality.require(checks, "entity lookup check")
+    return checks
+
+
 def entity_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's titles that have no item, and whether asking again could help."""
     mart = Mart(spark, data_dir)

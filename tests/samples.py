@@ -87,7 +87,14 @@ def basics(tconst: str, start_year, runtime) -> tuple:
     return tconst, "movie", "A", "A", "0", start_year, None, runtime, "Drama"
 
 
+def planned_response(index: int, requested: list, answer: list | str) -> tuple:
+    """A response under the name that the lookup gives its batch."""
+    digest = hashlib.sha256("\n".join(requested).encode()).hexdigest()[:12]
+    return f"wikidata_{index:03d}_{digest}.json", *response(index + 1, requested, answer)[1:]
+
+
 def clean_tables() -> dict[str, list[tuple]]:
+    found = [binding("tt0000042", "Q1", "Norland")]
     return {
         "ratings": [(1, 1, 3.0, 946684799), (2, 1, 5.0, 946684800), (1, 2, 4.0, 1600000000)],
         "movies": [
@@ -99,7 +106,7 @@ def clean_tables() -> dict[str, list[tuple]]:
         "title_basics": [basics("tt0000042", "1999", "90")],
         "title_ratings": [("tt0000042", 7.5, 2000), ("tt0000043", 6.0, 1000)],
         "gross_pages": [page(1, chart((1, "Tide", "$9", 1999), (2, "Unheard Of", "$5", 2001)))],
-        "entity_responses": [response(1, ["tt0000042"], [binding("tt0000042", "Q1", "Norland")])],
+        "entity_responses": [planned_response(0, ["tt0000042", "tt0000043"], found)],
         "award_files": [award_file(1, b"1,2000,Picture,Tide,Ann,1\n")],
     }
 
@@ -254,6 +261,9 @@ def _awkward_responses() -> list[tuple]:
         response(11, [tide], [binding(tide, "P5", "Nowhere")]),
         response(12, [tide, None], []),
         response(13, [tide], '{"results": {"bindings": []}'),
+        response(14, [tide], '{"results": {"bindings": [{}]}}],"x":[1'),
+        response(15, [tide], '{"results": {"bindings": [{}]}}],"complete":true}'),
+        response(16, [tide], '{"results": {"bindings": [{}]}},{}]'),
     ]
 
 

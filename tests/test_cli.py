@@ -104,11 +104,21 @@ def test_collect_refresh_and_dashboard(spark, run, downloads, tmp_path):
 def test_a_blocked_or_empty_enrichment_fails_its_command(run, tmp_path):
     write_raw(tmp_path / "raw", **samples.clean_tables() | {"gross_pages": [samples.page(1, "")]})
     folders = "--data-dir ~/raw --serving-dir ~/served"
-    run(f"refresh {folders} --until publish_core --unordered")
+    run(f"refresh {folders} --until publish_core --in-time-order")
     assert "gavenorows" in run(f"enrich {folders} --step box_office", status=1)
     assert "'web_matched_movies':0" in run(f"enrich {folders}", status=1)
 
 
+def test_a_lookup_is_planned_and_checked_with_any_batch_size(run, clean_dir):
+    assert RESPONSE_NAME in run(f"query resume_entity_lookup --data-dir {clean_dir} --batch-size 1")
+    gate = f"query lookup_completeness_gate --data-dir {clean_dir} --strict --batch-size"
+    assert "|2|1|1|0|0|0|0|1|true|" in run(f"{gate} 2")
+    assert "'pending_batches':2" in run(f"{gate} 1", status=1)
+    for refused in (f"{gate} 201", f"query genre_summary --data-dir {clean_dir} --batch-size 1"):
+        with pytest.raises(SystemExit):
+            run(refused)
+
+
 def test_a_delivery_goes_from_its_landing_folder_to_a_database(spark, run, tmp_path):
     for path, *_, content in [*samples.delivery_files(7), ("landing/notes.txt", b"x")]:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from reelfold.operators import audience, catalog, matching
 from reelfold.operators.joins import lookup_join
 from reelfold.operators.partitioning import SaltedPartitioning
+from reelfold.operators.ratings import fact_ratings
 from reelfold.plans.mart import Mart
-from reelfold.queries import enrichment, scores, snapshots
+from reelfold.plans.transform import write_fact
+from reelfold.queries import deliveries, enrichment, scores, snapshots
 from reelfold.session import settings
+from reelfold.sources import tables
+from reelfold.storage import scratch
 from tests.support import assert_same_rows, final_plan
 
 # No broadcasts, and a few kilobytes already count as an oversized partition.
@@ -92,3 +96,39 @@ def test_wide_reports_pair_nothing_blindly_and_parse_pages_once(spark, small_dir
     plan = final_plan(query(spark, small_dir))
     assert not re.search("Cartesian|NestedLoop|Window", plan)
     assert plan.count("MapInArrow") == 1
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plans of all intermediate tables, as they are stored."""
+    plans, write = [], scratch.replace_parquet
+
+    def note_and_write(rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *rest)
+
+    monkeypatch.setattr(scratch, "replace_parquet", note_and_write)
+    return plans
+
+
+def test_the_profile_reads_the_catalog_once(spark, small_dir, stored_plans):
+    with settings(spark, {**LIKE_A_LARGE_JOIN, "spark.sql.maxMetadataStringLength": "1000"}):
+        plans = final_plan(enrichment.movie_profile(spark, small_dir)) + "".join(stored_plans)
+    assert plans.count("movies.parquet") == plans.count("title_basics.parquet") == 1
+
+
+def test_archives_are_opened_once_and_never_shuffled(spark, small_dir, stored_plans, monkeypatch):
+    monkeypatch.setattr(tables, "SPREAD_BYTES_PER_CORE", 0)
+    with settings(spark, LIKE_A_LARGE_JOIN):
+        result = final_plan(deliveries.read_catalog_csv(spark, small_dir))
+    staging, *others = stored_plans
+    assert staging.count("MapInArrow") == 1 and "hashpartitioning" not in staging
+    assert "hashpartitioning(file_path" not in result.split("BroadcastExchange")[0]
+    assert not re.search("content#|MapInArrow", result + "".join(others))
+
+
+def test_ratings_in_any_order_give_one_file_per_year(spark, tmp_path):
+    given = spark.range(4000, numPartitions=8).selectExpr(
+        "id user_id", "1L movie_id", "4d rating", "1 + id % 5 * 32000000 rating_timestamp"
+    )
+    assert len(write_fact(fact_ratings(given), str(tmp_path)).inputFiles()) == 5

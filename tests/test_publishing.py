@@ -9,8 +9,9 @@ from reelfold.errors import CheckFailed, MissingInput
 from reelfold.plans import enrichment, transform
 from reelfold.plans.refresh import STAGES, Refresh, unused_folders
 from reelfold.plans.serving import CORE_VIEWS, ENRICHMENT_VIEWS, ServingArea
-from reelfold.queries import publishing
+from reelfold.queries import publishing, snapshots
 from reelfold.schemas import CORE, PUBLISHED
+from reelfold.sinks.delimited import read_ordered_csv
 from tests import samples
 from tests.support import frame, rows, write_raw
 
@@ -106,6 +107,26 @@ def test_enrichment_runs_in_steps_and_outlives_later_publishes(spark, area, clea
     assert served == [("Tide", 1.0)]
 
 
+def test_an_unfinished_lookup_blocks_publish_and_export_only_in_strict_mode(
+    spark, area, clean_dir, tmp_path
+):
+    def publish(strict):
+        return enrichment.refresh_enrichment(area, clean_dir, str(tmp_path), "all", 1, strict)
+
+    with pytest.raises(CheckFailed, match="'pending_batches': 2"):
+        publish(strict=True)
+    assert area.tables().keys() == CORE.keys()
+    assert publish(strict=False).first().published
+    saved = spark.read.json(f"{tmp_path}/enrichment_report/summary").first()
+    assert (saved.planned_batches, saved.pending_batches, saved.lookup_complete) == (2, 2, False)
+
+    root = str(tmp_path / "export")
+    exported = rows(snapshots.export_entities_csv(spark, clean_dir, root, strict=True))
+    with pytest.raises(CheckFailed, match="lookup"):
+        snapshots.export_entities_csv(spark, variant(tmp_path, entity_responses=[]), root, 200, True)
+    assert rows(read_ordered_csv(spark, root)) == exported
+
+
 def test_a_source_without_snapshots_stops_the_refresh_before_any_write(spark, tmp_path):
     output = tmp_path / "served"
     with pytest.raises(MissingInput, match="ratings.*award_files"):
@@ -181,4 +202,4 @@ def test_reports_on_a_serving_area_take_it_as_it_is(spark, clean_dir, tmp_path):
         publishing.reconcile_published(spark, newer, root, strict=True)
     figures = publishing.dashboard_refresh(spark, newer, root)
     total = figures.where("page = 'overview' AND panel = 'totals' AND measure = 'rating_total'")
-    assert rows(total, "value") == [(3.0,)]
+    assert rows(total, "whole_value") == [(3,)]
