@@ -111,7 +111,7 @@ class LineJoin:
         doubtful = work.store(doubtful.subtract(settled.select(*_LINE)))
         asking = work.store(entries.join(broadcast_if_small(doubtful), _LINE, "left_semi"))
         listed = entries.join(broadcast_if_small(asking.select("token")), "token", "left_semi")
-        asking = asking.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        asking = asking.withColumn("tile", F.expr("explode(sequence(0, coalesce(tiles, 1) - 1))"))
         all_tiles = asking.selectExpr("*", "true AS asks", "false AS listed").unionByName(
             listed.selectExpr("*", "false AS asks", "true AS listed")
         )
