@@ -104,7 +104,7 @@ def _own_tiles(viewings: DataFrame, blocked: DataFrame) -> DataFrame:
 
 
 def _user_lists(viewings: DataFrame, floored: DataFrame) -> DataFrame:
-    """Per user and block: the `codes`, and the audiences that they have and that they could want."""
+    """Per user and block: the `codes`, the audiences that they have, and those they could want."""
     floor = F.coalesce(F.col("floor") * _SLACK, F.lit(1e-300))
     sizes = F.struct(
         "block",

@@ -164,7 +164,8 @@ def test_a_panel_comes_in_display_order(refreshed):
 def test_remakes_stay_apart_and_genres_can_be_ordered_by_mean(spark, refreshed):
     views = dict(refreshed[1])
     tide = spark.sql(f"SELECT 'Tide' title, 1000L {RATINGS}, 1000L {VOTES}, 7d {SCORE}")
-    views["movies_view"] = tide.selectExpr("*", f"stack(2, 1950, 3d, 1999, 4d) (release_year, {STARS})")
+    versions = f"stack(2, 1950, 3d, 1999, 4d) AS (release_year, {STARS})"
+    views["movies_view"] = tide.selectExpr("*", versions)
     shown = Dashboard(views).panel(PAGES["movies"]["by_title_and_year"]).collect()
     assert [row[:2] for row in shown] == [("Tide", 1999), ("Tide", 1950)]
     means = [row[STARS] for row in Dashboard(views).panel(PAGES["genres"]["by_mean"]).collect()]

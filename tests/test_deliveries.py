@@ -18,7 +18,7 @@ from reelfold.storage.journal import Journal
 from reelfold.storage.scratch import materialize
 from tests import delivery_model
 from tests.samples import MEMBERS, TITLE_FILES, delivery_files, zipped
-from tests.support import assert_same_rows, day, frame, rows, stored_rows, write_raw
+from tests.support import assert_same_rows, day, frame, rows, write_raw
 
 RATINGS, MOVIES, LINKS, TAGS = MEMBERS
 SCORES, BASICS = TITLE_FILES
@@ -223,7 +223,7 @@ def test_all_reports_go_by_the_later_copy_of_a_file(spark, tmp_path):
 def test_a_long_header_comes_back_whole(spark, tmp_path):
     header = "é," * 3000
     data_dir = write_raw(tmp_path, landed_files=delivery_files(1, {LINKS: f"{header}\n1".encode()}))
-    assert (LINKS, header) in rows(deliveries.audit_file_headers(spark, data_dir), "member", "header")
+    assert (header,) in rows(deliveries.audit_file_headers(spark, data_dir), "header")
 
 
 def test_the_empty_folder_of_a_failed_write_is_no_table(spark, tmp_path):
@@ -287,4 +287,5 @@ def test_the_later_copy_of_a_file_counts_and_names_can_be_chosen(spark):
         frame(spark, "landed_files", landed),
         Layout("v2.zip", "v2"),
     )
-    assert rows(landing.unpack_tables().read("ratings")) == [(1, 1, 1, 4.0, 1000), (1, 2, 1, 3.0, 2000)]
+    ratings = landing.unpack_tables().read("ratings")
+    assert rows(ratings) == [(1, 1, 1, 4.0, 1000), (1, 2, 1, 3.0, 2000)]

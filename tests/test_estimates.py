@@ -230,7 +230,8 @@ def segments_of(spark, genres_by_user: list[list[int]]) -> list[int]:
     """Each user rates one movie of each of their genres."""
     given = [(user, genre) for user, genres in enumerate(genres_by_user) for genre in genres]
     movies = spark.range(2000).selectExpr("id AS movie_id", "string(id) AS genres")
-    profiles = segments.taste_profiles(frame(spark, "user_id long, movie_id long", given), movies, 1)
+    valid = frame(spark, "user_id long, movie_id long", given)
+    profiles = segments.taste_profiles(valid, movies, min_points=1)
     return [segment for *_, segment in rows(segments.taste_segments(profiles))]
 
 

@@ -123,7 +123,8 @@ def test_an_unfinished_lookup_blocks_publish_and_export_only_in_strict_mode(
     root = str(tmp_path / "export")
     exported = rows(snapshots.export_entities_csv(spark, clean_dir, root, strict=True))
     with pytest.raises(CheckFailed, match="lookup"):
-        snapshots.export_entities_csv(spark, variant(tmp_path, entity_responses=[]), root, 200, True)
+        unanswered = variant(tmp_path, entity_responses=[])
+        snapshots.export_entities_csv(spark, unanswered, root, strict=True)
     assert rows(read_ordered_csv(spark, root)) == exported
 
 

@@ -22,7 +22,7 @@ def read_movies(spark, folder, text: str, split_bytes: int) -> list[tuple]:
 @pytest.mark.parametrize("split_bytes", [10**6, 16])
 @pytest.mark.parametrize("first, rest", [("\r\n", "\n"), ("\n", "\r\n")])
 def test_line_ends_may_be_mixed(spark, tmp_path, first, rest, split_bytes):
-    text = f'movieId,title,genres{first}1,Tide,Drama{rest}{rest}2,"Ash, The",Drama{first}3,Ember,War'
+    text = f'id,title,genres{first}1,Tide,Drama{rest}{rest}2,"Ash, The",Drama{first}3,Ember,War'
     expected = [(1, "Tide", "Drama"), (2, "Ash, The", "Drama"), (3, "Ember", "War")]
     assert read_movies(spark, tmp_path, text, split_bytes) == expected
 

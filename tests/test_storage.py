@@ -37,7 +37,7 @@ def test_a_workspace_leaves_only_what_it_is_told_to_keep(spark):
 
 def test_a_broadcast_is_judged_by_rows_and_not_by_their_compressed_files(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
-    stored = scratch.materialize(spark.range(100).selectExpr("id", "array(repeat('a', 5000)) texts"))
+    stored = scratch.materialize(spark.range(100).selectExpr("id", "array(repeat('a', 5000)) a"))
     assert joins.is_small(stored.select("id")) and not joins.is_small(stored)
 
 

@@ -135,7 +135,7 @@ ON_THE_CATALOG = {
         ("all", None, None, 13, 4058, 15114 / 4058, 19 / 6),
     ],
     # Comedy has the points (8, 8), (10, 9) and (6, 4).
-    "score_agreement": [("Comedy", 3, 8.0, 7.0, 10 / (8 * 14) ** 0.5), ("Drama", 1, 8.0, 8.0, None)],
+    "score_agreement": [("Comedy", 3, 8.0, 7.0, 10 / 112**0.5), ("Drama", 1, 8.0, 8.0, None)],
     # The line through the same three movies is 2.5 times the stars, less 3.
     "calibrate_score_scales": [
         (1, 4.0, 8.0, True, 2.5, -3.0, 7.0),
@@ -215,7 +215,8 @@ def test_top_lists_break_ties_and_end_at_their_length(spark, tmp_path):
     nominations = "".join(f"{n},{1961 + 2 * n},Picture,F{n},Ann,0\n" for n in movies)
     data_dir = write_raw(
         tmp_path,
-        movies=[(n, f"F{n} ({1960 + 2 * n})", "a" if n < 20 else "B") for n in movies] + [(1, "X", "B")],
+        movies=[(n, f"F{n} ({1960 + 2 * n})", "a" if n < 20 else "B") for n in movies]
+        + [(1, "Undated", "B")],
         links=[(n, str(n), None) for n in movies],
         title_ratings=[(title_id(n), 5.0, 1000) for n in movies],
         ratings=[row for n in [1, *movies] for row in rated(n, 1000, 3.3)] + [(0, 19, 3.4, 1)],
@@ -238,7 +239,8 @@ def test_top_lists_break_ties_and_end_at_their_length(spark, tmp_path):
 
 def test_a_rating_is_rejected_for_the_first_reason_that_applies(spark, tmp_path):
     given = [(None, None, None, None), (1, None, 9.0, 0), (1, 1, NAN, None), (1, 1, 0.49, 1)]
-    given += [(1, 1, 5.01, 0), (1, 1, 4.0, None), (1, 1, 4.0, 0), (1, 99, 0.5, 1), *[(2, 1, 5.0, 1)] * 2]
+    given += [(1, 1, 5.01, 0), (1, 1, 4.0, None), (1, 1, 4.0, 0)]
+    given += [(1, 99, 0.5, 1), (2, 1, 5.0, 1), (2, 1, 5.0, 1)]
     expected = [
         ("missing_user", 1, 0.1),
         ("missing_movie", 1, 0.1),
