@@ -100,7 +100,12 @@ class LanguageModel:
         return text_function(describe, _RESULT, limit)(text)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-        """The rows, unchanged, whose `text` is in a known language with `min_score` or more."""
+        """The rows, unchanged, whose `text` is in a known language with `min_score` or more.
+
+        A model without languages has nothing to go by, and rejects only texts without letters.
+        """
+        if not self.languages:
+            return docs.where(F.col("text").rlike(r"\p{L}"))
         found = self.identify("text")
         return docs.where((found.lang != UNDETERMINED) & (found.score >= min_score))
 

@@ -113,7 +113,7 @@ SENTENCES = {
     "apache_compliance": "may not use this file except in compliance with the license",
     "apache_copy": "obtain a copy of the license at https? www apache org licenses license 2",
     "unlicense": "free and unencumbered software released into the public domain",
-    "public_domain": r"(?:work|file|text) (?:is|has been) (?:\w+ )?(?:in|into|to) the public domain",
+    "public_domain": r"(?:work|file|text) (?:is|was) (?:\w+ )?(?:in|into|to) the public domain",
     "unknown_grant": "(?:licensed under|(?:released|distributed) under (?:\\S+ ){1,6}?license)",
 }
 

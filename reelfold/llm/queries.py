@@ -1,6 +1,6 @@
 """Each corpus operator applied to the whole table `documents` of a data folder.
 
-Long outputs, such as token ids and shortened texts, are reported as digests.
+Token ids, and texts without their repeated passages, are reported as digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,12 +53,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without lines that share 80% of their words with an earlier."""
     shortened = LineJoin().remove_later(read_corpus(spark, data_dir))
-    return shortened.selectExpr(
-        "doc_id",
-        "bigint(size(removed_lines)) AS n_removed",
-        "removed_lines",
-        "sha2(coalesce(text, ''), 256) AS kept_sha256",
-    )
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return shortened.select("doc_id", n_removed, "removed_lines", "text")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ from fractions import Fraction
 from hashlib import sha256
 from itertools import combinations
 
+from tokenizers import Tokenizer
+
+from reelfold.llm.encoding import tokenizer_file
+
 Texts = dict[int, str | None]
 
 
@@ -61,7 +65,7 @@ def line_sets(texts: Texts) -> dict[tuple[int, int], set]:
 def later_lines(texts: Texts, similarity: float) -> list[tuple[int, int]]:
     sets = line_sets(texts)
     pairs = combinations(sets, 2)
-    return sorted({later for first, later in pairs if similar(sets[first], sets[later], similarity)})
+    return sorted({late for early, late in pairs if similar(sets[early], sets[late], similarity)})
 
 
 def overlap(text: str | None, item: str | None, min_words: int, substitutions: int) -> bool:
@@ -73,3 +77,12 @@ def overlap(text: str | None, item: str | None, min_words: int, substitutions: i
         if any(b - a < needed + substitutions for a, b in zip(equal, equal[needed - 1 :])):
             return True
     return False
+
+
+def token_ids(texts: Texts, vocabulary: str) -> dict[int, list[int]]:
+    tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
+    tokenizer.encode_special_tokens = True
+    return {
+        doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for doc_id, text in texts.items()
+    }
