@@ -13,6 +13,7 @@ columns are ignored, and an empty table gives an empty result.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -92,21 +93,15 @@ class ShingleJoin:
     def _jaccard(self) -> Jaccard:
         return Jaccard.at_least(self.similarity)
 
-    def _shingles(self, texts: pa.Array) -> Tokens:
-        words = split_words(pc.ascii_lower(texts))
-        widths = np.minimum(words.counts, self.shingle_words)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        starts = ranges(words.offsets[:-1], counts)
-        hashes = phrase_hashes(words.hashes(), starts, np.repeat(widths, counts))
-        return Tokens(hashes, offsets_of(counts))
-
     def _index(self, docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
         """Each document's class, and the prefix entries that classes have in common."""
-        jaccard, counts = self._jaccard, token_counts(docs, self._shingles, self.count_slots)
+        shingles = partial(_shingles, self.shingle_words)
+        counts = token_counts(docs, shingles, self.count_slots)
+        jaccard, extension = self._jaccard, self.max_matches - 1
 
         def describe(batch: pa.RecordBatch) -> Columns:
-            sets = self._shingles(batch["text"]).rarest_first(counts.value)
-            longest = jaccard.prefix_length(sets.sizes) + self.max_matches - 1
+            sets = shingles(batch["text"]).rarest_first(counts.value)
+            longest = jaccard.prefix_length(sets.sizes) + extension
             return {
                 "doc_id": batch["doc_id"],
                 "size": sets.sizes,
@@ -173,12 +168,10 @@ class ShingleJoin:
         counted = met.groupBy("doc_id", "other_doc_id", "matches").count()
         pairs = work.store(counted.where("count >= matches").select("doc_id", "other_doc_id"))
 
-        def shingle_sets(batch: pa.RecordBatch) -> Columns:
-            return {"doc_id": batch["doc_id"], "tokens": self._shingles(batch["text"]).as_lists()}
-
         ends = pairs.selectExpr("explode(array(doc_id, other_doc_id)) AS doc_id")
         involved = corpus.attach(docs, ends, "left_semi")
-        sets = work.store(map_texts(involved, shingle_sets, "doc_id long, tokens array<long>"))
+        listed = partial(_shingle_lists, self.shingle_words)
+        sets = work.store(map_texts(involved, listed, "doc_id long, tokens array<long>"))
         return work.replace(sets, self._jaccard.verified(pairs, sets, ["doc_id"]))
 
     def _may_match(self) -> Column:
@@ -192,6 +185,18 @@ class ShingleJoin:
         )
 
 
+def _shingles(width: int, texts: pa.Array) -> Tokens:
+    words = split_words(pc.ascii_lower(texts))
+    widths = np.minimum(words.counts, width)
+    counts = np.where(widths > 0, words.counts - widths + 1, 0)
+    starts = ranges(words.offsets[:-1], counts)
+    return Tokens(phrase_hashes(words.hashes(), starts, widths.repeat(counts)), offsets_of(counts))
+
+
+def _shingle_lists(width: int, batch: pa.RecordBatch) -> Columns:
+    return {"doc_id": batch["doc_id"], "tokens": _shingles(width, batch["text"]).as_lists()}
+
+
 def _edges(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(
         "greatest(doc_id, other_doc_id) AS high", "least(doc_id, other_doc_id) AS low"
