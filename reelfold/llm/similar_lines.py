@@ -110,7 +110,7 @@ class LineJoin:
         doubtful = likeliest.select(*_LINE).union(entries.where("tiles > 1").select(*_LINE))
         doubtful = work.store(doubtful.subtract(settled.select(*_LINE)))
         asking = work.store(entries.join(broadcast_if_small(doubtful), _LINE, "left_semi"))
-        listed = entries.join(broadcast_if_small(asking.select("token")), "token", "left_semi")
+        listed = self._within_reach(entries, asking)
         asking = asking.withColumn("tile", F.expr("explode(sequence(0, coalesce(tiles, 1) - 1))"))
         all_tiles = asking.selectExpr("*", "true AS asks", "false AS listed").unionByName(
             listed.selectExpr("*", "false AS asks", "true AS listed")
@@ -155,6 +155,16 @@ class LineJoin:
         groups = group_count(lines.sparkSession, total, _ENTRIES_PER_GROUP)
         return entries.withColumn("tile", tile), groups
 
+    def _within_reach(self, entries: DataFrame, asking: DataFrame) -> DataFrame:
+        """The entries that have a word and a size that some line of `asking` could match."""
+        size, position = F.col("size"), F.col("position")
+        sought = asking.groupBy(F.col("token").alias("sought")).agg(
+            F.min(self._jaccard.smallest_partner(size)).alias("smallest"),
+            F.max(self._jaccard.largest_partner(size, position)).alias("largest"),
+        )
+        fits = F.expr("token = sought AND size BETWEEN smallest AND largest")
+        return entries.join(broadcast_if_small(sought), fits, "left_semi")
+
     def _candidates(self, entries: DataFrame, groups: int, best_only: bool) -> DataFrame:
         keyed = entries.withColumn("list", F.xxhash64("token", "tile"))
         keyed = keyed.drop("token", "tile", "tiles")

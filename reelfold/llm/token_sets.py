@@ -82,7 +82,7 @@ class Jaccard:
 
     def largest_partner(self, size, position):
         """The positional filter, for partners whose first shared token is ours at `position`."""
-        return (size - position) * (self.top + self.bottom) // self.top - size
+        return -_rounded_up((position - size) * (self.top + self.bottom), self.top) - size
 
     def overlap(self, size, other_size):
         """The fewest tokens that matching sets of these sizes share."""
