@@ -14,10 +14,11 @@ movie's index in id order.
 """
 
 from collections.abc import Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfold.operators.joins import lookup_join
@@ -56,8 +57,10 @@ def best_partners(
     numbered = with_position(audiences.where(F.col("audience") >= min_audience), ["movie_id"], "no")
     movies, entries = numbered.agg(F.max("no"), F.sum("audience")).fillna(1).first()
     coded = numbered.selectExpr("movie_id", "audience", f"audience * {movies} + no - 1 AS code")
-    blocked = _with_blocks(coded, block_entries, block_movies)
-    tasks = task_count(viewings.sparkSession, entries, block_entries)
+    # Small inputs get smaller blocks, so that there is a tile for every core.
+    cores = viewings.sparkSession.sparkContext.defaultParallelism
+    block_entries = min(block_entries, ceil(entries / sqrt(2 * cores)))
+    tasks = task_count(viewings.sparkSession, 4 * entries, block_entries)
 
     def count_tile(key: tuple, rows: pa.Table) -> pa.Table:
         low_block, high_block, shard = (part.as_py() for part in key)
@@ -74,6 +77,7 @@ def best_partners(
         return top_places_per_key(scored, "code", order, count)
 
     with Workspace() as work:
+        blocked = work.store(_with_blocks(coded, block_entries, block_movies))
         nearest = work.store(ranked(counted(_own_tiles(viewings, blocked))))
         floors = nearest.where(F.col("place") == count).selectExpr("code", "jaccard AS floor")
         lists = work.store(_user_lists(viewings, blocked.join(floors, "code", "left")))
@@ -87,12 +91,19 @@ def best_partners(
 
 
 def _with_blocks(coded: DataFrame, block_entries: int, block_movies: int) -> DataFrame:
-    """Add a `block`, which rises with the audience. Audiences in one differ less than fourfold."""
-    size_class = F.floor(F.log2("audience") / 2)
-    fitting = F.floor(block_entries / F.pow(4, size_class + 1))
-    per_block = F.greatest(F.least(fitting, F.lit(block_movies)), F.lit(1))
-    block = F.shiftleft(size_class, 48) + F.floor(F.col("rank") / per_block)
-    return with_position(coded, ["code"], "rank").withColumn("block", block).drop("rank")
+    """Add a `block`, filled in order of audience. A blockbuster is a block of its own.
+
+    Audiences that add up to n take fewer than sqrt(2n) values, and only those are ordered.
+    """
+    weight = F.greatest("audience", F.lit(ceil(block_entries / block_movies)))
+    so_far = Window.orderBy("audience")
+    levels = coded.groupBy("audience").count().withColumn("weight", weight)
+    levels = levels.withColumns(
+        {"filled": F.sum(weight * F.col("count")).over(so_far), "last": F.sum("count").over(so_far)}
+    )
+    ranked = lookup_join(with_position(coded, ["code"], "rank"), levels, ["audience"])
+    block = f"(filled - (last - rank) * weight - 1) div {block_entries} AS block"
+    return ranked.selectExpr(*coded.columns, block)
 
 
 def _own_tiles(viewings: DataFrame, blocked: DataFrame) -> DataFrame:
