@@ -73,30 +73,29 @@ class SpacedSeeds:
 
     def _overlaps(self, docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
         items = benchmark.select("item_id", _words().alias("words")).distinct()
-        items = items.where(F.size("words") >= self.min_item_words)
-        items = work.store(items.withColumn("item", F.monotonically_increasing_id()))
-        wanted = work.store(self._seeds(items, "item").withColumnRenamed("position", "in_item"))
+        items = items.selectExpr("*", "monotonically_increasing_id() item", "size(words) length")
+        items = work.store(items.where(F.col("length") >= self.min_item_words))
+        wanted = self._seeds(items, "item", "length").withColumnRenamed("position", "in_item")
 
         seeds = self._seeds(docs.select("doc_id", _words().alias("words")), "doc_id")
-        hits = seeds.join(broadcast_if_small(wanted), "seed")
-        alignment = F.struct("item", (F.col("position") - F.col("in_item")).alias("shift"))
+        hits = seeds.join(broadcast_if_small(work.store(wanted)), "seed")
+        alignment = F.expr("struct(item, length, position - in_item AS shift)")
         alignments = work.store(hits.groupBy("doc_id").agg(F.collect_set(alignment).alias("hits")))
 
         hit = corpus.attach(docs, alignments, "inner").select("*", _words().alias("doc_words"))
-        longest = items.agg(F.max(F.size("words"))).first()[0] or 0
         nearby = hit.select("*", F.inline("hits")).selectExpr(
             "doc_id",
             "item",
             "greatest(shift, 0) AS doc_from",
             "greatest(-shift, 0) AS item_from",
-            f"slice(doc_words, doc_from + 1, {longest}) AS aligned",
+            "slice(doc_words, doc_from + 1, length - item_from) AS aligned",
         )
         return self._verified(lookup_join(nearby, broadcast_if_small(items), ["item"], "inner"))
 
-    def _seeds(self, texts: DataFrame, key: str) -> DataFrame:
+    def _seeds(self, texts: DataFrame, *keys: str) -> DataFrame:
         """The hash of each mask at each `position` of `words` where it fits."""
         words, position = F.col("hashes"), F.col("position")
-        hashed = texts.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+        hashed = texts.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
         placed = hashed.withColumn("position", F.explode(F.sequence(F.lit(0), F.size(words))))
         seeds = [
             F.when(
@@ -105,7 +104,7 @@ class SpacedSeeds:
             )
             for number, mask in enumerate(self.masks)
         ]
-        listed = placed.select(key, "position", F.explode(F.array(seeds)).alias("seed"))
+        listed = placed.select(*keys, "position", F.explode(F.array(seeds)).alias("seed"))
         return listed.where("seed IS NOT NULL")
 
     def _verified(self, alignments: DataFrame) -> DataFrame:
