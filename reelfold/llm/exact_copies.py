@@ -7,7 +7,6 @@ digests without their texts.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -20,12 +19,14 @@ from reelfold.llm.arrays import changes, mix
 from reelfold.llm.batches import Columns, map_batches
 from reelfold.llm.words import SPACE
 from reelfold.operators.joins import lookup_join
+from reelfold.operators.reshape import union_all
 from reelfold.storage.scratch import Workspace
 
 # With these, about one unique row in 400 is shuffled needlessly.
 _BITS_PER_ROW = 16
 _PROBES = 4
 
+_MAX_FILTERS = 64
 _SEGMENT_BYTES = 16 * 1024
 _FILTER = "segment int, seen binary, again binary"
 
@@ -40,7 +41,8 @@ def mark_exact_copies(docs: DataFrame, rows_per_filter: int = 32_000_000) -> Dat
     and an empty table gives an empty result.
 
     A filter takes 2 bytes a row and is broadcast. To bound that, more than `rows_per_filter` rows
-    are divided by digest, and each share gets a filter of its own.
+    are divided by digest among up to 64 filters. Beyond that the filters fill up, and more unique
+    rows are shuffled; the result is the same.
     """
     digests = corpus.id_and_text(docs).select(
         "doc_id",
@@ -52,12 +54,13 @@ def mark_exact_copies(docs: DataFrame, rows_per_filter: int = 32_000_000) -> Dat
         digests = work.store(digests)
         rows = digests.count()
         shares = [digests]
-        if (count := ceil(rows / rows_per_filter)) > 1:
+        if (count := min(ceil(rows / rows_per_filter), _MAX_FILTERS)) > 1:
             share = F.pmod(F.hash("text_sha256"), F.lit(count))
             divided = work.store(digests.withColumn("share", share), ["share"])
             shares = [divided.where(F.col("share") == n).drop("share") for n in range(count)]
-        screened = [work.keep(_screen(share, rows // len(shares))) for share in shares]
-    screened = reduce(DataFrame.union, screened)
+        capacity = min(rows // len(shares), rows_per_filter)
+        screened = [work.keep(_screen(share, capacity)) for share in shares]
+    screened = union_all(screened)
 
     unique = screened.where("NOT suspect").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
