@@ -13,11 +13,12 @@ count once (`corpus.one_per_id`). Other columns are ignored; an empty table give
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfold.llm import corpus
@@ -27,6 +28,7 @@ from reelfold.llm.suffix_trees import repeat_extents
 from reelfold.llm.words import WORD, phrase_hashes, split_words
 from reelfold.operators.joins import broadcast_if_small, lookup_join
 from reelfold.operators.partitioning import group_count
+from reelfold.operators.reshape import union_all
 from reelfold.storage.scratch import Workspace
 
 # Subtrees fall into groups at random, so each must be well below a group's size.
@@ -68,41 +70,21 @@ class RepeatFinder:
         suffixes = self._suffixes(docs, work)
         groups = group_count(docs.sparkSession, suffixes.count(), self.group_suffixes)
         suffixes = self._with_prefixes(suffixes, work)
+        is_crowded = F.zeroifnull("leaves") > self.group_suffixes
         in_subtrees = map_groups(
-            suffixes.where("oversized IS NULL"),
+            suffixes.where(~is_crowded),
             F.pmod("prefix", F.lit(groups)),
-            self._search_subtrees,
+            partial(_search_subtrees, self.min_words, self._anchor_words),
             "doc_id long, start int, stop int",
         )
-        crowded = self._search_crowded(suffixes.where("oversized"), work)
+        crowded = self._search_crowded(suffixes.where(is_crowded), work)
         return _merged(in_subtrees.union(crowded))
 
-    def _anchors(self, batch: pa.RecordBatch) -> Columns:
-        """Each anchor's hash and position, and the words that the windows which chose it span."""
-        words = split_words(batch["text"])
-        hashes, width = words.hashes(), self._anchor_words
-        phrases = phrase_hashes(hashes, np.arange(len(hashes) - width + 1), width)
-        # The position in the low bits makes the leftmost of equal phrases win.
-        smallest, covered = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64), 1
-        while more := min(covered, self.min_words - width + 1 - covered):
-            smallest, covered = np.minimum(smallest[:-more], smallest[more:]), covered + more
-        windows = ranges(words.offsets[:-1], np.maximum(words.counts - self.min_words + 1, 0))
-        chosen = smallest[windows] & 0xFFFFFFFF
-        firsts = np.flatnonzero(changes(chosen))
-        anchors, starts = chosen[firsts].astype(np.int64), windows[firsts]
-        rows = np.searchsorted(words.offsets, anchors, "right") - 1
-        return {
-            "anchor": phrases[anchors].view(np.int64),
-            "doc_id": batch["doc_id"].take(rows),
-            "position": anchors - words.offsets[rows],
-            "back": anchors - starts,
-            "length": np.diff(firsts, append=len(windows)) + self.min_words - 1,
-        }
-
     def _suffixes(self, docs: DataFrame, work: Workspace) -> DataFrame:
         """The suffixes at shared anchors, with the words `before` and `after` in their windows."""
         schema = "anchor long, doc_id long, position int, back int, length int"
-        anchors = work.store(map_texts(docs, self._anchors, schema))
+        choose = partial(_anchors, self.min_words, self._anchor_words)
+        anchors = work.store(map_texts(docs, choose, schema))
         spread = anchors.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS shared"))
         shared = lookup_join(anchors, spread.where("shared"), ["anchor"], "left_semi")
         listed = F.collect_list(F.struct("position", "back", "length")).alias("anchors")
@@ -123,52 +105,81 @@ class RepeatFinder:
         """Add the hash of each suffix's shortest `prefix` with a small enough subtree.
 
         Prefixes double up to the anchor's length. Suffixes that differ only after it can still
-        share a repeat and must stay together; if they are too many, they are marked `oversized`.
+        share a repeat and must stay together. Where they are too many, `leaves` says how many.
         """
         longest = self._anchor_words
         lengths = sorted({longest, *(1 << power for power in range(longest.bit_length()))})
         prefixes = [F.xxhash64(F.substring_index("after", " ", length)) for length in lengths]
-        counts = suffixes.select(F.explode(F.array(prefixes)).alias("prefix")).groupBy("prefix")
-        too_many = (F.count("*") > self.group_suffixes // _SUBTREES_PER_GROUP).alias("oversized")
-        oversized = broadcast_if_small(work.store(counts.agg(too_many).where("oversized")))
-        placed = suffixes.withColumns({"prefix": F.lit(0), "oversized": F.lit(True)})
+        listed = suffixes.select(F.explode(F.array(prefixes)).alias("prefix"))
+        counts = listed.groupBy("prefix").agg(F.count("*").alias("leaves"))
+        too_many = F.col("leaves") > self.group_suffixes // _SUBTREES_PER_GROUP
+        oversized = broadcast_if_small(work.store(counts.where(too_many)))
+        placed = suffixes.withColumns({"prefix": F.lit(0), "leaves": F.lit(0)})
         for longer in prefixes:
-            prefix = F.when(F.col("oversized"), longer).otherwise(F.col("prefix"))
+            prefix = F.when(F.isnotnull("leaves"), longer).otherwise(F.col("prefix"))
             extended = placed.select(*suffixes.columns, prefix.alias("prefix"))
             placed = lookup_join(extended, oversized, ["prefix"])
         return placed
 
-    def _search_subtrees(self, suffixes: pa.Table) -> Iterator[Columns]:
-        before = _word_ids(suffixes["before"], self.min_words - self._anchor_words, backwards=True)
-        after = _word_ids(suffixes["after"], self.min_words)
-        doc_ids, positions = suffixes["doc_id"].to_numpy(), suffixes["position"].to_numpy()
-        back, ahead = repeat_extents(before, after, doc_ids, self.min_words)
-        found = {"doc_id": doc_ids, "start": positions - back, "stop": positions + ahead}
-        yield {name: values[ahead > 0] for name, values in found.items()}
-
     def _search_crowded(self, suffixes: DataFrame, work: Workspace) -> DataFrame:
         """Repeats in subtrees that no task should hold, such as that of a very common passage.
 
-        Their deep nodes are named by hash, and an aggregate finds each node's earliest document.
+        Aggregates find the earliest document: first of each whole path, which settles all plain
+        copies, and then of each deep node along the paths that remain. Both are named by hash.
         """
+
+        def with_earliest(rows: DataFrame, words: Column) -> DataFrame:
+            named = rows.withColumn("node", F.xxhash64(words))
+            earliest = named.groupBy("prefix", "node").agg(F.min("doc_id").alias("earliest"))
+            return lookup_join(named, earliest, ["prefix", "node"])
+
         paths = suffixes.selectExpr(
             "doc_id",
             "prefix",
             "split(concat_ws(' ', nullif(before, ''), after), ' ') AS words",
             "position + size(split(after, ' ')) AS stop",
+            "stop - size(words) AS start",
         )
-        shift = F.explode(F.sequence(F.lit(0), F.size("words") - self.min_words)).alias("shift")
-        leaves = work.store(
-            paths.select("*", shift).selectExpr(
-                "doc_id",
-                "prefix",
-                f"xxhash64(slice(words, shift + 1, {self.min_words})) AS node",
-                "stop - size(words) + shift AS start",
-            )
-        )
-        earliest = leaves.groupBy("prefix", "node").agg(F.min("doc_id").alias("earliest"))
-        later = lookup_join(leaves, earliest, ["prefix", "node"]).where("doc_id > earliest")
-        return later.select("doc_id", "start", F.col("start") + self.min_words)
+        paths = work.store(with_earliest(paths, F.col("words")))
+        shift = F.explode(F.sequence(F.lit(0), F.size("words") - self.min_words))
+        windows = paths.where("doc_id = earliest").drop("earliest").withColumn("shift", shift)
+        nodes = with_earliest(windows, F.slice("words", F.col("shift") + 1, self.min_words))
+        start = F.col("start") + F.col("shift")
+        nodes = nodes.withColumns({"start": start, "stop": start + self.min_words})
+        later = union_all([paths, nodes]).where("doc_id > earliest")
+        return later.select("doc_id", "start", "stop")
+
+
+def _anchors(min_words: int, width: int, batch: pa.RecordBatch) -> Columns:
+    """Each anchor's hash and position, and the words that the windows which chose it span."""
+    words = split_words(batch["text"])
+    hashes = words.hashes()
+    phrases = phrase_hashes(hashes, np.arange(len(hashes) - width + 1), width)
+    # The position in the low bits makes the leftmost of equal phrases win.
+    smallest, covered = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64), 1
+    while more := min(covered, min_words - width + 1 - covered):
+        smallest, covered = np.minimum(smallest[:-more], smallest[more:]), covered + more
+    windows = ranges(words.offsets[:-1], np.maximum(words.counts - min_words + 1, 0))
+    chosen = smallest[windows] & 0xFFFFFFFF
+    firsts = np.flatnonzero(changes(chosen))
+    anchors, starts = chosen[firsts].astype(np.int64), windows[firsts]
+    rows = np.searchsorted(words.offsets, anchors, "right") - 1
+    return {
+        "anchor": phrases[anchors].view(np.int64),
+        "doc_id": batch["doc_id"].take(rows),
+        "position": anchors - words.offsets[rows],
+        "back": anchors - starts,
+        "length": np.diff(firsts, append=len(windows)) + min_words - 1,
+    }
+
+
+def _search_subtrees(min_words: int, width: int, suffixes: pa.Table) -> Iterator[Columns]:
+    before = _word_ids(suffixes["before"], min_words - width, backwards=True)
+    after = _word_ids(suffixes["after"], min_words)
+    doc_ids, positions = suffixes["doc_id"].to_numpy(), suffixes["position"].to_numpy()
+    back, ahead = repeat_extents(before, after, doc_ids, min_words)
+    found = {"doc_id": doc_ids, "start": positions - back, "stop": positions + ahead}
+    yield {name: values[ahead > 0] for name, values in found.items()}
 
 
 def _word_ids(phrases: pa.ChunkedArray, width: int, backwards: bool = False) -> np.ndarray:
