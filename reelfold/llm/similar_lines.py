@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.llm import corpus
-from reelfold.llm.arrays import changes, portions, ranges, reduce_rows
+from reelfold.llm.arrays import changes, portions, ranges
 from reelfold.llm.batches import Columns, map_groups, map_texts
 from reelfold.llm.token_sets import COUNT_SLOTS, Jaccard, Tokens, token_counts
 from reelfold.llm.words import split_words
@@ -133,7 +133,7 @@ class LineJoin:
                 "size": sets.sizes,
                 "fingerprint": sets.fingerprints(),
                 "prefix": sets.first(jaccard.prefix_length(sets.sizes)).as_lists(),
-                **_parities(sets),
+                **dict(zip(("low_parity", "high_parity"), sets.parities(2).T)),
             }
 
         schema = """doc_id long, line int, size long, fingerprint binary, prefix array<long>,
@@ -195,16 +195,6 @@ def _words(texts: pa.Array) -> Tokens:
     return Tokens(words.hashes(), words.offsets)
 
 
-def _parities(sets: Tokens) -> Columns:
-    """Each word flips one of 128 bits. Two sets differ in at least as many words as bits."""
-    bits, upper = np.uint64(1) << (sets.hashes >> 58), (sets.hashes >> 57) & 1
-    halves = {"low_parity": bits * (1 - upper), "high_parity": bits * upper}
-    return {
-        name: reduce_rows(np.bitwise_xor, flips, sets.offsets).view(np.int64)
-        for name, flips in halves.items()
-    }
-
-
 def _search_lists(jaccard: Jaccard, best_only: bool, entries: pa.Table) -> Iterator[Columns]:
     """Pair each entry that asks with the earlier ones in its list that pass all filters."""
     lists = entries["list"].chunk(0).dictionary_encode().indices.to_numpy().astype(np.int64) << 40

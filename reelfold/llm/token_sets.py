@@ -55,6 +55,17 @@ class Tokens(NamedTuple):
         halves = [reduce_rows(np.add, h, self.offsets) for h in (self.hashes, mix(self.hashes))]
         return binaries(np.column_stack(halves).ravel(), 2 * np.arange(len(self.offsets)))
 
+    def parities(self, words: int) -> np.ndarray:
+        """`words` 64-bit integers per text, in which each token flips one bit.
+
+        Two sets of distinct tokens differ in at least as many tokens as bits.
+        """
+        bits = (self.hashes >> 32) % (64 * words)
+        flipped = np.zeros(words * len(self.sizes), np.uint64)
+        places = words * owners(self.offsets) + (bits >> 6).view(np.int64)
+        np.bitwise_xor.at(flipped, places, 1 << (bits & 63))
+        return flipped.view(np.int64).reshape(-1, words)
+
     def as_lists(self) -> pa.Array:
         return lists(self.hashes.view(np.int64), self.offsets)
 
