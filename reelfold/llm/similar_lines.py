@@ -28,6 +28,7 @@ from reelfold.llm.token_sets import COUNT_SLOTS, Jaccard, Tokens, token_counts
 from reelfold.llm.words import split_words
 from reelfold.operators.joins import broadcast_if_small, lookup_join
 from reelfold.operators.partitioning import group_count
+from reelfold.operators.reshape import union_all
 from reelfold.storage.scratch import Workspace
 
 _LINE = ["doc_id", "line"]
@@ -107,8 +108,10 @@ class LineJoin:
         likeliest = work.store(_one_per_line(self._candidates(own_tile, groups, best_only=True)))
         settled = self._verified(docs, likeliest, work)
 
-        doubtful = likeliest.select(*_LINE).union(entries.where("tiles > 1").select(*_LINE))
-        doubtful = work.store(doubtful.subtract(settled.select(*_LINE)))
+        # An anti join would be pushed below the filter on tiles, and shuffle every entry.
+        reports = [likeliest, entries.where("tiles > 1"), settled.withColumn("done", F.lit(True))]
+        outcomes = union_all(reports).groupBy(*_LINE).agg(F.max("done").alias("done"))
+        doubtful = work.store(outcomes.where("done IS NULL").drop("done"))
         asking = work.store(entries.join(broadcast_if_small(doubtful), _LINE, "left_semi"))
         listed = self._within_reach(entries, asking)
         asking = asking.withColumn("tile", F.expr("explode(sequence(0, coalesce(tiles, 1) - 1))"))
