@@ -46,7 +46,7 @@ DENIAL = (
 _GRANT = (
     r"(?:(?:licensed|released|distributed|published|available|provided|modify it) under|"
     r"(?:governed|covered) by|subject to|license(?: identifier)?)"
-    r"(?: (?:the|an?|terms|and|conditions|of|either))* "
+    r"(?: (?:the|an?|terms|and|conditions|of|either)){0,8} "
 )
 _OR_GRANT = rf"{_GRANT}(?:(?:\S+ ){{1,5}}?(?:or|and) (?:the )?)?"
 _GNU_VERSION = r"(?: a?l?gpl)?(?: as published by the free software foundation)?(?: either)? "

@@ -66,7 +66,7 @@ def test_the_most_restrictive_licence_leads_and_sentences_are_in_order(scanned):
 
 
 def test_odd_rows_pass_through_without_a_shuffle(spark):
-    long = "right under it " * 20_000 + "-" * 50_000 + "\n" * 20_000 + "Released under MIT."
+    long = "license" + " the" * 50_000 + "-" * 50_000 + "\n" * 20_000 + "Released under MIT."
     given = [(1, None), (2, ""), (None, "Released under MIT"), (3, long), (3, long)]
     result = scan_licenses(with_clashing_columns(docs_of(spark, given)))
     expected = [(None, "MIT"), (1, None), (2, None), (3, "MIT"), (3, "MIT")]
