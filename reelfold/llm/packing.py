@@ -5,7 +5,7 @@ sequences. Partitions that miss their bound exchange documents and are packed ag
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -18,11 +18,14 @@ from reelfold.llm.arrays import offsets_of, ranges
 from reelfold.llm.batches import Columns, binaries, map_groups, map_texts
 from reelfold.llm.bins import best_fit_decreasing, lower_bound
 from reelfold.llm.encoding import Encoder
+from reelfold.operators.reshape import union_all
 from reelfold.storage.scratch import Workspace
 
 CAPACITY = 2048
 
 _PLACEMENT = ("sequence_id", "offset", "partition_id", "partition_sequences", "partition_bound")
+_PIECE = ("key", "doc_id", "piece", "length")
+_PACKED = ", ".join([*(f"{name} long" for name in (*_PIECE, *_PLACEMENT)), "settled boolean"])
 
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> DataFrame:
@@ -69,24 +72,23 @@ def pack_pieces(
     columns are carried along, except that those named above are replaced. A `length` that is null
     or outside 1 to `capacity` fails the job.
     """
-    pieces = pieces.drop(*_PLACEMENT)
-    offered = pieces.selectExpr("struct(*) AS row", "bigint(NULL) AS sequence_id")
-    placement = ", ".join(f"{name} long" for name in _PLACEMENT[1:])
+    rows = pieces.drop(*_PLACEMENT).selectExpr("struct(*) row", "monotonically_increasing_id() key")
     with Workspace() as work:
-        offered, settled, first = work.store(offered), [], 0
-        schema = f"{offered.schema.toDDL()}, {placement}, settled boolean"
+        # Only lengths are packed and exchanged. The ids move once, when they get their places.
+        rows, settled, first = work.keep(rows), [], 0
+        offered = rows.selectExpr("key", "row.doc_id", "row.piece", "bigint(row.length) AS length")
         for turn in range(exchanges + 1):
             partitions = max(ceil(offered.count() / partition_pieces), 1)
             last = partitions == 1 or turn == exchanges
-            dealt_by = F.xxhash64("sequence_id") if turn else F.xxhash64("row.doc_id", "row.piece")
+            dealt_by = F.xxhash64("sequence_id") if turn else F.xxhash64("doc_id", "piece")
             dealt = offered.withColumn("partition_id", first + F.pmod(dealt_by, F.lit(partitions)))
             pack = partial(_pack_partition, capacity, last)
-            packed = work.keep(map_groups(dealt, F.col("partition_id"), pack, schema))
-            settled.append(packed.where("settled").select("row.*", *_PLACEMENT))
+            packed = work.keep(map_groups(dealt, F.col("partition_id"), pack, _PACKED))
+            settled.append(packed.where("settled").select("key", *_PLACEMENT))
             if last:
-                return reduce(DataFrame.union, settled)
-            offered = packed.where("NOT settled").select("row", "sequence_id")
-            first += partitions
+                break
+            offered, first = packed.where("NOT settled"), first + partitions
+    return rows.join(union_all(settled), "key").select("row.*", *_PLACEMENT)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -102,31 +104,28 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_partition(capacity: int, last: bool, pieces: pa.Table) -> Iterator[Columns]:
-    rows = pieces["row"].chunk(0)
-    pieces = pieces.take(np.lexsort((rows.field("piece"), rows.field("doc_id"))))
-    rows = pieces["row"].chunk(0)
-    lengths = np.asarray(rows.field("length"))
+    pieces = pieces.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+    lengths = pieces["length"].to_numpy()
     if not np.all((lengths >= 1) & (lengths <= capacity)):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
 
     bins = best_fit_decreasing(lengths, capacity)
-    if not pieces["sequence_id"].null_count:
+    if "sequence_id" in pieces.column_names:
         before = np.unique(pieces["sequence_id"], return_inverse=True)[1]
         bins = min(bins, before, key=np.max)
     fills = np.bincount(bins, lengths).astype(np.int64)
     bound = lower_bound(np.bincount(lengths, minlength=capacity + 1))
-    stays = (fills == capacity) | last
-    if len(fills) == bound:
-        stays |= np.arange(len(fills)) != fills.argmin()
-        bound = stays.sum()
-    elif not last:
+    certified = len(fills) == bound
+    stays = (fills == capacity) | last | (certified & (np.arange(len(fills)) != fills.argmin()))
+    if certified or not last:
+        # Full sequences are optimal, and so is any choice of those of an optimal packing.
         bound = stays.sum()
 
     order, offsets = np.argsort(bins, kind="stable"), np.empty_like(bins)
     offsets[order] = offsets_of(lengths[order])[:-1]
     partition = pieces["partition_id"].to_numpy()
     yield {
-        "row": rows,
+        **{name: pieces[name].chunk(0) for name in _PIECE},
         "sequence_id": partition << 32 | bins,
         "offset": offsets - offsets_of(fills)[bins],
         "partition_id": partition,
