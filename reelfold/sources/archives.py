@@ -10,6 +10,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Collection, Generator, Iterator, Sequence
 from functools import partial
+from itertools import chain
 from typing import IO
 
 from pyspark.sql import DataFrame
@@ -111,15 +112,16 @@ def _unpack(
     open_member: Callable[[], IO[bytes]], name: str | None, headed: bool, block_bytes: int
 ) -> Generator[dict, None, tuple[int, str | None]]:
     """Yield a member's blocks if it is given a `name`; return its size and header."""
-    size, header, line_no = 0, "" if headed else None, 1
     with open_member() as stream:
-        blocks = iter(lambda: stream.read(block_bytes) + stream.readline(), b"")
-        for number, block in enumerate(blocks):
-            size += len(block)
-            if headed and number == 0:
-                header = block.partition(b"\n")[0].decode("utf-8", "replace")
-            if name is not None:
-                text = block.replace(b"\r\n", b"\n").removesuffix(b"\n").decode("utf-8", "replace")
-                yield {"member": name, "block_no": number, "first_line_no": line_no, "text": text}
-                line_no += text.count("\n") + 1
-    return size, header
+        first_line = stream.readline() if headed else b""
+        header = first_line.decode("utf-8", "replace") if headed else None
+        chunks = iter(partial(stream.read, block_bytes), b"")
+        if name is None:
+            return len(first_line) + sum(map(len, chunks)), header
+        size, line_no, first_chunk = 0, 1, first_line + next(chunks, b"")
+        for number, chunk in enumerate(filter(None, chain([first_chunk], chunks))):
+            block = chunk + stream.readline()
+            text = block.replace(b"\r\n", b"\n").removesuffix(b"\n").decode("utf-8", "replace")
+            yield {"member": name, "block_no": number, "first_line_no": line_no, "text": text}
+            size, line_no = size + len(block), line_no + text.count("\n") + 1
+        return size, header
