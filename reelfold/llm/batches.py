@@ -39,7 +39,12 @@ def map_batches(
     """`mapInArrow` for a function that gives its output as columns by name."""
     layout = _layout(schema)
     _limit_batches(frame.sparkSession)
-    return frame.mapInArrow(lambda rows: (_batch(out, layout) for out in function(rows)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(out, layout) for out in function(batches))
+        _return_free_memory()
+
+    return frame.mapInArrow(apply, schema)
 
 
 def map_texts(
@@ -69,12 +74,16 @@ def text_function(
     layout = _layout(schema)
     _limit_batches(SparkSession.active())
 
-    @F.arrow_udf(StructType.fromDDL(schema))
-    def describe(texts: pa.Array) -> pa.Array:
+    def describe_all(texts: pa.Array) -> pa.Array:
         parts = text_portions([pa.record_batch({"text": texts})], limit)
         found = [_batch(function(part["text"]), layout).to_struct_array() for part in parts]
         return pa.chunked_array(found, pa.struct(layout)).combine_chunks()
 
+    @F.arrow_udf(StructType.fromDDL(schema))
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(describe_all, batches)
+        _return_free_memory()
+
     return lambda text: describe(clean_text(text))
 
 
@@ -108,6 +117,12 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, 4 * TEXT_BYTES)
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and their allocators would keep each task's peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _layout(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -1,16 +1,18 @@
-"""Token ids for many texts, with each distinct word passing through the tokenizer only once."""
+"""Token ids for many texts, with a cache that spares the tokenizer most of their words."""
 
 import os
+from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from reelfold.llm.arrays import offsets_of
-from reelfold.llm.batches import binaries, flat_bytes
+from reelfold.llm.arrays import mix, offsets_of
+from reelfold.llm.batches import binaries, flat_bytes, lists
 
 ID = np.dtype("<u4")
 
@@ -18,8 +20,10 @@ ID = np.dtype("<u4")
 _BETWEEN_WORDS = "< >"
 _WORDS_PER_CALL = 64
 
-_CACHE_BYTES = 160 * 1024 * 1024
-_ENTRY_BYTES = 120
+# The cache's slots, and the longest word and most ids that one holds: 40 MB for 16-bit ids.
+_SLOTS = 1 << 20
+_SLOT_BYTES = 24
+_SLOT_IDS = 8
 
 # Shows whether a tokenizer lets anything reach across the places where texts are cut.
 _PROBE = "New York isn't of the  same\n\n size , e.g. 1 000 km\u00b2,\nor.\n\nIt is, a.b  \u4e2d "
@@ -59,10 +63,10 @@ class Encoder:
         held = self._shared.value
         if "encode" not in held:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            whole, by_word = _WholeTexts(held["definition"]), _WordCache(held["definition"])
-            probe = pa.array([_PROBE])
-            agree = np.array_equal(whole(probe).values, by_word(probe).values)
-            held["encode"] = by_word if agree else whole
+            whole, probe = _WholeTexts(held["definition"]), pa.array([_PROBE])
+            expected, by_word = whole(probe).values, _WordCache(whole)
+            agree = np.array_equal(by_word(probe).values, expected)
+            held["encode"] = by_word if agree else _WholeTexts(held["definition"])
         values, offsets = held["encode"](texts)
         return Ids(np.insert(values, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
 
@@ -79,40 +83,58 @@ class _WholeTexts:
 
 
 class _WordCache:
-    def __init__(self, definition: str) -> None:
-        self._encode = _WholeTexts(definition)
-        self._encode.tokenizer.add_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
-        self._mark = self._encode.tokenizer.token_to_id(_BETWEEN_WORDS)
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+    """A word has one slot, chosen by hash, which it takes over from any word that was there."""
+
+    def __init__(self, whole: _WholeTexts) -> None:
+        whole.tokenizer.add_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
+        self._encode, self._mark = whole, whole.tokenizer.token_to_id(_BETWEEN_WORDS)
+        id_type = np.min_scalar_type(max(whole.tokenizer.get_vocab().values()))
+        slot = [("word", np.uint64, _SLOT_BYTES // 8), ("ids", id_type, _SLOT_IDS)]
+        self._slots = np.zeros(_SLOTS, slot)
 
     def __call__(self, texts: pa.Array) -> Ids:
         data, offsets = flat_bytes(texts)
         cuts = _cuts(data, offsets)
         coded = binaries(data, cuts).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = self._learn(words[new].tolist())
-        values, ends = flat_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
+        values, ends = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return Ids(values.view(ID), ends[np.searchsorted(cuts, offsets)] // ID.itemsize)
 
-    def _learn(self, words: list[bytes]) -> np.ndarray:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        # No text has the byte FF, so filling up with it keeps words of different lengths apart.
+        keys, short = _filled_up(*flat_bytes(words), _SLOT_BYTES, 0xFF)
+        keys = keys.view(np.uint64)
+        places = reduce(lambda so_far, more: mix(so_far ^ more), keys.T, 0) % _SLOTS
+        slots = self._slots.take(places.view(np.int64))
+        known = short & (slots["word"] == keys).all(axis=1)
+        rows = slots["ids"][known]
+        cached = Ids(rows[rows != self._mark].astype(ID), offsets_of((rows != self._mark).sum(1)))
+
+        new = self._tokenize(words.filter(~known))
+        rows, few = _filled_up(*new, _SLOT_IDS + 1, self._mark)
+        slots["word"], slots["ids"][~known] = keys, rows[:, :-1]
+        admitted = np.flatnonzero(~known)[few & short[~known]]
+        self._slots[places[admitted]] = slots[admitted]
+        order = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1
+        return pa.concat_arrays([binaries(*cached), binaries(*new)]).take(order)
+
+    def _tokenize(self, words: pa.Array) -> Ids:
+        """A call per word would cost twice as much, so words go in runs with marks between them."""
+        runs = lists(words, np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words)))
         mark = _BETWEEN_WORDS.encode()
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        joined = [mark.join(words[start : start + _WORDS_PER_CALL]) + mark for start in starts]
+        joined = [mark.join(run) + mark for run in runs.to_numpy(zero_copy_only=False)]
         values = self._encode(pa.array(joined, pa.large_string())).values
         marks = np.flatnonzero(values == self._mark)
-        offsets = offsets_of(np.diff(marks, prepend=-1) - 1)
-        ids = binaries(np.delete(values, marks), offsets).to_numpy(zero_copy_only=False)
-
-        self._known.update(zip(words, ids))
-        self._bytes += sum(map(len, words)) + ID.itemsize * offsets[-1] + _ENTRY_BYTES * len(words)
-        if self._bytes > _CACHE_BYTES:
-            # Common words were met early, so the latest arrivals are the ones to forget.
-            while self._bytes > _CACHE_BYTES * 3 // 4:
-                self._bytes -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
-        return ids
+        return Ids(np.delete(values, marks), offsets_of(np.diff(marks, prepend=-1) - 1))
+
+
+def _filled_up(
+    values: np.ndarray, offsets: np.ndarray, width: int, filler: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows cut or filled up to `width`, and which of them were shorter."""
+    lengths = np.diff(offsets)
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[offsets[:-1]]
+    rows[np.arange(width) >= lengths[:, None]] = filler
+    return rows, lengths < width
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), min_size=1,
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "word_bpe_49k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(spark, monkeypatch, vocabulary):
-    monkeypatch.setattr(encoding, "_CACHE_BYTES", 100_000)
+    monkeypatch.setattr(encoding, "_SLOTS", 1000)
     pieces = [*"   \n\n\t\r..,'sAé1<>Σİ中😀\0\x1c\x85\xa0", "the", "'ll", "< >", "<|endoftext|>"]
     pieces += map(chr, (0x0301, 0x2003, 0x3000))
     draw, encoder = random.Random(2), Encoder(spark, tokenizer_file(vocabulary))
