@@ -30,6 +30,9 @@ from reelfold.operators.components import connected_components
 from reelfold.operators.joins import lookup_join, tiled_join
 from reelfold.storage.scratch import Workspace
 
+# Parity bits, in 64s, that tell most near misses of up to about 700 shingles apart unverified.
+_PARITIES = 4
+
 
 @dataclass(frozen=True)
 class ShingleJoin:
@@ -107,9 +110,11 @@ class ShingleJoin:
                 "size": sets.sizes,
                 "fingerprint": sets.fingerprints(),
                 "prefix": sets.first(longest).as_lists(),
+                "parity": sets.parities(_PARITIES).tolist(),
             }
 
-        schema = "doc_id long, size long, fingerprint binary, prefix array<long>"
+        schema = """doc_id long, size long, fingerprint binary,
+            prefix array<long>, parity array<long>"""
         sets = work.store(map_texts(docs, describe, schema))
         counts.unpersist()
         classes = sets.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
@@ -122,7 +127,8 @@ class ShingleJoin:
         entries = distinct.selectExpr("doc_id", "size", "posexplode(prefix) AS (position, token)")
         holders = entries.groupBy("token").agg((F.count("*") - 1).alias("others"))
         shared = lookup_join(entries, work.store(holders.where("others > 0")), ["token"], "inner")
-        return members, work.replace(sets, self._with_matches(shared))
+        index = self._with_matches(shared).join(sets.select("doc_id", "parity"), "doc_id")
+        return members, work.replace(sets, index)
 
     def _with_matches(self, shared: DataFrame) -> DataFrame:
         """Add each document's choice of `matches`, and the `reach` that bounds any overlap with it.
@@ -142,7 +148,9 @@ class ShingleJoin:
 
         most = F.least(F.lit(self.max_matches), self._jaccard.smallest_partner(size)).cast("int")
         unshared = F.least(size, shortest + self.max_matches - 1) - F.size("entries")
-        gathered = shared.groupBy("doc_id", "size").agg(F.collect_list(entry).alias("entries"))
+        gathered = shared.groupBy("doc_id").agg(
+            F.max(size).alias("size"), F.collect_list(entry).alias("entries")
+        )
         chosen = gathered.withColumns(
             {
                 "matches": F.array_min(F.transform(F.sequence(F.lit(1), most), priced)).matches,
@@ -161,15 +169,16 @@ class ShingleJoin:
         entries = work.store(contested.select(*index.columns, F.expr("rank = top AS leads")))
         own_prefix = self._jaccard.prefix_length(F.col("size")) + F.col("matches") - 1
         probes = entries.where(~F.col("leads") & (F.col("position") < own_prefix))
-        holders = (entries.where("leads") if leaders_only else entries).withColumnsRenamed(
-            {name: f"other_{name}" for name in entries.columns if name != "token"}
-        )
-        met = tiled_join(probes, holders, "token", self.tile).where(self._may_match())
-        counted = met.groupBy("doc_id", "other_doc_id", "matches").count()
+        holders = entries.toDF(*(n if n == "token" else f"other_{n}" for n in entries.columns))
+        if leaders_only:
+            met = lookup_join(probes, holders.where("other_leads"), ["token"], "inner")
+        else:
+            met = tiled_join(probes, holders, "token", self.tile)
+        counted = met.where(self._may_match()).groupBy("doc_id", "other_doc_id", "matches").count()
         pairs = work.store(counted.where("count >= matches").select("doc_id", "other_doc_id"))
 
         ends = pairs.selectExpr("explode(array(doc_id, other_doc_id)) AS doc_id")
-        involved = corpus.attach(docs, ends, "left_semi")
+        involved = corpus.attach(docs, ends.distinct(), "left_semi")
         listed = partial(_shingle_lists, self.shingle_words)
         sets = work.store(map_texts(involved, listed, "doc_id long, tokens array<long>"))
         return work.replace(sets, self._jaccard.verified(pairs, sets, ["doc_id"]))
@@ -177,11 +186,13 @@ class ShingleJoin:
     def _may_match(self) -> Column:
         """Whether a shared shingle can be among the first `matches` of a pair that links."""
         needed = self._jaccard.overlap(F.col("size"), F.col("other_size"))
+        flips = [F.expr(f"bit_count(parity[{n}] ^ other_parity[{n}])") for n in range(_PARITIES)]
         to_come = F.expr("least(size - position, other_size - other_position)")
         return (
             (F.least("reach", "other_reach") >= needed)
             & (to_come + F.col("matches") > needed)
             & (F.col("rank") < F.col("other_rank"))
+            & (F.expr("size + other_size") - sum(flips) >= 2 * needed)
         )
 
 
