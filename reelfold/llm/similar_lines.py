@@ -34,7 +34,10 @@ from reelfold.storage.scratch import Workspace
 _LINE = ["doc_id", "line"]
 _PAIR = "doc_id long, line int, distance int, other_doc_id long, other_line int"
 
-_ENTRIES_PER_GROUP = 100_000
+# The entries outweigh the stored texts, so only a share of them is on disk at a time.
+_WAVES = 3
+
+_ENTRIES_PER_GROUP = 300_000
 _PAIRS_AT_ONCE = 250_000
 
 # List lengths, which only decide how lists are cut, are estimated from this many entries a tile.
@@ -104,8 +107,7 @@ class LineJoin:
         copies = lines.where("first IS NOT NULL").select(*_LINE, "first.*")
 
         entries, groups = self._entries(lines.where("first IS NULL").drop("first"), work)
-        own_tile = entries.withColumns({"asks": F.lit(True), "listed": F.lit(True)})
-        likeliest = work.store(_one_per_line(self._candidates(own_tile, groups, best_only=True)))
+        likeliest = self._likeliest(entries, groups, work)
         settled = self._verified(docs, likeliest, work)
 
         # An anti join would be pushed below the filter on tiles, and shuffle every entry.
@@ -158,6 +160,13 @@ class LineJoin:
         groups = group_count(lines.sparkSession, total, _ENTRIES_PER_GROUP)
         return entries.withColumn("tile", tile), groups
 
+    def _likeliest(self, entries: DataFrame, groups: int, work: Workspace) -> DataFrame:
+        """Each line's closest candidate in its own tiles."""
+        own_tile = entries.withColumns({"asks": F.lit(True), "listed": F.lit(True)})
+        waves = (own_tile.where(F.pmod("token", F.lit(_WAVES)) == n) for n in range(_WAVES))
+        found = [work.store(self._candidates(wave, groups, best_only=True)) for wave in waves]
+        return work.store(_one_per_line(union_all(found)))
+
     def _within_reach(self, entries: DataFrame, asking: DataFrame) -> DataFrame:
         """The entries that have a word and a size that some line of `asking` could match."""
         size, position = F.col("size"), F.col("position")
