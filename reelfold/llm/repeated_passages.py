@@ -69,15 +69,18 @@ class RepeatFinder:
     def _repeats(self, docs: DataFrame, work: Workspace) -> DataFrame:
         suffixes = self._suffixes(docs, work)
         groups = group_count(docs.sparkSession, suffixes.count(), self.group_suffixes)
-        suffixes = self._with_prefixes(suffixes, work)
-        is_crowded = F.zeroifnull("leaves") > self.group_suffixes
+        prefixes = self._prefix_hashes()
+        extended = self._extended_prefixes(suffixes.select(F.array(prefixes).alias("path")), work)
+        keyed = suffixes.withColumn("anchor", prefixes[-1])
+        placed = lookup_join(keyed, broadcast_if_small(extended), ["anchor"])
         in_subtrees = map_groups(
-            suffixes.where(~is_crowded),
-            F.pmod("prefix", F.lit(groups)),
+            placed.where("crowded IS NOT TRUE"),
+            F.pmod(F.coalesce("prefix", prefixes[0]), F.lit(groups)),
             partial(_search_subtrees, self.min_words, self._anchor_words),
             "doc_id long, start int, stop int",
         )
-        crowded = self._search_crowded(suffixes.where(is_crowded), work)
+        too_large = broadcast_if_small(extended.where("crowded"))
+        crowded = self._search_crowded(lookup_join(keyed, too_large, ["anchor"], "left_semi"), work)
         return _merged(in_subtrees.union(crowded))
 
     def _suffixes(self, docs: DataFrame, work: Workspace) -> DataFrame:
@@ -101,25 +104,31 @@ class RepeatFinder:
         )
         return work.replace(anchors, suffixes)
 
-    def _with_prefixes(self, suffixes: DataFrame, work: Workspace) -> DataFrame:
-        """Add the hash of each suffix's shortest `prefix` with a small enough subtree.
+    def _prefix_hashes(self) -> list[Column]:
+        """A suffix's prefixes, doubling up to its whole anchor.
 
-        Prefixes double up to the anchor's length. Suffixes that differ only after it can still
-        share a repeat and must stay together. Where they are too many, `leaves` says how many.
+        Suffixes that differ only after the anchor can still share a repeat and must stay together.
         """
         longest = self._anchor_words
         lengths = sorted({longest, *(1 << power for power in range(longest.bit_length()))})
-        prefixes = [F.xxhash64(F.substring_index("after", " ", length)) for length in lengths]
-        listed = suffixes.select(F.explode(F.array(prefixes)).alias("prefix"))
-        counts = listed.groupBy("prefix").agg(F.count("*").alias("leaves"))
-        too_many = F.col("leaves") > self.group_suffixes // _SUBTREES_PER_GROUP
-        oversized = broadcast_if_small(work.store(counts.where(too_many)))
-        placed = suffixes.withColumns({"prefix": F.lit(0), "leaves": F.lit(0)})
-        for longer in prefixes:
-            prefix = F.when(F.isnotnull("leaves"), longer).otherwise(F.col("prefix"))
-            extended = placed.select(*suffixes.columns, prefix.alias("prefix"))
-            placed = lookup_join(extended, oversized, ["prefix"])
-        return placed
+        return [F.xxhash64(F.substring_index("after", " ", length)) for length in lengths]
+
+    def _extended_prefixes(self, paths: DataFrame, work: Workspace) -> DataFrame:
+        """For each `anchor` whose first word won't do, the shortest `prefix` with a small subtree.
+
+        Failing that it is the whole anchor, which is `crowded` if no task should hold its subtree.
+        """
+        anchors = work.store(paths.groupBy("path").agg(F.count("*").alias("leaves")))
+        steps = anchors.selectExpr("*", "posexplode(path) AS (step, prefix)")
+        sizes = steps.groupBy("prefix").agg(F.sum("leaves").alias("size"))
+        oversized = sizes.where(F.col("size") > self.group_suffixes // _SUBTREES_PER_GROUP)
+        failed = lookup_join(steps, oversized, ["prefix"], "left_semi").groupBy("path", "leaves")
+        chosen = failed.count().selectExpr(
+            "element_at(path, -1) AS anchor",
+            "coalesce(get(path, int(count)), anchor) AS prefix",
+            f"leaves > {self.group_suffixes} AS crowded",
+        )
+        return work.replace(anchors, chosen)
 
     def _search_crowded(self, suffixes: DataFrame, work: Workspace) -> DataFrame:
         """Repeats in subtrees that no task should hold, such as that of a very common passage.
@@ -130,12 +139,12 @@ class RepeatFinder:
 
         def with_earliest(rows: DataFrame, words: Column) -> DataFrame:
             named = rows.withColumn("node", F.xxhash64(words))
-            earliest = named.groupBy("prefix", "node").agg(F.min("doc_id").alias("earliest"))
-            return lookup_join(named, earliest, ["prefix", "node"])
+            earliest = named.groupBy("anchor", "node").agg(F.min("doc_id").alias("earliest"))
+            return lookup_join(named, earliest, ["anchor", "node"])
 
         paths = suffixes.selectExpr(
             "doc_id",
-            "prefix",
+            "anchor",
             "split(concat_ws(' ', nullif(before, ''), after), ' ') AS words",
             "position + size(split(after, ' ')) AS stop",
             "stop - size(words) AS start",

@@ -23,7 +23,7 @@ def test_suffixes_share_a_node_as_deep_as_their_common_prefix():
     assert [len(set(tree.nodes_at(depth))) for depth in range(5)] == [1, 2, 2, 4, 5]
 
 
-@pytest.mark.parametrize("width, vocabulary, group", [(50, 900, 320), (12, 3, 160), (1, 900, 64)])
+@pytest.mark.parametrize("width, vocabulary, group", [(50, 900, 32), (12, 3, 160), (1, 900, 64)])
 def test_any_grouping_of_suffixes_is_exact(spark, without_broadcasts, width, vocabulary, group):
     draw = random.Random(width)
     common, *passages = (prose(draw, 2 * width + 9, vocabulary) for _ in range(12))
