@@ -87,7 +87,7 @@ def transform(
     if in_time_order:
         scanned = Observation()
         counted = raw["ratings"].observe(scanned, F.count("*").alias("rows"))
-        tables = write_core_tables({**raw, "ratings": counted}, folder)
+        tables = write_core_tables({**raw, "ratings": counted}, folder, in_time_order=True)
         raw_rows = scanned.get["rows"]
     else:
         # An observation ahead of a shuffle would count the rows of a lost executor twice.

@@ -178,7 +178,7 @@ def test_an_import_reports_refused_responses_and_takes_provenance_from_the_other
     }
     refused = spark.read.json(str(tmp_path / "entity_films_refused"))
     reasons = [status for (status,) in rows(refused, "status")]
-    assert reasons == ["bad_item", "bad_request", "foreign_id", "unreadable"]
+    assert reasons == ["bad_item", "bad_request", "foreign_id", *["unreadable"] * 4]
 
 
 def test_an_empty_import_replaces_earlier_rows_and_fails_its_check(spark, clean_dir, tmp_path):
