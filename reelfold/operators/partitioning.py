@@ -1,16 +1,15 @@
 """Task counts and salts for the steps that adaptive execution can't size or split."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
+from reelfold.storage.scratch import materialize
 
-_MAX_HOT_KEYS = 64
+_SALT = "_salt"
+_PIECES = "_pieces"
 
 # Pieces fall into partitions at random, so it takes many small ones to fill them evenly.
 _PIECES_PER_TASK = 32
@@ -29,44 +28,45 @@ def group_count(spark: SparkSession, rows: int, rows_per_group: int) -> int:
 
 @dataclass(frozen=True)
 class SaltedPartitioning:
-    """Even partitions by the integer column `key`, with each hot value cut into `pieces`.
+    """Even partitions by the column `key`, with each value that `hot` lists cut into pieces.
 
     Rows that are partitioned once can be joined again and again without being shuffled.
     """
 
     key: str
     tasks: int
-    pieces: Mapping[int, int]
+    hot: DataFrame | None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, rows_per_task: int) -> "SaltedPartitioning":
-        """Size the partitions, and find the values that would fill over a quarter of one.
+        """Size the partitions, and find all values that would fill a quarter of one or more.
 
-        That takes one pass with a fixed-size sketch. A miss costs only speed, never rows.
+        There can be only about four of those per task, which bounds their broadcast.
         """
-        sketch = f"approx_top_k({key}, {_MAX_HOT_KEYS})"
-        count, leaders = rows.selectExpr("count(*)", sketch).first()
+        count = rows.count()
         tasks = task_count(rows.sparkSession, count, rows_per_task)
         piece = max(count // (tasks * _PIECES_PER_TASK), 1)
-        hot = piece * _PIECES_PER_TASK // 4
-        pieces = {value: n // piece for value, n in leaders if n >= hot and value is not None}
-        return cls(key, tasks, pieces)
+        counts = rows.groupBy(key).agg(F.expr(f"count(*) div {piece}").alias(_PIECES))
+        hot = materialize(counts.where(F.col(_PIECES) >= _PIECES_PER_TASK // 4))
+        return cls(key, tasks, None if hot.isEmpty() else F.broadcast(hot))
 
     def partition(self, rows: DataFrame) -> DataFrame:
-        if self.pieces:
-            rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), self._piece_count()))
-        return rows.repartition(self.tasks, *self._columns())
+        salted = self._salted(rows, F.pmod(F.xxhash64(*rows.columns), _piece_count()))
+        return salted.repartition(self.tasks, *self._columns())
 
     def join(self, partitioned: DataFrame, lookup: DataFrame) -> DataFrame:
         """Left-join one `lookup` row per key. Only the rows of hot values are copied."""
-        if self.pieces:
-            every_salt = F.explode(F.sequence(F.lit(0), self._piece_count() - 1))
-            lookup = lookup.withColumn(_SALT, every_salt)
+        lookup = self._salted(lookup, F.explode(F.sequence(F.lit(0), _piece_count() - 1)))
         return partitioned.join(lookup.hint("shuffle_hash"), self._columns(), "left").drop(_SALT)
 
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self.hot is None:
+            return rows
+        return rows.join(self.hot, self.key, "left").select(*rows.columns, salt.alias(_SALT))
+
     def _columns(self) -> list[str]:
-        return [self.key, _SALT] if self.pieces else [self.key]
+        return [self.key] if self.hot is None else [self.key, _SALT]
+
 
-    def _piece_count(self) -> Column:
-        listed = ", ".join(f"{int(number)}L" for number in chain(*self.pieces.items()))
-        return F.expr(f"coalesce(try_element_at(map({listed}), {self.key}), 1)")
+def _piece_count() -> Column:
+    return F.coalesce(_PIECES, F.lit(1))

@@ -56,7 +56,7 @@ def test_salting_evens_out_the_shuffle_and_keeps_every_row(spark):
     rows = lopsided(spark).union(spark.sql("SELECT -1L, bigint(NULL)"))
     names = spark.range(20_000).selectExpr("id AS key", "id + 1 AS name")
     by_key = SaltedPartitioning.measure(rows, "key", rows_per_task=3000)
-    assert list(by_key.pieces) == [0]
+    assert [row.key for row in by_key.hot.collect()] == [0]
     plain_shuffles = {"spark.sql.adaptive.enabled": "false", **LIKE_A_LARGE_JOIN}
     with settings(spark, plain_shuffles):
         joined = by_key.join(by_key.partition(rows), names)
@@ -65,6 +65,11 @@ def test_salting_evens_out_the_shuffle_and_keeps_every_row(spark):
         assert sizes.agg(F.max("count")).first()[0] < 30_000 / 5
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    rows = spark.range(100_000).selectExpr("IF(id < 90000, id % 300, id) AS key")
+    assert SaltedPartitioning.measure(rows, "key", rows_per_task=1000).hot.count() == 300
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="bigint on one side and int"):
         lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
