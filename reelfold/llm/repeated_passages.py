@@ -85,12 +85,12 @@ class RepeatFinder:
 
     def _suffixes(self, docs: DataFrame, work: Workspace) -> DataFrame:
         """The suffixes at shared anchors, with the words `before` and `after` in their windows."""
-        schema = "anchor long, doc_id long, position int, back int, length int"
+        schema = "anchor long, doc_id long, position int, back int, length int, echo int"
         choose = partial(_anchors, self.min_words, self._anchor_words)
         anchors = work.store(map_texts(docs, choose, schema))
         spread = anchors.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS shared"))
         shared = lookup_join(anchors, spread.where("shared"), ["anchor"], "left_semi")
-        listed = F.collect_list(F.struct("position", "back", "length")).alias("anchors")
+        listed = F.collect_list(F.struct("position", "back", "length", "echo")).alias("anchors")
         anchors = work.replace(anchors, shared.groupBy("doc_id").agg(listed))
         # These lists grow with the texts, however small their files look.
         words = docs.join(anchors.hint("merge"), "doc_id").select(
@@ -99,6 +99,7 @@ class RepeatFinder:
         suffixes = words.select("*", F.inline("anchors")).selectExpr(
             "doc_id",
             "position",
+            "echo",
             "array_join(slice(words, position - back + 1, back), ' ') AS before",
             "array_join(slice(words, position + 1, length - back), ' ') AS after",
         )
@@ -146,8 +147,9 @@ class RepeatFinder:
             "doc_id",
             "anchor",
             "split(concat_ws(' ', nullif(before, ''), after), ' ') AS words",
-            "position + size(split(after, ' ')) AS stop",
-            "stop - size(words) AS start",
+            "position + size(split(after, ' ')) - size(words) AS start",
+            "start + size(words) AS stop",
+            "echo",
         )
         paths = work.store(with_earliest(paths, F.col("words")))
         shift = F.explode(F.sequence(F.lit(0), F.size("words") - self.min_words))
@@ -156,11 +158,15 @@ class RepeatFinder:
         start = F.col("start") + F.col("shift")
         nodes = nodes.withColumns({"start": start, "stop": start + self.min_words})
         later = union_all([paths, nodes]).where("doc_id > earliest")
-        return later.select("doc_id", "start", "stop")
+        return later.selectExpr("doc_id", "start", "stop + echo")
 
 
 def _anchors(min_words: int, width: int, batch: pa.RecordBatch) -> Columns:
-    """Each anchor's hash and position, and the words that the windows which chose it span."""
+    """Each anchor's hash and position, and the words that the windows which chose it span.
+
+    A text that says one thing over and over gives a run of equal suffixes. Only the first is kept,
+    with the distance to the last as its `echo`; whatever repeats of it reaches that much further.
+    """
     words = split_words(batch["text"])
     hashes = words.hashes()
     phrases = phrase_hashes(hashes, np.arange(len(hashes) - width + 1), width)
@@ -173,21 +179,24 @@ def _anchors(min_words: int, width: int, batch: pa.RecordBatch) -> Columns:
     firsts = np.flatnonzero(changes(chosen))
     anchors, starts = chosen[firsts].astype(np.int64), windows[firsts]
     rows = np.searchsorted(words.offsets, anchors, "right") - 1
+    lengths = np.diff(firsts, append=len(windows)) + min_words - 1
+    kept = np.flatnonzero(changes(rows, phrase_hashes(hashes, starts, lengths)))
     return {
-        "anchor": phrases[anchors].view(np.int64),
-        "doc_id": batch["doc_id"].take(rows),
-        "position": anchors - words.offsets[rows],
-        "back": anchors - starts,
-        "length": np.diff(firsts, append=len(windows)) + min_words - 1,
+        "anchor": phrases[anchors[kept]].view(np.int64),
+        "doc_id": batch["doc_id"].take(rows[kept]),
+        "position": (anchors - words.offsets[rows])[kept],
+        "back": (anchors - starts)[kept],
+        "length": lengths[kept],
+        "echo": np.maximum.reduceat(anchors, kept) - anchors[kept],
     }
 
 
 def _search_subtrees(min_words: int, width: int, suffixes: pa.Table) -> Iterator[Columns]:
     before = _word_ids(suffixes["before"], min_words - width, backwards=True)
     after = _word_ids(suffixes["after"], min_words)
-    doc_ids, positions = suffixes["doc_id"].to_numpy(), suffixes["position"].to_numpy()
+    doc_ids, positions, echoes = (suffixes[n].to_numpy() for n in ("doc_id", "position", "echo"))
     back, ahead = repeat_extents(before, after, doc_ids, min_words)
-    found = {"doc_id": doc_ids, "start": positions - back, "stop": positions + ahead}
+    found = {"doc_id": doc_ids, "start": positions - back, "stop": positions + ahead + echoes}
     yield {name: values[ahead > 0] for name, values in found.items()}
 
 
