@@ -17,7 +17,7 @@ from reelfold.llm.corpus import clean_text
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # Working arrays are some tens of times larger than the text that they describe.
-TEXT_BYTES = 1024 * 1024
+TEXT_BYTES = 256 * 1024
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -108,13 +108,13 @@ def lists(values: np.ndarray | Columns, offsets: np.ndarray) -> pa.Array:
 
 
 def _limit_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send texts to Python 4 MB at a time.
+    """Unless the session says otherwise, send texts to Python 2 MB at a time.
 
     At Spark's default of 64 MB, the copies of a batch in flight take hundreds of megabytes a core
     outside the heap. Results are lazy, so the setting has to outlast the call.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 4 * TEXT_BYTES)
+        spark.conf.set(_BATCH_BYTES, 8 * TEXT_BYTES)
 
 
 def _return_free_memory() -> None:

@@ -20,8 +20,8 @@ ID = np.dtype("<u4")
 _BETWEEN_WORDS = "< >"
 _WORDS_PER_CALL = 64
 
-# The cache's slots, and the longest word and most ids that one holds: 40 MB for 16-bit ids.
-_SLOTS = 1 << 20
+# The cache's slots, and the longest word and most ids that one holds: 30 MB for 16-bit ids.
+_SLOTS = 750_000
 _SLOT_BYTES = 24
 _SLOT_IDS = 8
 

@@ -35,7 +35,7 @@ _SMOOTHING = 0.01
 # The most that one word, in a script of its language, can say against that language.
 _MAX_EVIDENCE = 6.0
 
-_BYTES_TIMES_LABELS = 20 * 1024 * 1024
+_BYTES_TIMES_LABELS = 9 * 1024 * 1024
 _RESULT = "lang string, score double, spans array<struct<start: int, stop: int, lang: string>>"
 
 
