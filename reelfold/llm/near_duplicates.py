@@ -127,7 +127,8 @@ class ShingleJoin:
         entries = distinct.selectExpr("doc_id", "size", "posexplode(prefix) AS (position, token)")
         holders = entries.groupBy("token").agg((F.count("*") - 1).alias("others"))
         # Shared shingles grow with the corpus, so they are never broadcast.
-        shared = lookup_join(entries, holders.where("others > 0").hint("merge"), ["token"], "inner")
+        holders = work.store(holders.where("others > 0")).hint("merge")
+        shared = lookup_join(entries, holders, ["token"], "inner")
         index = self._with_matches(shared).join(sets.select("doc_id", "parity"), "doc_id")
         return members, work.replace(sets, index)
 
