@@ -1,9 +1,9 @@
-"""Simple-8b coding of token ids in independent blocks, with escapes for outliers.
+"""Simple-8b coding of unsigned 32-bit ids in independent blocks, with escapes for outliers.
 
 After Anh and Moffat, "Index compression using 64-bit words" (2010). The top four bits of a word
-select how many equally wide slots its other sixty hold. A slot holds an id plus one, or zero as an
-escape: the id is then the next one in a list of plain 32-bit ids. Escaping a block's few widest ids
-keeps them from widening the slots of their neighbours.
+select how many equally wide slots its other sixty hold. A slot with 1 is an escape: its id is the
+next one in a list of plain ids. To make room for that, ids from 1 up are stored plus one. Escaping
+a block's few widest ids keeps them from widening the slots of their neighbours.
 """
 
 from typing import NamedTuple
@@ -18,6 +18,7 @@ BLOCK_IDS = 1024
 _SLOTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 _BITS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 
+_ESCAPE = 1
 _ESCAPES_PER_BLOCK = BLOCK_IDS // 64
 
 
@@ -33,11 +34,11 @@ class Coded(NamedTuple):
 def encode(ids: np.ndarray) -> Coded:
     """Code unsigned 32-bit ids. The last block is filled up with zeros."""
     blocks = np.pad(ids, (0, -len(ids) % BLOCK_IDS)).reshape(-1, BLOCK_IDS)
-    values = blocks.astype(np.uint64) + 1
+    values = blocks.astype(np.uint64) + (blocks >= _ESCAPE)
     widths = np.frexp(values.view(np.int64))[1].astype(np.int16)
-    usual = np.sort(widths)[:, -1 - _ESCAPES_PER_BLOCK]
+    usual = np.sort(widths)[:, -1 - _ESCAPES_PER_BLOCK].clip(_ESCAPE.bit_length())
     escaped = widths > _BITS[np.searchsorted(_BITS, usual)][:, None].astype(np.int16)
-    values[escaped], widths[escaped] = 0, 0
+    values[escaped], widths[escaped] = _ESCAPE, _ESCAPE.bit_length()
 
     selectors = _densest_selectors(widths.astype(np.uint8))
     begins = _word_beginnings(selectors)
@@ -62,8 +63,8 @@ def decode(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
         first, packed = starts[chosen], words[chosen]
         for slot in range(slots):
             values[slot:][first] = (packed >> slot * bits) & ((1 << bits) - 1)
-    ids = (values - 1).astype("<u4")
-    ids[values == 0] = escapes
+    ids = (values - (values > _ESCAPE)).astype("<u4")
+    ids[values == _ESCAPE] = escapes
     return ids
 
 

@@ -4,13 +4,16 @@ A token folder holds `shards/`, and a Parquet table `manifest/` that lists them
 attempt writes under fresh names, and only the files in the manifest count, so a lost executor can't
 corrupt the result. A shard is these little-endian arrays, end to end:
 
-    header          8 bytes "RFS8B\\0\\0\\1", then int64 documents, blocks, words and escapes
+    header          8 bytes "RFS8B001"; int64 documents, blocks, words, escapes and distinct ids
     doc_ids         int64 per document
     doc_offsets     int64 per document and one more: where its ids start
     word_offsets    int64 per block of 1024 ids and one more: where its words start
     escape_offsets  the same for its escapes
     words           uint64; see `simple8b`
     escapes         uint32
+    vocabulary      uint32: the shard's distinct ids, commonest first
+
+What is coded is each id's place in that vocabulary, so that common tokens get narrow slots.
 """
 
 from collections.abc import Iterator
@@ -31,7 +34,7 @@ from reelfold.operators.partitioning import task_count
 from reelfold.storage import files
 from reelfold.storage.scratch import Workspace
 
-_MAGIC = b"RFS8B\0\0\1"
+_MAGIC = b"RFS8B001"
 _WRITTEN = "file string, first_doc_id long, n_docs long, n_tokens long, n_bytes long"
 _IDS_AT_ONCE = 512 * BLOCK_IDS
 
@@ -45,30 +48,40 @@ class Shard(NamedTuple):
     escape_offsets: np.ndarray
     words: np.ndarray
     escapes: np.ndarray
+    vocabulary: np.ndarray
 
     @classmethod
     def of(cls, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> "Shard":
-        starts = range(0, len(ids), _IDS_AT_ONCE)
-        coded = (simple8b.encode(ids[start : start + _IDS_AT_ONCE]) for start in starts)
-        words, escapes, *per_block = zip(*coded)
-        offsets = (offsets_of(np.concatenate([*map(np.diff, parts)])) for parts in per_block)
-        return cls(doc_ids, offsets_of(lengths), *offsets, *map(np.concatenate, (words, escapes)))
+        distinct = pa.array(ids).dictionary_encode()
+        codes = distinct.indices.to_numpy()
+        commonest_first = np.argsort(-np.bincount(codes), kind="stable")
+        places = np.argsort(commonest_first).astype(ID)
+        parts = np.split(codes, range(_IDS_AT_ONCE, len(codes), _IDS_AT_ONCE))
+        words, escapes, *per_block = zip(*(simple8b.encode(places[part]) for part in parts))
+        return cls(
+            doc_ids,
+            offsets_of(lengths),
+            *(offsets_of(np.concatenate([*map(np.diff, offsets)])) for offsets in per_block),
+            *map(np.concatenate, (words, escapes)),
+            distinct.dictionary.to_numpy()[commonest_first],
+        )
 
     @classmethod
     def parse(cls, content: bytes | pa.Buffer) -> "Shard":
         """View the bytes of a file, which may be memory-mapped, without copying them."""
         if bytes(content[:8]) != _MAGIC:
             raise ValueError("not a token shard")
-        docs, blocks, words, escapes = np.frombuffer(content, "<i8", 4, 8).tolist()
-        ends = np.cumsum([5, docs, docs + 1, blocks + 1, blocks + 1, words]).tolist()
-        if len(content) != 8 * ends[-1] + ID.itemsize * escapes:
+        docs, blocks, words, escapes, distinct = np.frombuffer(content, "<i8", 5, 8).tolist()
+        *cuts, end = np.cumsum([6, docs, docs + 1, blocks + 1, blocks + 1, words]).tolist()
+        if len(content) != 8 * end + ID.itemsize * (escapes + distinct):
             raise ValueError("token shard is cut short or overlong")
-        _, *index, packed = np.split(np.frombuffer(content, "<i8", ends[-1]), ends[:-1])
-        return cls(*index, packed.view("<u8"), np.frombuffer(content, ID, escapes, 8 * ends[-1]))
+        _, *index, packed = np.split(np.frombuffer(content, "<i8", end), cuts)
+        plain = np.split(np.frombuffer(content, ID, offset=8 * end), [escapes])
+        return cls(*index, packed.view("<u8"), *plain)
 
     def write(self, stream: pa.NativeFile) -> None:
-        counts = len(self.doc_ids), len(self.word_offsets) - 1, len(self.words), len(self.escapes)
-        for part in (_MAGIC, np.array(counts, "<i8"), *self):
+        counted = self.doc_ids, self.word_offsets[1:], self.words, self.escapes, self.vocabulary
+        for part in (_MAGIC, np.array([*map(len, counted)], "<i8"), *self):
             stream.write(part)
 
     def ids(self, start: int, stop: int) -> np.ndarray:
@@ -77,7 +90,7 @@ class Shard(NamedTuple):
             self.words[self.word_offsets[first] : self.word_offsets[end]],
             self.escapes[self.escape_offsets[first] : self.escape_offsets[end]],
         )
-        return decoded[start - first * BLOCK_IDS : stop - first * BLOCK_IDS]
+        return self.vocabulary[decoded[start - first * BLOCK_IDS : stop - first * BLOCK_IDS]]
 
 
 def write_token_files(

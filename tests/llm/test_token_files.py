@@ -22,7 +22,7 @@ RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), min_size=1,
 def test_cached_words_give_the_ids_of_whole_texts(spark, monkeypatch, vocabulary):
     monkeypatch.setattr(encoding, "_SLOTS", 1000)
     pieces = [*"   \n\n\t\r..,'sAé1<>Σİ中😀\0\x1c\x85\xa0", "the", "'ll", "< >", "<|endoftext|>"]
-    pieces += map(chr, (0x0301, 0x2003, 0x3000))
+    pieces += [*map(chr, (0x0301, 0x2003, 0x3000)), "\0" * 12, "a" * 23]
     draw, encoder = random.Random(2), Encoder(spark, tokenizer_file(vocabulary))
     texts = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(20_000)]
     expected = list(brute_force.token_ids(dict(enumerate(texts)), vocabulary).values())
@@ -44,6 +44,7 @@ def test_any_ids_survive_coding_and_any_block_decodes_alone(runs, seed):
     draw = np.random.default_rng(seed)
     ids = np.concatenate([draw.integers(0, 1 << bits, n, "<u4") for bits, n in runs])
     ids[draw.integers(len(ids), size=3)] = 2**32 - 1
+    assert np.array_equal(simple8b.decode(*simple8b.encode(ids)[:2])[: len(ids)], ids)
     shard = Shard.of(np.array([1]), np.array([len(ids)]), ids)
     start, stop = sorted(draw.integers(len(ids) + 1, size=2))
     assert np.array_equal(shard.ids(0, len(ids)), ids)
@@ -55,7 +56,8 @@ def test_small_ids_pack_densely_and_an_outlier_is_escaped():
     ids[1] = 4_000_000_000
     coded = simple8b.encode(ids)
     assert coded.escapes.tolist() == [4_000_000_000] and len(coded.words) == 52
-    assert coded.words[0] == 4 << 60 | int("111" * 18 + "000" + "111", 2)
+    assert coded.words[0] == 4 << 60 | int("111" * 18 + "001" + "111", 2)
+    assert simple8b.encode(np.zeros(1024, "<u4")).words[:4].tolist() == [0] * 4
 
 
 def test_odd_documents_are_read_back_in_order(spark, tmp_path, without_broadcasts):
