@@ -168,13 +168,14 @@ class LineJoin:
         return work.store(_one_per_line(union_all(found)))
 
     def _within_reach(self, entries: DataFrame, asking: DataFrame) -> DataFrame:
-        """The entries that have a word and a size that some line of `asking` could match."""
+        """The entries with a word, size and place that some line of `asking` could match."""
         size, position = F.col("size"), F.col("position")
         sought = asking.groupBy(F.col("token").alias("sought")).agg(
             F.min(self._jaccard.smallest_partner(size)).alias("smallest"),
             F.max(self._jaccard.largest_partner(size, position)).alias("largest"),
+            F.max("doc_id").alias("latest"),
         )
-        fits = F.expr("token = sought AND size BETWEEN smallest AND largest")
+        fits = F.expr("token = sought AND size BETWEEN smallest AND largest AND doc_id <= latest")
         return entries.join(broadcast_if_small(sought), fits, "left_semi")
 
     def _candidates(self, entries: DataFrame, groups: int, best_only: bool) -> DataFrame:
