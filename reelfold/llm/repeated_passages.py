@@ -4,7 +4,7 @@ The tree is sparse. It holds only suffixes that start at an anchor: the phrase w
 hash in some window of `min_words` words. Equal windows choose the same anchor, so every repeat
 passes through one, and an anchor that only one document has needs no leaf. As in Mansour et al.,
 "ERA" (2011), the suffixes are split by prefixes that grow until each subtree fits into memory.
-The subtrees are built from the words themselves; hashes only choose and route the suffixes.
+The subtrees are built from the words themselves; hashes choose and route the suffixes.
 
 Words are compared unchanged, and a null text has none. A repeat within one document doesn't count.
 Texts of any length are read whole. Rows without a `doc_id` are left out, and rows that share one
