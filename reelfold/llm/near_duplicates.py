@@ -133,7 +133,11 @@ class ShingleJoin:
         return members, work.replace(sets, index)
 
     def _with_matches(self, shared: DataFrame) -> DataFrame:
-        """Add each document's choice of `matches`, and the `reach` that bounds any overlap with it.
+        """Add each document's choice of `matches`, and its `reach`.
+
+        `reach` counts its shingles, less those of its prefix that are in no other prefix. That is
+        no bound on an overlap, since a partner may hold them beyond its own prefix. But with a
+        reach below the smallest partner, too few entries are left for a link's first matches.
 
         Reading a list costs one step per entry, and verifying a candidate one per shingle.
         Overlapping shingles have mostly the same holders, so the length of the m-th longest list
@@ -191,11 +195,24 @@ class ShingleJoin:
         flips = [F.expr(f"bit_count(parity[{n}] ^ other_parity[{n}])") for n in range(_PARITIES)]
         to_come = F.expr("least(size - position, other_size - other_position)")
         return (
-            (F.least("reach", "other_reach") >= needed)
+            (F.col("rank") < F.col("other_rank"))
             & (to_come + F.col("matches") > needed)
-            & (F.col("rank") < F.col("other_rank"))
             & (F.expr("size + other_size") - sum(flips) >= 2 * needed)
+            & (self._largest_overlap() >= needed)
+        )
+
+    def _largest_overlap(self) -> Column:
+        """The most shingles that a pair can share.
+
+        Each of them is in both prefixes, or else beyond the prefix that ends first in the order.
+        That may be either document's, so the longer of the two remainders counts.
+        """
+        rest, other_rest = (
+            F.greatest(self._jaccard.smallest_partner(F.col(size)) - self.max_matches, F.lit(0))
+            for size in ("size", "other_size")
         )
+        in_both = F.least(F.col("reach") - rest, F.col("other_reach") - other_rest)
+        return in_both + F.greatest(rest, other_rest)
 
 
 def _shingles(width: int, texts: pa.Array) -> Tokens:

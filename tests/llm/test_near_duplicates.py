@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -36,6 +37,18 @@ def test_links_and_classes_stand_for_every_similar_pair(spark):
     assert rows(links) == sorted({(max(pair), min(pair)) for pair in pairs if len(pair) == 2})
 
 
+def test_a_text_links_with_its_only_shortened_or_extended_copy(spark):
+    texts, join = {}, ShingleJoin(4, 0.85)
+    for pair, (size, percent) in enumerate(product((7, 20, 100, 400), range(83, 96))):
+        own = [f"p{pair}w{at}" for at in range(size + 3)]
+        versions = [own, own[: size * percent // 100 + 3]][:: (-1) ** pair]
+        texts |= {2 * pair + n: " ".join(version) for n, version in enumerate(versions)}
+    docs = docs_of(spark, texts)
+    assert set(rows(join.links(docs)[0])) == brute_force.links(texts, 4, 0.85)
+    groups = dict(rows(join.components(docs), "doc_id", "component_id"))
+    assert groups == brute_force.components(texts, 4, 0.85)
+
+
 def test_a_prefix_grows_only_where_that_saves_candidates(spark):
     two_long_lists = [(1, 100, at, at, 500 if at > 18 else 1) for at in (*range(9), 19, 20)]
     one_of_many_copies = [(2, 100, at, at, 500) for at in range(26)]
