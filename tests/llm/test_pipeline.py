@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from reelfold.storage import scratch
 from tests.llm import brute_force
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import docs_of, with_clashing_columns
 from tests.support import frame, rows
 from tests.test_lost_executors import lose_executors
 
@@ -54,6 +54,15 @@ def test_each_stage_drops_its_own_kind_of_document(spark, data_dir, tmp_path):
     assert rows(docs, "text", "n_chars") == [(text, len(text)) for text in sorted(left)]
 
 
+def test_a_lone_copy_is_dropped_if_it_is_up_to_a_fifth_shorter(spark, data_dir):
+    texts = {}
+    for cut in range(10, 22):
+        original = [f"c{cut}w{at}" for at in range(104)]
+        texts |= {cut: " ".join(original), 100 + cut: " ".join(original[:-cut])}
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs_of(spark, texts), data_dir)
+    assert [doc_id for (doc_id,) in rows(kept, "doc_id")] == [*range(10, 22), 121]
+
+
 def test_the_pipeline_survives_losing_executors_after_every_step(spark, data_dir, monkeypatch):
     write = scratch.replace_parquet
 
