@@ -34,21 +34,17 @@ SPELLINGS = {
 # Every known sentence holds one of these words. Others need not be normalised at all.
 CUE = (
     "licen|right|permi|warrant|redistribut|public|endorse|liable|released|under|gpl|creative|"
-    "provided|cc0|cc.by"
-)
-
-# A sentence that denies a grant is no grant.
-DENIAL = (
-    r"\b(?:not|never|no longer|isn t|aren t) (?:\w+ )?"
-    r"(?:licensed|released|distributed|available|in the public domain)\b"
+    "provided|cc0|cc.by|advertising|governed|covered|subject"
 )
 
+_BOUND = "(?:(?:governed|covered) by|subject to)"
+_FILLER = "(?: (?:the|an?|terms|and|conditions|of|either)){0,8} "
 _GRANT = (
     r"(?:(?:licensed|released|distributed|published|available|provided|modify it) under|"
-    r"(?:governed|covered) by|subject to|license(?: identifier)?)"
-    r"(?: (?:the|an?|terms|and|conditions|of|either)){0,8} "
+    rf"{_BOUND}|license(?: identifier)?){_FILLER}"
 )
-_OR_GRANT = rf"{_GRANT}(?:(?:\S+ ){{1,5}}?(?:or|and) (?:the )?)?"
+_ALTERNATIVE = r"(?:(?:\S+ ){1,5}?(?:or|and) (?:the )?)?"
+_OR_GRANT = _GRANT + _ALTERNATIVE
 _GNU_VERSION = r"(?: a?l?gpl)?(?: as published by the free software foundation)?(?: either)? "
 _LATER = r"(?: of the license)? or (?:at your option )?(?:any )?later"
 
@@ -96,6 +92,15 @@ _NAMED |= {
     for version, number in _CC_VERSIONS.items()
 }
 
+_ANY_NAME = "|".join(words for _, words in _NAMED.values())
+
+# A sentence that denies a grant is no grant. "Not subject to" denies one only if a licence follows.
+DENIAL = (
+    r"\b(?:not|never|no longer|isn t|aren t) (?:\w+ )?"
+    r"(?:licensed|released|distributed|available|in the public domain|"
+    rf"{_BOUND}{_FILLER}{_ALTERNATIVE}(?:{_ANY_NAME}))\b"
+)
+
 # Identifiers, and the normalised wording that gives a sentence each of them.
 SENTENCES = {
     **{f"grant:{name}": _OR_GRANT + words for name, (_, words) in _NAMED.items()},

@@ -1,7 +1,10 @@
 """Licence notices in their usual wording. The owners and the prose around them are made up."""
 
+import re
+
 import pytest
 
+from reelfold.llm import license_rules
 from reelfold.llm.licenses import scan_licenses
 from tests.llm.support import docs_of, with_clashing_columns
 from tests.support import final_plan, rows
@@ -16,6 +19,10 @@ BSD = """/* Copyright (c) 2001 Norland Films. All rights reserved.
 NO_ENDORSEMENT = """ * 3. Neither the name of the owner nor the names of its contributors may be
  *    used to endorse or promote products derived from this software.
 """
+ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software
+ *    must display the following acknowledgement: This product includes software
+ *    developed by Norland Films and its contributors.
+"""
 PERMISSION = "Permission is hereby granted, free of charge, to any\n# person obtaining a copy. "
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 LATER = """you can redistribute it and/or modify it under the terms of the GNU General Public
@@ -38,6 +45,13 @@ CASES = {
     "Released under MIT. Photos by Ann. All rights reserved.": ["All-Rights-Reserved", "MIT"],
     BSD: ["BSD-2-Clause"],
     BSD + NO_ENDORSEMENT: ["BSD-3-Clause"],
+    BSD + ADVERTISING + NO_ENDORSEMENT.replace("3.", "4."): ["BSD-4-Clause"],
+    "This file is subject to the terms of the MPL 2.0.": ["MPL-2.0"],
+    "This code is governed by the EPL 2.0.": ["EPL-2.0"],
+    "This file is not subject to the terms of the MPL 2.0.": [],
+    "This code is no longer fully covered by the GPL.": [],
+    "This work is in the public domain and not subject to copyright.": ["Public-Domain"],
+    "The town is governed by a council, covered by snow and subject to floods.": [],
     PERMISSION + NOTICE: ["MIT"],
     NOTICE + PERMISSION: ["Unknown"],
     PERMISSION + "Only on Sundays. " + NOTICE: ["Unknown"],
@@ -46,6 +60,32 @@ CASES = {
     "She studied at MIT, lost her driving license and read about the Apache.": [],
 }
 
+GRANTS = (
+    "licensed under, released under, distributed under, published under, available under, "
+    "provided under, modify it under, governed by, covered by, subject to, license, "
+    "license identifier"
+).split(", ")
+
+# No more than it takes to be recognised, so that no other word can serve as the cue.
+BARE_SENTENCES = {
+    "rights_reserved": "all rights reserved",
+    "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
+    "mit_notice": "copyright notice and this permission notice shall be included",
+    "as_is": "software is provided as is",
+    "no_liability": "in no event shall we be liable",
+    "isc_permission": "permission to use copy modify and distribute this software for any",
+    "bsd_permission": "redistribution and use in source and binary forms with or without",
+    "bsd_source": "redistributions of source code must retain",
+    "bsd_binary": "redistributions in binary form must reproduce",
+    "bsd_advertising": "all advertising materials mentioning features or use of this software",
+    "bsd_endorsement": "be used to endorse or promote products derived from this software",
+    "apache_compliance": "may not use this file except in compliance with the license",
+    "apache_copy": "obtain a copy of the license at http://www.apache.org/licenses/license-2.0",
+    "unlicense": "free and unencumbered software released into the public domain",
+    "public_domain": "work is in the public domain",
+    "unknown_grant": "licensed under",
+}
+
 
 @pytest.fixture(scope="module")
 def scanned(spark):
@@ -58,6 +98,15 @@ def test_a_notice_names_its_licences(scanned, text):
     assert scanned[text].licenses == CASES[text]
 
 
+def test_every_known_sentence_and_grant_wording_holds_a_cue(spark):
+    assert set(BARE_SENTENCES) == {n for n in license_rules.SENTENCES if not n.startswith("grant:")}
+    examples = [*BARE_SENTENCES.items(), *(("grant:ISC", f"{grant} isc") for grant in GRANTS)]
+    names, texts = zip(*examples)
+    assert [text for text in texts if not re.search(license_rules.CUE, text)] == []
+    found = sorted(scan_licenses(docs_of(spark, list(enumerate(texts)))).collect())
+    assert [row.sentence_ids for row in found] == [[name] for name in names]
+
+
 def test_the_most_restrictive_licence_leads_and_sentences_are_in_order(scanned):
     mixed = scanned["Released under MIT. Photos by Ann. All rights reserved."]
     assert (mixed.license, mixed.category) == ("All-Rights-Reserved", "restricted")
