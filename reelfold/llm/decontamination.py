@@ -25,8 +25,10 @@ from reelfold.storage.scratch import Workspace
 class SpacedSeeds:
     """An overlap is `min_words` aligned equal words with at most `substitutions` among them.
 
-    A shorter item must appear whole and unchanged. One of fewer than `min_item_words` words can't
-    be told from chance and matches nothing. `masks` are refused unless they hit every overlap.
+    An item too short for that may differ in `substitutions` words per `min_words` of its length,
+    rounded down. One of fewer than `min_item_words` words can't be told from chance and matches
+    nothing. `masks` are refused unless they hit every overlap of `min_words`, and are shortened for
+    short items until they hit all of theirs.
     """
 
     min_words: int = 13
@@ -35,13 +37,12 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("111011", "1101011")
 
     def __post_init__(self) -> None:
-        shapes = [set(range(self.min_item_words))]
-        for length in range(self.min_words, self.min_words + self.substitutions + 1):
+        shapes = []
+        for length in range(self.min_words, self._span + 1):
             changed = combinations(range(1, length - 1), length - self.min_words)
             shapes += [set(range(length)).difference(places) for places in changed]
         for equal in shapes:
-            seeds = ({start + at for at in _picked(mask)} for mask in self.masks for start in equal)
-            if not any(seed <= equal for seed in seeds):
+            if not _hit(self.masks, equal):
                 raise ValueError(f"the masks miss an overlap with equal words at {sorted(equal)}")
 
     def overlaps(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -71,13 +72,43 @@ class SpacedSeeds:
         """The documents without an overlap, with all their columns."""
         return corpus.attach(corpus.one_per_id(docs), self.overlaps(docs, benchmark), "left_anti")
 
+    @property
+    def _span(self) -> int:
+        """The words of an overlap with all its substitutions. Longer items are treated alike."""
+        return self.min_words + self.substitutions
+
+    def _needed(self, length: int) -> int:
+        """How many equal words make an overlap with an item of `length` words, up to `_span`."""
+        changed = min(length * self.substitutions // self.min_words, self.substitutions)
+        return max(length - changed, 1)
+
+    def _masks_for(self, length: int) -> tuple[str, ...]:
+        """The longest beginnings of `masks` that hit every overlap with an item of this length."""
+        if length >= self._span:
+            return self.masks
+        shapes = [set(equal) for equal in combinations(range(length), self._needed(length))]
+        choices = (
+            tuple(mask[: _picked(mask)[:weight][-1] + 1] for mask in self.masks[:count])
+            for weight in range(max(mask.count("1") for mask in self.masks), 1, -1)
+            for count in range(1, len(self.masks) + 1)
+        )
+        return next((masks for masks in choices if all(_hit(masks, s) for s in shapes)), ("1",))
+
     def _overlaps(self, docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
         items = benchmark.select("item_id", _words().alias("words")).distinct()
         items = items.selectExpr("*", "monotonically_increasing_id() item", "size(words) length")
         items = work.store(items.where(F.col("length") >= self.min_item_words))
-        wanted = self._seeds(items, "item", "length").withColumnRenamed("position", "in_item")
 
-        seeds = self._seeds(docs.select("doc_id", _words().alias("words")), "doc_id")
+        # Shorter masks hit more often by chance, so only the items that need them get them.
+        span = F.least("length", F.lit(self._span))
+        chosen = {n: self._masks_for(n) for (n,) in items.select(span).distinct().collect()}
+        masks = sorted(set().union(*chosen.values()) or self.masks)
+        suited = {mask: span.isin([n for n in chosen if mask in chosen[n]]) for mask in masks}
+        wanted = self._seeds(items, suited, "item", "length")
+        wanted = wanted.withColumnRenamed("position", "in_item")
+
+        everywhere = dict.fromkeys(masks, F.lit(True))
+        seeds = self._seeds(docs.select("doc_id", _words().alias("words")), everywhere, "doc_id")
         hits = seeds.join(broadcast_if_small(work.store(wanted)), "seed")
         alignment = F.expr("struct(item, length, position - in_item AS shift)")
         alignments = work.store(hits.groupBy("doc_id").agg(F.collect_set(alignment).alias("hits")))
@@ -92,26 +123,27 @@ class SpacedSeeds:
         )
         return self._verified(lookup_join(nearby, broadcast_if_small(items), ["item"], "inner"))
 
-    def _seeds(self, texts: DataFrame, *keys: str) -> DataFrame:
-        """The hash of each mask at each `position` of `words` where it fits."""
+    def _seeds(self, texts: DataFrame, masks: dict[str, Column], *keys: str) -> DataFrame:
+        """Each mask's hash at each `position` of `words` where it fits, if its condition holds."""
         words, position = F.col("hashes"), F.col("position")
         hashed = texts.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
         placed = hashed.withColumn("position", F.explode(F.sequence(F.lit(0), F.size(words))))
         seeds = [
             F.when(
-                position + len(mask) <= F.size(words),
+                applies & (position + len(mask) <= F.size(words)),
                 F.xxhash64(F.lit(number), *(words[position + at] for at in _picked(mask))),
             )
-            for number, mask in enumerate(self.masks)
+            for number, (mask, applies) in enumerate(masks.items())
         ]
         listed = placed.select(*keys, "position", F.explode(F.array(seeds)).alias("seed"))
         return listed.where("seed IS NOT NULL")
 
     def _verified(self, alignments: DataFrame) -> DataFrame:
         same_word = "aligned[at] = get(words, item_from + at)"
+        by_length = ", ".join(str(self._needed(length)) for length in range(self._span + 1))
         compared = alignments.selectExpr(
             "*",
-            f"least(size(words), {self.min_words}) AS needed",
+            f"get(array({by_length}), least(size(words), {self._span})) AS needed",
             f"filter(sequence(0, size(aligned) - 1), at -> {same_word}) AS equal",
         )
         # An overlap starts at each place in `equal` from which the next few lie close together.
@@ -136,5 +168,10 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(corpus.clean_text("text")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _hit(masks: tuple[str, ...], equal: set[int]) -> bool:
+    """Whether one of the masks fits somewhere with all its picks on `equal` places."""
+    return any({start + at for at in _picked(mask)} <= equal for mask in masks for start in equal)
+
+
 def _picked(mask: str) -> list[int]:
     return [at for at, mark in enumerate(mask) if mark == "1"]

@@ -70,8 +70,9 @@ def later_lines(texts: Texts, similarity: float) -> list[tuple[int, int]]:
 
 def overlap(text: str | None, item: str | None, min_words: int, substitutions: int) -> bool:
     ours, theirs = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
-    needed = min(min_words, len(theirs))
-    for shift in range(-len(theirs), len(ours)) if needed >= 6 else ():
+    changed = min(substitutions, len(theirs) * substitutions // min_words)
+    needed = min(min_words, len(theirs) - changed)
+    for shift in range(-len(theirs), len(ours)) if len(theirs) >= 6 else ():
         places = range(max(-shift, 0), min(len(theirs), len(ours) - shift))
         equal = [at for at in places if ours[at + shift] == theirs[at]]
         if any(b - a < needed + substitutions for a, b in zip(equal, equal[needed - 1 :])):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -39,6 +40,28 @@ def test_an_overlap_is_located_despite_case_punctuation_and_substitutions(spark)
     assert rows(found) == [(1, 7, 2, 2, 17, 14)]
 
 
+def test_a_short_item_is_found_wherever_its_share_of_substitutions_falls(spark):
+    allowed = {6: 1, 7: 1, 8: 1, 9: 2, 10: 2, 11: 2, 12: 2, 13: 3, 14: 3, 15: 3, 16: 3}
+    items = {length: [f"i{length}q{at}" for at in range(length)] for length in allowed}
+    texts, expected = [], []
+    for length, item in items.items():
+        for changed in [*combinations(item, allowed[length]), item[: allowed[length] + 1]]:
+            if len(changed) == allowed[length]:
+                expected.append((len(texts), length, length - len(changed)))
+            texts.append(" ".join(["see", *("x" if w in changed else w for w in item), "here"]))
+    benchmark = benchmark_of(spark, [(length, " ".join(item)) for length, item in items.items()])
+    found = SpacedSeeds().overlaps(docs_of(spark, list(enumerate(texts))), benchmark)
+    assert found.count() == len(expected)
+    assert rows(found, "doc_id", "item_id", "n_equal") == expected
+
+
+def test_the_shortest_items_are_found_on_request(spark):
+    docs = docs_of(spark, {1: "so a b c", 2: "so a x c", 3: "so d"})
+    benchmark = benchmark_of(spark, [(7, "a b c"), (8, "d")])
+    found = SpacedSeeds(min_item_words=1).overlaps(docs, benchmark)
+    assert rows(found, "doc_id", "item_id") == [(1, 7), (3, 8)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="masks miss"):
         SpacedSeeds(masks=("11111",))
