@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from reelfold.functions.titles import distinct_genres
 from reelfold.models.holdout import split_ratings
-from reelfold.operators.joins import lookup_join
+from reelfold.operators.joins import hashed, lookup_join
 from reelfold.operators.open_ranks import all_ranks, first_open_ranks
 from reelfold.operators.ordering import with_position, with_position_per_key
+from reelfold.operators.partitioning import SaltedPartitioning
 from reelfold.operators.ratings import HIGHEST_RATING
 from reelfold.operators.reshape import side_by_side, union_all
 from reelfold.session import run_together
@@ -31,6 +32,9 @@ LIKED_RATING = 4.0
 # How much of a score comes from the user's own taste; see `choose_taste_weight`.
 TASTE_WEIGHT = 0.25
 
+# A task that finds tastes holds a sum for every user and genre among about this many ratings.
+RATINGS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -49,9 +53,10 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Each user's best-scored candidates that they haven't rated."""
-        rated = lookup_join(self.history, self.rankings, ["taste", "movie_id"], "inner")
+        rankings = hashed(self.rankings)
+        rated = lookup_join(self.history, rankings, ["taste", "movie_id"], "inner")
         chosen = first_open_ranks(self.users, rated.where("rank <= depth"), "user_id", self.count)
-        return lookup_join(chosen, self.rankings, ["taste", "rank"], "inner").selectExpr(
+        return lookup_join(chosen, rankings, ["taste", "rank"], "inner").selectExpr(
             "user_id", "place", "movie_id", "appeal * mean_liking AS score"
         )
 
@@ -68,7 +73,7 @@ class Recommender:
         popular = first_open_ranks(hopeful, rated.where("rank <= depth"), "user_id", self.count)
         found = {
             "targets": targets,
-            "model_hits": recommended.join(targets, pair, "left_semi"),
+            "model_hits": recommended.join(hashed(targets), pair, "left_semi"),
             "baseline_hits": popular.join(targets, ["user_id", "rank"], "left_semi"),
         }
         return side_by_side(*(rows.agg(F.count("*").alias(name)) for name, rows in found.items()))
@@ -97,11 +102,12 @@ def fit_recommender(
         lambda: materialize(with_position(popular, [F.desc("ratings"), "movie_id"], "rank")),
         lambda: materialize(_user_tastes(training, movies, depth)),
     )
-    history = lookup_join(training, candidates.select("movie_id"), ["movie_id"], "left_semi")
-    history = lookup_join(history, users, ["user_id"])
+    ranks = hashed(candidates.select("movie_id", "rank"))
+    history = lookup_join(training, ranks, ["movie_id"], "left_semi")
+    history = lookup_join(history, hashed(users), ["user_id"])
     history = materialize(history.select("user_id", "taste", "depth", "movie_id", "liked"))
     rankings = materialize(_rankings(users, history, candidates, taste_weight))
-    return Recommender(count, users, history, rankings, candidates.select("movie_id", "rank"))
+    return Recommender(count, users, history, rankings, ranks)
 
 
 def choose_taste_weight(
@@ -126,8 +132,13 @@ def _user_tastes(training: DataFrame, movies: DataFrame, depth: Column) -> DataF
     tastes = lookup_join(listed, genres.select("genre", "taste", rarity.alias("rarity")), ["genre"])
     tastes = tastes.groupBy("movie_id").agg(F.expr("collect_list(struct(taste, rarity)) AS tastes"))
 
+    # The join leaves a blockbuster's raters in one task, which would hold sums for all of them.
+    by_user = SaltedPartitioning.measure(training, "user_id", RATINGS_PER_TASK)
+    given = training.select("user_id", "movie_id", "rating")
+    given = by_user.partition(lookup_join(given, hashed(materialize(tastes)), ["movie_id"]))
+
     # A rating's first row stands for it in the totals, so one pass gives those as well.
-    marks = lookup_join(training, tastes, ["movie_id"]).select("*", F.posexplode_outer("tastes"))
+    marks = given.select("*", F.posexplode_outer("tastes"))
     once = F.when(F.zeroifnull("pos") == 0, F.col("rating"))
     per_taste = marks.groupBy("user_id", F.zeroifnull("col.taste").alias("taste")).agg(
         (F.sum("rating") * F.first("col.rarity")).alias("strength"),

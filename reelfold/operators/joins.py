@@ -53,6 +53,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored
 
 
+def hashed(stored: DataFrame) -> DataFrame:
+    """Mark a stored lookup table so that the rows joined to it stream past it unsorted.
+
+    A task then holds only its share of the table, however many rows a hot key brings to it.
+    """
+    return F.broadcast(stored) if is_small(stored) else stored.hint("shuffle_hash")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int) -> DataFrame:
     """Inner-join two stored tables that both repeat `key`, at most about `tile` rows a side a go.
 

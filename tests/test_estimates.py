@@ -14,7 +14,7 @@ from reelfold.operators import joins, open_ranks, sketches
 from reelfold.queries import audience, models, sql
 from reelfold.schemas import CORE
 from reelfold.session import settings
-from tests.support import assert_same_rows, frame, rows, sql_rows, stored_rows
+from tests.support import assert_same_rows, final_plan, frame, rows, sql_rows, stored_rows
 
 
 def relation(name: str, data_dir: str, columns: list[str]) -> pd.DataFrame:
@@ -267,3 +267,18 @@ def test_no_two_genres_share_a_feature_of_the_nomination_model(spark):
     extremes = predicted.groupBy("nominated").agg(F.min("probability"), F.max("probability"))
     (_, _, highest_other), (_, lowest_nominee, _) = rows(extremes)
     assert highest_other < 0.5 < lowest_nominee
+
+
+def test_the_tastes_of_a_blockbusters_raters_are_found_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommender, "RATINGS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    given = [(user, 1, 5.0, 1) for user in range(3000)] + [(-1, 2, 5.0, 1)]
+    catalog = frame(spark, "movies", [(1, "Tide", "A|B|C"), (2, "Tide", "A")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        model = fit_recommender(frame(spark, "ratings", given), catalog, 1, min_ratings=1)
+        recommended = model.recommend()
+        plan = final_plan(recommended)
+    users_per_task = Counter(rows(model.users.select(F.input_file_name())))
+    assert max(users_per_task.values()) < 150
+    assert "SortMergeJoin [_own_key" not in plan
+    assert rows(recommended, "user_id", "movie_id") == [(-1, 1), *((n, 2) for n in range(3000))]
