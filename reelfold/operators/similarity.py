@@ -2,18 +2,21 @@
 
 Joining the ratings to themselves would shuffle a row for every two movies of every user. Instead,
 movies of similar audience size form blocks, and two blocks form a tile of the count matrix. A tile
-receives each user's list of movies in either block, counts in memory, and gives back only each
-movie's best partners. A tile of two blockbusters is split by user, and its parts are summed.
+receives the lists of the users who have movies in both blocks, counts in memory, and gives back
+only each movie's best partners. A tile of two blockbusters is split by user, and its parts are
+summed.
 
 Each block first meets itself, which copies nothing and gives every movie a floor for its last
-place. Jaccard can't exceed the ratio of two audiences, so after that a user's two lists meet only
-if they hold movies close enough in size to reach a floor.
+place. Jaccard can't exceed the ratio of two audiences, so after that two blocks meet only if they
+hold movies close enough in size to reach a floor, and give back only partners that do reach it.
 
-In those lists a movie is one number, its `code`: audience times the number of movies, plus the
-movie's index in id order.
+Most lists hold a movie or two, far less than a row costs to shuffle. So users are hashed into
+cohorts, and a cohort's lists in one block travel as one row of `packed_lists`. A movie's `code`
+there is its position by audience.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from math import ceil, sqrt
 
 import numpy as np
@@ -21,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfold.operators.joins import lookup_join
+from reelfold.operators import packed_lists
+from reelfold.operators.joins import hashed, lookup_join
 from reelfold.operators.ordering import top_places_per_key, with_position
 from reelfold.operators.partitioning import task_count
 from reelfold.schemas import LONG, record
@@ -31,18 +35,22 @@ from reelfold.storage.scratch import Workspace
 BLOCK_ENTRIES = 8_000_000
 BLOCK_MOVIES = 32_768
 
+_COHORTS_PER_TASK = 4
+_VIEWINGS_PER_TASK = 1_000_000
+
 _TILE = ("low_block", "high_block", "shard")
-_OVERLAPS = record(code=LONG, partner_code=LONG, shared_users=LONG)
+_OVERLAPS = record(movie_id=LONG, similar_movie_id=LONG, audiences=LONG, shared_users=LONG)
 
 # Keeps rounding from ruling out a partner that would tie for the last place.
 _SLACK = 1 - 1e-9
 
+# The floor of a movie whose last place is still open: one shared user is enough to reach it.
+_NO_FLOOR = 1e-30
+
 
 def similar_movies(valid: DataFrame, count: int = 10, min_audience: int = 100) -> DataFrame:
     """For each movie with `min_audience` distinct raters, its `count` best partners by Jaccard."""
-    with Workspace() as work:
-        viewings = work.store(valid.select("user_id", "movie_id").distinct())
-        return best_partners(viewings, count, min_audience)
+    return best_partners(valid.select("user_id", "movie_id"), count, min_audience)
 
 
 def best_partners(
@@ -52,42 +60,55 @@ def best_partners(
     block_entries: int = BLOCK_ENTRIES,
     block_movies: int = BLOCK_MOVIES,
 ) -> DataFrame:
-    """`similar_movies` for `viewings` that are stored already, with one row per user and movie."""
-    audiences = viewings.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    numbered = with_position(audiences.where(F.col("audience") >= min_audience), ["movie_id"], "no")
-    movies, entries = numbered.agg(F.max("no"), F.sum("audience")).fillna(1).first()
-    coded = numbered.selectExpr("movie_id", "audience", f"audience * {movies} + no - 1 AS code")
+    """`similar_movies` for `viewings` of `user_id` and `movie_id`, in which repeats count once."""
+    wide = _audiences(viewings).where(F.col("audience") >= min_audience)
+    coded = with_position(wide, ["audience", "movie_id"], "code")
+    entries = coded.agg(F.sum("audience")).first()[0] or 1
     # Small inputs get smaller blocks, so that there is a tile for every core.
     cores = viewings.sparkSession.sparkContext.defaultParallelism
     block_entries = min(block_entries, ceil(entries / sqrt(2 * cores)))
+    block_movies = min(block_movies, packed_lists.CODE_RANGE)
     tasks = task_count(viewings.sparkSession, 4 * entries, block_entries)
 
-    def count_tile(key: tuple, rows: pa.Table) -> pa.Table:
+    def count_tile(key: tuple, lists: pa.Table, blocks: pa.Table) -> pa.Table:
         low_block, high_block, shard = (part.as_py() for part in key)
-        return _overlaps(rows, low_block == high_block, movies, count if shard is None else None)
+        sides = [_side(lists, blocks, block) for block in {low_block, high_block}]
+        return _overlaps(sides, count if shard is None else None)
 
-    def counted(tiles: DataFrame) -> DataFrame:
-        return tiles.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(count_tile, _OVERLAPS)
+    def counted(tiles: DataFrame, keys: DataFrame, movies: DataFrame) -> DataFrame:
+        inputs = tiles, _tile_movies(keys, movies)
+        lists, blocks = (rows.repartition(tasks, *_TILE).groupBy(*_TILE) for rows in inputs)
+        return lists.cogroup(blocks).applyInArrow(count_tile, _OVERLAPS)
 
     def ranked(overlaps: DataFrame) -> DataFrame:
-        summed = overlaps.groupBy("code", "partner_code").agg(F.sum("shared_users"))
-        either = f"code div {movies} + partner_code div {movies} - shared_users"
-        scored = summed.toDF(*_OVERLAPS.names).selectExpr("*", f"shared_users / ({either}) jaccard")
-        order = [F.desc("jaccard"), F.col("partner_code") % movies]
-        return top_places_per_key(scored, "code", order, count)
+        summed = overlaps.groupBy(*_OVERLAPS.names[:-1]).agg(F.sum("shared_users"))
+        jaccard = "shared_users / (audiences - shared_users) AS jaccard"
+        scored = summed.toDF(*_OVERLAPS.names).selectExpr("*", jaccard)
+        order = [F.desc("jaccard"), "similar_movie_id"]
+        return top_places_per_key(scored, "movie_id", order, count)
 
     with Workspace() as work:
         blocked = work.store(_with_blocks(coded, block_entries, block_movies))
-        nearest = work.store(ranked(counted(_own_tiles(viewings, blocked))))
-        floors = nearest.where(F.col("place") == count).selectExpr("code", "jaccard AS floor")
-        lists = work.store(_user_lists(viewings, blocked.join(floors, "code", "left")))
-        others = counted(_cross_tiles(lists, block_entries, tasks))
+        movies = blocked.withColumn("floor", F.lit(_NO_FLOOR))
+        lists = work.store(_user_lists(viewings, movies, tasks))
+        keys = _as_own_tiles(_meetings(lists))
+        nearest = work.store(ranked(counted(_own_tiles(lists), keys, movies)))
+
+        floors = nearest.where(F.col("place") == count).selectExpr("movie_id", "jaccard AS floor")
+        movies = work.store(blocked.join(floors, "movie_id", "left").fillna({"floor": _NO_FLOOR}))
+        lists = _with_reach(lists, movies)
+        keys = _as_cross_tiles(_meetings(lists), lists, block_entries)
+        others = counted(_cross_tiles(lists, block_entries, tasks), keys, movies)
         best = work.keep(ranked(nearest.select(*_OVERLAPS.names).union(others)))
-    named = lookup_join(best, coded, ["code"])
-    partners = coded.selectExpr("code AS partner_code", "movie_id AS similar_movie_id")
-    return lookup_join(named, partners, ["partner_code"]).select(
-        "movie_id", "place", "similar_movie_id", "shared_users", "jaccard"
-    )
+    return best.select("movie_id", "place", "similar_movie_id", "shared_users", "jaccard")
+
+
+def _audiences(viewings: DataFrame) -> DataFrame:
+    """Repeats are dropped after the shuffle, or each scan task would hold all of its rows."""
+    tasks = task_count(viewings.sparkSession, viewings.count(), _VIEWINGS_PER_TASK)
+    pair = ["user_id", "movie_id"]
+    distinct = viewings.select(*pair).repartition(tasks, *pair).distinct()
+    return distinct.groupBy("movie_id").agg(F.count("*").alias("audience"))
 
 
 def _with_blocks(coded: DataFrame, block_entries: int, block_movies: int) -> DataFrame:
@@ -101,31 +122,36 @@ def _with_blocks(coded: DataFrame, block_entries: int, block_movies: int) -> Dat
     levels = levels.withColumns(
         {"filled": F.sum(weight * F.col("count")).over(so_far), "last": F.sum("count").over(so_far)}
     )
-    ranked = lookup_join(with_position(coded, ["code"], "rank"), levels, ["audience"])
-    block = f"(filled - (last - rank) * weight - 1) div {block_entries} AS block"
-    return ranked.selectExpr(*coded.columns, block)
+    block = f"(filled - (last - code) * weight - 1) div {block_entries} AS block"
+    return lookup_join(coded, levels, ["audience"]).selectExpr(*coded.columns, block)
 
 
-def _own_tiles(viewings: DataFrame, blocked: DataFrame) -> DataFrame:
-    seen = lookup_join(viewings, blocked, ["movie_id"], "inner")
-    lists = seen.groupBy("user_id", "block").agg(F.collect_list("code").alias("codes"))
-    return lists.where("size(codes) > 1").selectExpr(
-        "block AS low_block", "block AS high_block", "bigint(NULL) AS shard", "codes"
-    )
+def _user_lists(viewings: DataFrame, movies: DataFrame, tasks: int = 1) -> DataFrame:
+    """Per cohort and block: its users' packed lists, and the block's `reach`."""
+    codes = hashed(movies.select("movie_id", "block", "code"))
+    cohort = F.pmod(F.xxhash64("user_id"), F.lit(_COHORTS_PER_TASK * tasks)).alias("cohort")
+    seen = lookup_join(viewings, codes, ["movie_id"], "inner")
+    cohorts = seen.select(cohort, "user_id", "block", "code").repartition(tasks, "cohort")
+    lists = cohorts.groupBy("cohort").applyInArrow(packed_lists.pack, packed_lists.LISTS)
+    return _with_reach(lists, movies)
 
 
-def _user_lists(viewings: DataFrame, floored: DataFrame) -> DataFrame:
-    """Per user and block: the `codes`, the audiences that they have, and those they could want."""
-    floor = F.coalesce(F.col("floor") * _SLACK, F.lit(1e-300))
+def _with_reach(lists: DataFrame, movies: DataFrame) -> DataFrame:
+    """Set `reach`: the audiences that a block's movies have, and those they could want."""
+    floor = F.col("floor") * _SLACK
     sizes = F.struct(
-        "block",
         F.min("audience").alias("smallest"),
         F.max("audience").alias("largest"),
         F.min(F.col("audience") * floor).alias("wants_from"),
         F.max(F.col("audience") / floor).alias("wants_to"),
     )
-    seen = lookup_join(viewings, floored, ["movie_id"], "inner").groupBy("user_id", "block")
-    return seen.agg(F.collect_list("code").alias("codes"), sizes.alias("own"))
+    blocks = movies.groupBy("block").agg(sizes.alias("reach"))
+    return lists.drop("reach").join(F.broadcast(blocks), "block")
+
+
+def _own_tiles(lists: DataFrame) -> DataFrame:
+    copy = partial(packed_lists.copies, own_block=True)
+    return _as_own_tiles(lists.drop("reach").mapInArrow(copy, packed_lists.COPIES))
 
 
 def _cross_tiles(lists: DataFrame, block_entries: int, tasks: int) -> DataFrame:
@@ -133,53 +159,85 @@ def _cross_tiles(lists: DataFrame, block_entries: int, tasks: int) -> DataFrame:
 
     The lists are dealt out before they are copied, so a heavy user's work spans many tasks.
     """
-    touched = lists.groupBy("user_id").agg(F.collect_list("own").alias("others"))
-    known = lookup_join(lists, touched.where("size(others) > 1"), ["user_id"], "inner")
-    copied = known.repartition(tasks, "user_id", "block").withColumn("other", F.explode("others"))
-    paired = copied.selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
+    dealt = lists.drop("reach").repartition(tasks, "cohort", "block")
+    copied = dealt.mapInArrow(partial(packed_lists.copies, own_block=False), packed_lists.COPIES)
+    return _as_cross_tiles(copied, lists, block_entries)
+
+
+def _meetings(lists: DataFrame) -> DataFrame:
+    """Which copies there will be, without making them."""
+    return lists.select("cohort", "block", F.explode("other_blocks").alias("other_block"))
+
+
+def _as_own_tiles(meetings: DataFrame) -> DataFrame:
+    own = meetings.where("block = other_block")
+    return own.selectExpr("block AS low_block", "block AS high_block", "bigint(NULL) AS shard", "*")
+
+
+def _as_cross_tiles(meetings: DataFrame, lists: DataFrame, block_entries: int) -> DataFrame:
+    """The `meetings` of two blocks within each other's reach, each with its tile."""
+    paired = meetings.where("block != other_block").selectExpr(
+        "*", "least(block, other_block) AS low_block", "greatest(block, other_block) AS high_block"
+    )
+    for side in ("low", "high"):
+        reach = lists.select("block", "reach").distinct().toDF(f"{side}_block", side)
+        paired = paired.join(F.broadcast(reach), f"{side}_block")
     needed = "low.wants_to >= high.smallest OR high.wants_from <= low.largest"
     # Only a movie that is a block of its own has more entries than a block should.
     shards = F.ceil(F.col("low.largest") / block_entries)
-    return paired.where(f"low.block != high.block AND ({needed})").select(
-        F.col("low.block").alias("low_block"),
-        F.col("high.block").alias("high_block"),
-        F.when(shards > 1, F.pmod(F.xxhash64("user_id"), shards)).alias("shard"),
-        *("user_id", "block", "codes"),
-    )
+    shard = F.when(shards > 1, F.col("cohort") % shards).alias("shard")
+    return paired.where(needed).select("low_block", "high_block", shard, *meetings.columns)
+
+
+def _tile_movies(keys: DataFrame, movies: DataFrame) -> DataFrame:
+    """For each block of each tile, its `movies` in order of their codes."""
+    listed = F.sort_array(F.collect_list(F.struct("code", "movie_id", "audience", "floor")))
+    blocks = movies.groupBy("block").agg(listed.alias("movies"))
+    return keys.select(*_TILE, "block").distinct().join(blocks.hint("merge"), "block")
+
+
+def _side(lists: pa.Table, blocks: pa.Table, block: int) -> tuple[np.ndarray, ...]:
+    """A block's movie ids, audiences and floors; its entries' indexes into them; list lengths."""
+    movies = blocks["movies"][blocks["block"].to_pylist().index(block)].values
+    codes, *described = (column.to_numpy() for column in movies.flatten())
+    return *described, *packed_lists.unpack(lists, block, codes[0])
 
 
-def _overlaps(tile: pa.Table, one_block: bool, movies: int, keep: int | None) -> pa.Table:
-    """Shared users of the movies that meet in a tile; only the `keep` best, if that is given."""
-    if one_block:
-        lists = _decode(tile["codes"])
-        directions = [(lists, lists)]
-    else:
-        codes = tile.sort_by([("block", "ascending"), ("user_id", "ascending")])["codes"]
-        low, high = _decode(codes[: len(tile) // 2]), _decode(codes[len(tile) // 2 :])
-        directions = [(low, high), (high, low)]
-    found = [best for sides in directions for best in _best_by_anchor(*sides, movies, keep)]
-    return pa.table([np.concatenate(column) for column in zip(*found)], names=_OVERLAPS.names)
-
-
-def _best_by_anchor(ours: tuple, theirs: tuple, movies: int, keep: int | None) -> Iterator[list]:
-    """Both sides are decoded lists of the same users in the same order."""
-    anchors, anchor_of_entry, anchors_per_user = ours
-    partners, partner_of_entry, partners_per_user = theirs
-    audiences, id_order = np.divmod(partners, movies)
+def _overlaps(sides: list[tuple], keep: int | None) -> pa.Table:
+    """Shared users of the movies that meet in a tile, which has one side or two.
+
+    If `keep` is given, a movie gets only so many best partners, and none below its floor.
+    """
+    found = [np.empty((len(_OVERLAPS), 0), np.int64)]
+    for ours, theirs in zip(sides, reversed(sides)):
+        found += _best_by_anchor(ours, theirs, keep)
+    return pa.table(list(np.concatenate(found, axis=1)), names=_OVERLAPS.names)
+
+
+def _best_by_anchor(ours: tuple, theirs: tuple, keep: int | None) -> Iterator[np.ndarray]:
+    """Both sides hold lists of the same users in the same order."""
+    *anchors, anchor_of_entry, anchors_per_user = ours
+    partners, audiences, _, partner_of_entry, partners_per_user = theirs
     list_ends = np.cumsum(partners_per_user)
+    by_anchor = np.argsort(anchor_of_entry, kind="stable")
     users_by_anchor = np.split(
-        np.repeat(np.arange(len(list_ends)), anchors_per_user)[np.argsort(anchor_of_entry)],
+        np.repeat(np.arange(len(list_ends)), anchors_per_user)[by_anchor],
         np.cumsum(np.bincount(anchor_of_entry))[:-1],
     )
-    for anchor, users in zip(anchors, users_by_anchor):
+    for anchor, audience, floor, users in zip(*anchors, users_by_anchor):
+        floor = _NO_FLOOR if keep is None else floor * _SLACK
         # The positions of all these users' partner entries, without a loop over the users.
         sizes = partners_per_user[users]
         positions = np.repeat(list_ends[users] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        shared = np.bincount(partner_of_entry[positions], minlength=len(partners))
-        met = np.flatnonzero((shared > 0) & (partners != anchor))
-        jaccard = shared[met] / (anchor // movies + audiences[met] - shared[met])
-        best = met[_leaders(jaccard, id_order[met], keep)]
-        yield [np.full(len(best), anchor), partners[best], shared[best]]
+        shared = np.bincount(partner_of_entry[positions])
+        met = np.flatnonzero(shared >= ceil(floor * audience))
+        jaccard = shared[met] / (audience + audiences[met] - shared[met])
+        wanted = (jaccard >= floor) & (partners[met] != anchor)
+        if wanted.any():
+            met = met[wanted]
+            best = met[_leaders(jaccard[wanted], partners[met], keep)]
+            pairs = np.full(len(best), anchor), partners[best]
+            yield np.array([*pairs, audience + audiences[best], shared[best]])
 
 
 def _leaders(scores: np.ndarray, tie_order: np.ndarray, keep: int | None) -> np.ndarray:
@@ -188,10 +246,3 @@ def _leaders(scores: np.ndarray, tie_order: np.ndarray, keep: int | None) -> np.
         return np.arange(len(scores))
     contenders = np.flatnonzero(scores >= np.partition(scores, -keep)[-keep])
     return contenders[np.lexsort((tie_order[contenders], -scores[contenders]))[:keep]]
-
-
-def _decode(lists: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
-    """The distinct codes in `lists`, each entry's index into them, and the length of each list."""
-    lists = lists.combine_chunks()
-    encoded = lists.flatten().dictionary_encode()
-    return tuple(v.to_numpy() for v in (encoded.dictionary, encoded.indices, lists.value_lengths()))

@@ -70,6 +70,17 @@ def test_lists_meet_only_within_reach_and_a_heavy_user_spans_many_tasks(spark):
     assert len(set(rows(tiles, "task"))) == 8
 
 
+def test_lists_travel_packed_and_only_to_blocks_that_their_user_touches(spark):
+    movies = spark.range(12).selectExpr(
+        "id movie_id", "id code", "id div 2 block", "100L audience", "0.5d floor"
+    )
+    seen = [(user, (user + step) % 12) for user in range(3000) for step in (0, 2, 4)]
+    lists = similarity._user_lists(frame(spark, "user_id long, movie_id long", seen * 2), movies)
+    copies = rows(similarity._cross_tiles(lists, 10**15, 8), "codes")
+    assert len(copies) < 100
+    assert sum(len(codes) for (codes,) in copies) == 2 * 2 * len(seen)
+
+
 def test_a_tiled_join_keeps_every_pair_and_spreads_one_key(spark):
     left = spark.range(90).selectExpr("IF(id < 80, 0, id) AS key", "id AS ours")
     right = spark.range(5, 85).selectExpr("IF(id < 80, 0, id) AS key", "id AS theirs")
