@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelfold.functions.times import instant
 from reelfold.functions.titles import canonical_id
 from reelfold.operators import catalog, metrics, quality, ratings
 from reelfold.schemas import CORE
@@ -18,6 +19,9 @@ from reelfold.storage.scratch import materialize
 
 CORE_INPUTS = ("ratings", "movies", "links", "title_basics", "title_ratings")
 
+# Files of the fact that would average fewer rows than this are worth a shuffle to merge them.
+SMALL_FILE_ROWS = 100_000
+
 REPORT_NAME = "quality_report"
 _REPORT_COUNTS = (
     *("raw_rating_rows", "valid_rating_rows", "rejected_rating_rows"),
@@ -46,11 +50,15 @@ def plan_core_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def write_fact(fact: DataFrame, folder: str, in_time_order: bool = False) -> DataFrame:
     """Replace the fact in `folder` and return it as stored.
 
-    Rows are gathered by year first, or every task would leave a small file in every year's folder.
-    Ratings that are known to arrive roughly `in_time_order` need no such shuffle.
+    Every task leaves a file for each year that it meets. If those may be small, rows are gathered
+    by year first. Ratings that are known to arrive roughly `in_time_order` are never gathered.
     """
-    gathered = fact if in_time_order else fact.hint("rebalance", "rating_year")
-    return write_table(gathered, folder, "fact_ratings")
+    if not in_time_order and _may_leave_small_files(fact):
+        # The instant only repeats the timestamp, so it stays out of the shuffle.
+        gathered = fact.drop("rated_at").hint("rebalance", "rating_year")
+        rated_at = instant(F.col("rating_timestamp"))
+        fact = gathered.withColumn("rated_at", rated_at).select(*fact.columns)
+    return write_table(fact, folder, "fact_ratings")
 
 
 def write_core_tables(
@@ -61,7 +69,7 @@ def write_core_tables(
 ) -> dict[str, DataFrame]:
     """Replace the four core tables in `folder` and return them as stored.
 
-    Each table is built from the stored ones before it, so every raw input is read just once.
+    Each table is built from the stored ones before it, so every raw input feeds just one write.
     `in_time_order` is passed on to `write_fact`.
     """
     valid = ratings.fact_ratings(raw["ratings"])
@@ -113,6 +121,15 @@ def read_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return read_report(spark, f"{folder}/{REPORT_NAME}", schema)
 
 
+def _may_leave_small_files(fact: DataFrame) -> bool:
+    """Count the rows per task and year, unless that means parsing text files once more."""
+    if not all(path.endswith(".parquet") for path in fact.inputFiles()):
+        return True
+    files = fact.select(F.spark_partition_id().alias("task"), "rating_year")
+    file_rows = files.groupBy(*files.columns).count().agg(F.avg("count")).first()[0]
+    return (file_rows or 0) < SMALL_FILE_ROWS
+
+
 def _dimension(raw: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> DataFrame:
     return catalog.dim_movies(
         raw["movies"], raw["links"], raw["title_basics"], raw["title_ratings"], scope

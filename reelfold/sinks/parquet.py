@@ -10,6 +10,7 @@ from reelfold.storage import files
 # Users and times hardly repeat within a file. Storing their differences instead of trying
 # dictionaries makes the fact about a fifth smaller, and quicker to write.
 FACT_ENCODING = {
+    "compression": "zstd",
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary#user_id": "false",
     "parquet.enable.dictionary#rating_timestamp": "false",

@@ -9,6 +9,7 @@ from reelfold.operators import audience, catalog, matching
 from reelfold.operators.joins import lookup_join
 from reelfold.operators.partitioning import SaltedPartitioning
 from reelfold.operators.ratings import fact_ratings
+from reelfold.plans import transform
 from reelfold.plans.mart import Mart
 from reelfold.plans.transform import write_fact
 from reelfold.queries import deliveries, enrichment, scores, snapshots
@@ -137,3 +138,25 @@ def test_ratings_in_any_order_give_one_file_per_year(spark, tmp_path):
         "id user_id", "1L movie_id", "4d rating", "1 + id % 5 * 32000000 rating_timestamp"
     )
     assert len(write_fact(fact_ratings(given), str(tmp_path)).inputFiles()) == 5
+
+
+@pytest.mark.parametrize("small_file_rows, shuffles, files", [(100, 0, 40), (101, 1, 5)])
+def test_the_fact_is_shuffled_only_to_avoid_small_files(
+    spark, tmp_path, monkeypatch, small_file_rows, shuffles, files
+):
+    plans, write = [], transform.write_table
+
+    def note_and_write(rows, *rest):
+        plans.append(final_plan(rows))
+        return write(rows, *rest)
+
+    monkeypatch.setattr(transform, "write_table", note_and_write)
+    monkeypatch.setattr(transform, "SMALL_FILE_ROWS", small_file_rows, raising=False)
+    given = spark.range(4000, numPartitions=8).selectExpr(
+        "id user_id", "1L movie_id", "4d rating", "1 + id % 5 * 32000000 rating_timestamp"
+    )
+    stored = write_fact(fact_ratings(given), str(tmp_path))
+    _, *shuffled = plans[0].split("Exchange")
+    assert len(shuffled) == shuffles and "rated_at" not in "".join(shuffled)
+    assert len(stored.inputFiles()) == files
+    assert_same_rows(stored.collect(), fact_ratings(given).collect())
