@@ -24,15 +24,19 @@ _LOADER_TYPES = {"string": "text", "int": "integer", "double": "double precision
 
 COLUMNS_FILE = "_columns.json"
 
+# Values may hold line breaks, so a part can't be split and one task has to read all of it.
+PART_ROWS = 500_000
+
 _log = logging.getLogger(__name__)
 
 
 def write_bulk_csv(frame: DataFrame, folder: str) -> DataFrame:
     """Replace `folder` with headerless CSV parts and a column list; return the rows as stored.
 
-    Null is an empty unquoted field and empty text a quoted one.
+    Null is an empty unquoted field and empty text a quoted one. A part has at most `PART_ROWS`.
     """
-    frame.write.mode("overwrite").options(**_DIALECT, **_WRITING).csv(folder)
+    writer = frame.write.mode("overwrite").option("maxRecordsPerFile", PART_ROWS)
+    writer.options(**_DIALECT, **_WRITING).csv(folder)
     columns = [{"name": name, "type": _LOADER_TYPES.get(kind, kind)} for name, kind in frame.dtypes]
     files.create_text(frame.sparkSession, f"{folder}/{COLUMNS_FILE}", json.dumps(columns, indent=1))
     return _read_csv(frame.sparkSession, folder, frame.schema, header=False)

@@ -36,6 +36,16 @@ def test_bulk_csv_spells_values_for_the_loader_and_replaces_earlier_parts(spark,
     assert [column["type"] for column in columns] == [*["text"] * 3, "integer", "timestamp"]
 
 
+def test_bulk_csv_cuts_one_tasks_rows_into_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "PART_ROWS", 10, raising=False)
+    data = list(enumerate(TEXTS * 5))
+    table = frame(spark, "position int, text string", data).coalesce(1)
+    stored = delimited.write_bulk_csv(table, str(tmp_path))
+    assert max(rows(stored.groupBy("_metadata.file_name").count(), "count")) == (10,)
+    assert len(set(rows(stored.select(F.spark_partition_id())))) > 1
+    assert_same_rows(stored, data)
+
+
 def test_an_ordered_export_continues_through_its_files(spark, tmp_path):
     texts = [text for text in TEXTS if text] * 20
     table = frame(spark, "position int, text string", enumerate(texts)).repartition(3)
