@@ -66,20 +66,28 @@ def write_core_tables(
     folder: str,
     scope: Sequence[str] = (),
     in_time_order: bool = False,
+    reuse: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the four core tables in `folder` and return them as stored.
 
     Each table is built from the stored ones before it, so every raw input feeds just one write.
-    `in_time_order` is passed on to `write_fact`.
+    `in_time_order` is passed on to `write_fact`. `reuse` holds tables that were built from the same
+    inputs and stored in another folder; those are copied instead of being built again.
     """
-    valid = ratings.fact_ratings(raw["ratings"])
+    reuse = reuse or {}
+
+    def write(name: str, planned: DataFrame) -> DataFrame:
+        return write_table(reuse.get(name, planned), folder, name)
+
+    valid = reuse.get("fact_ratings", ratings.fact_ratings(raw["ratings"]))
+    lies_by_year = in_time_order or "fact_ratings" in reuse
     fact, dimension = run_together(
         valid.sparkSession,
-        lambda: write_fact(valid, folder, in_time_order),
-        lambda: write_table(_dimension(raw, scope), folder, "dim_movies"),
+        lambda: write_fact(valid, folder, lies_by_year),
+        lambda: write("dim_movies", _dimension(raw, scope)),
     )
-    movies = write_table(metrics.with_rating_stats(dimension, fact, scope), folder, "movie_metrics")
-    genres = write_table(metrics.genre_metrics(movies, scope), folder, "genre_metrics")
+    movies = write("movie_metrics", metrics.with_rating_stats(dimension, fact, scope))
+    genres = write("genre_metrics", metrics.genre_metrics(movies, scope))
     return {
         "fact_ratings": fact,
         "dim_movies": dimension,

@@ -12,9 +12,10 @@ from reelfold.operators.score_reports import ten_point_trend
 from reelfold.plans import transform
 from reelfold.plans.mart import Mart
 from reelfold.queries import core, enrichment
-from reelfold.schemas import PUBLISHED
+from reelfold.schemas import CORE, PUBLISHED
 from reelfold.session import settings
-from tests.support import frame, rows, write_raw
+from reelfold.sinks.parquet import read_tables
+from tests.support import assert_same_rows, final_plan, frame, rows, write_raw
 
 
 def test_operators_give_the_declared_schemas(spark, clean_dir):
@@ -110,3 +111,32 @@ def test_raw_ratings_are_counted_even_if_none_is_valid(spark, tmp_path, in_time_
     raw = transform.read_core_inputs(spark, data_dir)
     report = transform.transform(raw, str(tmp_path / "out"), data_dir, in_time_order)
     assert rows(report) == [(2, 0, 2, 0, 0, 0, 0)]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The frame that each core table was last written from."""
+    frames, write = {}, transform.write_table
+
+    def note_and_write(planned, folder, name):
+        frames[name] = planned
+        return write(planned, folder, name)
+
+    monkeypatch.setattr(transform, "write_table", note_and_write)
+    return frames
+
+
+@pytest.mark.parametrize("empty", [False, True])
+@pytest.mark.parametrize("names", [["dim_movies"], list(CORE)])
+def test_reused_tables_are_copied_and_not_built_again(
+    spark, awkward_dir, tmp_path, written, names, empty
+):
+    raw = transform.read_core_inputs(spark, write_raw(tmp_path / "raw") if empty else awkward_dir)
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    built = transform.write_core_tables(raw, first)
+    transform.write_core_tables(raw, second, reuse=read_tables(spark, first, names))
+    for name, table in read_tables(spark, second, CORE).items():
+        assert_same_rows(table, rows(built[name]))
+    for name in names:
+        assert all(first in path for path in written[name].inputFiles())
+        assert "Exchange" not in final_plan(written[name])
