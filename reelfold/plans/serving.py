@@ -92,11 +92,8 @@ class ServingArea:
         breaks its constraints. Publishing a stage again is harmless.
         """
         staged = read_tables(self.spark, self.folder(stage), names)
-        run_together(
-            self.spark,
-            partial(_require_constraints, staged),
-            *(partial(self._analyze, name, stage) for name in staged),
-        )
+        _require_constraints(staged)
+        run_together(self.spark, *(partial(self._analyze, name, stage) for name in staged))
         entry = self._journal.latest()
         self._journal.append(entry, tables=entry.get("tables", {}) | dict.fromkeys(staged, stage))
         for database in entry.get("databases", {}):

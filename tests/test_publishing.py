@@ -66,6 +66,18 @@ def test_readers_see_the_last_good_release_until_a_new_one_is_whole(spark, area,
     assert pinned.count() == 3
 
 
+@pytest.mark.parametrize("movie_id", [1, None])
+def test_a_rejected_stage_is_neither_analyzed_nor_registered(spark, area, clean_dir, movie_id):
+    broken = stage_core(area, clean_dir)
+    # A made-up row that repeats a key or has none.
+    extra = frame(spark, CORE["dim_movies"], [(movie_id, *[None] * 9)])
+    extra.write.mode("append").parquet(f"{area.folder(broken)}/dim_movies")
+    with pytest.raises(CheckFailed, match="dim_movies"):
+        area.publish(broken)
+    assert not any(spark.catalog.tableExists(f"{name}_{broken}") for name in CORE)
+    assert area.table("dim_movies").count() == 3
+
+
 def test_an_exposed_database_serves_other_sessions_and_follows_publishes(
     spark, area, clean_dir, tmp_path
 ):
