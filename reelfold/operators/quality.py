transform_files: count ratings while the fact is written

Symptom: For two numbers in the quality report, the job read the ratings file a second time and scanned the stored fact once more.
Evidence: On 10 million ratings the run read 52,167,029 rows in 27 scan stages, of 46 stages. Two of them each read the whole 284 MB of rating CSV.
Fix: The tasks that write the fact count raw and valid ratings, and transform_counts now takes both numbers. Ratings are gathered by year before they are counted and filtered, so a repeated shuffle task can't count a row twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 962 -> 1010 s, shuffle 1.87 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 5.22 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3988 -> 3891 s, shuffle 13.46 -> 13.60 GB, spill 0.00 -> 0.00 GB, read 55.49 -> 32.89 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 972 -> 920 s, shuffle 1.84 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 5.07 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -44,10 +44,11 @@ def key_check(frame: DataFrame, keys: Sequence[str], required: Sequence[str] = (
     return counts.withColumn("passed", F.expr("null_key_rows = 0 AND repeated_keys = 0"))
 
 
-def transform_counts(raw_rating_rows: int, tables: Mapping[str, DataFrame]) -> DataFrame:
+def transform_counts(
+    raw_rating_rows: int, valid_rating_rows: int, tables: Mapping[str, DataFrame]
+) -> DataFrame:
     """One row that says how much went into the four core tables and how much was rejected."""
     counts = side_by_side(
-        row_count(tables["fact_ratings"], "valid_rating_rows"),
         tables["dim_movies"].agg(
             F.count("*").alias("movie_rows"),
             F.count("imdb_average_rating").alias("movies_with_imdb_rating"),
@@ -55,10 +56,13 @@ def transform_counts(raw_rating_rows: int, tables: Mapping[str, DataFrame]) -> D
         row_count(tables["movie_metrics"], "movie_metric_rows"),
         row_count(tables["genre_metrics"], "genre_metric_rows"),
     )
-    raw = F.lit(raw_rating_rows).cast("bigint")
-    rejected = (raw - F.col("valid_rating_rows")).alias("rejected_rating_rows")
-    valid, *others = counts.columns
-    return counts.select(raw.alias("raw_rating_rows"), valid, rejected, *others)
+    raw, valid = (F.lit(rows).cast("bigint") for rows in (raw_rating_rows, valid_rating_rows))
+    return counts.select(
+        raw.alias("raw_rating_rows"),
+        valid.alias("valid_rating_rows"),
+        (raw - valid).alias("rejected_rating_rows"),
+        "*",
+    )
 
 
 def transform_checks(

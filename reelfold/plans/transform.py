@@ -1,12 +1,11 @@
 """The main batch job: from five raw tables to the fact, the dimension and two summaries."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelfold.functions.times import instant
+from reelfold.functions.times import instant, utc_year
 from reelfold.functions.titles import canonical_id
 from reelfold.operators import catalog, metrics, quality, ratings
 from reelfold.schemas import CORE
@@ -99,17 +98,21 @@ def write_core_tables(
 def transform(
     raw: Mapping[str, DataFrame], folder: str, source: str, in_time_order: bool = False
 ) -> DataFrame:
-    """Write the core tables and their quality report, labelled `source`; return the report."""
-    if in_time_order:
-        scanned = Observation()
-        counted = raw["ratings"].observe(scanned, F.count("*").alias("rows"))
-        tables = write_core_tables({**raw, "ratings": counted}, folder, in_time_order=True)
-        raw_rows = scanned.get["rows"]
-    else:
-        # An observation ahead of a shuffle would count the rows of a lost executor twice.
-        steps = partial(write_core_tables, raw, folder), raw["ratings"].count
-        tables, raw_rows = run_together(raw["ratings"].sparkSession, *steps)
-    counts = quality.transform_counts(raw_rows, tables)
+    """Write the core tables and their quality report, labelled `source`; return the report.
+
+    The tasks that write the fact also count the raw and the valid ratings.
+    """
+    given = raw["ratings"]
+    if not in_time_order and _may_leave_small_files(ratings.fact_ratings(given)):
+        # An observation ahead of a shuffle would count the rows of a lost executor twice, so the
+        # ratings are gathered first, invalid ones included.
+        dated = given.withColumn("rating_year", utc_year(F.col("rating_timestamp")))
+        given = dated.hint("rebalance", "rating_year").drop("rating_year")
+    seen = Observation()
+    tallies = F.count("*").alias("raw"), F.count_if(ratings.is_valid()).alias("valid")
+    counted = given.observe(seen, *tallies)
+    tables = write_core_tables({**raw, "ratings": counted}, folder, in_time_order=True)
+    counts = quality.transform_counts(seen.get["raw"], seen.get["valid"], tables)
     return write_dated_report(counts, f"{folder}/{REPORT_NAME}", source=source)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelfold.errors import CheckFailed
 from reelfold.operators import quality
 from reelfold.operators.enrichment_reports import top_country_movies
+from reelfold.operators.ratings import fact_ratings
 from reelfold.operators.score_reports import ten_point_trend
 from reelfold.plans import transform
 from reelfold.plans.mart import Mart
@@ -15,6 +16,7 @@ from reelfold.queries import core, enrichment
 from reelfold.schemas import CORE, PUBLISHED
 from reelfold.session import settings
 from reelfold.sinks.parquet import read_tables
+from reelfold.sources.delimited import header_line, read_source_file
 from tests.support import assert_same_rows, final_plan, frame, rows, write_raw
 
 
@@ -140,3 +142,59 @@ def test_reused_tables_are_copied_and_not_built_again(
     for name in names:
         assert all(first in path for path in written[name].inputFiles())
         assert "Exchange" not in final_plan(written[name])
+
+
+def inputs_with_rating_lines(spark, data_dir: str, folder: Path, lines: list[str]) -> dict:
+    (folder / "ratings.csv").write_text("\n".join([header_line("ratings"), *lines]))
+    ratings = read_source_file(spark, str(folder / "ratings.csv"), "ratings")
+    return {**transform.read_core_inputs(spark, data_dir), "ratings": ratings}
+
+
+def test_the_report_reads_neither_the_rating_file_nor_the_fact_again(
+    spark, clean_dir, tmp_path, monkeypatch
+):
+    rows_read, report_files = spark.sparkContext.accumulator(0), []
+    write = transform.write_dated_report
+
+    def note_and_write(counts, path, **labels):
+        report_files.extend(counts.inputFiles())
+        return write(counts, path, **labels)
+
+    monkeypatch.setattr(transform, "write_dated_report", note_and_write)
+    raw = inputs_with_rating_lines(spark, clean_dir, tmp_path, ["1,1,4.0,9", "1,2,7.5,9"])
+    note_row = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    raw["ratings"] = raw["ratings"].where(note_row())
+    assert transform.transform(raw, str(tmp_path / "out"), "files").first()[:3] == (2, 1, 1)
+    assert rows_read.value == 2
+    assert report_files and not any("fact_ratings" in path for path in report_files)
+
+
+# Made up for the test: lines with absent, unreadable and out-of-range fields.
+INVALID_LINES = [",,,", r"\N,\N,\N,\N", "x,1,4.0,9", "1,1", '"1,1,4.0,9', "# note", "1,1,NaN,9"]
+INVALID_LINES += ["1,1,4.0,0", f"1,1,4.0,{-(2**63)}"]
+VALID_LINES = ["1,1,4.0,9", "1,1,4.0,9", "2,99,0.5,946684800,extra", f"3,1,5.0,{2**63 - 1}"]
+
+
+@pytest.mark.parametrize(
+    "lines, expected",
+    [
+        ([], (0, 0, 0)),
+        (INVALID_LINES, (9, 0, 9)),
+        ([*INVALID_LINES, "", " ", *VALID_LINES], (13, 4, 9)),
+    ],
+)
+def test_odd_rating_lines_are_counted_as_they_are_read(spark, clean_dir, tmp_path, lines, expected):
+    raw, out = inputs_with_rating_lines(spark, clean_dir, tmp_path, lines), str(tmp_path / "out")
+    assert transform.transform(raw, out, "files").first()[:3] == expected
+    fact = read_tables(spark, out, CORE)["fact_ratings"]
+    assert (raw["ratings"].count(), fact.count()) == expected[:2]
+    assert_same_rows(fact, rows(fact_ratings(raw["ratings"])))
+
+
+def test_ratings_are_counted_after_their_shuffle_where_no_task_counts_twice(
+    spark, clean_dir, tmp_path, written
+):
+    raw = inputs_with_rating_lines(spark, clean_dir, tmp_path, VALID_LINES)
+    transform.transform(raw, str(tmp_path / "out"), "files")
+    writing, scanning = final_plan(written["fact_ratings"]).split("Exchange")
+    assert "CollectMetrics" in writing and "CollectMetrics" not in scanning
