@@ -46,18 +46,26 @@ def plan_core_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def arrange_fact(fact: DataFrame) -> DataFrame:
+    """Plan how `fact` is dealt to the tasks that write it.
+
+    Every task leaves a file for each year that it meets. If those may be small, rows are gathered
+    by year first.
+    """
+    if not _may_leave_small_files(fact):
+        return fact
+    # The instant only repeats the timestamp, so it stays out of the shuffle.
+    gathered = fact.drop("rated_at").hint("rebalance", "rating_year")
+    rated_at = instant(F.col("rating_timestamp"))
+    return gathered.withColumn("rated_at", rated_at).select(*fact.columns)
+
+
 def write_fact(fact: DataFrame, folder: str, in_time_order: bool = False) -> DataFrame:
     """Replace the fact in `folder` and return it as stored.
 
-    Every task leaves a file for each year that it meets. If those may be small, rows are gathered
-    by year first. Ratings that are known to arrive roughly `in_time_order` are never gathered.
+    Ratings that are known to arrive roughly `in_time_order` skip `arrange_fact`.
     """
-    if not in_time_order and _may_leave_small_files(fact):
-        # The instant only repeats the timestamp, so it stays out of the shuffle.
-        gathered = fact.drop("rated_at").hint("rebalance", "rating_year")
-        rated_at = instant(F.col("rating_timestamp"))
-        fact = gathered.withColumn("rated_at", rated_at).select(*fact.columns)
-    return write_table(fact, folder, "fact_ratings")
+    return write_table(fact if in_time_order else arrange_fact(fact), folder, "fact_ratings")
 
 
 def write_core_tables(
@@ -71,7 +79,8 @@ def write_core_tables(
 
     Each table is built from the stored ones before it, so every raw input feeds just one write.
     `in_time_order` is passed on to `write_fact`. `reuse` holds tables that were built from the same
-    inputs and stored in another folder; those are copied instead of being built again.
+    inputs and stored in another folder; those are copied instead of being built again. For the
+    fact, prefer a plan from `arrange_fact`: stored files may give a task more rows to sort.
     """
     reuse = reuse or {}
 
@@ -79,10 +88,10 @@ def write_core_tables(
         return write_table(reuse.get(name, planned), folder, name)
 
     valid = reuse.get("fact_ratings", ratings.fact_ratings(raw["ratings"]))
-    lies_by_year = in_time_order or "fact_ratings" in reuse
+    arranged = in_time_order or "fact_ratings" in reuse
     fact, dimension = run_together(
         valid.sparkSession,
-        lambda: write_fact(valid, folder, lies_by_year),
+        lambda: write_fact(valid, folder, arranged),
         lambda: write("dim_movies", _dimension(raw, scope)),
     )
     movies = write("movie_metrics", metrics.with_rating_stats(dimension, fact, scope))
